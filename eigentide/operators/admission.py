@@ -18,7 +18,7 @@ from eigentide.functions.names import is_table_name, output_name
 from eigentide.operators.joins import attach, join_totals, measure
 from eigentide.operators.requests import COUNT_FITS, with_list_sizes
 from eigentide.settings import SEQUENTIAL_REQUESTS
-from eigentide.sources.scratch import checkpoint
+from eigentide.sources.scratch import checkpoint, scratch_table
 
 # Tables and series are named independently, so a claim carries its kind in front of the name.
 _TABLE, _SERIES = "table:", "series:"
@@ -44,7 +44,7 @@ def settle(claims: DataFrame) -> DataFrame:
             taken = measure(_spread(admit(pending.frame)))
             granted.append(taken.frame)
             decided = attach(_spread(pending.frame), taken.select("claim"), ["claim"], "left_semi")
-            pending = measure(pending.frame.join(decided, "turn", "left_anti"))
+            pending = measure(pending.frame.join(decided, "turn", "left_anti"), scratch_table)
     return reduce(lambda some, more: some.union(more), granted).selectExpr("claim", "turn AS holder")
 
 

@@ -21,7 +21,7 @@ from eigentide.operators.joins import Measured, attach, join_totals, measure
 from eigentide.operators.lists import list_entries
 from eigentide.operators.points import current_writes
 from eigentide.settings import BLOCK_CELLS, MERGE_FAN_IN
-from eigentide.sources.scratch import checkpoint
+from eigentide.sources.scratch import checkpoint, scratch_table
 
 _CELL_COLUMNS = ("ts", "pos", "val", "write_id")
 _MATRIX_COLUMNS = ("times", "rows")
@@ -114,7 +114,7 @@ class Blocks:
         done = f"{estimator.name}.done"
         finished, active = [], earlier
         while True:
-            models = measure(self._one_pass(estimator, active), unfinished=f"count_if(NOT {done})")
+            models = measure(self._one_pass(estimator, active), scratch_table, unfinished=f"count_if(NOT {done})")
             if models.figures["unfinished"] < models.n_rows or not models.n_rows:
                 finished.append(models.where(done))
             if not models.figures["unfinished"]:
@@ -136,15 +136,16 @@ class Blocks:
             return model and extend(group, **{name: model})
 
         blocks = self._with_models(models)
-        labels = schema_of(blocks, [column for column in _labels(blocks) if column != name])
-        parts_schema = f"{labels}, n_blocks bigint, part struct<{estimator.partial_schema}>"
+        labels = _labels(blocks)
+        parts_schema = f"{schema_of(blocks, labels)}, n_blocks bigint, part struct<{estimator.partial_schema}>"
         parts = map_records(blocks, contribute, parts_schema)
         span = fan_in = MERGE_FAN_IN.get(blocks.sparkSession)
         while span < self.most_slices:
             branches = parts.withColumn("branch", F.expr(f"slice div {span}"))
             parts = fold_records(branches, [*self.keys, "branch"], combine, extend, parts_schema, ["slice"])
             span *= fan_in
-        models_schema = f"{labels}, n_blocks bigint, {name} struct<{estimator.model_schema}, done boolean>"
+        others = schema_of(blocks, [label for label in labels if label != name])
+        models_schema = f"{others}, n_blocks bigint, {name} struct<{estimator.model_schema}, done boolean>"
         return fold_records(parts, self.keys, combine, conclude, models_schema, ["slice"])
 
 

@@ -1,6 +1,6 @@
 """Joins of a large table with a lookup table, safe when one key holds much of the large one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +14,7 @@ from eigentide.sources.scratch import checkpoint
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with upper bounds on its size, and figures gathered while it was written."""
+    """A computed frame with upper bounds on its size, and figures gathered while it was written."""
 
     frame: DataFrame
     n_rows: int
@@ -32,13 +32,13 @@ class Measured:
         return Measured(frame, self.n_rows + other.n_rows, self.n_bytes + other.n_bytes)
 
 
-def measure(frame: DataFrame, **figures: str) -> Measured:
-    """Checkpoint ``frame``; the same job takes its size and evaluates the SQL aggregates in ``figures``."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **figures: str) -> Measured:
+    """Compute and ``keep`` a frame; the same job takes its size and evaluates the SQL aggregates in ``figures``."""
     row_bytes = " + ".join(_bytes(column.name, column.dataType) for column in frame.schema)
     figures = dict(figures, n_rows="count(*)", n_bytes=f"coalesce(sum(16L + {row_bytes}), 0)")
     observation = Observation()
     observed = frame.observe(observation, *exprs(*(f"{text} AS {name}" for name, text in figures.items())))
-    stored = checkpoint(observed)
+    stored = keep(observed)
     found = observation.get
     return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 

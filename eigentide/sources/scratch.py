@@ -30,3 +30,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from its copy in the shared space."""
     _shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through Parquet. Every loop must pass through one of these.
+
+    A checkpoint keeps the planner's size estimate. Joins multiply estimates, so in a loop their digits grow
+    exponentially until planning never ends. A table is planned from its real size.
+    """
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
