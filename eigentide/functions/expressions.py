@@ -31,6 +31,11 @@ def finite_or_null(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def exact_mean(value: str) -> str:
+    """An aggregate mean that is exact for equal values. A sum could move their last digit and so fake a variance."""
+    return f"if(min({value}) = max({value}), min({value}), avg({value}))"
+
+
 def parse_integer(text: str) -> str:
     """The 64-bit integer in ``text``, outer spaces ignored; null for anything else."""
     return f"if(trim({text}) RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"

@@ -12,7 +12,6 @@ from eigentide.operators.points import SPAN
 # The ways in which an entry can differ from its list's first, in the order in which they are checked.
 _DIFFERENCES = {"start_differs": "start_ts", "end_differs": "end_ts", "period_differs": "period_ms"}
 TIMING = tuple(_DIFFERENCES.values())
-MISALIGNMENTS = ("no_dates", "no_period", "unreadable", *_DIFFERENCES)
 
 
 def declared_alignment(lists: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -120,4 +120,4 @@ def _sample_plans(log: DataFrame, lists: DataFrame, error: float, min_rows: int)
     sizes = join_totals(list_entries(lists), series, ["tsuid"]).groupBy("list_id").agg(
         *exprs(f"{needed} AS needed", "max(n_writes) AS longest", "sum(n_writes) AS n_cells")
     )
-    return sizes.selectExpr("list_id", "n_cells", "needed", "if(2 * needed < longest, 1.25 * needed / longest, 1) AS rate")
+    return sizes.selectExpr("* EXCEPT (longest)", "if(2 * needed < longest, 1.25 * needed / longest, 1) AS rate")

@@ -202,27 +202,55 @@ def _pivot(choose_rows: Callable[[np.ndarray], np.ndarray], cells: Record) -> Re
     return extend(cells, times=times[chosen], rows=matrix[chosen]) if chosen.any() else None
 
 
-def _gather(cells: DataFrame, block_cells: int) -> DataFrame:
-    """Collect cells per group and slice. Short stretches of time, each a fraction of a block at most, are
-    dealt to the slices by hash: blocks are even however the points cluster, and neighbours travel together.
+def _gather(cells: DataFrame, keys: Sequence[str], slice_of: str | None = None) -> DataFrame:
+    """Collect cells per group, and per slice if ``slice_of`` is given.
+
+    Null values become NaN, or they would be skipped and the arrays would no longer line up. Columns that
+    follow from the keys are aggregated, not grouped by: a single numeric key sorts much faster.
     """
-    values = [column for column in _CELL_COLUMNS if column in cells.columns]
-    stretch = f"ts div greatest(1, {block_cells} div (8 * width))"
-    sliced = cells.withColumn("slice", F.expr(f"if(slices = 1, 0, pmod(xxhash64({stretch}), slices))"))
-    return sliced.groupBy(*_labels(sliced)).agg(*exprs(*(f"collect_list({name}) AS {name}" for name in values)))
+    sliced = cells.withColumns({"slice": F.expr(slice_of or "0L"), "val": F.expr("coalesce(val, double('NaN'))")})
+    by = [*keys, "slice"] if slice_of else keys
+    others = [column for column in sliced.columns if column not in by]
+    aggregates = (f"{'collect_list' if name in _CELL_COLUMNS else 'max'}({name}) AS {name}" for name in others)
+    return sliced.groupBy(*by).agg(*exprs(*aggregates))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Rows that give their group's number of ``slices``, chosen for blocks of about ``block_cells`` cells."""
+
+    groups: Measured
+    block_cells: int
+
+    @classmethod
+    def of(cls, groups: DataFrame, block_cells: int | None = None) -> "Layout":
+        """From rows with ``n_cells``, an upper bound on the cells of their group."""
+        block_cells = block_cells or BLOCK_CELLS.get(groups.sparkSession)
+        sliced = groups.selectExpr("* EXCEPT (n_cells)", f"greatest(1, ceil(n_cells / {block_cells})) AS slices")
+        return cls(measure(sliced, most="max(slices)"), block_cells)
 
+    @property
+    def most_slices(self) -> int:
+        return self.groups.figures["most"] or 1
 
-def cell_blocks(cells: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Blocks:
-    """Blocks from cells (keys, width, pos, ts, val) that hold one non-null value per position and time.
+    @property
+    def slice_of(self) -> str:
+        """SQL for a cell's slice. Short stretches of time, each a fraction of a block at most, are dealt out by
+        hash: blocks are even however the points cluster, and neighbouring points travel together.
+        """
+        return f"pmod(xxhash64(ts div greatest(1, {self.block_cells} div (8 * width))), slices)"
 
-    ``sizes`` (keys, n_cells) may give an upper bound on each group's cells, which saves counting them.
+
+def cell_blocks(cells: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> Blocks:
+    """Blocks from cells (keys, width, pos, ts, val): one per position and time, or a few with a ``write_id``.
+
+    Without a ``layout`` the cells are counted first. Cells that carry its column ``slices`` need no join.
     """
-    block_cells = BLOCK_CELLS.get(cells.sparkSession)
-    if sizes is None:
-        sizes = cells.groupBy(*keys).agg(F.expr("count(*) AS n_cells"))
-    layout = measure(sizes.selectExpr(*keys, f"ceil(n_cells / {block_cells}) AS slices"), most="max(slices)")
-    frame = _gather(attach(cells, layout, keys, weight="slices"), block_cells)
-    return Blocks(frame, tuple(keys), layout.figures["most"] or 1, partial(_pivot, complete_rows))
+    layout = layout or Layout.of(cells.groupBy(*keys).agg(F.expr("count(*) AS n_cells")))
+    if "slices" not in cells.columns:
+        cells = attach(cells, layout.groups, keys, weight="slices")
+    frame = _gather(cells, keys, layout.slice_of if layout.most_slices > 1 else None)
+    return Blocks(frame, tuple(keys), layout.most_slices, partial(_pivot, complete_rows))
 
 
 def list_blocks(
@@ -241,29 +269,28 @@ def list_blocks(
     ``carry`` stay on the blocks. ``split_by`` maps further key names to expressions of ts, to get several
     matrices per list. Lists are sized by counting their writes, unless they bring a column ``n_cells``.
     """
-    block_cells = block_cells or BLOCK_CELLS.get(log.sparkSession)
     split_by = split_by or {}
-    entries = list_entries(lists)
-    if "n_cells" not in lists.columns:
-        entries = _with_write_counts(entries, log)
-    slices = F.expr(f"greatest(1, ceil(n_cells / {block_cells}))")
-    layout = measure(entries.withColumn("slices", slices).drop("n_cells"), most="max(slices)")
-    most_slices = layout.figures["most"] or 1
-
-    labels = ["list_id", *carry, "width", "slices"]
+    keys = ("list_id", *split_by)
+    entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists)
+    layout = Layout.of(entries, block_cells)
+
+    cell = ["list_id", *carry, "width", "slices", "ts", "pos"]
     weight = "n_writes" if "n_writes" in entries.columns else None
-    writes = attach(log.drop("written_at"), layout, ["tsuid"], weight=weight).where(only)
-    writes = writes.selectExpr(*labels, "ts", "pos", "write_id", "coalesce(val, double('NaN')) AS val")
-    if most_slices > 1:
-        # All writes of a small list, outdated ones included, are known to fit its block. In a large list
-        # one point could be rewritten any number of times, so its winners are chosen beforehand.
-        winners = current_writes(writes.where("slices > 1"), [*labels, "ts", "pos"])
-        writes = writes.where("slices = 1").unionByName(winners)
-    writes = writes.selectExpr("*", *(f"{text} AS {name}" for name, text in split_by.items()))
-    return Blocks(_gather(writes, block_cells), ("list_id", *split_by), most_slices, partial(_pivot, choose_rows))
-
-
-def _with_write_counts(entries: DataFrame, log: DataFrame) -> DataFrame:
+    writes = attach(log.drop("written_at"), layout.groups, ["tsuid"], weight=weight).where(only)
+    writes = writes.select(*cell, "write_id", "val")
+    with_keys = ["*", *(f"{text} AS {name}" for name, text in split_by.items())]
+
+    # All writes of a small list, outdated ones included, are known to fit one block, so they take one shuffle
+    # and the winners are picked in the block. In a large list a point could be rewritten any number of times.
+    frame = _gather(writes.where("slices = 1").selectExpr(*with_keys), keys)
+    if layout.most_slices > 1:
+        winners = current_writes(writes.where("slices > 1"), cell)
+        frame = frame.unionByName(_gather(winners.selectExpr(*with_keys), keys, layout.slice_of))
+    return Blocks(frame, keys, layout.most_slices, partial(_pivot, choose_rows))
+
+
+def counted_entries(log: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries that have writes, with their number ``n_writes`` and the sum over the list, ``n_cells``."""
     counts = log.groupBy("tsuid").agg(F.expr("count(*) AS n_writes"))
-    counted = join_totals(entries, counts, ["tsuid"])
+    counted = join_totals(list_entries(lists), counts, ["tsuid"])
     return counted.selectExpr("*", "sum(n_writes) OVER (PARTITION BY list_id) AS n_cells")

@@ -1,7 +1,8 @@
 """Ordered work on series of any length: neighbours, numbering and carrying values forward.
 
-A window over a whole series would put it in one task. Each operator here works inside time buckets instead,
-and settles what crosses their borders on one summary row per bucket.
+A window over a whole series would put it in one task. Each operator here sorts only inside time buckets. What
+crosses their borders is worked out on one summary row per bucket, and handed to each bucket as a header: an
+extra row that has no time and so sorts first.
 """
 
 from collections.abc import Sequence
@@ -19,26 +20,42 @@ def _in_time_buckets(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.withColumn("bucket", F.expr(bucket)).repartition(*keys, "bucket")
 
 
-def with_previous_point(points: DataFrame) -> DataFrame:
-    """Add to each (tsuid, ts, val) its predecessor's ``previous_ts`` and ``previous_val``; null for the first."""
-    bucketed = _in_time_buckets(points.select("tsuid", "ts", "val"), ["tsuid"])
-    within = "OVER (PARTITION BY tsuid, bucket ORDER BY ts)"
-    inner = bucketed.selectExpr(
-        "tsuid", "ts", "val", f"lag(ts) {within} AS previous_ts", f"lag(val) {within} AS previous_val"
-    ).where("previous_ts IS NOT NULL")
+def _with_headers(bucketed: DataFrame, headers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both sides are partitioned alike, so the bucketed rows are not shuffled again."""
+    return bucketed.unionByName(headers.repartition(*keys, "bucket"), allowMissingColumns=True)
 
-    ends = bucketed.groupBy("tsuid", "bucket").agg(
-        *exprs("min(ts) AS ts", "min_by(val, ts) AS val", "max(ts) AS last_ts", "max_by(val, ts) AS last_val")
-    )
+
+def with_previous_point(points: DataFrame, per_series: DataFrame | None = None) -> DataFrame:
+    """Add to each (tsuid, ts, val) its predecessor's ``previous_ts`` and ``previous_val``; null for the first.
+
+    The columns of ``per_series``, which has at most one row per tsuid, are added as by a left join. They travel
+    in the headers, so that no join has to gather a long series.
+    """
+    bucketed = _in_time_buckets(points.select("tsuid", "ts", "val"), ["tsuid"])
+    ends = bucketed.groupBy("tsuid", "bucket").agg(*exprs("max(ts) AS last_ts", "max_by(val, ts) AS last_val"))
     across = "OVER (PARTITION BY tsuid ORDER BY bucket)"
-    openers = ends.selectExpr(
-        "tsuid", "ts", "val", f"lag(last_ts) {across} AS previous_ts", f"lag(last_val) {across} AS previous_val"
+    headers = ends.selectExpr("tsuid", "bucket", f"lag(last_ts) {across} AS last_ts", f"lag(last_val) {across} AS val")
+    added = []
+    if per_series is not None:
+        headers, added = headers.join(per_series, "tsuid", "left"), per_series.drop("tsuid").columns
+
+    in_order = "PARTITION BY tsuid, bucket ORDER BY ts NULLS FIRST"
+    paired = _with_headers(bucketed, headers, ["tsuid"]).selectExpr(
+        "tsuid",
+        "ts",
+        "val",
+        f"lag(coalesce(ts, last_ts)) OVER ({in_order}) AS previous_ts",
+        f"lag(val) OVER ({in_order}) AS previous_val",
+        *(f"first({column}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {column}" for column in added),
     )
-    return inner.unionByName(openers)
+    return paired.where("ts IS NOT NULL")
 
 
 def number_by_time(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``row_no``, from 1 by rising ts within each key, and ``n_rows``, the key's number of rows."""
+    """Add ``row_no``, from 1 by rising ts within each key, and ``n_rows``, the key's number of rows.
+
+    The frame must hold no nulls.
+    """
     return _number(_in_time_buckets(frame, keys), keys, "ts")
 
 
@@ -51,40 +68,38 @@ def number_by_value(frame: DataFrame, keys: Sequence[str], order: str) -> DataFr
 
 def _number(bucketed: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     group = ", ".join(keys)
-    sizes = bucketed.groupBy(*keys, "bucket").agg(F.expr("count(*) AS size"))
-    offsets = sizes.selectExpr(
+    # Counting over all columns keeps them from being pruned, so that both readers share one shuffle.
+    sizes = bucketed.groupBy(*keys, "bucket").agg(F.expr(f"count({', '.join(bucketed.columns)}) AS size"))
+    headers = sizes.selectExpr(
         *keys,
         "bucket",
-        f"sum(size) OVER (PARTITION BY {group} ORDER BY bucket) - size AS earlier",
+        f"sum(size) OVER (PARTITION BY {group} ORDER BY bucket) - size AS n_earlier",
         f"sum(size) OVER (PARTITION BY {group}) AS n_rows",
     )
-    row_no = f"earlier + row_number() OVER (PARTITION BY {group}, bucket ORDER BY {order})"
-    return bucketed.join(offsets, [*keys, "bucket"]).withColumn("row_no", F.expr(row_no)).drop("bucket", "earlier")
+    within = f"OVER (PARTITION BY {group}, bucket ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    numbered = _with_headers(bucketed, headers, keys).selectExpr(
+        *bucketed.columns,
+        f"first(n_earlier) {within} + count({order}) {within} AS row_no",
+        f"first(n_rows) {within} AS n_rows",
+    )
+    return numbered.where(f"{order} IS NOT NULL").drop("bucket")
 
 
-def as_of(probes: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each probe (keys, ts), the ``val`` and ``point_ts`` of its key's latest point at or before it.
+def as_of(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Answer each row (keys, ts, val) whose ``val`` is null with its key's latest value at or before that time.
 
-    Probes that precede all points of their key give no row.
+    ``point_ts`` is the time of that value. Questions that precede all values of their key give no row.
     """
     group = ", ".join(keys)
-    asked = probes.selectExpr(*keys, "ts", "true AS is_probe", "bigint(NULL) AS point_ts", "double(NULL) AS val")
-    known = points.selectExpr(*keys, "ts", "false AS is_probe", "ts AS point_ts", "val")
-    timeline = _in_time_buckets(asked.unionByName(known), keys)
-
-    closing = timeline.groupBy(*keys, "bucket").agg(
-        *exprs("max(point_ts) AS point_ts", "max_by(val, point_ts) AS val")
-    )
+    bucketed = _in_time_buckets(timeline.select(*keys, "ts", "val"), keys)
+    bucketed = bucketed.withColumn("point_ts", F.expr("if(val IS NULL, NULL, ts)"))
+    closing = bucketed.groupBy(*keys, "bucket").agg(*exprs("max(point_ts) AS point_ts", "max_by(val, point_ts) AS val"))
     before = f"OVER (PARTITION BY {group} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = closing.selectExpr(
-        *keys, "bucket", f"max(point_ts) {before} AS carried_ts", f"last(val, true) {before} AS carried_val"
+    headers = closing.selectExpr(
+        *keys, "bucket", f"max(point_ts) {before} AS point_ts", f"last(val, true) {before} AS val"
     )
-    so_far = f"OVER (PARTITION BY {group}, bucket ORDER BY ts, is_probe ROWS UNBOUNDED PRECEDING)"
-    answered = timeline.join(carried, [*keys, "bucket"]).selectExpr(
-        *keys,
-        "ts",
-        "is_probe",
-        f"coalesce(max(point_ts) {so_far}, carried_ts) AS point_ts",
-        f"coalesce(last(val, true) {so_far}, carried_val) AS val",
+    so_far = f"OVER (PARTITION BY {group}, bucket ORDER BY ts NULLS FIRST, val NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    answered = _with_headers(bucketed, headers, keys).selectExpr(
+        *keys, "ts", "val IS NULL AS asks", f"max(point_ts) {so_far} AS point_ts", f"last(val, true) {so_far} AS val"
     )
-    return answered.where("is_probe AND point_ts IS NOT NULL").drop("is_probe")
+    return answered.where("asks AND point_ts IS NOT NULL").drop("asks")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import DAY_MS, exprs, is_finite
+from eigentide.functions.expressions import DAY_MS, exact_mean, exprs, is_finite
 from eigentide.functions.linalg import leaders, normalise, squared_residuals
 from eigentide.functions.records import Record, extend
 from eigentide.operators.alignment import aligned_lists
@@ -17,6 +17,7 @@ from eigentide.operators.lists import IN_DECLARED_RANGE, list_entries
 from eigentide.operators.loading import DEFAULT_CHUNK_INDEX
 from eigentide.operators.metadata import declared_metrics
 from eigentide.operators.models import components_needed
+from eigentide.operators.ordering import number_by_value
 from eigentide.sources.scratch import checkpoint
 from eigentide.sources.tables import Table
 
@@ -41,7 +42,8 @@ def score_blocks(blocks: Blocks, components: Components, centre: bool) -> DataFr
         rows = normalise(block.rows, model) if centre else block.rows
         return Record(times=block.times, scores=model.axes @ rows.T, shares=model.shares[: len(model.axes)])
 
-    return blocks.transform([components], project, "times array<bigint>, scores array<array<double>>, shares array<double>")
+    schema = "times array<bigint>, scores array<array<double>>, shares array<double>"
+    return blocks.transform([components], project, schema)
 
 
 def long_scores(scored: DataFrame, *keep: str) -> DataFrame:
@@ -89,13 +91,10 @@ def event_scores(events: DataFrame, n_components: int = 2) -> DataFrame:
     daily = checkpoint(
         events.where(f"ts IS NOT NULL AND event_type IS NOT NULL AND {is_finite('value')}")
         .groupBy("event_type", F.expr(f"unix_date(date(ts)) * {DAY_MS}L AS ts"))
-        .agg(F.expr("if(min(value) = max(value), min(value), avg(value)) AS val"))
-    )
-    columns = daily.selectExpr("0 AS log_id", "event_type").distinct().selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY log_id ORDER BY event_type) AS pos",
-        "int(count(*) OVER (PARTITION BY log_id)) AS width",
+        .agg(F.expr(f"{exact_mean('value')} AS val"))
     )
+    kinds = number_by_value(daily.selectExpr("0 AS log_id", "event_type").distinct(), ["log_id"], "event_type")
+    columns = kinds.selectExpr("log_id", "event_type", "int(row_no) AS pos", "int(n_rows) AS width")
     cells = attach(daily, columns.where(f"width > {n_components}"), ["event_type"]).drop("event_type")
     scored = score_blocks(cell_blocks(cells, ["log_id"]), Components(n_components), centre=True)
     return long_scores(scored).withColumnRenamed("ts", "ts_ms")

@@ -1,10 +1,13 @@
 """Three ways to bring series that are not aligned onto common rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import bucket_start, exprs
+from eigentide.functions.expressions import bucket_start, exact_mean, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
+from eigentide.operators.blocks import Blocks, Layout, cell_blocks, counted_entries
 from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells, list_entries
 from eigentide.operators.metadata import read_numbers
 from eigentide.operators.ordering import as_of, number_by_time
@@ -29,20 +32,29 @@ def common_grids(lists: DataFrame, metadata: DataFrame) -> DataFrame:
     return lists.join(grids.where("n_items = 3 * width AND start_ts <= end_ts").drop("width", "n_items"), "list_id")
 
 
-def resample(log: DataFrame, grids: DataFrame) -> DataFrame:
+def resample(log: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The mean ``val`` and ``nb_points`` of each entry per bucket of its list's grid; ``ts`` is the left edge."""
-    cells = list_cells(log, grids, only=IN_DECLARED_RANGE, carry=["start_ts", "period_ms"])
+    cells = list_cells(log, grids, only=IN_DECLARED_RANGE, carry=["start_ts", "period_ms", *carry])
     bucketed = cells.withColumn("ts", F.expr(bucket_start("ts", "period_ms", "start_ts")))
-    # Averaging equal values can move the last digit, which would make a constant series look as if it varied.
-    mean = "if(min(val) = max(val), min(val), avg(val)) AS val"
-    return bucketed.groupBy("list_id", "width", "pos", "ts").agg(*exprs(mean, "count(*) AS nb_points"))
+    means = exprs(f"{exact_mean('val')} AS val", "count(*) AS nb_points")
+    return bucketed.groupBy("list_id", *carry, "width", "pos", "ts").agg(*means)
+
+
+def resampled_blocks(log: DataFrame, lists: DataFrame, metadata: DataFrame) -> Blocks:
+    """The matrix of each list on its common grid: one row per bucket in which every entry has points."""
+    sizes = counted_entries(log, lists).where("pos = 1").select("list_id", "n_cells")
+    layout = Layout.of(common_grids(lists, metadata).join(sizes, "list_id"))
+    return cell_blocks(resample(log, layout.groups.frame, carry=["slices"]).drop("nb_points"), ["list_id"], layout)
 
 
 def carry_forward(log: DataFrame, lists: DataFrame) -> DataFrame:
     """Feature rows at the times of each list's first series, from every entry's latest value up to then."""
-    cells = list_cells(log, lists)
-    probes = cells.selectExpr("list_id", "width", "ts", "explode(if(pos = 1, sequence(1, width), NULL)) AS pos")
-    latest = as_of(probes, cells, ["list_id", "width", "pos"])
+    # Each point of the first series also asks every entry, itself included, for its value at that time.
+    copies = list_cells(log, lists).selectExpr("*", "explode(sequence(0, if(pos = 1, width, 0))) AS asked")
+    timeline = copies.selectExpr(
+        "list_id", "width", "ts", "if(asked = 0, pos, asked) AS pos", "if(asked = 0, val, NULL) AS val"
+    )
+    latest = as_of(timeline, ["list_id", "width", "pos"])
     return feature_rows(latest, ["list_id", "ts"], "ts - min(point_ts) AS max_age_ms").drop("width")
 
 

@@ -89,17 +89,20 @@ def name_conflicts(requests: DataFrame, lists: DataFrame, catalog: DataFrame) ->
     return join_totals(names, known, ["func_id"]).select("request_id", "pc_id", "func_id", "taken_by", "n_requests")
 
 
-def look_up_arguments(store: Snapshot, requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add what the checks need to know: the list's size, ``table_taken`` and the array ``taken_names``."""
-    sized = with_list_sizes(requests, lists)
-    tables = store.read(STORED_TABLES).selectExpr("table_name", "true AS table_taken")
-    names = (
-        with_output_names(sized)
-        .join(store.read(CATALOG), "func_id", "left_semi")
-        .groupBy("request_id")
-        .agg(F.expr("sort_array(collect_list(func_id)) AS taken_names"))
-    )
-    return sized.join(tables, "table_name", "left").join(names, "request_id", "left")
+def look_up_arguments(
+    store: Snapshot, requests: DataFrame, lists: DataFrame, checks: Sequence[Check] = ALL_CHECKS
+) -> DataFrame:
+    """Add the list's size and, if the checks need them, ``table_taken`` and the array ``taken_names``."""
+    statuses = {check.status for check in checks}
+    known = sized = with_list_sizes(requests, lists)
+    if "table_exists" in statuses:
+        tables = store.read(STORED_TABLES).selectExpr("table_name", "true AS table_taken")
+        known = known.join(tables, "table_name", "left")
+    if "name_taken" in statuses:
+        taken = with_output_names(sized).join(store.read(CATALOG), "func_id", "left_semi")
+        names = taken.groupBy("request_id").agg(F.expr("sort_array(collect_list(func_id)) AS taken_names"))
+        known = known.join(names, "request_id", "left")
+    return known
 
 
 def judge(looked_up: DataFrame, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:

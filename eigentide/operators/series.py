@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import exprs, finite_or_null, first_match
+from eigentide.functions.expressions import exact_mean, exprs, finite_or_null, first_match
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
 from eigentide.operators.joins import attach
 from eigentide.operators.metadata import declared_periods
@@ -14,7 +14,9 @@ from eigentide.sources.tables import Table
 
 PIECES = Table(
     "series_pieces",
-    dict(tsuid="string", func_id="string", piece_no="int", nb_points="int", times="array<bigint>", vals="array<double>"),
+    dict(
+        tsuid="string", func_id="string", piece_no="int", nb_points="int", times="array<bigint>", vals="array<double>"
+    ),
     ("tsuid", "piece_no"),
 )
 
@@ -31,7 +33,7 @@ def profile(log: DataFrame) -> DataFrame:
             "count_if(val IS NULL AND NOT is_null) AS n_nonfinite",
             "min(val) AS min_val",
             "max(val) AS max_val",
-            "if(min(val) = max(val), min(val), avg(val)) AS mean_val",
+            f"{exact_mean('val')} AS mean_val",
             f"{_DEVIATION} AS std_val",
             "min(val) = max(val) AS is_constant",
         )
@@ -79,7 +81,7 @@ def periods(points: DataFrame, catalog: DataFrame, metadata: DataFrame) -> DataF
 
 def holes(points: DataFrame, metadata: DataFrame) -> DataFrame:
     """Gaps of more than one and a half declared periods, with the number of points that each is missing."""
-    gaps = _steps(points).join(declared_periods(metadata), "tsuid").where("step - period_ms > period_ms div 2")
+    gaps = _steps(points, declared_periods(metadata)).where("step - period_ms > period_ms div 2")
     return gaps.selectExpr(
         "tsuid",
         "previous_ts AS before_ts",
@@ -95,7 +97,7 @@ def fill_holes(points: DataFrame, metadata: DataFrame, longest_periods: int = 6)
     No point is added within half a period of the gap's end.
     """
     n_added = f"if((step - 1) div period_ms < {longest_periods}, (step - 1 - period_ms div 2) div period_ms, 0)"
-    gaps = _steps(points).join(declared_periods(metadata), "tsuid", "left")
+    gaps = _steps(points, declared_periods(metadata))
     return gaps.selectExpr("*", f"explode(sequence(0L, {n_added})) AS j").selectExpr(
         "tsuid",
         "if(j = 0, ts, previous_ts + j * period_ms) AS ts",
@@ -115,5 +117,5 @@ def pieces(points: DataFrame, catalog: DataFrame, piece_points: int = DEFAULT_CH
     )
 
 
-def _steps(points: DataFrame) -> DataFrame:
-    return with_previous_point(points).selectExpr("*", "ts - previous_ts AS step")
+def _steps(points: DataFrame, per_series: DataFrame | None = None) -> DataFrame:
+    return with_previous_point(points, per_series).selectExpr("*", "ts - previous_ts AS step")

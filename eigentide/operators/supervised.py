@@ -84,7 +84,7 @@ def score_wear(runs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = measure(runs.join(known, "list_id", "left"), worn="count_if(label = 1)", sound="count_if(label = 0)")
     worn, sound = labelled.figures["worn"], labelled.figures["sound"]
     if worn and sound:
-        examples = labelled.frame.where("label IS NOT NULL").select("label", array_to_vector("features").alias("features"))
+        examples = labelled.frame.where("label IS NOT NULL").withColumn("features", array_to_vector("features"))
         model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-3).fit(examples)
         terms = (f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients))
         p_worn = F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")

@@ -12,7 +12,6 @@ from eigentide.errors import Refusal
 from eigentide.functions.expressions import exprs
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
 from eigentide.operators import projection, regridding
-from eigentide.operators.blocks import cell_blocks
 from eigentide.operators.estimators import Components
 from eigentide.operators.reduction import (
     OUTCOMES,
@@ -28,7 +27,7 @@ from eigentide.operators.requests import COUNT_CHECKS, SERIES_CHECKS, TABLE_CHEC
 from eigentide.operators.variance import variance_documents
 from eigentide.operators.vectors import reduce_vectors
 from eigentide.sources.documents import read_documents, write_documents
-from eigentide.sources.scratch import checkpoint, scratch_folder
+from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.store import Store
 from eigentide.sources.tables import EMBEDDINGS, EVENTS, LISTS, METADATA, POINTS, REQUESTS, Table
 
@@ -130,7 +129,11 @@ def reduce_with_restart(spark: SparkSession, data_dir: str, store_dir: str | Non
     resumed = Store(spark, data_dir, interrupted.target)
     run_requests(resumed, options)
     summary = exprs(
-        "count(*) AS nb_points", "min(ts) AS first_ts", "max(ts) AS last_ts", "min(val) AS min_val", "max(val) AS max_val"
+        "count(*) AS nb_points",
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
+        "min(val) AS min_val",
+        "max(val) AS max_val",
     )
     return component_points(resumed).groupBy("request_id", "pc_id").agg(*summary)
 
@@ -154,9 +157,9 @@ def reduce_prepared_vectors(spark: SparkSession, data_dir: str, *, n_components:
 def reduce_resampled(spark: SparkSession, data_dir: str, *, n_components: int = 2) -> DataFrame:
     """Centred component series of lists that need not be aligned, after averaging them onto a common grid."""
     store = Store(spark, data_dir)
-    grids = regridding.common_grids(store.read(LISTS).where(f"size(entries) > {n_components}"), store.read(METADATA))
-    cells = checkpoint(regridding.resample(store.read(POINTS), grids).drop("nb_points"))
-    scored = projection.score_blocks(cell_blocks(cells, ["list_id"]), Components(n_components), centre=True)
+    lists = store.read(LISTS).where(f"size(entries) > {n_components}")
+    blocks = regridding.resampled_blocks(store.read(POINTS), lists, store.read(METADATA))
+    scored = projection.score_blocks(blocks, Components(n_components), centre=True)
     return projection.long_scores(scored, "list_id").drop("explained_variance")
 
 

@@ -13,7 +13,9 @@ cells AS (
     SELECT *, count(*) OVER (PARTITION BY list_id, ts) = width AS complete FROM entries JOIN points USING (tsuid)
 ),
 times AS (
-    SELECT list_id, count(DISTINCT ts) AS seen, count(DISTINCT ts) FILTER (complete) AS filled FROM cells GROUP BY list_id
+    SELECT list_id, count(DISTINCT ts) AS seen, count(DISTINCT ts) FILTER (complete) AS filled
+    FROM cells
+    GROUP BY list_id
 ),
 constants AS (
     SELECT list_id, count(*) AS flat

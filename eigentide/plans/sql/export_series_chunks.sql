@@ -8,6 +8,8 @@ WITH points AS (
 numbered AS (
     SELECT *, ((row_number() OVER (PARTITION BY tsuid ORDER BY ts) - 1) // 50000)::INT AS piece_no FROM points
 )
-SELECT tsuid, func_id, piece_no, count(*)::INT AS nb_points, list(ts ORDER BY ts) AS times, list(val ORDER BY ts) AS vals
+SELECT
+    tsuid, func_id, piece_no,
+    count(*)::INT AS nb_points, list(ts ORDER BY ts) AS times, list(val ORDER BY ts) AS vals
 FROM numbered LEFT JOIN ts_catalog USING (tsuid)
 GROUP BY tsuid, func_id, piece_no

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import MOMENTS, decompose, merge_moments
 from eigentide.functions.records import Record, extend, fold_records
-from eigentide.operators.blocks import cell_blocks, list_blocks
+from eigentide.operators.blocks import Layout, cell_blocks, list_blocks
 from eigentide.operators.estimators import Components, Moments
 from eigentide.operators.joins import Measured, attach, measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares
@@ -29,9 +29,13 @@ FIXED_MODELS = Table("fixed_models", dict(list_id="bigint", axes=_MATRIX), ("lis
 FIXED_SCORES = LiveTable("fixed_scores", _SCORES, ("list_id", "ts"))
 
 DAILY_MOMENTS = LiveTable(
-    "daily_moments", dict(list_id="bigint", day_ts="bigint", n_rows="bigint", mean="array<double>", factor=_MATRIX), _DAY
+    "daily_moments",
+    dict(list_id="bigint", day_ts="bigint", n_rows="bigint", mean="array<double>", factor=_MATRIX),
+    _DAY,
+)
+LIVE_VARIANCE = LiveTable(
+    "live_variance", dict(list_id="bigint", n_rows="bigint", shares="array<double>"), ("list_id",)
 )
-LIVE_VARIANCE = LiveTable("live_variance", dict(list_id="bigint", n_rows="bigint", shares="array<double>"), ("list_id",))
 
 ADAPTIVE_MODELS = LiveTable(
     "adaptive_models", dict(list_id="bigint", model_version="int", mean="array<double>", axes=_MATRIX), ("list_id",)
@@ -47,8 +51,8 @@ def _scores(row: str) -> list[str]:
 def _refresh_days(draft: Transaction, changed: DataFrame) -> Measured:
     """Recompute the moments of the days in ``changed``, and return the lists that these belong to."""
     days = touched_by(changed, *_DAY)
-    cells = LIVE_CELLS.read(draft, days).where("val IS NOT NULL").select(*_DAY, "width", "ts", "pos", "val")
-    blocks = cell_blocks(cells, _DAY, LIVE_CELLS.sizes(draft, days))
+    cells = LIVE_CELLS.scan(draft, days).select(*_DAY, "width", "ts", "pos", "val", "write_id")
+    blocks = cell_blocks(cells, _DAY, Layout.of(LIVE_CELLS.sizes(draft, days)))
     moments = blocks.fit([Moments()], lambda group: group.moments, MOMENTS)
     stored = DAILY_MOMENTS.upsert(draft, days.frame.join(moments, list(_DAY), "left"), remove_if="n_rows IS NULL")
     return touched_by(stored, "list_id")
@@ -145,7 +149,7 @@ class AdaptiveScores(ListJob):
             axes = match_axes(model.axes, previous.axes)
             return extend(model, list_id=recent.list_id, model_version=previous.model_version + 1, axes=axes)
 
-        previous = ADAPTIVE_MODELS.read(draft, lists).select("list_id", F.expr("struct(model_version, axes) AS previous"))
+        previous = ADAPTIVE_MODELS.read(draft, lists).selectExpr("list_id", "struct(model_version, axes) AS previous")
         days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"]).join(previous, "list_id", "left")
         schema = f"list_id bigint, model_version int, mean array<double>, axes {_MATRIX}"
         return fold_records(days, ["list_id"], combine, conclude, schema, ["day_ts"])

@@ -96,7 +96,11 @@ def _series():
 
 def _requests(list_ids):
     plant = list_ids["plant"]
-    wishes = [(list_id, count, f"t_{name}_{count}", f"{name}/{count}", None) for name, list_id in list_ids.items() for count in (1, 3)]
+    wishes = [
+        (list_id, count, f"t_{name}_{count}", f"{name}/{count}", None)
+        for name, list_id in list_ids.items()
+        for count in (1, 3)
+    ]
     wishes += [
         (list_ids["squat"], 12, "beyond_rank", "{pc_id}-$1-{x}-{pc_id}", 2),
         (list_ids["long"], 2, "same", None, 64),
@@ -134,12 +138,15 @@ def build(folder):
     write_table(folder, tables.METADATA, [(*item, value, "string") for item, value in made.items.items()])
 
     list_ids = {name: number for number, name in enumerate(made.lists, 1)}
-    entries = {name: [{"tsuid": tsuid, "func_id": f"name of {tsuid}"} for tsuid in made.lists[name]] for name in list_ids}
+    entries = {
+        name: [{"tsuid": tsuid, "func_id": f"name of {tsuid}"} for tsuid in tsuids]
+        for name, tsuids in made.lists.items()
+    }
     entries["headless"][0] = None
     entries["blank"][1]["func_id"] = entries["repeated"][2]["func_id"] = "name of plant3"
     write_table(folder, tables.LISTS, [(number, name, entries[name]) for name, number in list_ids.items()])
     write_table(folder, tables.REQUESTS, _requests(list_ids))
-    write_table(folder, tables.LABELS, [(number, number % 2, "test" if number % 3 == 0 else "train") for number in range(12)])
+    write_table(folder, tables.LABELS, [(run, run % 2, "train" if run % 3 else "test") for run in range(12)])
 
     headers = {"col": {"data": ["", "low"]}, "row": {"data": ["", "a"]}}
     limits = json.dumps({"table_desc": {"title": "Limits"}, "headers": headers, "content": {"cells": [[1]]}})
@@ -149,7 +156,10 @@ def build(folder):
         return [pair and {"ts": pair[0], "val": pair[1]} for pair in pairs]
 
     uploads = [
-        ("name of plant0", points((START, 5.0), (START, 6.0), (START + 1, 7.0), (START + 1000, NAN), None, (None, 1.0))),
+        (
+            "name of plant0",
+            points((START, 5.0), (START, 6.0), (START + 1, 7.0), (START + 1000, NAN), None, (None, 1.0)),
+        ),
         ("name of plant0", points((START + 1, 8.0), (START + 137, 1.0))),
         ("name of withdrawn", points((START, 3.0))),
         ("name of slow0", None),

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from functools import cache
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -57,7 +58,7 @@ class Tables:
         self.names = {row["tsuid"]: row["func_id"] for row in self.read("ts_catalog")}
         self.series_names = set(self.names.values())
         self.table_names = {row["table_name"] for row in self.read("stored_tables")}
-        self.requests = sorted(self.read("reduction_requests"), key=lambda row: (row["submitted_at"], row["request_id"]))
+        self.requests = sorted(self.read("reduction_requests"), key=itemgetter("submitted_at", "request_id"))
 
     def read(self, table):
         return pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()
@@ -342,7 +343,8 @@ def series_retained_variance(data):
     for request, rows in data.request_matrices():
         kept, rows = fit(rows).axes[: request["n_components"]], centred(rows)
         errors = ((rows - rows @ kept.T @ kept) ** 2).mean(axis=0)
-        for pos, (tsuid, error, variance) in enumerate(zip(data.lists[request["list_id"]], errors, rows.var(axis=0)), 1):
+        columns = zip(data.lists[request["list_id"]], errors, rows.var(axis=0))
+        for pos, (tsuid, error, variance) in enumerate(columns, 1):
             retained = 1 - error / variance if variance else None
             yield dict(request_id=request["request_id"], pos=pos, tsuid=tsuid, rms_error=error**0.5, retained=retained)
 
@@ -419,7 +421,8 @@ def project_with_saved_model(data):
             rows = rows - rows[0]
             model, later = fit(rows[:half]), rows[half:] - rows[:half].mean(axis=0)
             left = residuals(later, model.axes[:2]) if model.clear[1] else [ANY] * len(later)
-            for ts, first, second, residual in zip(times[half:], scores(model, later, 0), scores(model, later, 1), left):
+            projected = (scores(model, later, pc) for pc in range(2))
+            for ts, first, second, residual in zip(times[half:], *projected, left):
                 yield dict(list_id=list_id, ts=ts, pc_1=first, pc_2=second, residual=residual)
 
 

@@ -28,11 +28,13 @@ def source(tmp_path_factory):
         "coarser": (START, 2000, RAW[0, :3]),
         "flat": (START, 1000, np.ones(5)),
     }
-    points = [(tsuid, start + i * step, val) for tsuid, (start, step, row) in series.items() for i, val in enumerate(row)]
+    points = [
+        (tsuid, start + i * step, val) for tsuid, (start, step, row) in series.items() for i, val in enumerate(row)
+    ]
     items = [
         (tsuid, name, str(value), None)
         for tsuid, (start, step, row) in series.items()
-        for name, value in (("start_date", start), ("end_date", start + step * (len(row) - 1)), ("qual_ref_period", step))
+        for name, value in dict(start_date=start, end_date=start + step * (len(row) - 1), qual_ref_period=step).items()
     ]
     items += [("undated", "qual_ref_period", "1000", None), ("aperiodic", "start_date", "1", None)]
     items += [("small0", "metric", "speed", "string")]

@@ -21,7 +21,9 @@ def _grouped(frame, column):
 
 def _runs(spark, matrices):
     """The log and the lists for one run per matrix, numbered from 0."""
-    cells = [(f"{run}/{column}", ts, val) for run, rows in enumerate(matrices) for (ts, column), val in np.ndenumerate(rows)]
+    cells = [
+        (f"{run}/{column}", ts, val) for run, rows in enumerate(matrices) for (ts, column), val in np.ndenumerate(rows)
+    ]
     lists = [
         (run, str(run), [{"tsuid": f"{run}/{column}"} for column in range(rows.shape[1])])
         for run, rows in enumerate(matrices)

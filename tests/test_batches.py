@@ -9,10 +9,10 @@ import pytest
 from eigentide import Store
 from eigentide.operators.admission import settle
 from eigentide.operators.reduction import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points, run_requests
-from eigentide.plans import reduction
+from eigentide.plans import equivalent_sql, reduction, validation
 from eigentide.sources.tables import CATALOG, METADATA, STORED_TABLES
 from tests import brute_force
-from tests.support import NOON, assert_same_rows, rows_of
+from tests.support import NOON, assert_same_rows, rows_of, run_sql
 
 
 def _values(frame, column):
@@ -73,6 +73,19 @@ def test_the_queue_equals_running_the_requests_one_after_another(spark, data_dir
     assert sum(row["n_series"] for row in report.values()) == len(names)
 
 
+def test_refusals_are_explained_by_arguments_first_and_then_by_alignment(spark, awkward_dir):
+    arguments, alignment = equivalent_sql("validate_requests"), equivalent_sql("check_alignment")
+    both = f"""
+        SELECT request_id, if(a.status = 'ok', b.status, a.status) AS status, if(a.status = 'ok', tsuid, '') AS culprit
+        FROM reduction_requests JOIN ({arguments}) a USING (request_id) LEFT JOIN ({alignment}) b USING (list_id)
+    """
+    expected = {row["request_id"]: row for row in run_sql(awkward_dir, both).to_pylist() if row["status"] != "aligned"}
+    found = {row["request_id"]: row for row in rows_of(validation.explain_refusals(spark, awkward_dir))}
+    assert found.keys() == expected.keys()
+    for request_id, row in found.items():
+        assert row["status"] == expected[request_id]["status"] and expected[request_id]["culprit"] in row["cause"]
+
+
 def test_claims_are_settled_through_chains_and_crowds(spark, as_if_huge):
     random = np.random.default_rng(3)
     wishes = [[f"link{i}", f"link{i + 1}"] for i in range(15)] + [["popular", f"own{i}"] for i in range(200)]

@@ -26,8 +26,8 @@ def test_dates_are_plain_integers_that_fit(spark):
 
 
 def test_periods_are_decimals_cut_toward_zero(spark):
-    readable = {"1000.7": 1000, " 10e2 ": 1000, "-1.9": -1, ".7": 0, "5.": 5, "+1E-999999999": 0, f"{LARGEST}.9": LARGEST}
-    cases = readable | dict.fromkeys([None, ".", "NaN", "Infinity", "1d", "0x10", "1,5", "1e19", "1e999999999", f"{2**63}"])
+    cases = {"1000.7": 1000, " 10e2 ": 1000, "-1.9": -1, ".7": 0, "5.": 5, "+1E-999999999": 0, f"{LARGEST}.9": LARGEST}
+    cases |= dict.fromkeys([None, ".", "NaN", "Infinity", "1d", "0x10", "1,5", "1e19", "1e999999999", f"{2**63}"])
     assert _evaluate(spark, expressions.parse_truncated("text"), cases) == list(cases.values())
 
 
@@ -35,7 +35,8 @@ def test_periods_are_decimals_cut_toward_zero(spark):
 def test_time_arithmetic_is_exact_at_the_extremes(spark, ts, start, period):
     index = expressions.chunk_index(f"{ts}L", f"{start}L", f"{period}L", 50)
     edge = expressions.bucket_start(f"{ts}L", f"{period}L", f"{start}L")
-    assert tuple(spark.sql(f"SELECT {index}, {edge}").first()) == ((ts - start) // (period * 50), ts - (ts - start) % period)
+    expected = (ts - start) // (period * 50), ts - (ts - start) % period
+    assert tuple(spark.sql(f"SELECT {index}, {edge}").first()) == expected
 
 
 @settings(deadline=None, database=None)

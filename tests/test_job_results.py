@@ -10,11 +10,11 @@ from eigentide.plans import equivalent_sql
 from tests.brute_force import EXPECTED, tables_in
 from tests.support import assert_same_rows, rows_of, run_sql
 
-SQL_JOBS = sorted(file.name.removesuffix(".sql") for file in resources.files("eigentide.plans").joinpath("sql").iterdir())
+SQL_JOBS = sorted(file.name.removesuffix(".sql") for file in (resources.files("eigentide.plans") / "sql").iterdir())
 
 
 def _layout(table):
-    return [(field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)

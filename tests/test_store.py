@@ -7,7 +7,7 @@ import pytest
 
 from eigentide import Store
 from eigentide.errors import ConcurrentWrite
-from eigentide.operators.housekeeping import REJECTED_UPLOADS
+from eigentide.operators.housekeeping import REJECTED_UPLOADS, drop_table
 from eigentide.operators.metadata import REFUSED_CHANGES
 from eigentide.operators.points import QUARANTINED_POINTS, current_points
 from eigentide.plans import maintenance
@@ -58,7 +58,13 @@ def test_a_missing_source_folder_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [maintenance.import_uploads, maintenance.upsert_metadata, maintenance.refresh_series_metadata, maintenance.delete_series],
+    [
+        maintenance.import_uploads,
+        maintenance.upsert_metadata,
+        maintenance.refresh_series_metadata,
+        maintenance.declare_missing_periods,
+        maintenance.delete_series,
+    ],
 )
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -68,6 +74,13 @@ def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert _contents(Store(spark, awkward_dir, str(tmp_path))) == once
 
 
+def test_dropping_a_table_frees_exactly_its_name(spark, awkward_dir):
+    store = Store(spark, awkward_dir)
+    for name in ("limits", "BROKEN"):
+        drop_table(store, name)
+    assert [row["table_name"] for row in rows_of(store.read(STORED_TABLES))] == ["broken"]
+
+
 def test_an_import_changes_only_the_series_that_it_names(spark, awkward_dir, tmp_path):
     report = rows_of(maintenance.import_uploads(spark, awkward_dir, str(tmp_path)))
     before, store = tables_in(awkward_dir), Store(spark, awkward_dir, str(tmp_path))
@@ -89,7 +102,8 @@ def test_what_is_set_aside_is_on_record(spark, awkward_dir, tmp_path):
     maintenance.compact_points(spark, awkward_dir, str(tmp_path))
     maintenance.upsert_metadata(spark, awkward_dir, str(tmp_path))
     store = Store(spark, awkward_dir, str(tmp_path))
-    assert Counter(row["reason"] for row in rows_of(store.read(QUARANTINED_POINTS))) == {"null": 4, "nan": 2, "infinite": 11}
+    reasons = Counter(row["reason"] for row in rows_of(store.read(QUARANTINED_POINTS)))
+    assert reasons == {"null": 4, "nan": 2, "infinite": 11}
     assert sorted(row["change_id"] for row in rows_of(store.read(REFUSED_CHANGES))) == [-2, 1, 5]
 
 

@@ -93,4 +93,5 @@ def test_adaptive_scores_follow_a_turning_signal_without_flipping(spark, tmp_pat
 
 def test_axes_keep_their_number_and_sign_when_their_variances_cross():
     previous = np.eye(3)[:2]
-    assert match_axes(np.array([[0.1, -0.99, 0], [-0.99, -0.1, 0]]), previous).tolist() == [[0.99, 0.1, 0], [-0.1, 0.99, 0]]
+    swapped = np.array([[0.1, -0.99, 0], [-0.99, -0.1, 0]])
+    assert match_axes(swapped, previous).tolist() == [[0.99, 0.1, 0], [-0.1, 0.99, 0]]
