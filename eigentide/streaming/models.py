@@ -6,7 +6,6 @@ withdrawn values leave no trace, and a list's model comes from merging its days,
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import MOMENTS, decompose, merge_moments
