@@ -1,8 +1,8 @@
 """Mergeable second moments of a matrix, and the principal components that follow from them.
 
 Moments hold a *factor* F with F'F equal to the scatter matrix of the centred rows, as in tall-skinny QR
-(Demmel, Grigori, Hoemmen and Langou, 2012). Unlike sums of products, a factor is never larger than the rows
-it stands for, loses no digits to large offsets, and keeps a constant column exactly zero.
+(Demmel, Grigori, Hoemmen and Langou, 2012). Unlike sums of products, a factor stays small for a handful
+of rows, loses no digits to large offsets, and keeps a constant column exactly zero.
 """
 
 import numpy as np
@@ -40,7 +40,8 @@ def merge_moments(left: Record, right: Record) -> Record:
 
 
 def _compress(factor: np.ndarray) -> np.ndarray:
-    return np.linalg.qr(factor, mode="r") if len(factor) > factor.shape[1] else factor
+    """Shrink to a square only once that halves the factor, so that merging many thin pieces stays cheap."""
+    return np.linalg.qr(factor, mode="r") if len(factor) > 2 * factor.shape[1] else factor
 
 
 def deviations(moments: Record) -> np.ndarray:

@@ -217,7 +217,7 @@ def _gather(cells: DataFrame, keys: Sequence[str], slice_of: str | None = None)
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows that give their group's number of ``slices``, chosen for blocks of about ``block_cells`` cells."""
+    """Rows that give their group's number of ``slices``, chosen so that blocks stay within ``block_cells``."""
 
     groups: Measured
     block_cells: int
@@ -226,8 +226,8 @@ class Layout:
     def of(cls, groups: DataFrame, block_cells: int | None = None) -> "Layout":
         """From rows with ``n_cells``, an upper bound on the cells of their group."""
         block_cells = block_cells or BLOCK_CELLS.get(groups.sparkSession)
-        sliced = groups.selectExpr("* EXCEPT (n_cells)", f"greatest(1, ceil(n_cells / {block_cells})) AS slices")
-        return cls(measure(sliced, most="max(slices)"), block_cells)
+        slices = f"if(n_cells <= {block_cells}, 1, ceil(4 * n_cells / {block_cells})) AS slices"
+        return cls(measure(groups.selectExpr("* EXCEPT (n_cells)", slices), most="max(slices)"), block_cells)
 
     @property
     def most_slices(self) -> int:
@@ -238,7 +238,7 @@ class Layout:
         """SQL for a cell's slice. Short stretches of time, each a fraction of a block at most, are dealt out by
         hash: blocks are even however the points cluster, and neighbouring points travel together.
         """
-        return f"pmod(xxhash64(ts div greatest(1, {self.block_cells} div (8 * width))), slices)"
+        return f"pmod(xxhash64(ts div greatest(1, {self.block_cells} div (16 * width))), slices)"
 
 
 def cell_blocks(cells: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> Blocks:
@@ -272,6 +272,10 @@ def list_blocks(
     split_by = split_by or {}
     keys = ("list_id", *split_by)
     entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists)
+    if "shared_from" in entries.columns and choose_rows is complete_rows:
+        # A long series in a list of short ones contributes only the stretch in which all of them have writes.
+        entries = entries.where("n_written = width AND shared_from <= shared_to")
+        only = f"({only}) AND ts BETWEEN shared_from AND shared_to"
     layout = Layout.of(entries, block_cells)
 
     cell = ["list_id", *carry, "width", "slices", "ts", "pos"]
@@ -290,7 +294,15 @@ def list_blocks(
 
 
 def counted_entries(log: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries that have writes, with their number ``n_writes`` and the sum over the list, ``n_cells``."""
-    counts = log.groupBy("tsuid").agg(F.expr("count(*) AS n_writes"))
-    counted = join_totals(list_entries(lists), counts, ["tsuid"])
-    return counted.selectExpr("*", "sum(n_writes) OVER (PARTITION BY list_id) AS n_cells")
+    """The entries that have writes, with their number ``n_writes``. For the list as a whole: the number of such
+    entries ``n_written``, their writes ``n_cells``, and the times ``shared_from`` and ``shared_to`` that all span.
+    """
+    counts = log.groupBy("tsuid").agg(*exprs("count(*) AS n_writes", "min(ts) AS first_ts", "max(ts) AS last_ts"))
+    of_list = "OVER (PARTITION BY list_id)"
+    return join_totals(list_entries(lists), counts, ["tsuid"]).selectExpr(
+        "* EXCEPT (first_ts, last_ts)",
+        f"count(*) {of_list} AS n_written",
+        f"sum(n_writes) {of_list} AS n_cells",
+        f"max(first_ts) {of_list} AS shared_from",
+        f"min(last_ts) {of_list} AS shared_to",
+    )

@@ -67,36 +67,34 @@ def attach(
 
     A lookup measured to be small is broadcast, which spares ``facts`` a shuffle. Otherwise the rows of each
     hot key are spread over several tasks, and only the lookup rows of those keys are repeated. ``weight``
-    names a lookup column that tells how many facts a key has; without it, the facts are counted.
+    names a lookup column that tells about how many facts a key has; without it, they are read twice to count them.
     """
     keys = list(keys)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
-    if lookup.n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
+    limit = BROADCAST_BYTES.get(facts.sparkSession)
+    if lookup.n_bytes <= limit:
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
-    if weight:
-        loads = lookup.frame.groupBy(*keys).agg(F.expr(f"max({weight}) AS load"))
-    else:
-        loads = facts.groupBy(*keys).agg(F.expr("count(*) AS load"))
-    hot = F.broadcast(_hot_keys(loads, keys))
-    scalars = [column.name for column in facts.schema if not isinstance(column.dataType, (ArrayType, StructType))]
-    salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(scalars)}), _salts))"
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.expr(salt))
-    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    repeated = lookup.frame.join(hot, keys, "left").withColumn("_salt", every_salt)
-    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with more than half a shuffle partition's share of the load, and into how many parts to cut each.
+    loads = lookup.frame.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight or 0}) AS load"))
+    if not weight:
+        loads = loads.drop("load").join(facts.groupBy(*keys).agg(F.expr("count(*) AS load")), keys, "full")
+    loads = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
 
-    Shares add up to 1, so there are fewer such keys than twice the number of shuffle partitions.
-    """
-    parts = 2 * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    measured = measure(loads, total="sum(load)")
-    fair_load = max(1, -(-(measured.figures["total"] or 0) // parts))
-    return measured.frame.where(f"load > {fair_load}").selectExpr(*keys, f"ceil(load / {fair_load}) AS _salts")
+    # A key is hot if it has more than half a partition's fair load, so fewer than 2 * partitions keys can be.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_load = max(1, loads.figures["total"] / (2 * partitions))
+    hot = F.broadcast(loads.frame.selectExpr(*keys, f"ceil(load / {fair_load}D) AS _salts").where("_salts > 1"))
+    scalars = [column.name for column in facts.schema if not isinstance(column.dataType, (ArrayType, StructType))]
+    salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(scalars)}), _salts)) AS _salt"
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+    salted = facts.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", salt)
+    repeated = lookup.frame.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
+
+    # If no partition's part of the lookup can exceed the limit either, hashing it spares the facts a sort.
+    largest_share = 1 / partitions + loads.figures["most_matches"] / max(1, lookup.n_rows)
+    strategy = "shuffle_hash" if lookup.n_bytes * largest_share <= limit else "merge"
+    return salted.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

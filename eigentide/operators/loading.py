@@ -46,7 +46,7 @@ def chunk_plan(log: DataFrame, requests: DataFrame, lists: DataFrame, metadata:
     wanted = checkpoint(aligned_lists(lists, metadata).where("period_ms > 0").join(sized, "list_id", "left_semi"))
     cuts = sized.select("list_id", "chunk_points").distinct().join(wanted.select("list_id", *TIMING), "list_id")
 
-    timestamps = list_cells(log, wanted, only=IN_DECLARED_RANGE).groupBy("list_id", "ts").count()
+    timestamps = checkpoint(list_cells(log, wanted, only=IN_DECLARED_RANGE).groupBy("list_id", "ts").count())
     index = F.expr(f"{chunk_index('ts', 'start_ts', 'period_ms', 'chunk_points')} AS chunk_index")
     chunks = (
         attach(timestamps, cuts, ["list_id"])

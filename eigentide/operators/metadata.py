@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs, first_match, parse_integer, parse_truncated
 from eigentide.functions.names import END_DATE, METRIC, NB_POINTS, PERIOD, START_DATE
-from eigentide.operators.joins import join_totals
 from eigentide.operators.points import current_points, series_spans
+from eigentide.sources.scratch import checkpoint
 from eigentide.sources.store import Store
 from eigentide.sources.tables import METADATA, METADATA_CHANGES, POINTS, Table
 
@@ -101,11 +101,11 @@ def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
     """
     key = list(METADATA.key)
     existing = store.read(METADATA).selectExpr(*key, "true AS existed")
-    decisive = decisive_changes(changes).join(existing, key, "left")
+    decisive = checkpoint(decisive_changes(changes).join(existing, key, "left"))
     effective = decisive.where("precedence.forced OR existed IS NULL")
     unforced = changes.where("force_update IS NOT TRUE").distinct()
     refused = (
-        join_totals(unforced, decisive.select(*key, "existed", "first_change_id"), key)
+        unforced.join(decisive.select(*key, "existed", "first_change_id"), key)
         .where("existed OR change_id > first_change_id")
         .selectExpr("*", "'the item exists and the change is not forced' AS reason")
     )

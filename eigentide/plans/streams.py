@@ -6,6 +6,7 @@ To keep such a table current from newly arriving files, pass the same job to ``s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.store import Store
 from eigentide.sources.tables import POINTS
 from eigentide.streaming.alignment import AlignmentStatus
@@ -57,12 +58,12 @@ def stream_alignment_status(spark: SparkSession, data_dir: str, store_dir: str |
 
 def refit_after_new_writes(spark: SparkSession, data_dir: str, *, delivered_at: str = "2024-07-01") -> DataFrame:
     """Variance shares from the writes before a UTC time, and again after the later ones are added to that state."""
-    store = Store(spark, data_dir)
+    store_dir = scratch_folder(spark, "store")
     earlier = F.col("written_at") < F.lit(delivered_at).cast("timestamp_ntz")
-    job = ExplainedVariance()
-    job.prepare(store)
     stages = []
     for stage, delivered in (("first", earlier), ("updated", ~earlier)):
+        store, job = Store(spark, data_dir, store_dir), ExplainedVariance()
+        job.prepare(store)
         with store.transaction() as draft:
             job.apply(draft, store.read(POINTS).where(delivered))
         stages.append(job.result(store).selectExpr(f"'{stage}' AS stage", "* EXCEPT (cumulative_explained_variance)"))

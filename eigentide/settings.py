@@ -17,7 +17,7 @@ class Setting:
 # Largest measured size of a lookup table that is broadcast; larger ones are joined with salt.
 BROADCAST_BYTES = Setting("spark.eigentide.broadcastBytes", 64 << 20)
 
-# Number of values aimed at in one block of a list's matrix.
+# Most values in one block. A larger matrix is cut into blocks that hold a quarter of this on average.
 BLOCK_CELLS = Setting("spark.eigentide.blockCells", 250_000)
 
 # Number of partial results that one step of a merge tree combines.
@@ -25,7 +25,7 @@ MERGE_FAN_IN = Setting("spark.eigentide.mergeFanIn", 64)
 
 # Width of the time buckets in which a series is sorted. Times are whole milliseconds, so this is
 # also the most points that a bucket of one series can hold.
-BUCKET_MILLIS = Setting("spark.eigentide.bucketMillis", 1 << 22)
+BUCKET_MILLIS = Setting("spark.eigentide.bucketMillis", 1 << 20)
 
 # Number of competing requests that one task may settle one after another in a pass.
 SEQUENTIAL_REQUESTS = Setting("spark.eigentide.sequentialRequests", 50_000)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from eigentide.operators.alignment import declared_alignment
-from eigentide.operators.joins import attach
 from eigentide.operators.lists import list_entries
 from eigentide.operators.metadata import IS_TIMING_ITEM, decisive_changes
 from eigentide.sources.scratch import checkpoint
 from eigentide.sources.tables import LISTS, METADATA, METADATA_CHANGES, Table
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import LiveTable, touched_by
+from eigentide.streaming.state import LiveTable, Touched
 
 DECISIVE_CHANGES = LiveTable(
     "decisive_changes",
@@ -45,8 +44,8 @@ class AlignmentStatus(StreamJob):
         concerned = list_entries(watched).join(changed, "tsuid", "left_semi")
         lists = checkpoint(watched.join(concerned, "list_id", "left_semi"))
 
-        series = touched_by(list_entries(lists), "tsuid")
-        stored = attach(draft.read(METADATA).where(IS_TIMING_ITEM), series, ["tsuid"], "left_semi")
+        series = Touched(list_entries(lists), "tsuid")
+        stored = series.pick(draft.read(METADATA).where(IS_TIMING_ITEM))
         stored = stored.selectExpr(*METADATA.key, "md_value AS stored_value", "true AS existed")
         items = stored.join(DECISIVE_CHANGES.read(draft, series), list(METADATA.key), "full").selectExpr(
             *METADATA.key, "if(precedence.forced OR existed IS NULL, md_value, stored_value) AS md_value"

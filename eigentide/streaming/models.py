@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import MOMENTS, decompose, merge_moments
 from eigentide.functions.records import Record, extend, fold_records
-from eigentide.operators.blocks import Layout, cell_blocks, list_blocks
+from eigentide.operators.blocks import cell_blocks, list_blocks
 from eigentide.operators.estimators import Components, Moments
-from eigentide.operators.joins import Measured, attach, measure
+from eigentide.operators.joins import attach, measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares
 from eigentide.operators.variance import variance_rows
 from eigentide.sources.store import Transaction
 from eigentide.sources.tables import LISTS, POINTS, Table
 from eigentide.streaming.rows import LIVE_CELLS, ROW_KEY, ListJob, current_rows
-from eigentide.streaming.state import LiveTable, touched_by
+from eigentide.streaming.state import LiveTable, Touched
 
 _MATRIX = "array<array<double>>"
 _SCORES = dict(list_id="bigint", ts="bigint", pc_1="double", pc_2="double")
 _DAY = ("list_id", "day_ts")
 
-FIXED_MODELS = Table("fixed_models", dict(list_id="bigint", axes=_MATRIX), ("list_id",))
+FIXED_MODELS = Table("fixed_models", dict(list_id="bigint", n_rows="bigint", axes=_MATRIX), ("list_id",))
 FIXED_SCORES = LiveTable("fixed_scores", _SCORES, ("list_id", "ts"))
 
 DAILY_MOMENTS = LiveTable(
@@ -37,7 +37,9 @@ LIVE_VARIANCE = LiveTable(
 )
 
 ADAPTIVE_MODELS = LiveTable(
-    "adaptive_models", dict(list_id="bigint", model_version="int", mean="array<double>", axes=_MATRIX), ("list_id",)
+    "adaptive_models",
+    dict(list_id="bigint", model_version="int", n_rows="double", mean="array<double>", axes=_MATRIX),
+    ("list_id",),
 )
 ADAPTIVE_SCORES = LiveTable("adaptive_scores", dict(_SCORES, model_version="int"), ("list_id", "ts"))
 
@@ -47,14 +49,13 @@ def _scores(row: str) -> list[str]:
     return [dot.format(row, index, index + 1) for index in range(2)]
 
 
-def _refresh_days(draft: Transaction, changed: DataFrame) -> Measured:
+def _refresh_days(draft: Transaction, changed: DataFrame) -> Touched:
     """Recompute the moments of the days in ``changed``, and return the lists that these belong to."""
-    days = touched_by(changed, *_DAY)
+    days = Touched(changed, *_DAY)
     cells = LIVE_CELLS.scan(draft, days).select(*_DAY, "width", "ts", "pos", "val", "write_id")
-    blocks = cell_blocks(cells, _DAY, Layout.of(LIVE_CELLS.sizes(draft, days)))
-    moments = blocks.fit([Moments()], lambda group: group.moments, MOMENTS)
+    moments = cell_blocks(cells, _DAY).fit([Moments()], lambda group: group.moments, MOMENTS)
     stored = DAILY_MOMENTS.upsert(draft, days.frame.join(moments, list(_DAY), "left"), remove_if="n_rows IS NULL")
-    return touched_by(stored, "list_id")
+    return Touched(stored, "list_id")
 
 
 class FixedScores(ListJob):
@@ -63,8 +64,9 @@ class FixedScores(ListJob):
     def prepare(self, store):
         if not store.folders(FIXED_MODELS):
             blocks = list_blocks(store.read(POINTS), store.read(LISTS).where("size(entries) >= 3"))
+            models = blocks.fit([Components(2)], lambda group: group.model, f"n_rows bigint, axes {_MATRIX}")
             with store.transaction() as draft:
-                draft.replace(FIXED_MODELS, blocks.fit([Components(2)], lambda group: group.model, f"axes {_MATRIX}"))
+                draft.replace(FIXED_MODELS, models)
         self._models = measure(store.read(FIXED_MODELS))
         super().prepare(store)
 
@@ -72,7 +74,7 @@ class FixedScores(ListJob):
         return store.read(LISTS).join(store.read(FIXED_MODELS), "list_id", "left_semi")
 
     def apply(self, draft, batch):
-        rows = attach(current_rows(draft, self.upsert_cells(draft, batch)), self._models, ["list_id"])
+        rows = attach(current_rows(draft, self.upsert_cells(draft, batch)), self._models, ["list_id"], weight="n_rows")
         FIXED_SCORES.upsert(draft, rows.selectExpr("*", *_scores("features")), remove_if="n_missing > 0")
 
     def result(self, store):
@@ -120,10 +122,10 @@ class AdaptiveScores(ListJob):
         lists = _refresh_days(draft, changed)
         refitted = ADAPTIVE_MODELS.upsert(draft, self._refit(draft, lists))
 
-        newcomers = touched_by(refitted.where("model_version = 1"), "list_id")
-        backlog = LIVE_CELLS.scan(draft, touched_by(DAILY_MOMENTS.scan(draft, newcomers), *_DAY))
+        newcomers = Touched(refitted.where("model_version = 1"), "list_id")
+        backlog = LIVE_CELLS.scan(draft, Touched(DAILY_MOMENTS.scan(draft, newcomers), *_DAY))
         rows = current_rows(draft, changed.select(*ROW_KEY).union(backlog.select(*ROW_KEY)))
-        scored = attach(rows, ADAPTIVE_MODELS.read(draft, lists), ["list_id"]).selectExpr(
+        scored = attach(rows, ADAPTIVE_MODELS.read(draft, lists), ["list_id"], weight="n_rows").selectExpr(
             "*", *_scores("zip_with(features, mean, (value, centre) -> value - centre)")
         )
         ADAPTIVE_SCORES.upsert(draft, scored, remove_if="n_missing > 0")
@@ -131,7 +133,7 @@ class AdaptiveScores(ListJob):
     def result(self, store):
         return ADAPTIVE_SCORES.read(store)
 
-    def _refit(self, draft: Transaction, lists: Measured) -> DataFrame:
+    def _refit(self, draft: Transaction, lists: Touched) -> DataFrame:
         half_life_ms = self.half_life_days * DAY_MS
 
         def combine(earlier: Record, later: Record) -> Record:
@@ -150,7 +152,7 @@ class AdaptiveScores(ListJob):
 
         previous = ADAPTIVE_MODELS.read(draft, lists).selectExpr("list_id", "struct(model_version, axes) AS previous")
         days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"]).join(previous, "list_id", "left")
-        schema = f"list_id bigint, model_version int, mean array<double>, axes {_MATRIX}"
+        schema = f"list_id bigint, model_version int, n_rows double, mean array<double>, axes {_MATRIX}"
         return fold_records(days, ["list_id"], combine, conclude, schema, ["day_ts"])
 
 

@@ -7,7 +7,7 @@ state therefore lives in tables rather than in Spark's state store, and a batch
 from eigentide.functions.expressions import exprs, finite_or_null
 from eigentide.operators.points import current_writes
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import DAY_OF_TS, LiveTable, touched_by
+from eigentide.streaming.state import DAY_OF_TS, LiveTable, Touched
 
 # A withdrawn point stays, with a null value, so that an older write that arrives late cannot bring it back.
 LIVE_POINTS = LiveTable(
@@ -41,7 +41,7 @@ class SeriesExtents(StreamJob):
 
     def apply(self, draft, batch):
         changed = _upsert_points(draft, batch)
-        points = LIVE_POINTS.read(draft, touched_by(changed, "tsuid", "day_ts"))
+        points = LIVE_POINTS.read(draft, Touched(changed, "tsuid", "day_ts"))
         days = points.groupBy("tsuid", "day_ts").agg(
             *exprs(
                 "count(val) AS nb_points",
@@ -51,7 +51,7 @@ class SeriesExtents(StreamJob):
             )
         )
         changed = DAILY_EXTENTS.upsert(draft, days)
-        days = DAILY_EXTENTS.read(draft, touched_by(changed, "tsuid"), grouped_by=["tsuid"])
+        days = DAILY_EXTENTS.read(draft, Touched(changed, "tsuid"), grouped_by=["tsuid"])
         series = days.groupBy("tsuid").agg(
             *exprs(
                 "sum(nb_points) AS nb_points",

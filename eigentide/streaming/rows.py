@@ -10,7 +10,7 @@ from eigentide.operators.points import current_writes
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import LISTS
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import DAY_OF_TS, LiveTable, touched_by
+from eigentide.streaming.state import DAY_OF_TS, LiveTable, Touched
 
 # The current write of every entry of every list. A value that is not finite is kept as null.
 LIVE_CELLS = LiveTable(
@@ -61,7 +61,7 @@ class ListJob(StreamJob):
 
 def current_rows(draft: Snapshot, changed: DataFrame) -> DataFrame:
     """The rows named in ``changed`` as they are now: ``features``, null where missing, and ``n_missing``."""
-    cells = LIVE_CELLS.read(draft, touched_by(changed, *ROW_KEY), grouped_by=["list_id", "ts"])
+    cells = LIVE_CELLS.read(draft, Touched(changed, *ROW_KEY), grouped_by=["list_id", "ts"])
     rows = cells.groupBy(*ROW_KEY, "width").agg(
         *exprs("sort_array(collect_list(struct(pos, val))) AS cells", "int(width - count(val)) AS n_missing")
     )
@@ -86,7 +86,7 @@ class HourlyCompleteness(ListJob):
     """Per list and UTC hour: its timestamps, those at which all entries have a point, and the silent entries."""
 
     def apply(self, draft, batch):
-        touched = touched_by(self.upsert_cells(draft, batch), "list_id", "day_ts", "hour_ts")
+        touched = Touched(self.upsert_cells(draft, batch), "list_id", "day_ts", "hour_ts")
         cells = LIVE_CELLS.read(draft, touched, grouped_by=["list_id", "ts"])
         same_time = "OVER (PARTITION BY list_id, ts)"
         present = cells.withColumn("pos", F.expr("if(val IS NULL, NULL, pos)")).selectExpr(

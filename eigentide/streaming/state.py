@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import DAY_MS, bucket_start, exprs
-from eigentide.operators.joins import Measured, attach, measure
+from eigentide.operators.joins import attach, measure
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import Table
 
@@ -16,6 +16,25 @@ DAY_OF_TS = f"{bucket_start('ts', DAY_MS)} AS day_ts"
 _FOLDERS_PER_MERGE = 8
 
 
+class Touched:
+    """The distinct values that some key columns have in a set of changes."""
+
+    def __init__(self, changes: DataFrame, *keys: str):
+        self.keys = keys
+        days = {"days": "collect_set(day_ts)"} if "day_ts" in keys else {}
+        self._values = measure(changes.groupBy(*keys).agg(F.expr("count(*) AS n_changes")), **days)
+
+    @property
+    def frame(self) -> DataFrame:
+        return self._values.frame.select(*self.keys)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows with these values. Days also become a Parquet filter, which skips the rest of the history."""
+        if "day_ts" in self.keys:
+            rows = rows.where(f"day_ts IN ({', '.join(map(str, self._values.figures['days'])) or 'NULL'})")
+        return attach(rows, self._values, self.keys, "left_semi", weight="n_changes")
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table in a store whose upserts are appended, and resolved by key when it is read.
@@ -45,8 +64,8 @@ class LiveTable:
             upserts //= _FOLDERS_PER_MERGE
         return stored
 
-    def read(self, snapshot: Snapshot, touched: Measured | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
-        """The current rows; with ``touched``, only those that match one of its rows in all its columns.
+    def read(self, snapshot: Snapshot, touched: Touched | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
+        """The current rows: all of them, or only the ``touched`` ones.
 
         ``grouped_by`` names part of the key by which the caller will group, so that one shuffle serves both.
         """
@@ -55,18 +74,10 @@ class LiveTable:
             rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else rows)
         return rows.where("NOT removed").select(*self.columns)
 
-    def scan(self, snapshot: Snapshot, touched: Measured | None = None) -> DataFrame:
+    def scan(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
         """Like ``read``, but without a shuffle: outdated and removed rows are still among the result."""
         rows = snapshot.read(self._stored)
-        if touched is None:
-            return rows
-        if "days" in touched.figures:
-            rows = rows.where(f"day_ts IN ({', '.join(map(str, touched.figures['days'])) or 'NULL'})")
-        return attach(rows, touched, touched.frame.columns, "left_semi")
-
-    def sizes(self, snapshot: Snapshot, touched: Measured) -> DataFrame:
-        """For each row of ``touched``, an upper bound ``n_cells`` on the current rows that match it."""
-        return self.scan(snapshot, touched).groupBy(*touched.frame.columns).agg(F.expr("count(*) AS n_cells"))
+        return touched.pick(rows) if touched else rows
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         values = [column for column in self._stored.columns if column not in self.key]
@@ -74,12 +85,3 @@ class LiveTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions("day_ts") if "day_ts" in self.columns else rows
-
-
-def touched_by(changes: DataFrame, *columns: str) -> Measured:
-    """The distinct values of key columns in ``changes``, for ``LiveTable.read``.
-
-    If ``day_ts`` is among them, the days also become a Parquet filter that skips the rest of the history.
-    """
-    days = {"days": "collect_set(day_ts)"} if "day_ts" in columns else {}
-    return measure(changes.select(*columns).distinct(), **days)

@@ -34,7 +34,7 @@ def as_if_huge(spark):
     limits = {
         settings.BROADCAST_BYTES.key: -1,
         settings.BLOCK_CELLS.key: 400,
-        settings.MERGE_FAN_IN.key: 4,
+        settings.MERGE_FAN_IN.key: 8,
         settings.BUCKET_MILLIS.key: 7_000,
         settings.SEQUENTIAL_REQUESTS.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,

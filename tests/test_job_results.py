@@ -7,8 +7,9 @@ import pytest
 
 from eigentide.__main__ import jobs
 from eigentide.plans import equivalent_sql
+from eigentide.sources import tables
 from tests.brute_force import EXPECTED, tables_in
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_table
 
 SQL_JOBS = sorted(file.name.removesuffix(".sql") for file in (resources.files("eigentide.plans") / "sql").iterdir())
 
@@ -32,3 +33,11 @@ def test_job_equals_brute_force(spark, data_dir, job):
     expected = list(work_out(tables_in(data_dir)))
     assert expected
     assert_same_rows(rows_of(jobs()[job](spark, data_dir)), expected, key)
+
+
+@pytest.mark.parametrize("job", jobs())
+def test_job_on_empty_tables_gives_no_rows(spark, tmp_path, job):
+    for table in vars(tables).values():
+        if isinstance(table, tables.Table):
+            write_table(tmp_path, table, [])
+    assert not jobs()[job](spark, str(tmp_path)).collect()

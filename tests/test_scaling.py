@@ -37,10 +37,12 @@ def _plan(frame, capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, skewed, how):
+@pytest.mark.parametrize("limit", [0, 20_000])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how, limit):
     facts = skewed.union(spark.sql("SELECT NULL, -1"))
     lookup = spark.range(0, 1200).selectExpr("id div 2 AS key", "id AS label")
-    salted, plain = attach(facts, lookup, ["key"], how), facts.join(lookup, "key", how)
+    with configured(spark, {BROADCAST_BYTES.key: limit}):
+        salted, plain = attach(facts, lookup, ["key"], how), facts.join(lookup, "key", how)
     assert sorted(map(repr, rows_of(salted))) == sorted(map(repr, rows_of(plain)))
 
 
@@ -52,12 +54,13 @@ def test_a_hot_key_is_spread_over_partitions(spark, as_if_huge, skewed):
         assert _largest_share(number_by_time(skewed.withColumn("ts", F.expr("ts * 100")), ["key"])) < 0.2
 
 
-def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed, capsys):
+@pytest.mark.parametrize("limit, shuffled_by", [(160_000, []), (80_000, ["ShuffledHash"]), (8_000, ["SortMerge"])])
+def test_a_lookup_is_held_in_memory_only_below_the_limit(spark, skewed, capsys, limit, shuffled_by):
     lookup = measure(spark.range(100).selectExpr("id AS key", "array_repeat(array_repeat(1D, 10), 10) AS matrix"))
     assert 100 * 800 < lookup.n_bytes < 100 * 1600
-    assert "SortMergeJoin" not in _plan(attach(skewed, lookup, ["key"]).drop("matrix"), capsys)
-    with configured(spark, {BROADCAST_BYTES.key: 100 * 800}):
-        assert "SortMergeJoin" in _plan(attach(skewed, lookup, ["key"]).drop("matrix"), capsys)
+    with configured(spark, {BROADCAST_BYTES.key: limit}):
+        plan = _plan(attach(skewed, lookup, ["key"]).drop("matrix"), capsys)
+    assert [join for join in ("ShuffledHash", "SortMerge") if join in plan] == shuffled_by
 
 
 def test_spark_can_split_a_hot_key_in_a_join_with_totals(spark, as_if_huge, skewed, capsys):
@@ -78,7 +81,7 @@ def test_blocks_stay_small_despite_bursts_and_endless_rewrites(spark, as_if_huge
     rewrites = spark.range(30_000, 45_000).selectExpr("id", "'0'", "5L", "2D")
     lists = frame_of(spark, LISTS, [(1, "hot", [{"tsuid": name} for name in "012"])])
     sizes = list_blocks(burst.union(rewrites), lists).frame.selectExpr("max(size(ts))", "sum(size(ts))").first()
-    assert sizes[0] < 2 * 400 and sizes[1] == 30_000
+    assert sizes[0] <= 400 and sizes[1] == 30_000
 
 
 def test_scans_read_only_the_needed_columns_and_items(spark, sample_dir, capsys):
