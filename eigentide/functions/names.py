@@ -31,8 +31,8 @@ def is_table_name(text: str) -> str:
 
 
 def new_tsuid(version: int, *identity: str) -> str:
-    """SQL for the id of a series created by one version of the store.
+    """SQL for the id of a series created by one version of the store: 32 hexadecimal digits in capitals.
 
     It is a hash rather than a random number, so a task that is run again gives the same id.
     """
-    return f"upper(left(sha2(concat_ws('/', '{version}', {', '.join(identity)}), 256), 32))"
+    return f"hex(unhex(left(sha2(concat_ws('/', '{version}', {', '.join(identity)}), 256), 32)))"

@@ -82,7 +82,7 @@ def attach(
     loads = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
 
     # A key is hot if it has more than half a partition's fair load, so fewer than 2 * partitions keys can be.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(facts)
     fair_load = max(1, loads.figures["total"] / (2 * partitions))
     hot = F.broadcast(loads.frame.selectExpr(*keys, f"ceil(load / {fair_load}D) AS _salts").where("_salts > 1"))
     scalars = [column.name for column in facts.schema if not isinstance(column.dataType, (ArrayType, StructType))]
@@ -106,3 +106,12 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(totals.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied. Going by their present size, Spark would keep them together."""
+    return rows.repartition(_partitions(rows), *keys)
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

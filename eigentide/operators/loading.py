@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eigentide.functions.expressions import chunk_index, exprs
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
 from eigentide.operators.alignment import TIMING, aligned_lists
-from eigentide.operators.joins import attach, join_totals
+from eigentide.operators.joins import attach, spread
 from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells
 from eigentide.operators.metadata import DECLARED_TIMING, read_numbers
 from eigentide.sources.scratch import checkpoint
@@ -54,11 +54,13 @@ def chunk_plan(log: DataFrame, requests: DataFrame, lists: DataFrame, metadata:
         .agg(*exprs("count(*) AS n_timestamps", "sum(count) AS nb_points"))
     )
     width = "CAST(period_ms AS decimal(19)) * chunk_points"
-    return join_totals(sized, chunks, ["list_id", "chunk_points"]).selectExpr(
-        "request_id",
+    ranges = chunks.selectExpr(
+        "list_id",
+        "chunk_points",
         "chunk_index",
         f"bigint(start_ts + {width} * chunk_index) AS from_ts",
         f"bigint(least(start_ts + {width} * (chunk_index + 1) - 1, end_ts)) AS to_ts",
         "n_timestamps",
         "nb_points",
     )
+    return attach(spread(sized, "request_id"), ranges, ["list_id", "chunk_points"]).drop("list_id", "chunk_points")

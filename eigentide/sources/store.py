@@ -33,19 +33,27 @@ class Snapshot:
         """The Parquet folders that make up ``table``, oldest first."""
         if table.name in self._folders:
             return self._folders[table.name]
-        original = f"{self.source}/{table.name}.parquet"
+        original = self._original(table)
         return [original] if self.source and files.exists(self.spark, original) else []
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema; empty if it was never written."""
         return self.scan(table, self.folders(table))
 
+    def read_changes(self, table: Table) -> DataFrame:
+        """The part of the table that transactions wrote, without what is still read from the source."""
+        return self.scan(table, [path for path in self.folders(table) if path != self._original(table)])
+
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Some of the table's folders under its declared schema."""
         if folders:
             return self.spark.read.schema(table.schema).parquet(*folders)
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
+    def _original(self, table: Table) -> str:
+        return f"{self.source}/{table.name}.parquet"
+
 
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own writes."""
