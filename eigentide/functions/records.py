@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 Record = SimpleNamespace
 
 _BATCH_BYTES = 16 << 20
+_HELD_KEYS = 16
 
 
 def extend(record: Record, **fields) -> Record:
@@ -37,6 +38,28 @@ def map_records(frame: DataFrame, function: Callable[[Record], Record | None], s
     return _stream(frame, lambda records: map(function, records), schema)
 
 
+def combine_records(
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Record], Record],
+    combine: Callable[[Record, Record], Record],
+    schema: str,
+) -> DataFrame:
+    """Map the rows, and combine results with equal keys inside each task, so that fewer have to be shuffled."""
+    key = attrgetter(*keys)
+
+    def combine_nearby(records: Iterator[Record]) -> Iterator[Record]:
+        held = {}
+        for result in map(function, records):
+            earlier = held.pop(key(result), None)
+            held[key(result)] = combine(earlier, result) if earlier else result
+            if len(held) > _HELD_KEYS:
+                yield held.pop(next(iter(held)))
+        yield from held.values()
+
+    return _stream(frame, combine_nearby, schema)
+
+
 def fold_records(
     frame: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,6 @@ before would need many such passes, so every pass also walks a bounded head of t
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs, first_match
 from eigentide.functions.names import is_table_name, output_name
-from eigentide.operators.joins import attach, join_totals, measure
+from eigentide.operators.joins import attach, join_totals, measure, stack
 from eigentide.operators.requests import COUNT_FITS, with_list_sizes
 from eigentide.settings import SEQUENTIAL_REQUESTS
 from eigentide.sources.scratch import checkpoint, scratch_table
@@ -36,24 +35,24 @@ def claims_of(requests: DataFrame) -> DataFrame:
 def settle(claims: DataFrame) -> DataFrame:
     """(claim, holder) for every name that ends up taken; the holder is the admitted request's turn."""
     pending = measure(claims.groupBy("turn").agg(F.expr("collect_list(claim) AS claims")))
-    granted = [_spread(pending.frame.where("false"))]
+    granted = [_single_claims(pending.frame.where("false"))]
     while pending.n_rows:
         for admit in (_first_in_line, _head_of_queue):
             if not pending.n_rows:
                 break
-            taken = measure(_spread(admit(pending.frame)))
+            taken = measure(_single_claims(admit(pending.frame)))
             granted.append(taken.frame)
-            decided = attach(_spread(pending.frame), taken.select("claim"), ["claim"], "left_semi")
+            decided = attach(_single_claims(pending.frame), taken.select("claim"), ["claim"], "left_semi")
             pending = measure(pending.frame.join(decided, "turn", "left_anti"), scratch_table)
-    return reduce(lambda some, more: some.union(more), granted).selectExpr("claim", "turn AS holder")
+    return stack(*granted).selectExpr("claim", "turn AS holder")
 
 
-def _spread(requests: DataFrame) -> DataFrame:
+def _single_claims(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("turn", "explode(claims) AS claim")
 
 
 def _first_in_line(pending: DataFrame) -> DataFrame:
-    claims = _spread(pending)
+    claims = _single_claims(pending)
     fronts = claims.groupBy("claim").agg(*exprs("min(turn) AS front", "count(*) AS n_claims")).where("n_claims > 1")
     waiting = join_totals(claims, fronts, ["claim"]).where("front < turn")
     return pending.join(waiting, "turn", "left_anti")
@@ -100,7 +99,7 @@ def admit_in_order(requests: DataFrame, lists: DataFrame, catalog: DataFrame, st
     claims = checkpoint(claims_of(with_list_sizes(requests, lists)))
     original = original_claims(catalog, stored_tables)
     hopeful = claims.join(claims.join(original, "claim", "left_semi"), "turn", "left_anti")
-    holders = settle(hopeful).unionByName(original, allowMissingColumns=True)
+    holders = stack(settle(hopeful), original)
     status = first_match({"table_taken": "table_taken", "name_taken": "taken_names IS NOT NULL"}, "admitted")
     candidates = claims.where("slot = 0").select("turn.request_id")
     return candidates.join(obstacles(claims, holders), "request_id", "left").selectExpr(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from eigentide.functions.expressions import exprs, finite_or_null
 from eigentide.functions.linalg import orient
 from eigentide.functions.records import Record
-from eigentide.operators.blocks import Estimator, list_blocks
+from eigentide.operators.assembly import list_blocks
+from eigentide.operators.blocks import Estimator
 from eigentide.operators.estimators import ColumnScales, Moments
 from eigentide.operators.joins import join_totals, measure
 from eigentide.operators.lists import list_entries

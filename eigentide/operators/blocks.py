@@ -1,9 +1,9 @@
 """Many matrices at once, cut into blocks of bounded size, and models learned from them.
 
-Each group (usually a list of series) is a matrix with one row per timestamp. Spark gathers its cells into
-as many blocks as its measured size calls for. Groups that fit one block, typically most of them, are fitted
-and transformed where that block lies, with no further shuffle. For a group cut into several, every block
-gives a small partial result, these are merged in a tree, and the model is joined back to the blocks.
+Each group (usually a list of series) is a matrix with one row per timestamp. Groups that fit one block,
+typically most of them, are fitted and transformed where that block lies, with no further shuffle. For a group
+cut into several, every block gives a small partial result, these are merged in a tree, and the model is joined
+back to the blocks.
 """
 
 from abc import ABC, abstractmethod
@@ -11,19 +11,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import exprs
-from eigentide.functions.records import Record, extend, fold_records, map_records, schema_of
-from eigentide.operators.joins import Measured, attach, join_totals, measure
-from eigentide.operators.lists import list_entries
-from eigentide.operators.points import current_writes
-from eigentide.settings import BLOCK_CELLS, MERGE_FAN_IN
+from eigentide.functions.records import Record, combine_records, extend, fold_records, map_records, schema_of
+from eigentide.operators.joins import Measured, attach, measure, stack
+from eigentide.settings import MERGE_FAN_IN
 from eigentide.sources.scratch import checkpoint, scratch_table
 
-_CELL_COLUMNS = ("ts", "pos", "val", "write_id")
+CELL_COLUMNS = ("ts", "pos", "val", "write_id")
 _MATRIX_COLUMNS = ("times", "rows")
 
 BlockFunction = Callable[[Record], Record | None]
@@ -55,12 +51,17 @@ class Estimator(ABC):
 
 @dataclass(frozen=True)
 class Blocks:
-    """One row per block: the group's columns, ``width``, ``slices``, the block's ``slice`` and its data."""
+    """Frames with one row per block: the group's columns, ``width``, the block's number ``slice``, and its data.
+
+    ``whole`` holds the groups that fit one block. While ``pivot`` is set, their data is still loose cells, which
+    that function lays out as a matrix. ``split`` holds the checkpointed matrices of the other groups.
+    """
 
-    frame: DataFrame
     keys: tuple[str, ...]
+    whole: DataFrame | None
+    pivot: BlockFunction | None
+    split: DataFrame | None
     most_slices: int
-    pivot: BlockFunction | None = None
 
     def fit(self, estimators: Sequence[Estimator], describe: BlockFunction, schema: str) -> DataFrame:
         """One row per group: its columns, and those of ``schema`` that ``describe`` draws from its models."""
@@ -71,65 +72,61 @@ class Blocks:
         return self._run(estimators, apply, schema, per_block=True)
 
     def pinned(self) -> "Blocks":
-        """The same blocks as checkpointed matrices, to be read more than once."""
-        return replace(self, frame=checkpoint(self._matrices()), pivot=None) if self.pivot else self
+        """The same blocks, all of them checkpointed, to be read more than once."""
+        return replace(self, whole=checkpoint(as_matrices(self.whole, self.pivot)), pivot=None) if self.pivot else self
 
     def joined(self, lookup: DataFrame) -> "Blocks":
         """The blocks of the groups in ``lookup``, with its columns; for instance a saved model."""
-        return replace(self, frame=attach(self.frame, lookup, self.keys))
+        measured = measure(lookup)
+        whole, split = (frame and attach(frame, measured, self.keys) for frame in (self.whole, self.split))
+        return replace(self, whole=whole, split=split)
 
     def regroup(self, *keys: str) -> "Blocks":
         """Pool the blocks of several groups of equal width under coarser keys."""
-        matrices = measure(self._matrices())
-        slices = max(2, matrices.n_rows)
-        spread = F.expr(f"pmod(xxhash64({', '.join(self.keys)}, slice), {slices})")
-        return Blocks(matrices.frame.withColumns({"slice": spread, "slices": F.lit(slices)}), keys, slices)
-
-    def _run(self, estimators: Sequence[Estimator], finish: BlockFunction, schema: str, per_block: bool):
-        in_place = partial(_learn_in_place, estimators, finish)
-        if self.most_slices <= 1 or not estimators:
-            return _map_blocks(self.frame, in_place, schema, self.pivot)
-
-        matrices = self.pinned().frame
-        split = replace(self, frame=matrices.where("slices > 1"), pivot=None)
-        models = None
-        for estimator in estimators:
-            models = split._learn(estimator, models)
-        learned = split._with_models(models) if per_block else models.frame
-        from_split = _map_blocks(learned, finish, schema, keep=_labels(matrices))
-        return _map_blocks(matrices.where("slices = 1"), in_place, schema).unionByName(from_split)
-
-    def _matrices(self) -> DataFrame:
-        schema = "times array<bigint>, rows array<array<double>>"
-        return _map_blocks(self.frame, lambda block: block, schema, self.pivot)
+        matrices = measure(stack(*filter(None, [as_matrices(self.whole, self.pivot), self.split])))
+        slices = max(1, matrices.n_rows)
+        numbered = matrices.frame.withColumn("slice", F.pmod(F.xxhash64(*self.keys, "slice"), F.lit(slices)))
+        return Blocks(keys, None, None, numbered, slices)
+
+    def _run(self, estimators: Sequence[Estimator], finish: BlockFunction, schema: str, per_block: bool) -> DataFrame:
+        results = []
+        if self.whole is not None:
+            in_place = partial(_learn_in_place, estimators, finish)
+            results.append(_map_blocks(self.whole, _labels(self.whole), in_place, schema, self.pivot))
+        if self.split is not None:
+            models = None
+            for estimator in estimators:
+                models = self._learn(estimator, models)
+            learned = self._with_models(models) if per_block else models.frame
+            results.append(_map_blocks(learned, _labels(self.split), finish, schema))
+        return stack(*results)
 
     def _with_models(self, models: Measured | None) -> DataFrame:
         if models is None:
-            return self.frame
-        added = [column for column in models.frame.columns if column not in self.frame.columns]
-        return attach(self.frame, models.select(*self.keys, *added), self.keys, weight="n_blocks").drop("n_blocks")
+            return self.split
+        added = [column for column in models.frame.columns if column not in self.split.columns]
+        return attach(self.split, models.select(*self.keys, *added), self.keys)
 
     def _learn(self, estimator: Estimator, earlier: Measured | None) -> Measured:
-        """Repeat passes over the groups whose model is not final yet."""
+        """Repeat passes over the split groups whose model is not final yet."""
         done = f"{estimator.name}.done"
         finished, active = [], earlier
         while True:
             models = measure(self._one_pass(estimator, active), scratch_table, unfinished=f"count_if(NOT {done})")
-            if models.figures["unfinished"] < models.n_rows or not models.n_rows:
-                finished.append(models.where(done))
             if not models.figures["unfinished"]:
-                return reduce(Measured.union, finished)
+                return reduce(Measured.union, finished, models)
+            if models.figures["unfinished"] < models.n_rows:
+                finished.append(models.where(done))
             active = models.where(f"NOT {done}")
 
     def _one_pass(self, estimator: Estimator, models: Measured | None) -> DataFrame:
         name = estimator.name
 
         def contribute(block: Record) -> Record:
-            return extend(block, n_blocks=1, part=estimator.measure(block, getattr(block, name, None)))
+            return extend(block, times=None, rows=None, part=estimator.measure(block, getattr(block, name, None)))
 
         def combine(left: Record, right: Record) -> Record:
-            part = estimator.merge(left.part, right.part)
-            return extend(left, n_blocks=left.n_blocks + right.n_blocks, part=part)
+            return extend(left, part=estimator.merge(left.part, right.part))
 
         def conclude(group: Record) -> Record | None:
             model = estimator.update(group, getattr(group, name, None), group.part)
@@ -137,31 +134,31 @@ class Blocks:
 
         blocks = self._with_models(models)
         labels = _labels(blocks)
-        parts_schema = f"{schema_of(blocks, labels)}, n_blocks bigint, part struct<{estimator.partial_schema}>"
-        parts = map_records(blocks, contribute, parts_schema)
+        parts_schema = f"{schema_of(blocks, labels)}, part struct<{estimator.partial_schema}>"
+        parts = combine_records(blocks, self.keys, contribute, combine, parts_schema)
         span = fan_in = MERGE_FAN_IN.get(blocks.sparkSession)
         while span < self.most_slices:
             branches = parts.withColumn("branch", F.expr(f"slice div {span}"))
-            parts = fold_records(branches, [*self.keys, "branch"], combine, extend, parts_schema, ["slice"])
+            parts = fold_records(branches, [*self.keys, "branch"], combine, lambda part: part, parts_schema, ["slice"])
             span *= fan_in
         others = schema_of(blocks, [label for label in labels if label != name])
-        models_schema = f"{others}, n_blocks bigint, {name} struct<{estimator.model_schema}, done boolean>"
+        models_schema = f"{others}, {name} struct<{estimator.model_schema}, done boolean>"
         return fold_records(parts, self.keys, combine, conclude, models_schema, ["slice"])
 
 
+def as_matrices(cells: DataFrame, pivot: BlockFunction | None) -> DataFrame:
+    """Gathered cells as blocks with the columns ``times`` and ``rows``."""
+    schema = "times array<bigint>, rows array<array<double>>"
+    return _map_blocks(cells, _labels(cells), lambda block: block, schema, pivot)
+
+
 def _labels(frame: DataFrame) -> list[str]:
-    return [column for column in frame.columns if column not in _CELL_COLUMNS + _MATRIX_COLUMNS]
+    return [column for column in frame.columns if column not in CELL_COLUMNS + _MATRIX_COLUMNS]
 
 
 def _map_blocks(
-    frame: DataFrame,
-    function: BlockFunction,
-    schema: str,
-    pivot: BlockFunction | None = None,
-    keep: Sequence[str] = (),
+    frame: DataFrame, labels: Sequence[str], function: BlockFunction, schema: str, pivot: BlockFunction | None = None
 ) -> DataFrame:
-    labels = keep or _labels(frame)
-
     def apply(record: Record) -> Record | None:
         block = pivot(record) if pivot else record
         result = block and function(block)
@@ -179,130 +176,3 @@ def _learn_in_place(estimators: Sequence[Estimator], finish: BlockFunction, bloc
                 return None
         setattr(block, estimator.name, model)
     return finish(block)
-
-
-def complete_rows(present: np.ndarray) -> np.ndarray:
-    """The usual choice of rows: timestamps at which every column has a finite value."""
-    return present.all(axis=1)
-
-
-def _pivot(choose_rows: Callable[[np.ndarray], np.ndarray], cells: Record) -> Record | None:
-    """Lay a block's cells out as a matrix in time order, with NaN where a value is missing."""
-    times, row = np.unique(cells.ts, return_inverse=True)
-    slots, values = row * cells.width + cells.pos - 1, cells.val
-    matrix = np.full(len(times) * cells.width, np.nan)
-    if hasattr(cells, "write_id"):
-        latest = np.full(len(matrix), cells.write_id.min())
-        np.maximum.at(latest, slots, cells.write_id)
-        current = cells.write_id == latest[slots]
-        slots, values = slots[current], values[current]
-    matrix[slots] = np.where(np.isfinite(values), values, np.nan)
-    matrix = matrix.reshape(len(times), cells.width)
-    chosen = choose_rows(~np.isnan(matrix))
-    return extend(cells, times=times[chosen], rows=matrix[chosen]) if chosen.any() else None
-
-
-def _gather(cells: DataFrame, keys: Sequence[str], slice_of: str | None = None) -> DataFrame:
-    """Collect cells per group, and per slice if ``slice_of`` is given.
-
-    Null values become NaN, or they would be skipped and the arrays would no longer line up. Columns that
-    follow from the keys are aggregated, not grouped by: a single numeric key sorts much faster.
-    """
-    sliced = cells.withColumns({"slice": F.expr(slice_of or "0L"), "val": F.expr("coalesce(val, double('NaN'))")})
-    by = [*keys, "slice"] if slice_of else keys
-    others = [column for column in sliced.columns if column not in by]
-    aggregates = (f"{'collect_list' if name in _CELL_COLUMNS else 'max'}({name}) AS {name}" for name in others)
-    return sliced.groupBy(*by).agg(*exprs(*aggregates))
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Rows that give their group's number of ``slices``, chosen so that blocks stay within ``block_cells``."""
-
-    groups: Measured
-    block_cells: int
-
-    @classmethod
-    def of(cls, groups: DataFrame, block_cells: int | None = None) -> "Layout":
-        """From rows with ``n_cells``, an upper bound on the cells of their group."""
-        block_cells = block_cells or BLOCK_CELLS.get(groups.sparkSession)
-        slices = f"if(n_cells <= {block_cells}, 1, ceil(4 * n_cells / {block_cells})) AS slices"
-        return cls(measure(groups.selectExpr("* EXCEPT (n_cells)", slices), most="max(slices)"), block_cells)
-
-    @property
-    def most_slices(self) -> int:
-        return self.groups.figures["most"] or 1
-
-    @property
-    def slice_of(self) -> str:
-        """SQL for a cell's slice. Short stretches of time, each a fraction of a block at most, are dealt out by
-        hash: blocks are even however the points cluster, and neighbouring points travel together.
-        """
-        return f"pmod(xxhash64(ts div greatest(1, {self.block_cells} div (16 * width))), slices)"
-
-
-def cell_blocks(cells: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> Blocks:
-    """Blocks from cells (keys, width, pos, ts, val): one per position and time, or a few with a ``write_id``.
-
-    Without a ``layout`` the cells are counted first. Cells that carry its column ``slices`` need no join.
-    """
-    layout = layout or Layout.of(cells.groupBy(*keys).agg(F.expr("count(*) AS n_cells")))
-    if "slices" not in cells.columns:
-        cells = attach(cells, layout.groups, keys, weight="slices")
-    frame = _gather(cells, keys, layout.slice_of if layout.most_slices > 1 else None)
-    return Blocks(frame, tuple(keys), layout.most_slices, partial(_pivot, complete_rows))
-
-
-def list_blocks(
-    log: DataFrame,
-    lists: DataFrame,
-    *,
-    only: str = "true",
-    carry: Sequence[str] = (),
-    split_by: dict[str, str] | None = None,
-    choose_rows: Callable[[np.ndarray], np.ndarray] = complete_rows,
-    block_cells: int | None = None,
-) -> Blocks:
-    """The matrix of each list, one column per entry, straight from the write log.
-
-    ``only`` is a condition on ts and the lists' columns that selects the points. The list columns named in
-    ``carry`` stay on the blocks. ``split_by`` maps further key names to expressions of ts, to get several
-    matrices per list. Lists are sized by counting their writes, unless they bring a column ``n_cells``.
-    """
-    split_by = split_by or {}
-    keys = ("list_id", *split_by)
-    entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists)
-    if "shared_from" in entries.columns and choose_rows is complete_rows:
-        # A long series in a list of short ones contributes only the stretch in which all of them have writes.
-        entries = entries.where("n_written = width AND shared_from <= shared_to")
-        only = f"({only}) AND ts BETWEEN shared_from AND shared_to"
-    layout = Layout.of(entries, block_cells)
-
-    cell = ["list_id", *carry, "width", "slices", "ts", "pos"]
-    weight = "n_writes" if "n_writes" in entries.columns else None
-    writes = attach(log.drop("written_at"), layout.groups, ["tsuid"], weight=weight).where(only)
-    writes = writes.select(*cell, "write_id", "val")
-    with_keys = ["*", *(f"{text} AS {name}" for name, text in split_by.items())]
-
-    # All writes of a small list, outdated ones included, are known to fit one block, so they take one shuffle
-    # and the winners are picked in the block. In a large list a point could be rewritten any number of times.
-    frame = _gather(writes.where("slices = 1").selectExpr(*with_keys), keys)
-    if layout.most_slices > 1:
-        winners = current_writes(writes.where("slices > 1"), cell)
-        frame = frame.unionByName(_gather(winners.selectExpr(*with_keys), keys, layout.slice_of))
-    return Blocks(frame, keys, layout.most_slices, partial(_pivot, choose_rows))
-
-
-def counted_entries(log: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries that have writes, with their number ``n_writes``. For the list as a whole: the number of such
-    entries ``n_written``, their writes ``n_cells``, and the times ``shared_from`` and ``shared_to`` that all span.
-    """
-    counts = log.groupBy("tsuid").agg(*exprs("count(*) AS n_writes", "min(ts) AS first_ts", "max(ts) AS last_ts"))
-    of_list = "OVER (PARTITION BY list_id)"
-    return join_totals(list_entries(lists), counts, ["tsuid"]).selectExpr(
-        "* EXCEPT (first_ts, last_ts)",
-        f"count(*) {of_list} AS n_written",
-        f"sum(n_writes) {of_list} AS n_cells",
-        f"max(first_ts) {of_list} AS shared_from",
-        f"min(last_ts) {of_list} AS shared_to",
-    )

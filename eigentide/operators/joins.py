@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,8 +67,8 @@ def attach(
     """``facts.join(lookup, keys, how)`` for inner, left, left_semi and left_anti joins.
 
     A lookup measured to be small is broadcast, which spares ``facts`` a shuffle. Otherwise the rows of each
-    hot key are spread over several tasks, and only the lookup rows of those keys are repeated. ``weight``
-    names a lookup column that tells about how many facts a key has; without it, they are read twice to count them.
+    hot key are spread over several tasks, and only the lookup rows of those keys are repeated. To find the hot
+    keys, the facts are read once more, unless the lookup has all of them and gives their size as column ``weight``.
     """
     keys = list(keys)
     if isinstance(lookup, DataFrame):
@@ -76,25 +77,33 @@ def attach(
     if lookup.n_bytes <= limit:
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
-    loads = lookup.frame.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight or 0}) AS load"))
-    if not weight:
-        loads = loads.drop("load").join(facts.groupBy(*keys).agg(F.expr("count(*) AS load")), keys, "full")
-    loads = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
-
-    # A key is hot if it has more than half a partition's fair load, so fewer than 2 * partitions keys can be.
-    partitions = _partitions(facts)
-    fair_load = max(1, loads.figures["total"] / (2 * partitions))
-    hot = F.broadcast(loads.frame.selectExpr(*keys, f"ceil(load / {fair_load}D) AS _salts").where("_salts > 1"))
+    hot, most_matches = _hot_keys(facts, lookup.frame, keys, weight)
+    marked = facts.join(F.broadcast(hot), keys, "left")
+    if how in ("inner", "left_semi"):
+        marked = marked.where("_unmatched IS NOT TRUE")
     scalars = [column.name for column in facts.schema if not isinstance(column.dataType, (ArrayType, StructType))]
     salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(scalars)}), _salts)) AS _salt"
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    salted = facts.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", salt)
-    repeated = lookup.frame.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
+    repeated = lookup.frame.join(F.broadcast(hot), keys, "left").selectExpr(*lookup.frame.columns, every_salt)
 
-    # If no partition's part of the lookup can exceed the limit either, hashing it spares the facts a sort.
-    largest_share = 1 / partitions + loads.figures["most_matches"] / max(1, lookup.n_rows)
+    # If no partition's part of the lookup should exceed the limit either, hashing it spares the facts a sort.
+    largest_share = 1 / _partitions(facts) + most_matches / max(1, lookup.n_rows)
     strategy = "shuffle_hash" if lookup.n_bytes * largest_share <= limit else "merge"
-    return salted.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    return marked.selectExpr(*facts.columns, salt).join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], weight: str | None) -> tuple[DataFrame, int]:
+    """The hot keys with the number of salts for each, and the most lookup rows that any one key has.
+
+    A key is hot if it has more than half a partition's fair load, so fewer than twice the number of partitions are.
+    """
+    loads = lookup.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight or 0}) AS load"))
+    if not weight:
+        loads = loads.drop("load").join(facts.groupBy(*keys).agg(F.expr("count(*) AS load")), keys, "full")
+    measured = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
+    fair_load = max(1, measured.figures["total"] / (2 * _partitions(facts)))
+    salts = measured.frame.selectExpr(*keys, f"ceil(load / {fair_load}D) AS _salts", "matches IS NULL AS _unmatched")
+    return salts.where("_salts > 1"), measured.figures["most_matches"]
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -108,6 +117,11 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_hash")
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, with null in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to be multiplied. Going by their present size, Spark would keep them together."""
     return rows.repartition(_partitions(rows), *keys)

@@ -10,7 +10,8 @@ from eigentide.functions.expressions import DAY_MS, exact_mean, exprs, is_finite
 from eigentide.functions.linalg import leaders, normalise, squared_residuals
 from eigentide.functions.records import Record, extend
 from eigentide.operators.alignment import aligned_lists
-from eigentide.operators.blocks import Blocks, Estimator, cell_blocks, list_blocks
+from eigentide.operators.assembly import cell_blocks, list_blocks
+from eigentide.operators.blocks import Blocks, Estimator
 from eigentide.operators.estimators import Components, TimeSplit
 from eigentide.operators.joins import attach, join_totals
 from eigentide.operators.lists import IN_DECLARED_RANGE, list_entries

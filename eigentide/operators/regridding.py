@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import bucket_start, exact_mean, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
-from eigentide.operators.blocks import Blocks, Layout, cell_blocks, counted_entries
+from eigentide.operators.assembly import Layout, cell_blocks, counted_entries
+from eigentide.operators.blocks import Blocks
 from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells, list_entries
 from eigentide.operators.metadata import read_numbers
 from eigentide.operators.ordering import as_of, number_by_time

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from eigentide.functions.linalg import decompose, moments_of, squared_residuals
 from eigentide.functions.records import Record
-from eigentide.operators.blocks import list_blocks
+from eigentide.operators.assembly import list_blocks
 from eigentide.operators.estimators import ColumnScales, Moments
 
 _PLANE = "mean array<double>, axes array<array<double>>"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.linalg import decompose
 from eigentide.functions.records import Record, extend
-from eigentide.operators.blocks import list_blocks
+from eigentide.operators.assembly import list_blocks
 from eigentide.operators.estimators import Components, DistinctRows, Moments, TimeSplit
 from eigentide.operators.joins import measure
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from eigentide.operators import approximate, models, modes, projection, redundancy, robust, supervised
-from eigentide.operators.blocks import list_blocks
+from eigentide.operators.assembly import list_blocks
 from eigentide.operators.variance import variance_rows
 from eigentide.sources.store import Store
 from eigentide.sources.tables import CATALOG, LABELS, LISTS, METADATA, POINTS, REQUESTS

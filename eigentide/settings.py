@@ -21,7 +21,7 @@ BROADCAST_BYTES = Setting("spark.eigentide.broadcastBytes", 64 << 20)
 BLOCK_CELLS = Setting("spark.eigentide.blockCells", 250_000)
 
 # Number of partial results that one step of a merge tree combines.
-MERGE_FAN_IN = Setting("spark.eigentide.mergeFanIn", 64)
+MERGE_FAN_IN = Setting("spark.eigentide.mergeFanIn", 256)
 
 # Width of the time buckets in which a series is sorted. Times are whole milliseconds, so this is
 # also the most points that a bucket of one series can hold.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import MOMENTS, decompose, merge_moments
 from eigentide.functions.records import Record, extend, fold_records
-from eigentide.operators.blocks import cell_blocks, list_blocks
+from eigentide.operators.assembly import cell_blocks, list_blocks
 from eigentide.operators.estimators import Components, Moments
 from eigentide.operators.joins import attach, measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares

@@ -22,17 +22,18 @@ class Touched:
     def __init__(self, changes: DataFrame, *keys: str):
         self.keys = keys
         days = {"days": "collect_set(day_ts)"} if "day_ts" in keys else {}
-        self._values = measure(changes.groupBy(*keys).agg(F.expr("count(*) AS n_changes")), **days)
+        self._values = measure(changes.select(*keys).distinct(), **days)
 
     @property
     def frame(self) -> DataFrame:
-        return self._values.frame.select(*self.keys)
+        return self._values.frame
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows with these values. Days also become a Parquet filter, which skips the rest of the history."""
         if "day_ts" in self.keys:
             rows = rows.where(f"day_ts IN ({', '.join(map(str, self._values.figures['days'])) or 'NULL'})")
-        return attach(rows, self._values, self.keys, "left_semi", weight="n_changes")
+        # Keys that include the time are all light, so there is no need to look for hot ones.
+        return attach(rows, self._values, self.keys, "left_semi", weight="1" if "ts" in self.keys else None)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eigentide import Store
 from eigentide.operators import projection
-from eigentide.operators.blocks import list_blocks
+from eigentide.operators.assembly import list_blocks
 from eigentide.operators.joins import attach, join_totals, measure
 from eigentide.operators.ordering import number_by_time
 from eigentide.operators.redundancy import connected_components
@@ -80,8 +80,9 @@ def test_blocks_stay_small_despite_bursts_and_endless_rewrites(spark, as_if_huge
     burst = spark.range(30_000).selectExpr("id AS write_id", "string(id % 3) AS tsuid", "id div 3 AS ts", "1D AS val")
     rewrites = spark.range(30_000, 45_000).selectExpr("id", "'0'", "5L", "2D")
     lists = frame_of(spark, LISTS, [(1, "hot", [{"tsuid": name} for name in "012"])])
-    sizes = list_blocks(burst.union(rewrites), lists).frame.selectExpr("max(size(ts))", "sum(size(ts))").first()
-    assert sizes[0] <= 400 and sizes[1] == 30_000
+    sizes = list_blocks(burst.union(rewrites), lists).split.selectExpr("3 * size(rows) AS n")
+    largest, total = sizes.selectExpr("max(n)", "sum(n)").first()
+    assert largest <= 400 and total == 30_000
 
 
 def test_scans_read_only_the_needed_columns_and_items(spark, sample_dir, capsys):
