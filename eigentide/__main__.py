@@ -22,7 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eigentide", description="Reduce aligned time series on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs().items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--output", help="new folder for the result, as Parquet; by default a preview is shown")
         for option in list(inspect.signature(function).parameters.values())[2:]:

@@ -12,13 +12,19 @@ from eigentide.sources.tables import CATALOG, LABELS, LISTS, METADATA, POINTS, R
 
 
 def covariance_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The covariance and correlation matrix of each list, which show how much there is to reduce."""
+    """The covariance and correlation matrix of each list, which show how much there is to reduce.
+
+    One row per cell of the upper triangle, for lists with two rows or more. A constant column has no correlation.
+    """
     store = Store(spark, data_dir)
     return models.covariances(store.read(POINTS), store.read(LISTS))
 
 
 def fit_component_loadings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fit and save each request's model, and return the weight of every series in every component as saved."""
+    """Fit and save each request's model, and return the weight of every series in every component as saved.
+
+    One row per request, component and entry, with the loading, the component's eigenvalue and the entry's mean.
+    """
     store = Store(spark, data_dir, store_dir)
     fitted = models.request_models(store.read(POINTS), store.read(REQUESTS), store.read(LISTS))
     with store.transaction() as draft:
@@ -27,57 +33,89 @@ def fit_component_loadings(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def approximate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly best loadings for each request, at a cost that grows only linearly with the number of series."""
+    """Nearly best loadings for each request, at a cost that grows only linearly with the number of series.
+
+    One row per request, component and entry. The components are orthonormal and capture over 99 percent of what
+    exact ones would; score_variance is the variance of the rows along each.
+    """
     store = Store(spark, data_dir)
     fitted = approximate.approximate_models(store.read(POINTS), store.read(REQUESTS), store.read(LISTS))
     return models.loading_rows(fitted).drop("mean_val").withColumnRenamed("eigenvalue", "score_variance")
 
 
 def sampled_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of each list's variance table from a sample of its timestamps."""
+    """A preview of each list's variance table from a sample of its timestamps.
+
+    Up to three rows per list, each within 0.05 of the true share. n_sampled is at least 1000, or all of the rows.
+    """
     store = Store(spark, data_dir)
     shares = approximate.sampled_shares(store.read(POINTS), store.read(LISTS))
     return variance_rows(shares).selectExpr("list_id", "pc_id", "n_rows AS n_sampled", "explained_variance")
 
 
 def choose_component_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many components each list needs to keep 80, 90, 95 or 99 percent of its variance."""
+    """How many components each list needs to keep 80, 90, 95 or 99 percent of its variance.
+
+    One row per list, target and scaling (raw or znorm); reducible tells whether that is fewer than it has series.
+    """
     store = Store(spark, data_dir)
     return models.component_counts(store.read(POINTS), store.read(LISTS))
 
 
 def top_series_per_component(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three series that drive each of a list's two leading components."""
+    """The three series that drive each of a list's two leading components.
+
+    A series' contribution is its squared loading, on z-normalised columns. One row per list, component and place.
+    """
     store = Store(spark, data_dir)
     return models.top_contributors(store.read(POINTS), store.read(LISTS), store.read(CATALOG))
 
 
 def series_retained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each input series survives the reduction that a request asks for."""
+    """How much of each input series survives the reduction that a request asks for.
+
+    One row per request and entry: the rms_error of its reconstruction, and the share of its variance retained,
+    which is null for a constant series.
+    """
     store = Store(spark, data_dir)
     return models.retained_variance(store.read(POINTS), store.read(REQUESTS), store.read(LISTS))
 
 
 def daily_component_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each list's leading component turns from day to day, to tell when a model is out of date."""
+    """How far each list's leading component turns from day to day, to tell when a model is out of date.
+
+    One row per list and UTC day with variance. similarity is the absolute cosine to the previous such day's
+    component: 1 means no turn.
+    """
     store = Store(spark, data_dir)
     return models.daily_drift(store.read(POINTS), store.read(LISTS))
 
 
 def denoise_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list's series rebuilt from the components that hold 90 percent of their variance."""
+    """Each list's series rebuilt from the components that hold 90 percent of their variance.
+
+    The fit is on z-normalised columns and always drops at least one component. One row per entry and time, with the
+    denoised value in the series' own unit.
+    """
     store = Store(spark, data_dir)
     return projection.denoise(store.read(POINTS), store.read(LISTS))
 
 
 def rank_abnormal_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten moments of each list at which its sensors depart most from their usual relation."""
+    """The ten moments of each list at which its sensors depart most from their usual relation.
+
+    residual is a z-normalised row's squared distance from the plane of two components; t_squared tells how far out
+    it lies within that plane.
+    """
     store = Store(spark, data_dir)
     return projection.abnormal_moments(store.read(POINTS), store.read(LISTS))
 
 
 def project_with_saved_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fit two components on the earlier half of each list, save them, and project the later half with them."""
+    """Fit two components on the earlier half of each list, save them, and project the later half with them.
+
+    One row per later time: the scores pc_1 and pc_2 about the training means, and the squared residual.
+    """
     store = Store(spark, data_dir, store_dir)
     lists = store.read(LISTS).where("size(entries) >= 3")
     blocks = list_blocks(store.read(POINTS), lists).pinned()
@@ -87,42 +125,67 @@ def project_with_saved_model(spark: SparkSession, data_dir: str, store_dir: str
 
 
 def pooled_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores on one model per set of metrics, so that different runs of the same sensors can be compared."""
+    """Scores on one model per set of metrics, so that different runs of the same sensors can be compared.
+
+    Lists whose entries declare the same metrics in the same order form a pool, named after its lowest list_id. One
+    row per list and time, with the centred scores pc_1 and pc_2.
+    """
     store = Store(spark, data_dir)
     return projection.pooled_scores(store.read(POINTS), store.read(LISTS), store.read(METADATA))
 
 
 def impute_by_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of missing values, drawn from the other series of the list."""
+    """Estimates of missing values, drawn from the other series of the list.
+
+    One row per value missing at a time when most entries have one; it is rebuilt ten times from two components.
+    """
     store = Store(spark, data_dir)
     return robust.impute(store.read(POINTS), store.read(LISTS))
 
 
 def trimmed_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of each list's two leading components without the pull of spikes."""
+    """The shares of each list's two leading components without the pull of spikes.
+
+    Rows with more than twelve times the mean residual are left out, up to five times over; n_kept rows remain.
+    """
     store = Store(spark, data_dir)
     return robust.trim(store.read(POINTS), store.read(LISTS))
 
 
 def redundant_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of series that carry nearly the same signal, as candidates for replacement by one component."""
+    """Groups of series that carry nearly the same signal, as candidates for replacement by one component.
+
+    Two series are linked by a correlation of 0.95 or more in size, in any list of ten rows or more, and links
+    chain. One row per linked series, with its group's least tsuid and size.
+    """
     store = Store(spark, data_dir)
     return redundancy.redundant_groups(store.read(POINTS), store.read(LISTS))
 
 
 def cluster_operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of three operating modes each list is in at each of its timestamps."""
+    """Which of three operating modes each list is in at each of its timestamps.
+
+    Modes are k-means clusters in the plane of two components, for lists with 30 distinct rows or more.
+    """
     store = Store(spark, data_dir)
     return modes.operating_modes(store.read(POINTS), store.read(LISTS))
 
 
 def component_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for each list's first sensor, learned from the others, against its held-out latest readings."""
+    """A stand-in for each list's first sensor, learned from the others, against its held-out latest readings.
+
+    The model is linear in two components and trained on the earliest four fifths of the rows. One row per later
+    time, with the observed and the predicted value.
+    """
     store = Store(spark, data_dir)
     return supervised.predict_first_series(store.read(POINTS), store.read(LISTS))
 
 
 def predict_wear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that the unit of each run is worn, learned from the inspected runs."""
+    """The probability that the unit of each run is worn, learned from the inspected runs.
+
+    One row per list of three series and ten distinct rows or more: its fold, the share of variance that two
+    components leave unexplained, and p_worn. Only labels of fold train are used.
+    """
     store = Store(spark, data_dir)
     return supervised.score_wear(supervised.run_features(store.read(POINTS), store.read(LISTS)), store.read(LABELS))

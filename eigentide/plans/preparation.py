@@ -9,70 +9,110 @@ from eigentide.sources.tables import CATALOG, LISTS, METADATA, POINTS, REQUESTS
 
 
 def profile_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' level, spread and unusable values, to see which need scaling and which are constant."""
+    """Each series' level, spread and unusable values, to see which need scaling and which are constant.
+
+    One row per series in the log. The statistics are over its finite current values; std_val divides by their
+    count.
+    """
     return series.profile(Store(spark, data_dir).read(POINTS))
 
 
 def approximate_series_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' estimated median and quartiles, for a scaling that resists spikes."""
+    """Each series' estimated median and quartiles, for a scaling that resists spikes.
+
+    One row per series with points. Each estimate is one of its values, within a percent of the true rank.
+    """
     return series.quartiles(current_points(Store(spark, data_dir).read(POINTS)))
 
 
 def znormalise_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series scaled to mean 0 and deviation 1."""
+    """Every series scaled to mean 0 and deviation 1.
+
+    One row per point: tsuid, ts, z. The deviation is that of the population; a constant series gets z = 0.
+    """
     return series.znormalise(current_points(Store(spark, data_dir).read(POINTS)))
 
 
 def infer_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A period for every registered series: the declared one, or else one calculated from its points."""
+    """A period for every registered series: the declared one, or else one calculated from its points.
+
+    Steps are the distances between consecutive points. origin is declared, calculated (the most frequent step, the
+    smallest in a tie) or unknown.
+    """
     store = Store(spark, data_dir)
     return series.periods(current_points(store.read(POINTS)), store.read(CATALOG), store.read(METADATA))
 
 
 def find_series_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in series that declare a period."""
+    """The holes in series that declare a period.
+
+    One row per gap of more than one and a half periods, with the points on either side and n_missing between them.
+    """
     store = Store(spark, data_dir)
     return series.holes(current_points(store.read(POINTS)), store.read(METADATA))
 
 
 def fill_short_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All points, with short holes closed by straight lines so that fewer timestamps are lost to a reduction."""
+    """All points, with short holes closed by straight lines so that fewer timestamps are lost to a reduction.
+
+    Gaps of up to six declared periods are filled. One row per point: tsuid, ts, val, and whether it was filled in.
+    """
     store = Store(spark, data_dir)
     return series.fill_holes(current_points(store.read(POINTS)), store.read(METADATA))
 
 
 def scan_list_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of each list's series between the dates of its first series."""
+    """The points of each list's series between the dates of its first series.
+
+    Both dates are included, and the list need not be aligned. One row per entry and point.
+    """
     store = Store(spark, data_dir)
     return loading.scan_range(store.read(POINTS), store.read(LISTS), store.read(METADATA))
 
 
 def plan_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's time range cut into chunks of the size it asks for, and what each chunk really holds."""
+    """Each request's time range cut into chunks of the size it asks for, and what each chunk really holds.
+
+    One row per request on an aligned list and chunk with points: its range from_ts to to_ts, its n_timestamps, and
+    nb_points over all entries.
+    """
     store = Store(spark, data_dir)
     return loading.chunk_plan(store.read(POINTS), store.read(REQUESTS), store.read(LISTS), store.read(METADATA))
 
 
 def assemble_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series of each aligned list joined on time into one feature vector per timestamp."""
+    """The series of each aligned list joined on time into one feature vector per timestamp.
+
+    Only times within the declared dates at which every entry has a value give a row.
+    """
     store = Store(spark, data_dir)
     return loading.aligned_rows(store.read(POINTS), store.read(LISTS), store.read(METADATA))
 
 
 def resample_to_common_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series of each list trimmed to their common range and averaged onto their coarsest period."""
+    """The series of each list trimmed to their common range and averaged onto their coarsest period.
+
+    One row per entry and bucket with points: the bucket's left edge ts, their mean val and their number.
+    """
     store = Store(spark, data_dir)
     grids = regridding.common_grids(store.read(LISTS).where("size(entries) >= 2"), store.read(METADATA))
     return regridding.resample(store.read(POINTS), grids).drop("width")
 
 
 def align_to_first_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vectors at the times of each list's first series, carrying the other series' values forward."""
+    """Feature vectors at the times of each list's first series, carrying the other series' values forward.
+
+    A value is used however old it is, but never before its time; max_age_ms is the age of the oldest in the row.
+    """
     store = Store(spark, data_dir)
     return regridding.carry_forward(store.read(POINTS), store.read(LISTS))
 
 
 def stack_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature vectors that pair points by number instead of by time, for loggers whose clocks are offset."""
+    """Feature vectors that pair points by number instead of by time, for loggers whose clocks are offset.
+
+    Only lists whose series are equally long qualify. ts is the first series' time, and spread_ms tells how far
+    apart the paired points really are.
+    """
     store = Store(spark, data_dir)
     return regridding.stack_by_number(store.read(POINTS), store.read(LISTS))

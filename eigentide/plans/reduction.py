@@ -45,7 +45,10 @@ def reduce_series_list(
     fid_pattern: str = "plant",
     nb_points_by_chunk: int = DEFAULT_CHUNK_POINTS,
 ) -> DataFrame:
-    """Reduce one saved list and return its component points as stored; none, with a warning, if it is refused."""
+    """Reduce one saved list and return its component points as stored; none, with a warning, if it is refused.
+
+    A thin wrapper of ``reduce_series``. One row per component and time: pc_id, func_id, ts and the uncentred val.
+    """
     store = Store(spark, data_dir, store_dir)
     saved = store.read(LISTS).where(F.col("list_name") == list_name).orderBy("list_id").select("entries.tsuid").first()
     ts_list = saved and [{"tsuid": tsuid} for tsuid in saved.tsuid]
@@ -59,35 +62,54 @@ def reduce_series_list(
 
 
 def reduce_all_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Serve every request on its own merits and return the uncentred component points as stored."""
+    """Serve every request on its own merits and return the uncentred component points as stored.
+
+    A refused request stops no other; its cause is kept in request_outcomes. One row per served request, component
+    and time: request_id, pc_id, func_id, ts, val.
+    """
     store = Store(spark, data_dir, store_dir)
     run_requests(store)
     return component_points(store)
 
 
 def reduce_centred(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Serve every request with the column means subtracted, so that each component series averages zero."""
+    """Serve every request with the column means subtracted, so that each component series averages zero.
+
+    Checks, writes and columns are those of ``reduce_all_requests``.
+    """
     store = Store(spark, data_dir, store_dir)
     run_requests(store, Options(centre=True))
     return component_points(store)
 
 
 def reduce_znormalised(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Reduce z-normalised series, so that none dominates through its unit. Taken names refuse no request."""
+    """Reduce z-normalised series, so that none dominates through its unit. Taken names refuse no request.
+
+    Only the component count and the alignment are checked. Columns are scaled over the complete rows, and a
+    constant one becomes 0. One row per request, component and time: request_id, pc_id, ts, val.
+    """
     store = Store(spark, data_dir, store_dir)
     run_requests(store, Options(COUNT_CHECKS, standardise=True))
     return component_points(store).drop("func_id")
 
 
 def publish_variance_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store only each request's table of explained and cumulative variance, and return the tables as stored."""
+    """Store only each request's table of explained and cumulative variance, and return the tables as stored.
+
+    Output names and chunk size are not checked. A share is a fraction of the variance of all series, so the shares
+    of the kept components add up to 1 at most. One row per request and component.
+    """
     store = Store(spark, data_dir, store_dir)
     run_requests(store, Options(TABLE_CHECKS, store_series=False))
     return store.read(VARIANCE_TABLES)
 
 
 def publish_variance_documents(spark: SparkSession, data_dir: str, *, json_dir: str | None = None) -> DataFrame:
-    """Export each request's variance table as a nested JSON document, and return the files' contents."""
+    """Export each request's variance table as a nested JSON document, and return the files' contents.
+
+    One row per request: the document's title, table_name and description, its col_headers and row_headers, and
+    cells with one pair of share and running total per component.
+    """
     reduction = compute_pending(Store(spark, data_dir), Options(TABLE_CHECKS, store_series=False))
     json_dir = json_dir or scratch_folder(spark, "documents")
     write_documents(variance_documents(reduction.served), json_dir)
@@ -103,7 +125,11 @@ def publish_variance_documents(spark: SparkSession, data_dir: str, *, json_dir:
 
 
 def publish_output_series(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store and register only each request's component series, and return the metadata declared for them."""
+    """Store and register only each request's component series, and return the metadata declared for them.
+
+    Table name and chunk size are not checked. Each series gets a new tsuid and four items: the dates and period of
+    its list, and the number of points found stored. It inherits nothing else from its inputs.
+    """
     store = Store(spark, data_dir, store_dir)
     run_requests(store, Options(SERIES_CHECKS, store_variance=False))
     items = store.read(OUTPUT_SERIES).join(store.read(METADATA), "tsuid")
@@ -111,7 +137,11 @@ def publish_output_series(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def reduce_with_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Recovery drill: stop a batch once its second half has written its points, resume it, and sum up the result."""
+    """Recovery drill: stop a batch once its second half has written its points, resume it, and sum up the result.
+
+    Only the component count and the alignment are checked. One row per request and component, with the number, time
+    span and value range of the points finally stored; these equal those of an undisturbed run.
+    """
 
     class Stopped(Exception):
         pass
@@ -139,7 +169,11 @@ def reduce_with_restart(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 
 def run_request_queue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Serve the requests in submission order against one shared store, and report what became of each."""
+    """Serve the requests in submission order against one shared store, and report what became of each.
+
+    One row per request. status is ok or the first failed check, with its error_class and cause; blocked_by is the
+    earlier request that took a name; n_series and explained_variance describe what a served request made.
+    """
     store = Store(spark, data_dir, store_dir)
     run_queue(store)
     results = store.read(VARIANCE_TABLES).groupBy("request_id").agg(
@@ -150,12 +184,20 @@ def run_request_queue(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def reduce_prepared_vectors(spark: SparkSession, data_dir: str, *, n_components: int = 8) -> DataFrame:
-    """Project ready-made feature vectors onto their leading components, without any series handling."""
+    """Project ready-made feature vectors onto their leading components, without any series handling.
+
+    Only finite vectors of the most frequent length take part. One row per vec_id and pc_id, with the uncentred
+    score and the component's explained_variance.
+    """
     return reduce_vectors(Store(spark, data_dir).read(EMBEDDINGS), "embedding", n_components)
 
 
 def reduce_resampled(spark: SparkSession, data_dir: str, *, n_components: int = 2) -> DataFrame:
-    """Centred component series of lists that need not be aligned, after averaging them onto a common grid."""
+    """Centred component series of lists that need not be aligned, after averaging them onto a common grid.
+
+    The grid is that of ``resample_to_common_grid``; buckets in which an entry has no point are left out. One row
+    per list, component and bucket: list_id, pc_id, ts, val.
+    """
     store = Store(spark, data_dir)
     lists = store.read(LISTS).where(f"size(entries) > {n_components}")
     blocks = regridding.resampled_blocks(store.read(POINTS), lists, store.read(METADATA))
@@ -164,11 +206,18 @@ def reduce_resampled(spark: SparkSession, data_dir: str, *, n_components: int =
 
 
 def reduce_event_series(spark: SparkSession, data_dir: str, *, n_components: int = 2) -> DataFrame:
-    """Make one daily series per event type out of a raw event log, and reduce them."""
+    """Make one daily series per event type out of a raw event log, and reduce them.
+
+    A series holds the mean finite value of each UTC day, and only days on which all have one count. One row per
+    component and day: pc_id, ts_ms, the centred val and the component's explained_variance.
+    """
     return projection.event_scores(Store(spark, data_dir).read(EVENTS), n_components)
 
 
 def scores_wide(spark: SparkSession, data_dir: str, *, n_components: int = 3) -> DataFrame:
-    """Uncentred scores of every aligned list, as one row per timestamp and one column per component."""
+    """Uncentred scores of every aligned list, as one row per timestamp and one column per component.
+
+    chunk_index numbers the stretches of 50000 periods since the list's start date.
+    """
     store = Store(spark, data_dir)
     return projection.aligned_scores(store.read(POINTS), store.read(LISTS), store.read(METADATA), n_components)

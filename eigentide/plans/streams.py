@@ -17,47 +17,75 @@ from eigentide.streaming.runner import replay
 
 
 def stream_point_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The current write of every point, however late, repeated or out of order the writes arrive."""
+    """The current write of every point, however late, repeated or out of order the writes arrive.
+
+    One row per series and time ever written; val is null where that write holds no finite value.
+    """
     return replay(PointStore(), Store(spark, data_dir, store_dir))
 
 
 def stream_series_metadata(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each series' start, end and number of points, kept current through corrections and withdrawals."""
+    """Each series' start, end and number of points, kept current through corrections and withdrawals.
+
+    One row per series seen, with the highest write id so far as last_write_id.
+    """
     return replay(SeriesExtents(), Store(spark, data_dir, store_dir))
 
 
 def stream_feature_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Feature vectors from series that arrive separately, with the number of values that each still waits for."""
+    """Feature vectors from series that arrive separately, with the number of values that each still waits for.
+
+    One row per list and time with any value. features is null where an entry has none; n_missing = 0 means ready.
+    """
     return replay(FeatureRows(), Store(spark, data_dir, store_dir))
 
 
 def stream_hourly_completeness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Hour by hour, whether the series of each list arrive together and without holes."""
+    """Hour by hour, whether the series of each list arrive together and without holes.
+
+    One row per list and UTC hour with points: n_timestamps, those that are complete, and the silent entries.
+    """
     return replay(HourlyCompleteness(), Store(spark, data_dir, store_dir))
 
 
 def stream_component_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Scores on saved components as soon as a timestamp is complete, revised when its values are."""
+    """Scores on saved components as soon as a timestamp is complete, revised when its values are.
+
+    Two components per list are fitted on the whole log and saved first. One row per list and time, uncentred.
+    """
     return replay(FixedScores(), Store(spark, data_dir, store_dir))
 
 
 def stream_adaptive_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Scores on components that keep adapting to recent data while their order and signs stay put."""
+    """Scores on components that keep adapting to recent data while their order and signs stay put.
+
+    One row per list and complete time, with the centred scores and the model_version that gave them.
+    """
     return replay(AdaptiveScores(), Store(spark, data_dir, store_dir))
 
 
 def stream_explained_variance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The first lines of each list's variance table, refreshed for the lists that each batch changes."""
+    """The first lines of each list's variance table, refreshed for the lists that each batch changes.
+
+    Up to three rows per list, always equal to those of a fresh fit on all writes so far.
+    """
     return replay(ExplainedVariance(), Store(spark, data_dir, store_dir))
 
 
 def stream_alignment_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Which lists become aligned, and which stop being so, as metadata changes arrive."""
+    """Which lists become aligned, and which stop being so, as metadata changes arrive.
+
+    One row per list: was_aligned by the stored metadata alone, and is_aligned after all changes.
+    """
     return replay(AlignmentStatus(), Store(spark, data_dir, store_dir))
 
 
 def refit_after_new_writes(spark: SparkSession, data_dir: str, *, delivered_at: str = "2024-07-01") -> DataFrame:
-    """Variance shares from the writes before a UTC time, and again after the later ones are added to that state."""
+    """Variance shares from the writes before a UTC time, and again after the later ones are added to that state.
+
+    The second run reads the saved state and the new writes, and recomputes only the days that these touch. Up to
+    three rows per list for each stage, first and updated.
+    """
     store_dir = scratch_folder(spark, "store")
     earlier = F.col("written_at") < F.lit(delivered_at).cast("timestamp_ntz")
     stages = []
