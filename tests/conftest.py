@@ -2,16 +2,15 @@ import os
 
 import pytest
 
-from eigentide import settings
 from eigentide.session import open_session
 from tests import awkward_store
-from tests.support import configured
+from tests.support import LOW_LIMITS, configured
 
 
 @pytest.fixture(scope="session")
 def spark():
     options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
-    session = open_session("local[4]", options)
+    session = open_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -30,16 +29,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that small data takes the routes meant for large data."""
-    limits = {
-        settings.BROADCAST_BYTES.key: -1,
-        settings.BLOCK_CELLS.key: 400,
-        settings.MERGE_FAN_IN.key: 8,
-        settings.BUCKET_MILLIS.key: 7_000,
-        settings.SEQUENTIAL_REQUESTS.key: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, limits):
+    with configured(spark, LOW_LIMITS):
         yield
 
 

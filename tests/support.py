@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from eigentide import settings
 from eigentide.sources import tables
 
 NOON = datetime(2024, 3, 1, 12)
@@ -17,6 +18,16 @@ TOLERANCE = 1e-6
 # An expected value that any result matches, such as a score on one of two equally strong components.
 ANY = object()
 
+# Limits so low that small data takes the routes meant for large data.
+LOW_LIMITS = {
+    settings.BROADCAST_BYTES.key: -1,
+    settings.BLOCK_CELLS.key: 400,
+    settings.MERGE_FAN_IN.key: 8,
+    settings.BUCKET_MILLIS.key: 7_000,
+    settings.SEQUENTIAL_REQUESTS.key: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,5 +1,6 @@
 """Every job with an exactly stated result, against its SQL equivalent or against a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pyarrow as pa
@@ -9,18 +10,46 @@ from eigentide.__main__ import jobs
 from eigentide.plans import equivalent_sql
 from eigentide.sources import tables
 from tests.brute_force import EXPECTED, tables_in
-from tests.support import assert_same_rows, rows_of, run_sql, write_table
+from tests.support import LOW_LIMITS, assert_same_rows, configured, run_sql, write_table
 
 SQL_JOBS = sorted(file.name.removesuffix(".sql") for file in (resources.files("eigentide.plans") / "sql").iterdir())
 
+# The session settings under which each set of tables is processed.
+SETTINGS = {"sample": {}, "awkward": {**LOW_LIMITS, "spark.sql.session.timeZone": "Pacific/Auckland"}, "empty": {}}
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table in vars(tables).values():
+        if isinstance(table, tables.Table):
+            write_table(empty_dir, table, [])
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' jobs, started side by side: on so little data, a job mostly waits for its planning."""
+
+    def run(job, data):
+        session = spark.newSession()
+        with configured(session, SETTINGS[data]):
+            return jobs()[job](session, folders[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
 def _layout(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)
-def test_job_equals_its_sql(spark, data_dir, job):
-    actual, expected = jobs()[job](spark, data_dir).toArrow(), run_sql(data_dir, equivalent_sql(job))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_equals_its_sql(runs, folders, job, data):
+    actual, expected = runs[job, data].result(), run_sql(folders[data], equivalent_sql(job))
     assert expected.num_rows
     assert _layout(actual) == _layout(expected)
     exact = [field.name for field in expected.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
@@ -28,16 +57,15 @@ def test_job_equals_its_sql(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_equals_brute_force(spark, data_dir, job):
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_equals_brute_force(runs, folders, job, data):
     work_out, key = EXPECTED[job]
-    expected = list(work_out(tables_in(data_dir)))
+    expected = list(work_out(tables_in(folders[data])))
     assert expected
-    assert_same_rows(rows_of(jobs()[job](spark, data_dir)), expected, key)
+    assert_same_rows(runs[job, data].result().to_pylist(), expected, key)
 
 
 @pytest.mark.parametrize("job", jobs())
-def test_job_on_empty_tables_gives_no_rows(spark, tmp_path, job):
-    for table in vars(tables).values():
-        if isinstance(table, tables.Table):
-            write_table(tmp_path, table, [])
-    assert not jobs()[job](spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("data", ["empty"])
+def test_job_gives_no_rows(runs, job, data):
+    assert not runs[job, data].result().num_rows
