@@ -99,8 +99,8 @@ def look_up_arguments(
         tables = store.read(STORED_TABLES).selectExpr("table_name", "true AS table_taken")
         known = known.join(tables, "table_name", "left")
     if "name_taken" in statuses:
-        taken = with_output_names(sized).join(store.read(CATALOG), "func_id", "left_semi")
-        names = taken.groupBy("request_id").agg(F.expr("sort_array(collect_list(func_id)) AS taken_names"))
+        taken = with_output_names(sized).join(store.read(CATALOG), "func_id")
+        names = taken.groupBy("request_id").agg(F.expr("sort_array(collect_set(func_id)) AS taken_names"))
         known = known.join(names, "request_id", "left")
     return known
 

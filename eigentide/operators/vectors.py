@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from eigentide.functions.linalg import orient
 
 @dataclass(frozen=True)
 class VectorModel:
-    """A fitted ``PCAModel`` with the library's sign rule on top."""
+    """A fitted ``PCAModel`` with the library's sign rule on top. Scores are measured from ``origin``."""
 
     pca: PCAModel
+    origin: np.ndarray
 
     @property
     def axes(self) -> np.ndarray:
@@ -28,24 +30,31 @@ class VectorModel:
         return self.pca.explainedVariance.toArray()
 
     def project(self, vectors: DataFrame, column: str) -> DataFrame:
-        """One row per vector and ``pc_id`` with the uncentred ``score`` and the ``explained_variance``."""
+        """One row per vector and ``pc_id`` with the ``score`` and the ``explained_variance``."""
         signs = np.sign((self.axes * self.pca.pc.toArray().T).sum(axis=1))
         raw = self.pca.transform(vectors.withColumn("features", array_to_vector(column)))
         parts = F.arrays_zip(
             vector_to_array("projected").alias("raw"),
             F.lit(signs.tolist()).alias("sign"),
+            F.lit((self.axes @ self.origin).tolist()).alias("shift"),
             F.lit(self.shares.tolist()).alias("share"),
         )
         others = [name for name in vectors.columns if name != column]
         return raw.select(*others, F.posexplode(parts).alias("index", "part")).selectExpr(
-            *others, "index + 1 AS pc_id", "part.raw * part.sign AS score", "part.share AS explained_variance"
+            *others,
+            "index + 1 AS pc_id",
+            "part.raw * part.sign - part.shift AS score",
+            "part.share AS explained_variance",
         )
 
 
-def fit_vectors(vectors: DataFrame, column: str, n_components: int) -> VectorModel:
-    """Fit on an array column whose vectors are finite and equally long."""
+def fit_vectors(vectors: DataFrame, column: str, n_components: int, centre: bool = False) -> VectorModel:
+    """Fit on an array column whose vectors are finite and equally long. With ``centre``, scores will average 0."""
     features = vectors.select(array_to_vector(column).alias("features"))
-    return VectorModel(PCA(k=n_components, inputCol="features", outputCol="projected").fit(features))
+    pca = PCA(k=n_components, inputCol="features", outputCol="projected").fit(features)
+    if centre:
+        return VectorModel(pca, features.select(Summarizer.mean(F.col("features"))).first()[0].toArray())
+    return VectorModel(pca, np.zeros(pca.pc.numRows))
 
 
 def reduce_vectors(vectors: DataFrame, column: str, n_components: int) -> DataFrame:

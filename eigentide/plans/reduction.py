@@ -47,7 +47,7 @@ def reduce_series_list(
 ) -> DataFrame:
     """Reduce one saved list and return its component points as stored; none, with a warning, if it is refused.
 
-    A thin wrapper of ``reduce_series``. One row per component and time: pc_id, func_id, ts and the uncentred val.
+    The work is done by ``reduce_series``. One row per component and time: pc_id, func_id, ts, uncentred val.
     """
     store = Store(spark, data_dir, store_dir)
     saved = store.read(LISTS).where(F.col("list_name") == list_name).orderBy("list_id").select("entries.tsuid").first()
@@ -128,11 +128,14 @@ def publish_output_series(spark: SparkSession, data_dir: str, store_dir: str | N
     """Store and register only each request's component series, and return the metadata declared for them.
 
     Table name and chunk size are not checked. Each series gets a new tsuid and four items: the dates and period of
-    its list, and the number of points found stored. It inherits nothing else from its inputs.
+    its list, and the number of points found stored. It inherits nothing else from its inputs. Old and new items
+    end up in one folder, which later jobs can use in place of the original table.
     """
     store = Store(spark, data_dir, store_dir)
     run_requests(store, Options(SERIES_CHECKS, store_variance=False))
-    items = store.read(OUTPUT_SERIES).join(store.read(METADATA), "tsuid")
+    with store.transaction() as draft:
+        one_copy = draft.replace(METADATA, draft.read(METADATA))
+    items = store.read(OUTPUT_SERIES).join(one_copy, "tsuid")
     return items.select("request_id", "func_id", *METADATA.columns)
 
 
@@ -158,6 +161,10 @@ def reduce_with_restart(spark: SparkSession, data_dir: str, store_dir: str | Non
         run_requests(interrupted, options, waves=2)
     resumed = Store(spark, data_dir, interrupted.target)
     run_requests(resumed, options)
+    finished_version = resumed.version
+    run_requests(resumed, options)
+    if resumed.version != finished_version:
+        raise RuntimeError("a restart of a finished batch changed the store")
     summary = exprs(
         "count(*) AS nb_points",
         "min(ts) AS first_ts",

@@ -91,6 +91,13 @@ class Transaction(Snapshot):
         untouched = self.read(table).join(rows, list(table.key), "left_anti")
         return self.replace(table, untouched.unionByName(rows.select(*table.columns)))
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Like ``merge``, for rows that are likely to be new: unless one replaces another, nothing is copied."""
+        if self.read(table).join(rows, list(table.key), "left_semi").count():
+            self.merge(table, rows)
+        else:
+            self.append(table, rows)
+
     def concurrently(self, *writes: Callable[[], object]) -> list:
         """Run writes to different tables side by side, so that small ones don't leave the cluster idle."""
         with ThreadPoolExecutor(len(writes)) as pool:

@@ -1,5 +1,6 @@
-"""What the component jobs should return, worked out in memory, one list at a time and in the plainest way."""
+"""What the jobs without SQL should return, worked out in memory, one list at a time and in the plainest way."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -257,6 +258,23 @@ def admit_requests_in_order(data):
     return one_after_another(data, filter(valid_table, data.fitting()), lambda request_id: True)
 
 
+@keyed_by("table_name", "row_no", "col_no")
+def read_stored_tables(data):
+    for stored in data.read("stored_tables"):
+        try:
+            document = json.loads(stored["doc_json"])
+            title, cells = document["table_desc"]["title"], document["content"]["cells"]
+            rows, columns = (document["headers"][side]["data"][1:] for side in ("row", "col"))
+        except (KeyError, TypeError, ValueError):
+            continue
+        if [len(line) for line in cells] == [len(columns)] * len(rows):
+            for row, column in np.ndindex(len(rows), len(columns)):
+                cell = cells[row][column]
+                place = dict(table_name=stored["table_name"], title=title, row_no=row + 1, col_no=column + 1)
+                number = float(cell) if re.fullmatch(r"-?[0-9.]+(e[+-]?[0-9]+)?", str(cell)) else None
+                yield dict(place, row_label=rows[row], col_label=columns[column], val=number)
+
+
 @keyed_by("vec_id", "pc_id")
 def reduce_prepared_vectors(data):
     vectors = {row["vec_id"]: row["embedding"] for row in data.read("embeddings") if row["embedding"] is not None}

@@ -8,13 +8,20 @@ import pytest
 from eigentide import Refusal, Store, reduce_series
 from eigentide.__main__ import main
 from eigentide.operators.reduction import VARIANCE_TABLES, component_points
+from eigentide.operators.vectors import fit_vectors
 from eigentide.plans import maintenance, reduction
-from eigentide.sources.tables import CATALOG, METADATA, POINTS, STORED_TABLES
-from tests.support import NOON, rows_of, write_table
+from eigentide.sources.tables import CATALOG, EMBEDDINGS, METADATA, POINTS, STORED_TABLES
+from tests.support import NOON, frame_of, rows_of, write_table
 
 START = 14_879_030_000
 RAW = np.array([[1, 2, 3, 4, 4], [4, 5, 6, 7, 7], [7, 8, 9, 10, 10], [4, 3, 2, 1, 1]], float)
 SMALL = [{"tsuid": f"small{number}"} for number in range(4)]
+SMALL_SCORES = np.array(
+    [
+        [1.10114624, 0.35795251, -0.23239786, -0.61335045, -0.61335045],
+        [-0.08380735, 0.11892963, 0.07394809, -0.05453519, -0.05453519],
+    ]
+)
 NOISE = [{"tsuid": f"noise{number}"} for number in range(30)]
 
 
@@ -61,9 +68,7 @@ def test_a_call_stores_series_names_metadata_and_variance(spark, source, store):
     series, table_name = reduce_series(store, SMALL, 2, "var-1", centre=True)
 
     assert ([output["func_id"] for output in series], table_name) == (["PC1", "PC2"], "var-1")
-    first = [1.10114624, 0.35795251, -0.23239786, -0.61335045, -0.61335045]
-    second = [-0.08380735, 0.11892963, 0.07394809, -0.05453519, -0.05453519]
-    assert _scores(store, "PC") == pytest.approx(np.array([first, second]), abs=1e-7)
+    assert _scores(store, "PC") == pytest.approx(SMALL_SCORES, abs=1e-7)
 
     reopened = Store(spark, source, store.target)
     registered = rows_of(reopened.read(CATALOG).select("tsuid", "func_id").orderBy("func_id"))
@@ -141,6 +146,13 @@ def test_a_refused_saved_list_gives_no_rows_and_says_why(spark, awkward_dir, cap
     assert "start_differs: series late0" in caplog.text
 
 
+def test_prepared_vectors_give_the_same_centred_scores_as_series(spark):
+    rows = ((RAW - RAW.mean(axis=0)) / RAW.std(axis=0)).T.tolist()
+    vectors = frame_of(spark, EMBEDDINGS, list(enumerate(rows)))
+    scores = fit_vectors(vectors, "embedding", 2, centre=True).project(vectors, "embedding").orderBy("pc_id", "vec_id")
+    assert [row["score"] for row in rows_of(scores)] == pytest.approx(SMALL_SCORES.ravel(), abs=1e-7)
+
+
 def test_the_command_line_passes_options_and_writes_the_result(spark, awkward_dir, tmp_path):
     main(["reduce_event_series", awkward_dir, "--n-components", "3", "--output", str(tmp_path / "out")])
     assert {row["pc_id"] for row in rows_of(spark.read.parquet(str(tmp_path / "out")))} == {1, 2, 3}

@@ -34,7 +34,7 @@ def test_writes_become_visible_together_or_not_at_all(spark, tmp_path):
         raise KeyError
     for list_id, worn in ((2, 0), (3, 0), (2, 1)):
         with store.transaction() as draft:
-            draft.merge(LABELS, frame_of(spark, LABELS, [(list_id, worn, "test")]))
+            draft.upsert(LABELS, frame_of(spark, LABELS, [(list_id, worn, "test")]))
 
     reopened = Store(spark, target=str(tmp_path))
     assert reopened.version == 3
