@@ -118,7 +118,8 @@ def _sample_plans(log: DataFrame, lists: DataFrame, error: float, min_rows: int)
         )
     )
     needed = f"greatest({min_rows}, 25 * max(kurtosis) / (8 * pow({error}, 2)), max(peak) / {error})"
-    sizes = join_totals(list_entries(lists), series, ["tsuid"]).groupBy("list_id").agg(
-        *exprs(f"{needed} AS needed", "max(n_writes) AS longest", "sum(n_writes) AS n_cells")
-    )
-    return sizes.selectExpr("* EXCEPT (longest)", "if(2 * needed < longest, 1.25 * needed / longest, 1) AS rate")
+    # Among series of unequal length, the rows are only part of the points that these figures describe.
+    worthwhile = f"min(n_writes) > greatest(2 * {needed}, 0.9 * max(n_writes))"
+    rate = f"if({worthwhile}, 1.25 * {needed} / max(n_writes), 1) AS rate"
+    entries = join_totals(list_entries(lists), series, ["tsuid"])
+    return entries.groupBy("list_id").agg(*exprs(f"{needed} AS needed", rate, "sum(n_writes) AS n_cells"))

@@ -78,15 +78,15 @@ class Blocks:
     def joined(self, lookup: DataFrame) -> "Blocks":
         """The blocks of the groups in ``lookup``, with its columns; for instance a saved model."""
         measured = measure(lookup)
-        whole, split = (frame and attach(frame, measured, self.keys) for frame in (self.whole, self.split))
+        whole = None if self.whole is None else attach(self.whole, measured, self.keys)
+        split = None if self.split is None else attach(self.split, measured, self.keys)
         return replace(self, whole=whole, split=split)
 
     def regroup(self, *keys: str) -> "Blocks":
         """Pool the blocks of several groups of equal width under coarser keys."""
-        matrices = measure(stack(*filter(None, [as_matrices(self.whole, self.pivot), self.split])))
-        slices = max(1, matrices.n_rows)
-        numbered = matrices.frame.withColumn("slice", F.pmod(F.xxhash64(*self.keys, "slice"), F.lit(slices)))
-        return Blocks(keys, None, None, numbered, slices)
+        small = as_matrices(self.whole, self.pivot)
+        matrices = measure(small if self.split is None else stack(small, self.split))
+        return Blocks(keys, None, None, matrices.frame, max(1, matrices.n_rows))
 
     def _run(self, estimators: Sequence[Estimator], finish: BlockFunction, schema: str, per_block: bool) -> DataFrame:
         results = []
@@ -132,7 +132,8 @@ class Blocks:
             model = estimator.update(group, getattr(group, name, None), group.part)
             return model and extend(group, **{name: model})
 
-        blocks = self._with_models(models)
+        # A task's partial results share one place in the tree, so it does not matter how a rerun combines them.
+        blocks = self._with_models(models).withColumn("slice", F.expr(f"spark_partition_id() % {self.most_slices}L"))
         labels = _labels(blocks)
         parts_schema = f"{schema_of(blocks, labels)}, part struct<{estimator.partial_schema}>"
         parts = combine_records(blocks, self.keys, contribute, combine, parts_schema)

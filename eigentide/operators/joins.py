@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from eigentide.functions.expressions import exprs
 from eigentide.settings import BROADCAST_BYTES
@@ -81,8 +81,9 @@ def attach(
     marked = facts.join(F.broadcast(hot), keys, "left")
     if how in ("inner", "left_semi"):
         marked = marked.where("_unmatched IS NOT TRUE")
-    scalars = [column.name for column in facts.schema if not isinstance(column.dataType, (ArrayType, StructType))]
-    salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(scalars)}), _salts)) AS _salt"
+    # A row must get the same salt when a lost task is run again, which the last digits of a double may not.
+    exact = [column.name for column in facts.schema if isinstance(column.dataType, (IntegralType, StringType))]
+    salt = f"if(_salts IS NULL, 0, pmod(xxhash64({', '.join(exact)}), _salts)) AS _salt"
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     repeated = lookup.frame.join(F.broadcast(hot), keys, "left").selectExpr(*lookup.frame.columns, every_salt)
 

@@ -43,8 +43,9 @@ def chunk_plan(log: DataFrame, requests: DataFrame, lists: DataFrame, metadata:
     sized = requests.selectExpr(
         "request_id", "list_id", f"coalesce(nb_points_by_chunk, {DEFAULT_CHUNK_POINTS}) AS chunk_points"
     ).where("chunk_points > 0")
-    wanted = checkpoint(aligned_lists(lists, metadata).where("period_ms > 0").join(sized, "list_id", "left_semi"))
-    cuts = sized.select("list_id", "chunk_points").distinct().join(wanted.select("list_id", *TIMING), "list_id")
+    sizes = sized.select("list_id", "chunk_points").distinct()
+    wanted = checkpoint(aligned_lists(lists, metadata).where("period_ms > 0").join(sizes, "list_id", "left_semi"))
+    cuts = sizes.join(wanted.select("list_id", *TIMING), "list_id")
 
     timestamps = checkpoint(list_cells(log, wanted, only=IN_DECLARED_RANGE).groupBy("list_id", "ts").count())
     index = F.expr(f"{chunk_index('ts', 'start_ts', 'period_ms', 'chunk_points')} AS chunk_index")
