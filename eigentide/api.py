@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from eigentide.errors import BadArgumentType, BadArgumentValue, NameTaken
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS, DEFAULT_PATTERN
-from eigentide.operators.reduction import OUTPUT_SERIES, Options, compute, publish, screen
+from eigentide.operators.outputs import OUTPUT_SERIES
+from eigentide.operators.reduction import Options, compute, publish, screen
 from eigentide.operators.requests import ALL_CHECKS, Check
 from eigentide.settings import BLOCK_CELLS
 from eigentide.sources.store import Store

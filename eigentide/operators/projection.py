@@ -1,38 +1,21 @@
-"""Using components on the rows themselves: scores, cleaned series and abnormal moments."""
+"""Projecting rows onto components: scores in long and wide form, and series rebuilt from them."""
 
-from fractions import Fraction
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import DAY_MS, exact_mean, exprs, is_finite
-from eigentide.functions.linalg import leaders, normalise, squared_residuals
-from eigentide.functions.records import Record, extend
+from eigentide.functions.expressions import exprs
+from eigentide.functions.linalg import normalise
+from eigentide.functions.records import Record
 from eigentide.operators.alignment import aligned_lists
-from eigentide.operators.assembly import cell_blocks, list_blocks
-from eigentide.operators.blocks import Blocks, Estimator
-from eigentide.operators.estimators import Components, TimeSplit
-from eigentide.operators.joins import attach, join_totals
+from eigentide.operators.assembly import list_blocks
+from eigentide.operators.blocks import Blocks
+from eigentide.operators.estimators import Components
+from eigentide.operators.joins import join_totals
 from eigentide.operators.lists import IN_DECLARED_RANGE, list_entries
 from eigentide.operators.loading import DEFAULT_CHUNK_INDEX
 from eigentide.operators.metadata import declared_metrics
 from eigentide.operators.models import components_needed
-from eigentide.operators.ordering import number_by_value
 from eigentide.sources.scratch import checkpoint
-from eigentide.sources.tables import Table
-
-SAVED_MODELS = Table(
-    "list_models",
-    dict(
-        list_id="bigint",
-        tsuids="array<string>",
-        trained_until="bigint",
-        mean="array<double>",
-        axes="array<array<double>>",
-    ),
-    ("list_id",),
-)
 
 
 def score_blocks(blocks: Blocks, components: Components, centre: bool) -> DataFrame:
@@ -73,7 +56,7 @@ def aligned_scores(log: DataFrame, lists: DataFrame, metadata: DataFrame, n_comp
 def pooled_scores(log: DataFrame, lists: DataFrame, metadata: DataFrame, n_components: int = 2) -> DataFrame:
     """Centred wide scores on one model per pool: the lists that measure the same sequence of metrics."""
     signature = "sha2(to_json(sort_array(collect_list(struct(pos, metric)))), 256) AS signature"
-    signatures = (
+    signatures = checkpoint(
         list_entries(lists.where(f"size(entries) > {n_components}"))
         .join(declared_metrics(metadata), "tsuid")
         .groupBy("list_id", "width")
@@ -87,20 +70,6 @@ def pooled_scores(log: DataFrame, lists: DataFrame, metadata: DataFrame, n_compo
     return rows.selectExpr("list_id", "ts", "* EXCEPT (list_id, ts)")
 
 
-def event_scores(events: DataFrame, n_components: int = 2) -> DataFrame:
-    """Centred scores of the daily mean values of an event log, which has one series per event type."""
-    daily = checkpoint(
-        events.where(f"ts IS NOT NULL AND event_type IS NOT NULL AND {is_finite('value')}")
-        .groupBy("event_type", F.expr(f"unix_date(date(ts)) * {DAY_MS}L AS ts"))
-        .agg(F.expr(f"{exact_mean('value')} AS val"))
-    )
-    kinds = number_by_value(daily.selectExpr("0 AS log_id", "event_type").distinct(), ["log_id"], "event_type")
-    columns = kinds.selectExpr("log_id", "event_type", "int(row_no) AS pos", "int(n_rows) AS width")
-    cells = attach(daily, columns.where(f"width > {n_components}"), ["event_type"]).drop("event_type")
-    scored = score_blocks(cell_blocks(cells, ["log_id"]), Components(n_components), centre=True)
-    return long_scores(scored).withColumnRenamed("ts", "ts_ms")
-
-
 def denoise(log: DataFrame, lists: DataFrame, percent: int = 90) -> DataFrame:
     """Each entry rebuilt, in its own unit, from the z-normalised components that hold ``percent`` of the variance."""
 
@@ -117,76 +86,3 @@ def denoise(log: DataFrame, lists: DataFrame, percent: int = 90) -> DataFrame:
     series = rebuilt.selectExpr("list_id", "n_kept", "times", "posexplode(columns) AS (index, vals)")
     points = series.selectExpr("list_id", "index", "n_kept", "inline(arrays_zip(times, vals)) AS (ts, denoised)")
     return points.selectExpr("list_id", "index + 1 AS pos", "ts", "n_kept AS n_components", "denoised")
-
-
-class WorstRows(Estimator):
-    """The ``count`` rows farthest from the span of the components, in time order."""
-
-    name = "worst"
-    partial_schema = model_schema = "ts array<bigint>, residual array<double>, t_squared array<double>"
-    NEGLIGIBLE = 1e-6
-
-    def __init__(self, count: int):
-        self.count = count
-
-    def measure(self, block, model):
-        axes = block.model.axes
-        rows = normalise(block.rows, block.model)
-        residual = squared_residuals(rows, axes)
-        far = residual > self.NEGLIGIBLE
-        t_squared = ((rows[far] @ axes.T) ** 2 / block.model.eigenvalues[: len(axes)]).sum(axis=1)
-        return self._keep(Record(ts=block.times[far], residual=residual[far], t_squared=t_squared))
-
-    def merge(self, left, right):
-        both = Record(**{name: np.append(values, getattr(right, name)) for name, values in vars(left).items()})
-        return self._keep(_take(both, np.argsort(both.ts)))
-
-    def update(self, group, model, total):
-        return extend(_take(total, leaders(total.residual, self.count)), done=True)
-
-    def _keep(self, rows: Record) -> Record:
-        return _take(rows, np.sort(leaders(rows.residual, self.count)))
-
-
-def _take(columns: Record, indices: np.ndarray) -> Record:
-    return Record(**{name: values[indices] for name, values in vars(columns).items()})
-
-
-def abnormal_moments(log: DataFrame, lists: DataFrame, count: int = 10, n_components: int = 2) -> DataFrame:
-    """The z-normalised rows that the leading components explain worst, with Hotelling's T squared."""
-    blocks = list_blocks(log, lists.where(f"size(entries) > {n_components}"))
-    estimators = [Components(n_components, standardise=True), WorstRows(count)]
-    worst = blocks.fit(estimators, lambda group: group.worst, WorstRows.model_schema)
-    ranked = worst.selectExpr("list_id", "posexplode(arrays_zip(ts, residual, t_squared)) AS (index, moment)")
-    return ranked.selectExpr("list_id", "index + 1 AS place", "moment.*")
-
-
-def fit_on_early_rows(blocks: Blocks, lists: DataFrame, share: Fraction, n_components: int) -> DataFrame:
-    """Models in the layout of ``SAVED_MODELS``, fitted on the earliest ``share`` of each list's rows, rounded up."""
-
-    def describe(group: Record) -> Record:
-        return extend(group.model, trained_until=group.split.last_ts)
-
-    estimators = [TimeSplit(share, round_up=True), Components(n_components)]
-    models = blocks.fit(estimators, describe, "trained_until bigint, mean array<double>, axes array<array<double>>")
-    return models.join(lists.selectExpr("list_id", "entries.tsuid AS tsuids"), "list_id")
-
-
-def blocks_after_training(log: DataFrame, models: DataFrame) -> Blocks:
-    """The rows that saved models have not seen, with columns in the models' own order of series."""
-    lists = models.selectExpr("list_id", "trained_until", "transform(tsuids, tsuid -> struct(tsuid)) AS entries")
-    return list_blocks(log, lists, only="ts > trained_until")
-
-
-def project_later_rows(blocks: Blocks, models: DataFrame, n_components: int) -> DataFrame:
-    """Centred wide scores and squared ``residual`` of the rows after each saved model's training period."""
-
-    def project(block: Record) -> Record:
-        saved = block.saved
-        later = block.times > saved.trained_until
-        centred, axes = block.rows[later] - saved.mean, saved.axes[:n_components]
-        return Record(times=block.times[later], scores=np.vstack([axes @ centred.T, squared_residuals(centred, axes)]))
-
-    with_models = blocks.joined(models.selectExpr("list_id", "struct(trained_until, mean, axes) AS saved"))
-    scored = with_models.transform([], project, "times array<bigint>, scores array<array<double>>")
-    return wide_scores(scored, n_components + 1, "list_id").withColumnRenamed(f"pc_{n_components + 1}", "residual")

@@ -4,7 +4,17 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eigentide.operators import approximate, models, modes, projection, redundancy, robust, supervised
+from eigentide.operators import (
+    anomalies,
+    approximate,
+    models,
+    modes,
+    projection,
+    redundancy,
+    robust,
+    saved_models,
+    supervised,
+)
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.variance import variance_rows
 from eigentide.sources.store import Store
@@ -108,7 +118,7 @@ def rank_abnormal_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     it lies within that plane.
     """
     store = Store(spark, data_dir)
-    return projection.abnormal_moments(store.read(POINTS), store.read(LISTS))
+    return anomalies.abnormal_moments(store.read(POINTS), store.read(LISTS))
 
 
 def project_with_saved_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -120,8 +130,8 @@ def project_with_saved_model(spark: SparkSession, data_dir: str, store_dir: str
     lists = store.read(LISTS).where("size(entries) >= 3")
     blocks = list_blocks(store.read(POINTS), lists).pinned()
     with store.transaction() as draft:
-        draft.replace(projection.SAVED_MODELS, projection.fit_on_early_rows(blocks, lists, Fraction(1, 2), 2))
-    return projection.project_later_rows(blocks, store.read(projection.SAVED_MODELS), 2)
+        draft.replace(saved_models.SAVED_MODELS, saved_models.fit_on_early_rows(blocks, lists, Fraction(1, 2), 2))
+    return saved_models.project_later_rows(blocks, store.read(saved_models.SAVED_MODELS), 2)
 
 
 def pooled_components(spark: SparkSession, data_dir: str) -> DataFrame:

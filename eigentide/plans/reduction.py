@@ -13,16 +13,9 @@ from eigentide.functions.expressions import exprs
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
 from eigentide.operators import projection, regridding
 from eigentide.operators.estimators import Components
-from eigentide.operators.reduction import (
-    OUTCOMES,
-    OUTPUT_SERIES,
-    VARIANCE_TABLES,
-    Options,
-    component_points,
-    compute_pending,
-    run_queue,
-    run_requests,
-)
+from eigentide.operators.events import daily_event_blocks
+from eigentide.operators.outputs import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points
+from eigentide.operators.reduction import Options, compute_pending, run_queue, run_requests
 from eigentide.operators.requests import COUNT_CHECKS, SERIES_CHECKS, TABLE_CHECKS
 from eigentide.operators.variance import variance_documents
 from eigentide.operators.vectors import reduce_vectors
@@ -218,7 +211,9 @@ def reduce_event_series(spark: SparkSession, data_dir: str, *, n_components: int
     A series holds the mean finite value of each UTC day, and only days on which all have one count. One row per
     component and day: pc_id, ts_ms, the centred val and the component's explained_variance.
     """
-    return projection.event_scores(Store(spark, data_dir).read(EVENTS), n_components)
+    blocks = daily_event_blocks(Store(spark, data_dir).read(EVENTS), min_types=n_components + 1)
+    scored = projection.score_blocks(blocks, Components(n_components), centre=True)
+    return projection.long_scores(scored).withColumnRenamed("ts", "ts_ms")
 
 
 def scores_wide(spark: SparkSession, data_dir: str, *, n_components: int = 3) -> DataFrame:

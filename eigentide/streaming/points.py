@@ -4,8 +4,11 @@ A write may correct a point of any age, so there is no watermark after which sta
 state therefore lives in tables rather than in Spark's state store, and a batch rereads only what it touches.
 """
 
+from pyspark.sql import DataFrame
+
 from eigentide.functions.expressions import exprs, finite_or_null
 from eigentide.operators.points import current_writes
+from eigentide.sources.store import Snapshot, Transaction
 from eigentide.streaming.runner import StreamJob
 from eigentide.streaming.state import DAY_OF_TS, LiveTable, Touched
 
@@ -25,10 +28,10 @@ SERIES_EXTENTS = LiveTable("series_extents", dict(tsuid="string", **_EXTENT), ("
 class PointStore(StreamJob):
     """The current write of every point ever written; its value is null unless finite."""
 
-    def apply(self, draft, batch):
+    def apply(self, draft: Transaction, batch: DataFrame) -> None:
         _upsert_points(draft, batch)
 
-    def result(self, store):
+    def result(self, store: Snapshot) -> DataFrame:
         return LIVE_POINTS.read(store).drop("day_ts")
 
 
@@ -39,7 +42,7 @@ class SeriesExtents(StreamJob):
     a series is summed up from its days.
     """
 
-    def apply(self, draft, batch):
+    def apply(self, draft: Transaction, batch: DataFrame) -> None:
         changed = _upsert_points(draft, batch)
         points = LIVE_POINTS.read(draft, Touched(changed, "tsuid", "day_ts"))
         days = points.groupBy("tsuid", "day_ts").agg(
@@ -62,10 +65,10 @@ class SeriesExtents(StreamJob):
         )
         SERIES_EXTENTS.upsert(draft, series)
 
-    def result(self, store):
+    def result(self, store: Snapshot) -> DataFrame:
         return SERIES_EXTENTS.read(store)
 
 
-def _upsert_points(draft, batch):
+def _upsert_points(draft: Transaction, batch: DataFrame) -> DataFrame:
     winners = current_writes(batch).selectExpr("tsuid", DAY_OF_TS, "ts", "write_id", f"{finite_or_null('val')} AS val")
     return LIVE_POINTS.upsert(draft, winners)

@@ -7,7 +7,7 @@ import pytest
 
 from eigentide import Refusal, Store, reduce_series
 from eigentide.__main__ import main
-from eigentide.operators.reduction import VARIANCE_TABLES, component_points
+from eigentide.operators.outputs import VARIANCE_TABLES, component_points
 from eigentide.operators.vectors import fit_vectors
 from eigentide.plans import maintenance, reduction
 from eigentide.sources.tables import CATALOG, EMBEDDINGS, METADATA, POINTS, STORED_TABLES

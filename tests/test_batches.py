@@ -8,7 +8,8 @@ import pytest
 
 from eigentide import Store
 from eigentide.operators.admission import settle
-from eigentide.operators.reduction import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points, run_requests
+from eigentide.operators.outputs import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points
+from eigentide.operators.reduction import run_requests
 from eigentide.plans import equivalent_sql, reduction, validation
 from eigentide.sources.tables import CATALOG, METADATA, STORED_TABLES
 from tests import brute_force

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eigentide import Store
-from eigentide.operators import projection
+from eigentide.operators import saved_models
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.joins import attach, join_totals, measure
 from eigentide.operators.ordering import number_by_time
@@ -103,8 +103,8 @@ def test_a_saved_model_brings_its_own_order_of_series(spark, awkward_dir):
     store = Store(spark, awkward_dir)
     log, lists = store.read(POINTS), store.read(LISTS).where("size(entries) >= 3")
     with store.transaction() as draft:
-        fitted = projection.fit_on_early_rows(list_blocks(log, lists), lists, Fraction(1, 2), 2)
-        models = draft.replace(projection.SAVED_MODELS, fitted)
-    projected = projection.project_later_rows(projection.blocks_after_training(log, models), models, 2)
+        fitted = saved_models.fit_on_early_rows(list_blocks(log, lists), lists, Fraction(1, 2), 2)
+        models = draft.replace(saved_models.SAVED_MODELS, fitted)
+    projected = saved_models.project_later_rows(saved_models.blocks_after_training(log, models), models, 2)
     expected = brute_force.project_with_saved_model(brute_force.tables_in(awkward_dir))
     assert_same_rows(rows_of(projected), list(expected), ["list_id", "ts"])
