@@ -58,8 +58,12 @@ def parse_truncated(text: str) -> str:
 
 
 def bucket_start(ts: str, width: str | int, origin: str = "0") -> str:
-    """The left edge of the bucket that holds ``ts``, for buckets of ``width`` laid out from ``origin``."""
-    return f"({ts} - pmod(pmod({ts}, {width}) - pmod({origin}, {width}), {width}))"
+    """The left edge of the bucket that holds ``ts``, for buckets of ``width`` laid out from ``origin``.
+
+    The edge stops at the least 64-bit number, so that one corrupt time cannot fail a job.
+    """
+    offset = f"pmod(pmod({ts}, {width}) - pmod({origin}, {width}), {width})"
+    return f"coalesce(try_subtract({ts}, {offset}), {-(2**63)}L)"
 
 
 def chunk_index(ts: str, start: str, period: str, points_per_chunk: str | int) -> str:

@@ -113,7 +113,8 @@ def _sample_plans(log: DataFrame, lists: DataFrame, error: float, min_rows: int)
     series = log.selectExpr("tsuid", f"{finite_or_null('val')} AS val").groupBy("tsuid").agg(
         *exprs(
             "count(*) AS n_writes",
-            "kurtosis(val) + 3 AS kurtosis",
+            # The fourth powers of smaller values would underflow, and Spark would then divide by zero.
+            "kurtosis(if(abs(val) < 1e-50, 0, val)) + 3 AS kurtosis",
             "try_divide(pow(greatest(max(val) - avg(val), avg(val) - min(val)), 2), var_pop(val)) AS peak",
         )
     )

@@ -128,7 +128,8 @@ class TimeSplit(Estimator):
         counts = np.array([len(block.times)])
         if model:
             inside = block.times[(block.times >= model.first_ts) & (block.times <= model.last_ts)]
-            counts = np.bincount((inside - model.first_ts) // self._part_width(model), minlength=self._PARTS)
+            parts = (inside - model.first_ts).view(np.uint64) // self._part_width(model)
+            counts = np.bincount(parts.astype(np.int64), minlength=self._PARTS)
         return Record(first_ts=int(block.times[0]), last_ts=int(block.times[-1]), counts=counts)
 
     def merge(self, left: Record, right: Record) -> Record:
@@ -149,7 +150,7 @@ class TimeSplit(Estimator):
         part = int(np.searchsorted(total.counts.cumsum(), model.rank))
         first_ts = model.first_ts + part * width
         rank = model.rank - int(total.counts[:part].sum())
-        return Record(first_ts=first_ts, last_ts=first_ts + width - 1, rank=rank, done=width == 1)
+        return Record(first_ts=first_ts, last_ts=min(first_ts + width - 1, model.last_ts), rank=rank, done=width == 1)
 
     def _part_width(self, model: Record) -> int:
         return (model.last_ts - model.first_ts) // self._PARTS + 1

@@ -56,7 +56,7 @@ def carry_forward(log: DataFrame, lists: DataFrame) -> DataFrame:
         "list_id", "width", "ts", "if(asked = 0, pos, asked) AS pos", "if(asked = 0, val, NULL) AS val"
     )
     latest = as_of(timeline, ["list_id", "width", "pos"])
-    return feature_rows(latest, ["list_id", "ts"], "ts - min(point_ts) AS max_age_ms").drop("width")
+    return feature_rows(latest, ["list_id", "ts"], "try_subtract(ts, min(point_ts)) AS max_age_ms").drop("width")
 
 
 def stack_by_number(log: DataFrame, lists: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def stack_by_number(log: DataFrame, lists: DataFrame) -> DataFrame:
         number_by_time(list_cells(log, lists), ["list_id", "pos"]),
         ["list_id", "row_no"],
         "min_by(ts, pos) AS ts",
-        "max(ts) - min(ts) AS spread_ms",
+        "try_subtract(max(ts), min(ts)) AS spread_ms",
         "min(n_rows) = max(n_rows) AS equally_long",
     )
     return rows.where("equally_long").select("list_id", "row_no", "ts", "features", "spread_ms")

@@ -87,7 +87,7 @@ def holes(points: DataFrame, metadata: DataFrame) -> DataFrame:
         "previous_ts AS before_ts",
         "ts AS after_ts",
         "period_ms",
-        "(step + period_ms div 2) div period_ms - 1 AS n_missing",
+        "(step - period_ms + period_ms div 2) div period_ms AS n_missing",
     )
 
 
@@ -118,4 +118,4 @@ def pieces(points: DataFrame, catalog: DataFrame, piece_points: int = DEFAULT_CH
 
 
 def _steps(points: DataFrame, per_series: DataFrame | None = None) -> DataFrame:
-    return with_previous_point(points, per_series).selectExpr("*", "ts - previous_ts AS step")
+    return with_previous_point(points, per_series).selectExpr("*", "try_subtract(ts, previous_ts) AS step")

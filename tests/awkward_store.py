@@ -122,8 +122,21 @@ def _requests(list_ids):
     return [(100 + i, *wish, NOON + timedelta(seconds=i // 2)) for i, wish in enumerate(wishes)]
 
 
-def build(folder):
+def _add_extremes(made):
+    overflowing = made.signals(40, 4)
+    overflowing[3:5, 0] = 1.7e308, -1.7e308
+    scaled = {"huge": made.signals(40, 4) * 1e300, "tiny": made.signals(40, 4) * 1e-120}
+    for name, matrix in dict(scaled, over=overflowing).items():
+        made.run(name, matrix)
+        made.writes.append((f"{name}1", START, None))
+    made.run("edges", made.signals(12, 4), times=[-LARGEST - 1, *range(10), LARGEST])
+
+
+def build(folder, extremes=False):
+    """With ``extremes``, some values and times lie at the very ends of what their types can hold."""
     made = _series()
+    if extremes:
+        _add_extremes(made)
     random = made.random
 
     def arrival(write_id):

@@ -9,22 +9,23 @@ import pytest
 from eigentide.__main__ import jobs
 from eigentide.plans import equivalent_sql
 from eigentide.sources import tables
+from tests import awkward_store
 from tests.brute_force import EXPECTED, tables_in
 from tests.support import LOW_LIMITS, assert_same_rows, configured, run_sql, write_table
 
 SQL_JOBS = sorted(file.name.removesuffix(".sql") for file in (resources.files("eigentide.plans") / "sql").iterdir())
 
-# The session settings under which each set of tables is processed.
-SETTINGS = {"sample": {}, "awkward": {**LOW_LIMITS, "spark.sql.session.timeZone": "Pacific/Auckland"}, "empty": {}}
+AWKWARD_SETTINGS = {**LOW_LIMITS, "spark.sql.session.timeZone": "Pacific/Auckland"}
 
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, tmp_path_factory):
-    empty_dir = tmp_path_factory.mktemp("empty")
+    empty_dir, extreme_dir = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("extreme")
+    awkward_store.build(extreme_dir, extremes=True)
     for table in vars(tables).values():
         if isinstance(table, tables.Table):
             write_table(empty_dir, table, [])
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir), "extreme": str(extreme_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def runs(request, spark, folders):
 
     def run(job, data):
         session = spark.newSession()
-        with configured(session, SETTINGS[data]):
+        with configured(session, AWKWARD_SETTINGS if data == "awkward" else {}):
             return jobs()[job](session, folders[data]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
@@ -69,3 +70,9 @@ def test_job_equals_brute_force(runs, folders, job, data):
 @pytest.mark.parametrize("data", ["empty"])
 def test_job_gives_no_rows(runs, job, data):
     assert not runs[job, data].result().num_rows
+
+
+@pytest.mark.parametrize("job", jobs())
+@pytest.mark.parametrize("data", ["extreme"])
+def test_a_few_corrupt_series_do_not_fail_the_job(runs, job, data):
+    assert runs[job, data].result().num_rows
