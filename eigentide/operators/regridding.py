@@ -9,9 +9,11 @@ from eigentide.functions.expressions import bucket_start, exact_mean, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
 from eigentide.operators.assembly import Layout, cell_blocks, counted_entries
 from eigentide.operators.blocks import Blocks
+from eigentide.operators.joins import attach
 from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells, list_entries
 from eigentide.operators.metadata import read_numbers
 from eigentide.operators.ordering import as_of, number_by_time
+from eigentide.sources.scratch import checkpoint
 
 
 def common_grids(lists: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -61,11 +63,10 @@ def carry_forward(log: DataFrame, lists: DataFrame) -> DataFrame:
 
 def stack_by_number(log: DataFrame, lists: DataFrame) -> DataFrame:
     """Feature rows that pair the n-th points of all entries, for lists whose entries are equally long."""
-    rows = feature_rows(
-        number_by_time(list_cells(log, lists), ["list_id", "pos"]),
-        ["list_id", "row_no"],
-        "min_by(ts, pos) AS ts",
-        "try_subtract(max(ts), min(ts)) AS spread_ms",
-        "min(n_rows) = max(n_rows) AS equally_long",
-    )
-    return rows.where("equally_long").select("list_id", "row_no", "ts", "features", "spread_ms")
+    cells = checkpoint(list_cells(log, lists))
+    lengths = cells.groupBy("list_id", "width", "pos").agg(F.expr("count(*) AS length"))
+    even = lengths.groupBy("list_id", "width", "length").count().where("count = width").select("list_id")
+    numbered = number_by_time(attach(cells, even, ["list_id"], "left_semi"), ["list_id", "pos"])
+    spread = "try_subtract(max(ts), min(ts)) AS spread_ms"
+    rows = feature_rows(numbered, ["list_id", "row_no"], "min_by(ts, pos) AS ts", spread)
+    return rows.select("list_id", "row_no", "ts", "features", "spread_ms")

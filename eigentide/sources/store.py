@@ -19,6 +19,9 @@ from eigentide.sources import files
 from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.tables import Table
 
+# Stands for a table's folder in the source, in the lists of folders that commit files hold.
+_ORIGINAL = "<source>"
+
 
 class Snapshot:
     """The tables as of one version. ``marks`` holds small notes that are committed with them."""
@@ -30,11 +33,10 @@ class Snapshot:
         self._folders: dict[str, list[str]] = {}
 
     def folders(self, table: Table) -> list[str]:
-        """The Parquet folders that make up ``table``, oldest first."""
+        """The Parquet folders that make up ``table``, oldest first. They are relative, so a store can be moved."""
         if table.name in self._folders:
             return self._folders[table.name]
-        original = self._original(table)
-        return [original] if self.source and files.exists(self.spark, original) else []
+        return [_ORIGINAL] if self.source and files.exists(self.spark, self._path(table, _ORIGINAL)) else []
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema; empty if it was never written."""
@@ -42,17 +44,17 @@ class Snapshot:
 
     def read_changes(self, table: Table) -> DataFrame:
         """The part of the table that transactions wrote, without what is still read from the source."""
-        return self.scan(table, [path for path in self.folders(table) if path != self._original(table)])
+        return self.scan(table, [folder for folder in self.folders(table) if folder != _ORIGINAL])
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Some of the table's folders under its declared schema."""
         if folders:
-            return self.spark.read.schema(table.schema).parquet(*folders)
+            return self.spark.read.schema(table.schema).parquet(*(self._path(table, folder) for folder in folders))
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
-    def _original(self, table: Table) -> str:
-        return f"{self.source}/{table.name}.parquet"
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.source}/{table.name}.parquet" if folder == _ORIGINAL else f"{self.target}/{folder}"
 
 
 class Transaction(Snapshot):
@@ -72,7 +74,7 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Let the table consist of the folders in ``keep`` and ``rows``; return ``rows`` as stored."""
         folder = self._new_folder(table)
-        _conform(rows, table.columns).write.parquet(folder)
+        _conform(rows, table.columns).write.parquet(self._path(table, folder))
         self._record(table, [*keep, folder])
         return self.scan(table, [folder])
 
@@ -81,10 +83,10 @@ class Transaction(Snapshot):
         folder = self._new_folder(passed)
         routed = rows.selectExpr("*", f"if({condition}, '{passed.name}', '{failed.name}') AS part")
         columns = {**passed.columns, **failed.columns, "part": "string"}
-        _conform(routed, columns).write.partitionBy("part").parquet(folder)
+        _conform(routed, columns).write.partitionBy("part").parquet(self._path(passed, folder))
         for table in (passed, failed):
             part = f"{folder}/part={table.name}"
-            self._record(table, [part] if files.exists(self.spark, part) else [])
+            self._record(table, [part] if files.exists(self.spark, self._path(table, part)) else [])
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a copy of the table in which ``rows`` replace those with the same key; return the copy."""
@@ -105,7 +107,7 @@ class Transaction(Snapshot):
             return [write.result() for write in running]
 
     def _new_folder(self, table: Table) -> str:
-        return f"{self.target}/{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
+        return f"{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
 
     def _record(self, table: Table, folders: list[str]) -> None:
         self._folders[table.name] = folders

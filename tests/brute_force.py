@@ -542,3 +542,10 @@ def stream_component_scores(data):
     for list_id, times, rows in data.matrices(3):
         for ts, first, second in zip(times, *(scores(fit(rows), rows, pc) for pc in range(2))):
             yield dict(list_id=list_id, ts=ts, pc_1=first, pc_2=second)
+
+
+@keyed_by("list_id", "ts")
+def stream_adaptive_scores(data):
+    """Only which rows get a score. The scores themselves depend on the batches, and have their own test."""
+    for list_id, times, _ in data.matrices(3):
+        yield from (dict(list_id=list_id, ts=ts, pc_1=ANY, pc_2=ANY, model_version=ANY) for ts in times)

@@ -1,6 +1,7 @@
 """The store's transactions, and what the maintenance jobs leave in it."""
 
 import json
+import shutil
 from collections import Counter
 
 import pytest
@@ -36,8 +37,8 @@ def test_writes_become_visible_together_or_not_at_all(spark, tmp_path):
         with store.transaction() as draft:
             draft.upsert(LABELS, frame_of(spark, LABELS, [(list_id, worn, "test")]))
 
-    reopened = Store(spark, target=str(tmp_path))
-    assert reopened.version == 3
+    reopened = Store(spark, target=str(shutil.copytree(tmp_path, tmp_path.with_suffix(".copy"))))
+    assert reopened.version == 3 and all(".copy" in file for file in reopened.read(LABELS).inputFiles())
     assert sorted(map(tuple, reopened.read(LABELS).collect())) == [(2, 1, "test"), (3, 0, "test")]
 
 
