@@ -106,21 +106,31 @@ def _shares(log: DataFrame, lists: DataFrame, only: str) -> DataFrame:
 def _sample_plans(log: DataFrame, lists: DataFrame, error: float, min_rows: int) -> DataFrame:
     """How many rows each list needs, and the sampling rate that should give them with some to spare.
 
-    A share estimated from s rows has a variance of about kurtosis / 8s, and five deviations must stay within
-    the error. Nor may one spike make up more than that part of a column's sample variance. Spiky lists thus
-    get large samples or none, where a fixed size would miss their spikes or give them too much weight.
+    A share estimated from s rows has a variance of about kurtosis / 8s, the series weighted by their variance,
+    and five deviations must stay within the error. Nor may one row make up more than that part of the sample's
+    variance. Spiky lists thus get large samples or none, where a fixed size would miss or overrate their spikes.
     """
-    series = log.selectExpr("tsuid", f"{finite_or_null('val')} AS val").groupBy("tsuid").agg(
+    series = log.selectExpr("tsuid", "ts", f"{finite_or_null('val')} AS val").groupBy("tsuid").agg(
         *exprs(
             "count(*) AS n_writes",
+            "double(min(ts)) AS first_ts",
+            "double(max(ts)) AS last_ts",
+            "var_pop(val) AS variance",
+            "pow(greatest(max(val) - avg(val), avg(val) - min(val)), 2) AS peak",
             # The fourth powers of smaller values would underflow, and Spark would then divide by zero.
             "kurtosis(if(abs(val) < 1e-50, 0, val)) + 3 AS kurtosis",
-            "try_divide(pow(greatest(max(val) - avg(val), avg(val) - min(val)), 2), var_pop(val)) AS peak",
         )
     )
-    needed = f"greatest({min_rows}, 25 * max(kurtosis) / (8 * pow({error}, 2)), max(peak) / {error})"
-    # Among series of unequal length, the rows are only part of the points that these figures describe.
-    worthwhile = f"min(n_writes) > greatest(2 * {needed}, 0.9 * max(n_writes))"
-    rate = f"if({worthwhile}, 1.25 * {needed} / max(n_writes), 1) AS rate"
-    entries = join_totals(list_entries(lists), series, ["tsuid"])
-    return entries.groupBy("list_id").agg(*exprs(f"{needed} AS needed", rate, "sum(n_writes) AS n_cells"))
+    kurtosis = "pow(try_divide(sum(variance * sqrt(kurtosis)), sum(variance)), 2)"
+    peak = "try_divide(sum(peak), sum(variance))"
+    sized = join_totals(list_entries(lists), series, ["tsuid"]).groupBy("list_id").agg(
+        *exprs(
+            f"greatest({min_rows}, 25 * {kurtosis} / (8 * pow({error}, 2)), {peak} / {error}) AS needed",
+            "sum(n_writes) AS n_cells",
+            "min(n_writes) AS shortest",
+            # Figures of whole series say little about the rows unless the series cover the same time.
+            "min(last_ts) - max(first_ts) >= 0.9 * (max(last_ts) - min(first_ts)) AS coextensive",
+        )
+    )
+    rate = "if(coextensive AND 2 * needed < shortest, 1.4 * needed / shortest, 1) AS rate"
+    return sized.selectExpr("list_id", "n_cells", "needed", rate)

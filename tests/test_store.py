@@ -3,6 +3,7 @@
 import json
 import shutil
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,6 +14,7 @@ from eigentide.operators.metadata import REFUSED_CHANGES
 from eigentide.operators.points import QUARANTINED_POINTS, current_points
 from eigentide.plans import maintenance
 from eigentide.sources.documents import UNSOUND_DOCUMENTS
+from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.tables import CATALOG, LABELS, METADATA, POINTS, STORED_TABLES
 from tests.awkward_store import START
 from tests.brute_force import tables_in
@@ -52,6 +54,17 @@ def test_a_writer_that_missed_a_commit_cannot_undo_it(spark, tmp_path):
     assert second.marks == {"writer": 1}
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    def session(settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: settings.get("spark.checkpoint.dir"))
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert scratch_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session({}), "x")
+
+
 def test_a_missing_source_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path / "absent"))
