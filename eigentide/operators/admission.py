@@ -7,6 +7,7 @@ before would need many such passes, so every pass also walks a bounded head of t
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,14 +37,13 @@ def settle(claims: DataFrame) -> DataFrame:
     """(claim, holder) for every name that ends up taken; the holder is the admitted request's turn."""
     pending = measure(claims.groupBy("turn").agg(F.expr("collect_list(claim) AS claims")))
     granted = [_single_claims(pending.frame.where("false"))]
+    methods = cycle([_first_in_line, _head_of_queue])
     while pending.n_rows:
-        for admit in (_first_in_line, _head_of_queue):
-            if not pending.n_rows:
-                break
-            taken = measure(_single_claims(admit(pending.frame)))
-            granted.append(taken.frame)
-            decided = attach(_single_claims(pending.frame), taken.select("claim"), ["claim"], "left_semi")
-            pending = measure(pending.frame.join(decided, "turn", "left_anti"), scratch_table)
+        admitted = next(methods)(pending.frame)
+        taken = measure(_single_claims(admitted))
+        granted.append(taken.frame)
+        decided = attach(_single_claims(pending.frame), taken.select("claim"), ["claim"], "left_semi")
+        pending = measure(pending.frame.join(decided, "turn", "left_anti"), scratch_table)
     return stack(*granted).selectExpr("claim", "turn AS holder")
 
 
@@ -52,6 +52,7 @@ def _single_claims(requests: DataFrame) -> DataFrame:
 
 
 def _first_in_line(pending: DataFrame) -> DataFrame:
+    """The requests that no earlier undecided one competes with."""
     claims = _single_claims(pending)
     fronts = claims.groupBy("claim").agg(*exprs("min(turn) AS front", "count(*) AS n_claims")).where("n_claims > 1")
     waiting = join_totals(claims, fronts, ["claim"]).where("front < turn")
@@ -59,6 +60,8 @@ def _first_in_line(pending: DataFrame) -> DataFrame:
 
 
 def _head_of_queue(pending: DataFrame) -> DataFrame:
+    """The winners among the earliest undecided requests, which later ones cannot affect. The rest stay pending."""
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken: set[str] = set()
         for batch in batches:

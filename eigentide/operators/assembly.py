@@ -113,37 +113,39 @@ def list_blocks(
 
     ``only`` is a condition on ts and the lists' columns that selects the points. The list columns named in
     ``carry`` stay on the blocks. ``split_by`` maps further key names to expressions of ts, to get several
-    matrices per list. Lists are sized by counting their writes, unless they bring a column ``n_cells``.
+    matrices per list. Matrices are sized by counting their writes; undivided lists may bring ``n_cells`` instead.
     """
-    split_by = {name: F.expr(text) for name, text in (split_by or {}).items()}
-    entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists)
+    parts = list(split_by or {})
+    log = log.drop("written_at").selectExpr("*", *(f"{split_by[part]} AS {part}" for part in parts))
+    entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists, parts)
     if "shared_from" in entries.columns and choose_rows is complete_rows:
         # A long series in a list of short ones contributes only the stretch in which all of them have writes.
         entries = entries.where("n_written = width AND shared_from <= shared_to")
         only = f"({only}) AND ts BETWEEN shared_from AND shared_to"
     layout = Layout.of(entries, block_cells)
-    cell = ["list_id", *carry, "width", "slices", "ts", "pos"]
+    cell = ["list_id", *parts, *carry, "width", "slices", "ts", "pos"]
 
     def writes_of(listed: DataFrame | Measured) -> DataFrame:
-        return attach(log.drop("written_at"), listed, ["tsuid"]).where(only).select(*cell, "write_id", "val")
+        return attach(log, listed, ["tsuid", *parts]).where(only).select(*cell, "write_id", "val")
 
     def winners_of_large_lists() -> DataFrame:
-        writes = writes_of(layout.groups.frame.where("slices > 1"))
-        return current_writes(writes, cell).drop("write_id").withColumns(split_by)
+        return current_writes(writes_of(layout.groups.frame.where("slices > 1")), cell).drop("write_id")
 
     # All writes of a small list, outdated ones included, are known to fit one block, so they take one shuffle
     # and the winners are picked in the block. In a large list a point could be rewritten any number of times.
-    small = writes_of(layout.groups.where("slices = 1")).withColumns(split_by)
-    return layout.gather(["list_id", *split_by], small, winners_of_large_lists, choose_rows)
+    small = writes_of(layout.groups.where("slices = 1"))
+    return layout.gather(["list_id", *parts], small, winners_of_large_lists, choose_rows)
 
 
-def counted_entries(log: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries that have writes, with figures for their list: the number of such entries ``n_written``, their
-    number of writes ``n_cells``, and the times ``shared_from`` and ``shared_to`` that all of them span.
+def counted_entries(log: DataFrame, lists: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    """The entries that have writes, once for each value of the log's columns ``parts``.
+
+    Figures for their list come with them: the number of such entries ``n_written``, their number of writes
+    ``n_cells``, and the times ``shared_from`` and ``shared_to`` that all of them span.
     """
-    counts = log.groupBy("tsuid").agg(*exprs("count(*) AS n_writes", "min(ts) AS first_ts", "max(ts) AS last_ts"))
-    of_list = "OVER (PARTITION BY list_id)"
-    return join_totals(list_entries(lists), counts, ["tsuid"]).selectExpr(
+    spans = exprs("count(*) AS n_writes", "min(ts) AS first_ts", "max(ts) AS last_ts")
+    of_list = f"OVER (PARTITION BY {', '.join(['list_id', *parts])})"
+    return join_totals(list_entries(lists), log.groupBy("tsuid", *parts).agg(*spans), ["tsuid"]).selectExpr(
         "* EXCEPT (n_writes, first_ts, last_ts)",
         f"count(*) {of_list} AS n_written",
         f"sum(n_writes) {of_list} AS n_cells",

@@ -96,15 +96,19 @@ def attach(
 def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], weight: str | None) -> tuple[DataFrame, int]:
     """The hot keys with the number of salts for each, and the most lookup rows that any one key has.
 
-    A key is hot if it has more than half a partition's fair load, so fewer than twice the number of partitions are.
+    A key is hot if it has more than half a partition's fair load, which fewer keys than twice the number of
+    partitions can. So is one that matches nothing and has over a ten-thousandth of the load, which fewer than ten
+    thousand can; an inner join leaves the rows of those out before the shuffle.
     """
     loads = lookup.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight or 0}) AS load"))
     if not weight:
         loads = loads.drop("load").join(facts.groupBy(*keys).agg(F.expr("count(*) AS load")), keys, "full")
     measured = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
-    fair_load = max(1, measured.figures["total"] / (2 * _partitions(facts)))
-    salts = measured.frame.selectExpr(*keys, f"ceil(load / {fair_load}D) AS _salts", "matches IS NULL AS _unmatched")
-    return salts.where("_salts > 1"), measured.figures["most_matches"]
+    total = measured.figures["total"]
+    salts = f"ceil(load / {max(1, total / (2 * _partitions(facts)))}D) AS _salts"
+    marked = measured.frame.selectExpr(*keys, "load", salts, "matches IS NULL AS _unmatched")
+    hot = marked.where(f"_salts > 1 OR (_unmatched AND load > {total // 10_000})").drop("load")
+    return hot, measured.figures["most_matches"]
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
