@@ -38,6 +38,10 @@ class Snapshot:
             return self._folders[table.name]
         return [_ORIGINAL] if self.source and files.exists(self.spark, self._path(table, _ORIGINAL)) else []
 
+    def paths(self, table: Table) -> list[str]:
+        """The full paths of the table's folders. Folders in the target that no table lists can be expired."""
+        return [self._path(table, folder) for folder in self.folders(table)]
+
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema; empty if it was never written."""
         return self.scan(table, self.folders(table))

@@ -1,6 +1,8 @@
 """Runs a streaming job: follows a folder of Parquet files, or replays a stored table through one."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -40,7 +42,9 @@ def follow(
     return _start(job, store, folder, every, files_per_batch)
 
 
-def _start(job: StreamJob, store: Store, folder: str, every: str | None, files_per_batch: int | None):
+def _start(
+    job: StreamJob, store: Store, folder: str, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.marks.get("batch_id", -1):
             with store.transaction() as draft:
@@ -58,18 +62,28 @@ def _start(job: StreamJob, store: Store, folder: str, every: str | None, files_p
 def replay(job: StreamJob, store: Store, deliveries: int = 3) -> DataFrame:
     """Backfill a new store: pass the whole of the job's source table through the stream, and return the result.
 
-    The table is delivered in arrival order, in several parts. The stream stops after each, and resumes from
-    its checkpoint for the next.
+    A table that is one folder of many files is streamed where it lies, in about ``deliveries`` batches. Any other
+    is first copied to a landing folder in that many parts, in arrival order; the stream stops after each part and
+    resumes from its checkpoint for the next.
     """
-    rows, order = store.read(job.source), job.arrival_order
+    rows, paths = store.read(job.source), store.paths(job.source)
+    n_files = len(rows.inputFiles())
+    job.prepare(store)
+    if len(paths) == 1 and n_files >= max(2, deliveries):
+        _start(job, store, paths[0], files_per_batch=math.ceil(n_files / deliveries)).awaitTermination()
+    else:
+        landing = f"{store.target}/landing"
+        for _ in _deliver(rows, job.arrival_order, landing, deliveries):
+            _start(job, store, landing).awaitTermination()
+    return job.result(store)
+
+
+def _deliver(rows: DataFrame, order: str, folder: str, deliveries: int) -> Iterator[None]:
+    """Append equal ranges of the column ``order`` to the folder, yielding after each."""
     first, last, n_rows = rows.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
     borders = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)] if n_rows else []
-    rows_per_file = max(50_000, n_rows // (deliveries * store.spark.sparkContext.defaultParallelism))
-    writer_options = {"maxRecordsPerFile": rows_per_file}
-    landing = f"{store.target}/landing"
-    job.prepare(store)
+    rows_per_file = max(50_000, n_rows // (deliveries * rows.sparkSession.sparkContext.defaultParallelism))
     for low, high in pairwise(borders):
         delivery = rows.where(f"{order} BETWEEN {low} AND {high - 1}")
-        delivery.write.options(**writer_options).parquet(landing, mode="append")
-        _start(job, store, landing, None, None).awaitTermination()
-    return job.result(store)
+        delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+        yield

@@ -1,5 +1,7 @@
 """Streams beyond their final results: batch by batch, after a crash, and over many batches."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from eigentide import Store
 from eigentide.sources.tables import LISTS, POINTS
 from eigentide.streaming.models import ADAPTIVE_MODELS, AdaptiveScores, match_axes
 from eigentide.streaming.points import PointStore, SeriesExtents
-from eigentide.streaming.runner import follow
+from eigentide.streaming.runner import follow, replay
 from eigentide.streaming.state import LiveTable
 from tests.support import NOON, arrow_table, frame_of, rows_of, write_table
 
@@ -54,6 +56,34 @@ def test_a_stream_that_fails_inside_a_batch_resumes_with_that_batch(spark, tmp_p
     assert store.version == 3
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    for number in range(6):
+        _deliver(tmp_path / "ts_points.parquet", number, [(10 - number, "a", number // 3, float(number))])
+    store = Store(spark, str(tmp_path), str(tmp_path / "store"))
+    assert sorted(map(tuple, replay(PointStore(), store).collect())) == [("a", 0, 10, 0.0), ("a", 1, 7, 3.0)]
+    assert store.version == 3 and not (tmp_path / "store" / "landing").exists()
+
+
+def test_a_batch_that_spark_repeats_is_applied_once(spark, tmp_path):
+    class FailsAfterCommit(Store):
+        @contextmanager
+        def transaction(self):
+            with super().transaction() as draft:
+                yield draft
+            raise OSError("made-up failure")
+
+    inbox, target = tmp_path / "inbox", str(tmp_path / "store")
+    _deliver(inbox, 0, [(1, "a", 1, 1.0)])
+    with pytest.raises(StreamingQueryException):
+        follow(PointStore(), FailsAfterCommit(spark, target=target), str(inbox)).awaitTermination()
+
+    store = Store(spark, target=target)
+    query = follow(PointStore(), store, str(inbox), every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert (store.version, PointStore().result(store).count()) == (1, 1)
+
+
 def test_merging_folders_keeps_latest_values_and_removals(spark, tmp_path):
     table, store, expected = LiveTable("t", dict(k="int", v="int"), ("k",)), Store(spark, target=str(tmp_path)), {}
     for step in range(18):
