@@ -144,7 +144,8 @@ def build(folder, extremes=False):
 
     log = [(write_id, *write, arrival(write_id)) for write_id, write in enumerate(made.writes)]
     log += log[::17]
-    write_table(folder, tables.POINTS, [log[i] for i in random.permutation(len(log))])
+    # Shuffled over several files, so that a stream sees corrections before the writes that they correct.
+    write_table(folder, tables.POINTS, [log[i] for i in random.permutation(len(log))], n_files=3)
 
     registered = sorted({tsuid for tsuid, *_ in made.writes} - {"unregistered"}) + ["reserved"]
     write_table(folder, tables.CATALOG, [(tsuid, f"name of {tsuid}", None) for tsuid in registered])
@@ -196,7 +197,7 @@ def build(folder, extremes=False):
         ("stranger", "unit", None, False),
     ]
     changes = [(number - 3, *change[:3], "number", change[3], NOON) for number, change in enumerate(changes)]
-    write_table(folder, tables.METADATA_CHANGES, changes[::-1] + changes[:4])
+    write_table(folder, tables.METADATA_CHANGES, changes[::-1] + changes[:4], n_files=3)
 
     doomed = ["long0", "long0", "PLANT0", None, "nobody", "reserved"]
     write_table(folder, tables.DELETIONS, [(number, tsuid, NOON) for number, tsuid in enumerate(doomed)])

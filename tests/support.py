@@ -46,8 +46,11 @@ def arrow_table(table, rows):
     return pa.Table.from_pylist([dict(zip(table.columns, row)) for row in rows], schema)
 
 
-def write_table(folder, table, rows):
-    pq.write_table(arrow_table(table, rows), Path(folder) / f"{table.name}.parquet")
+def write_table(folder, table, rows, n_files=1):
+    target = Path(folder) / f"{table.name}.parquet"
+    target.mkdir()
+    for number in range(n_files):
+        pq.write_table(arrow_table(table, rows[number::n_files]), target / f"{number}.parquet")
 
 
 def frame_of(spark, table, rows):
@@ -60,8 +63,8 @@ def rows_of(frame):
 
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
-        for file in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(file)).create_view(file.stem)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
