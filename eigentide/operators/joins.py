@@ -129,7 +129,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to be multiplied. Going by their present size, Spark would keep them together."""
-    return rows.repartition(_partitions(rows), *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _partitions(frame: DataFrame) -> int:
