@@ -1,45 +1,18 @@
 """Command line: ``python -m eigentide JOB DATA_DIR``. Run it with ``--help`` to list the jobs."""
 
-import argparse
-import inspect
 from collections.abc import Callable, Sequence
 
+from eigentide.cli import jobs_in, run_job
 from eigentide.plans import analysis, maintenance, preparation, reduction, streams, validation
-from eigentide.session import open_session
 
 
 def jobs() -> dict[str, Callable]:
     """All ready-made jobs by name."""
-    return {
-        name: function
-        for module in (reduction, validation, maintenance, preparation, analysis, streams)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eigentide", description="Reduce aligned time series on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs().items():
-        command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--output", help="new folder for the result, as Parquet; by default a preview is shown")
-        for option in list(inspect.signature(function).parameters.values())[2:]:
-            kind = str if option.default is None else type(option.default)
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
-    return parser
+    return jobs_in(reduction, validation, maintenance, preparation, analysis, streams)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
-    result = job(open_session(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    run_job("eigentide", "Reduce aligned time series on Spark.", jobs(), arguments)
 
 
 if __name__ == "__main__":

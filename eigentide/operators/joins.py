@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from eigentide.functions.expressions import exprs
 from eigentide.settings import BROADCAST_BYTES
@@ -47,11 +47,11 @@ def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoin
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["16", *(_bytes(f"{value}.{part.name}", part.dataType) for part in kind)])
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
     if not isinstance(kind, ArrayType):
         return "8"
-    if isinstance(kind.elementType, (StructType, StringType, ArrayType)):
+    if isinstance(kind.elementType, (StructType, StringType, BinaryType, ArrayType)):
         item = _bytes("item", kind.elementType)
         return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return f"24 + 8L * coalesce(array_size({value}), 0)"

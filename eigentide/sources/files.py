@@ -1,4 +1,4 @@
-"""The few file system calls that the store needs, on whatever file system Hadoop can reach."""
+"""The few file system calls that the library needs, on whatever file system Hadoop can reach."""
 
 import uuid
 
@@ -15,22 +15,33 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def create_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder that must not exist yet, and return its full URI."""
     system, path = _locate(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    system.mkdirs(path)
+    return system.makeQualified(path).toUri().toString()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    system, path = _locate(spark, location)
+    if not system.exists(path):
+        raise FileNotFoundError(location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> bool:
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a file appear whole or not at all. Returns False, changing nothing, if it exists already."""
     system, path = _locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not system.exists(path) and system.rename(draft, path)

@@ -32,12 +32,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, through Parquet. Every loop must pass through one of these.
 
     A checkpoint keeps the planner's size estimate. Joins multiply estimates, so in a loop their digits grow
     exponentially until planning never ends. A table is planned from its real size.
     """
     folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

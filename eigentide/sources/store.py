@@ -153,7 +153,7 @@ class Store(Snapshot):
             else:
                 stride //= 2
         if latest > self.version:
-            commit = json.loads(files.read_text(self.spark, self._commit_file(latest)))
+            commit = json.loads(files.read_bytes(self.spark, self._commit_file(latest)))
             self.version, self.marks, self._folders = latest, commit["marks"], commit["tables"]
 
     @contextmanager
@@ -162,7 +162,7 @@ class Store(Snapshot):
         draft = Transaction(self)
         yield draft
         commit = json.dumps({"marks": draft.marks, "tables": draft._folders}, indent=1)
-        if not files.create_text(self.spark, self._commit_file(draft.version), commit):
+        if not files.create_bytes(self.spark, self._commit_file(draft.version), commit.encode()):
             raise ConcurrentWrite(f"version {draft.version} of {self.target} exists already")
         self.version, self.marks, self._folders = draft.version, draft.marks, draft._folders
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from eigentide import Store
 from eigentide.operators import saved_models
 from eigentide.operators.assembly import list_blocks
+from eigentide.operators.graphs import connected_components
 from eigentide.operators.joins import attach, join_totals, measure
 from eigentide.operators.ordering import number_by_time
-from eigentide.operators.redundancy import connected_components
 from eigentide.plans import preparation
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, POINTS
