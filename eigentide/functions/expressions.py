@@ -49,12 +49,17 @@ def parse_decimal(text: str) -> str:
 def parse_truncated(text: str) -> str:
     """The decimal number in ``text`` cut toward zero; null unless it fits 64 bits.
 
-    The double only screens out extreme exponents. The digits come from an exact decimal.
+    The double only screens out extreme exponents. The digits are cut as text, so nothing is ever rounded.
     """
-    return f"""CASE
+    whole, fraction, exponent = (
+        f"regexp_extract({text}, r'{part}')" for part in (r"^[ +-]*([0-9]*)", r"\.([0-9]*)", r"[eE]([+-]?[0-9]+)")
+    )
+    length = f"length({whole}) + coalesce(try_cast({exponent} AS int), 0)"
+    digits = f"if(startswith(trim({text}), '-'), '-0', '0') || rpad({whole} || {fraction}, {length}, '0')"
+    return f"""coalesce({parse_integer(text)}, CASE
         WHEN abs({parse_decimal(text)}) < 0.5 THEN 0L
-        WHEN abs({parse_decimal(text)}) < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 19)) AS bigint)
-    END"""
+        WHEN abs({parse_decimal(text)}) < 1e19 THEN try_cast({digits} AS bigint)
+    END)"""
 
 
 def bucket_start(ts: str, width: str | int, origin: str = "0") -> str:
