@@ -62,13 +62,14 @@ def attach(
     lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
-    weight: str | None = None,
+    weight: str | DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for inner, left, left_semi and left_anti joins.
 
     A lookup measured to be small is broadcast, which spares ``facts`` a shuffle. Otherwise the rows of each
     hot key are spread over several tasks, and only the lookup rows of those keys are repeated. To find the hot
-    keys, the facts are read once more, unless the lookup has all of them and gives their size as column ``weight``.
+    keys, the facts are read once more, unless ``weight`` gives their number per key: as a column of the lookup, or
+    as a frame of the keys and their ``load``.
     """
     keys = list(keys)
     if isinstance(lookup, DataFrame):
@@ -77,7 +78,7 @@ def attach(
     if lookup.n_bytes <= limit:
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
-    hot, most_matches = _hot_keys(facts, lookup.frame, keys, weight)
+    hot, most_matches = _hot_keys(facts, lookup.frame, keys, weight, multiplies=how in ("inner", "left"))
     marked = facts.join(F.broadcast(hot), keys, "left")
     if how in ("inner", "left_semi"):
         marked = marked.where("_unmatched IS NOT TRUE")
@@ -93,21 +94,27 @@ def attach(
     return marked.selectExpr(*facts.columns, salt).join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], weight: str | None) -> tuple[DataFrame, int]:
+def _hot_keys(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], weight: str | DataFrame | None, multiplies: bool
+) -> tuple[DataFrame, int]:
     """The hot keys with the number of salts for each, and the most lookup rows that any one key has.
 
-    A key is hot if it has more than half a partition's fair load, which fewer keys than twice the number of
-    partitions can. So is one that matches nothing and has over a ten-thousandth of the load, which fewer than ten
-    thousand can; an inner join leaves the rows of those out before the shuffle.
+    A key's work is the number of rows that the join makes of it. A key is hot if it has more than an eighth of a
+    partition's fair share, which fewer keys than eight times the number of partitions can. So is one that matches
+    nothing and has over a ten-thousandth of the work; an inner join leaves the rows of those out before the shuffle.
     """
-    loads = lookup.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight or 0}) AS load"))
-    if not weight:
-        loads = loads.drop("load").join(facts.groupBy(*keys).agg(F.expr("count(*) AS load")), keys, "full")
-    measured = measure(loads, total="coalesce(sum(load), 0)", most_matches="coalesce(max(matches), 0)")
+    if isinstance(weight, str):
+        loads = lookup.groupBy(*keys).agg(*exprs("count(*) AS matches", f"max({weight}) AS load"))
+    else:
+        counted = facts.groupBy(*keys).agg(F.expr("count(*) AS load")) if weight is None else weight
+        loads = lookup.groupBy(*keys).agg(F.expr("count(*) AS matches")).join(counted, keys, "full")
+    work = f"double(load) * {'coalesce(matches, 1)' if multiplies else 1} AS work"
+    figures = dict(total="coalesce(sum(work), 0)", most_matches="coalesce(max(matches), 0)")
+    measured = measure(loads.selectExpr(*keys, "matches", work), **figures)
     total = measured.figures["total"]
-    salts = f"ceil(load / {max(1, total / (2 * _partitions(facts)))}D) AS _salts"
-    marked = measured.frame.selectExpr(*keys, "load", salts, "matches IS NULL AS _unmatched")
-    hot = marked.where(f"_salts > 1 OR (_unmatched AND load > {total // 10_000})").drop("load")
+    salts = f"ceil(work / {max(1, total / (8 * _partitions(facts)))}D) AS _salts"
+    marked = measured.frame.selectExpr(*keys, "work", salts, "matches IS NULL AS _unmatched")
+    hot = marked.where(f"_salts > 1 OR (_unmatched AND work > {total / 10_000}D)").drop("work")
     return hot, measured.figures["most_matches"]
 
 
