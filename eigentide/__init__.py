@@ -4,11 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
-from eigentide.api import reduce_series
+from eigentide.api import reduce_series, store_vector_variance
 from eigentide.errors import Refusal
+from eigentide.operators.extension import extend_series
 from eigentide.sources.store import Store
 
-__all__ = ["Refusal", "Store", "reduce_series"]
+__all__ = ["Refusal", "Store", "extend_series", "reduce_series", "store_vector_variance"]
 
 # Task functions travel with their code, so executors need numpy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

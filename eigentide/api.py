@@ -1,21 +1,25 @@
-"""The entry point for reducing one list of series."""
+"""The entry points for single calls: on one list of series, or on one table of feature vectors."""
 
+import re
+from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eigentide.errors import BadArgumentType, BadArgumentValue, NameTaken
-from eigentide.functions.names import DEFAULT_CHUNK_POINTS, DEFAULT_PATTERN
-from eigentide.operators.outputs import OUTPUT_SERIES
+from eigentide.functions.names import DEFAULT_CHUNK_POINTS, DEFAULT_PATTERN, TABLE_NAME_SYNTAX
+from eigentide.operators.outputs import OUTPUT_SERIES, as_stored_tables
 from eigentide.operators.reduction import Options, compute, publish, screen
 from eigentide.operators.requests import ALL_CHECKS, Check
+from eigentide.operators.variance import document_rows
+from eigentide.operators.vectors import fit_vectors, usable_vectors
 from eigentide.settings import BLOCK_CELLS
 from eigentide.sources.store import Store
-from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS, Table
+from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS, STORED_TABLES, Table
 
 _REFUSALS = {"TypeError": BadArgumentType, "ValueError": BadArgumentValue, "NameError": NameTaken}
 _LARGEST_INT = 2**31 - 1
@@ -55,34 +59,68 @@ def reduce_series(
     """
     tsuids = [_tsuid(entry) for entry in ts_list] if type(ts_list) is list else []
     lists = _one_row(store, LISTS, list_id=0, entries=[{"tsuid": tsuid} for tsuid in tsuids])
+    request_id = -(store.version + 1)
     request = _one_row(
         store,
         REQUESTS,
-        request_id=-(store.version + 1),
+        request_id=request_id,
         list_id=0 if type(ts_list) is list else None,
         n_components=_integer(n_components),
         table_name=_text(table_name),
         fid_pattern=_text(fid_pattern),
         nb_points_by_chunk=_integer(nb_points_by_chunk) or 0,
     )
-    listed = F.col("tsuid").isin([tsuid for tsuid in tsuids if tsuid is not None])
+    listed = F.col("tsuid").isin(sorted(set(tsuids) - {None}))
 
-    screened = screen(store, request, lists, store.read(METADATA).where(listed), Options(_CALL_CHECKS))
-    _raise_if_refused(screened)
+    options = Options(_CALL_CHECKS, centre, standardise, independent=False, label="call")
+    screened = screen(store, request, lists, store.read(METADATA).where(listed), options)
+    accepted = _accepted(screened)
+    log = store.read(POINTS).where(listed & F.col("ts").between(accepted.start_ts, accepted.end_ts))
     block_cells = min(BLOCK_CELLS.get(store.spark), nb_points_by_chunk * len(tsuids))
-    options = Options(_CALL_CHECKS, centre, standardise, block_cells=block_cells)
-    reduction = compute(screened, lists, store.read(POINTS).where(listed), options)
-    _raise_if_refused(reduction.requests)
+    reduction = compute(screened, lists, log, replace(options, block_cells=block_cells))
+    _accepted(reduction.requests)
 
     publish(store, reduction)
-    outputs = store.scan(OUTPUT_SERIES, store.folders(OUTPUT_SERIES)[-1:]).orderBy("pc_id").select("tsuid", "func_id")
-    return Reduced([output.asDict() for output in outputs.take(n_components)], table_name)
+    outputs = store.read(OUTPUT_SERIES).where(F.col("request_id") == request_id).orderBy("pc_id")
+    return Reduced([output.asDict() for output in outputs.select("tsuid", "func_id").take(n_components)], table_name)
 
 
-def _raise_if_refused(request: DataFrame) -> None:
-    verdict = request.select("status", "error_class", "cause").first()
+def store_vector_variance(
+    store: Store, vectors: DataFrame, column: str, table_name: str, n_components: int | None = None
+) -> DataFrame:
+    """Fit the array ``column`` of ready-made vectors, store their variance table, and return it as read back.
+
+    Only finite vectors of the most frequent length take part. Without ``n_components`` all components are kept:
+    as many as there are vectors or elements, whichever is less. A bad count, a malformed or taken name, and vectors
+    that are too long or do not vary raise a ``Refusal`` before anything is fitted or written.
+    """
+    if type(table_name) is not str:
+        raise BadArgumentType("table_missing", "table_name must be given as text")
+    if not re.fullmatch(TABLE_NAME_SYNTAX, table_name):
+        raise BadArgumentValue("table_malformed", f'table name "{table_name}" does not match {TABLE_NAME_SYNTAX}')
+    is_this_table = F.col("table_name") == table_name
+    if not store.read(STORED_TABLES).where(is_this_table).isEmpty():
+        raise BadArgumentValue("table_exists", f"table {table_name} exists already")
+    if n_components is not None and type(n_components) is not int:
+        raise BadArgumentType("count_missing", "n_components must be an integer or None")
+    usable = usable_vectors(vectors, column)
+    most = min(usable.n_rows, usable.length)
+    if n_components is not None and not 1 <= n_components <= most:
+        raise BadArgumentValue("count_low" if n_components < 1 else "count_high", f"n_components must be 1 to {most}")
+
+    shares = fit_vectors(usable.rows, column, n_components or most).shares
+    table = _one_row(store, STORED_TABLES, table_name=table_name).withColumn("shares", F.lit(shares))
+    with store.transaction() as draft:
+        draft.merge(STORED_TABLES, as_stored_tables(table))
+    return document_rows(store.read(STORED_TABLES).where(is_this_table))
+
+
+def _accepted(request: DataFrame) -> Row:
+    """The dates of a judged request's list; raises its refusal if it has one."""
+    verdict = request.select("status", "error_class", "cause", "start_ts", "end_ts").first()
     if verdict.status != "ok":
         raise _REFUSALS[verdict.error_class](verdict.status, verdict.cause)
+    return verdict
 
 
 def _one_row(store: Store, table: Table, **values) -> DataFrame:

@@ -26,3 +26,7 @@ class NameTaken(Refusal, NameError):
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed to the store first. Nothing became visible; the call can be repeated."""
+
+
+class FitFailed(RuntimeError):
+    """A model could not be fitted to the quality that its job promises. The message names the list and the cause."""

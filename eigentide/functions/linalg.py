@@ -2,40 +2,52 @@
 
 Moments hold a *factor* F with F'F equal to the scatter matrix of the centred rows, as in tall-skinny QR
 (Demmel, Grigori, Hoemmen and Langou, 2012). Unlike sums of products, a factor stays small for a handful
-of rows, loses no digits to large offsets, and keeps a constant column exactly zero.
+of rows, loses no digits to large offsets, and keeps a constant column exactly zero. It is given in multiples of a
+``unit``, which is 1 unless the values are so large that the factor could overflow.
 """
 
 import numpy as np
 
 from eigentide.functions.records import Record
 
-MOMENTS = "n_rows bigint, mean array<double>, factor array<array<double>>"
+MOMENTS = "n_rows bigint, mean array<double>, factor array<array<double>>, unit double"
 COMPONENTS = """n_rows bigint, mean array<double>, scale array<double>,
     eigenvalues array<double>, shares array<double>, axes array<array<double>>"""
 
 # Values this close count as equal when the largest is chosen.
 TIE = 1e-9
 
+_SAFE_EXPONENT = 200
+
+
+def unit_for(values: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """A power of two that scales the values, exactly, to a size whose squares can be summed; usually 1."""
+    largest = np.fmax.reduce(np.abs(values), axis=axis, initial=0.0)
+    return np.ldexp(1.0, np.maximum(0, np.frexp(largest)[1] - _SAFE_EXPONENT))
+
 
 def moments_of(rows: np.ndarray) -> Record:
     if not len(rows):
-        return Record(n_rows=0, mean=np.zeros(rows.shape[1]), factor=np.zeros((1, rows.shape[1])))
-    shifted = rows - rows[0]
+        return Record(n_rows=0, mean=np.zeros(rows.shape[1]), factor=np.zeros((1, rows.shape[1])), unit=1.0)
+    unit = unit_for(rows)
+    scaled = rows / unit
+    shifted = scaled - scaled[0]
     drift = shifted.mean(axis=0)
-    return Record(n_rows=len(rows), mean=rows[0] + drift, factor=_compress(shifted - drift))
+    return Record(n_rows=len(rows), mean=(scaled[0] + drift) * unit, factor=_compress(shifted - drift), unit=unit)
 
 
 def merge_moments(left: Record, right: Record) -> Record:
     """The moments of two sets of rows together. Row counts may be fractional weights."""
     if not left.n_rows or not right.n_rows:
         return left if left.n_rows else right
-    n_rows = left.n_rows + right.n_rows
-    gap = right.mean - left.mean
+    n_rows, unit = left.n_rows + right.n_rows, max(left.unit, right.unit)
+    gap = right.mean / unit - left.mean / unit
     between = gap * np.sqrt(left.n_rows * right.n_rows / n_rows)
     return Record(
         n_rows=n_rows,
-        mean=left.mean + gap * (right.n_rows / n_rows),
-        factor=_compress(np.vstack([left.factor, right.factor, between])),
+        mean=(left.mean / unit + gap * (right.n_rows / n_rows)) * unit,
+        factor=_compress(np.vstack([left.factor * (left.unit / unit), right.factor * (right.unit / unit), between])),
+        unit=unit,
     )
 
 
@@ -46,28 +58,29 @@ def _compress(factor: np.ndarray) -> np.ndarray:
 
 def deviations(moments: Record) -> np.ndarray:
     """Population standard deviations; exactly 0 for constant columns."""
-    return np.hypot.reduce(moments.factor, axis=0, initial=0.0) / np.sqrt(moments.n_rows)
+    return np.hypot.reduce(moments.factor, axis=0, initial=0.0) / np.sqrt(moments.n_rows) * moments.unit
 
 
 def correlations(moments: Record) -> np.ndarray:
     """Pearson correlations; NaN where either column is constant."""
     spread = deviations(moments)
-    unit = moments.factor / np.where(spread > 0, spread, np.nan)
-    return np.clip(unit.T @ unit / moments.n_rows, -1, 1)
+    scaled = moments.factor / np.where(spread > 0, spread / moments.unit, np.nan)
+    return np.clip(scaled.T @ scaled / moments.n_rows, -1, 1)
 
 
 def decompose(moments: Record, n_axes: int = 0, standardise: bool = False) -> Record | None:
     """All eigenvalues of the sample covariance and its ``n_axes`` leading eigenvectors, as rows.
 
     With ``standardise``, columns are first divided by their population deviation. Returns None if the
-    rows don't vary, or vary by more than a double can hold.
+    rows don't vary. An eigenvalue beyond the range of a double is infinite, but its share is still right.
     """
-    if not moments.factor.any() or not np.isfinite(moments.factor).all():
+    if not moments.factor.any():
         return None
     width = len(moments.mean)
     scale = deviations(moments) if standardise else np.ones(width)
     scale[scale == 0] = 1.0
-    factor = moments.factor / scale
+    unit = 1.0 if standardise else moments.unit
+    factor = moments.factor / (scale * (unit / moments.unit))
     if n_axes:
         _, singular, axes = np.linalg.svd(factor, full_matrices=n_axes > len(factor))
         axes = orient(axes[:n_axes])
@@ -75,11 +88,13 @@ def decompose(moments: Record, n_axes: int = 0, standardise: bool = False) -> Re
         singular, axes = np.linalg.svd(factor, compute_uv=False), np.empty((0, width))
     singular = np.append(singular, np.zeros(width - len(singular)))
     relative = (singular / singular[0]) ** 2
+    with np.errstate(over="ignore"):
+        eigenvalues = (singular * unit) ** 2 / (moments.n_rows - 1)
     return Record(
         n_rows=moments.n_rows,
         mean=moments.mean,
         scale=scale,
-        eigenvalues=singular**2 / (moments.n_rows - 1),
+        eigenvalues=eigenvalues,
         shares=relative / relative.sum(),
         axes=axes,
     )

@@ -69,12 +69,23 @@ def fold_records(
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Combine the rows of each key two at a time, holding no more than that, and finish the result."""
+    return scan_records(frame, keys, lambda group: [finish(reduce(combine, group))], schema, order)
+
+
+def scan_records(
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[Record]], Iterable[Record | None]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Stream the rows of each key, in order, through ``function``, which may give any number of rows."""
     key = attrgetter(*keys)
 
-    def fold(records: Iterator[Record]) -> Iterator[Record | None]:
-        return (finish(reduce(combine, group)) for _, group in groupby(records, key))
+    def scan(records: Iterator[Record]) -> Iterator[Record | None]:
+        return (result for _, group in groupby(records, key) for result in function(group))
 
-    return _stream(frame.repartition(*keys).sortWithinPartitions(*keys, *order), fold, schema)
+    return _stream(frame.repartition(*keys).sortWithinPartitions(*keys, *order), scan, schema)
 
 
 def _stream(frame: DataFrame, function: Callable, schema: str) -> DataFrame:

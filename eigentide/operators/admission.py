@@ -93,8 +93,8 @@ def obstacles(claims: DataFrame, holders: DataFrame) -> DataFrame:
 
 def original_claims(catalog: DataFrame, stored_tables: DataFrame) -> DataFrame:
     """The names that the store holds before any request runs."""
-    series = catalog.selectExpr(f"'{_SERIES}' || func_id AS claim").distinct()
-    return series.union(stored_tables.selectExpr(f"'{_TABLE}' || table_name AS claim"))
+    series = catalog.selectExpr(f"'{_SERIES}' || func_id AS claim")
+    return series.union(stored_tables.selectExpr(f"'{_TABLE}' || table_name AS claim")).distinct()
 
 
 def admit_in_order(requests: DataFrame, lists: DataFrame, catalog: DataFrame, stored_tables: DataFrame) -> DataFrame:

@@ -3,16 +3,25 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from eigentide.errors import FitFailed
 from eigentide.functions.expressions import exprs, finite_or_null
-from eigentide.functions.linalg import orient
-from eigentide.functions.records import Record
-from eigentide.operators.assembly import list_blocks
+from eigentide.functions.linalg import deviations, orient
+from eigentide.functions.records import Record, extend
+from eigentide.operators.assembly import list_blocks, write_counts
 from eigentide.operators.blocks import Estimator
 from eigentide.operators.estimators import ColumnScales, Moments
 from eigentide.operators.joins import join_totals, measure
 from eigentide.operators.lists import list_entries
 from eigentide.operators.models import LEADING_SHARES, leading_shares, per_request, requested_blocks
 
+# Figures of a series over all its writes. The fourth powers of tiny values would underflow and fail the job.
+_SPREAD = (
+    "avg(val) AS centre",
+    "var_pop(val) AS variance",
+    "greatest(max(val) - avg(val), avg(val) - min(val)) AS reach",
+    "(kurtosis(if(abs(val) < 1e-50, 0, val)) + 3) * pow(var_pop(val), 2) * count(val) AS fourth_powers",
+)
+
 
 class KrylovComponents(Estimator):
     """Leading components by restarted block Krylov iteration from a random start (Musco and Musco, 2015).
@@ -29,17 +38,20 @@ class KrylovComponents(Estimator):
 
     SPARE_PROBES = 12
     TOLERANCE = 1e-3
-    MAX_PASSES = 200
+
+    def __init__(self, max_passes: int):
+        self.max_passes = max_passes
 
     def measure(self, block: Record, model: Record | None) -> Record:
-        centred = block.rows - block.scales.mean
+        unit = block.scales.unit.max()
+        centred = block.rows / unit - block.scales.mean / unit
         return Record(products=self._probes(block, model) @ centred.T @ centred)
 
     def merge(self, left: Record, right: Record) -> Record:
         return Record(products=left.products + right.products)
 
     def update(self, group: Record, model: Record | None, total: Record) -> Record | None:
-        if not group.scales.squares.any() or not np.isfinite(total.products).all():
+        if not group.scales.squares.any():
             return None
         basis, images = self._probes(group, model), total.products / (group.scales.n_rows - 1)
         if model:
@@ -54,7 +66,9 @@ class KrylovComponents(Estimator):
         running_mean = values[: group.n_components].cumsum() / np.arange(1, group.n_components + 1)
         converged = (error <= self.TOLERANCE * running_mean / np.sqrt(group.width)).all()
         passes = model.passes + 1 if model else 1
-        done = bool(converged or len(basis) == group.width or passes == self.MAX_PASSES)
+        done = bool(converged or len(basis) == group.width)
+        if passes >= self.max_passes and not done:
+            raise FitFailed(f"the components of list {group.list_id} have not converged in {passes} passes")
         probes = axes[:0] if done else np.linalg.qr(np.vstack([axes, residuals]).T).Q.T[len(axes) :]
         return Record(eigenvalues=values, axes=axes, images=images, probes=probes, passes=passes, done=done)
 
@@ -67,70 +81,76 @@ class KrylovComponents(Estimator):
         return np.linalg.qr(np.random.default_rng(0).standard_normal((group.width, n_probes))).Q.T
 
 
-def approximate_models(log: DataFrame, requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """Like ``models.request_models``, with nearly best axes; ``eigenvalues`` are the exact variances along them."""
+def approximate_models(log: DataFrame, requests: DataFrame, lists: DataFrame, max_passes: int = 200) -> DataFrame:
+    """Like ``models.request_models``, with nearly best axes; ``eigenvalues`` are the exact variances along them.
+
+    A list that has not converged within ``max_passes`` fails the job with ``FitFailed``.
+    """
 
     def describe(group: Record) -> Record:
-        axes = orient(group.krylov.axes[: group.n_components])
-        return Record(mean=group.scales.mean, eigenvalues=group.krylov.eigenvalues, axes=axes)
+        axes, unit = orient(group.krylov.axes[: group.n_components]), group.scales.unit.max()
+        return Record(mean=group.scales.mean, eigenvalues=group.krylov.eigenvalues * unit * unit, axes=axes)
 
     schema = "mean array<double>, eigenvalues array<double>, axes array<array<double>>"
-    models = requested_blocks(log, requests, lists).fit([ColumnScales(), KrylovComponents()], describe, schema)
-    return per_request(models, requests, lists)
+    estimators = [ColumnScales(), KrylovComponents(max_passes)]
+    return per_request(requested_blocks(log, requests, lists).fit(estimators, describe, schema), requests, lists)
 
 
 def sampled_shares(log: DataFrame, lists: DataFrame, error: float = 0.05, min_rows: int = 1000) -> DataFrame:
     """Each list's leading ``shares`` within about ``error``, from a uniform sample of ``n_rows`` of its rows.
 
     Timestamps are drawn by hash while the log is scanned, so only the sample is shuffled, and the same input
-    gives the same sample. A list whose sample turns out smaller than needed is done again in full.
+    gives the same sample. Its size is guessed from all writes, and then checked against the variance of the
+    current values in it; outdated writes can only make that check stricter. A list that fails it is done in full.
     """
-    plans = measure(_sample_plans(log, lists.where("size(entries) >= 2"), error, min_rows)).frame
-    drawn = "rate = 1 OR shiftrightunsigned(xxhash64(list_id, ts), 11) < rate * pow(2, 53)"
-    estimates = _shares(log, lists.join(plans, "list_id"), drawn)
-    short = "rate < 1 AND coalesce(n_rows, 0) < needed"
-    first_try = measure(plans.join(estimates, "list_id", "left"), n_short=f"count_if({short})")
-    accepted = first_try.frame.where(f"n_rows IS NOT NULL AND NOT ({short})").select(*estimates.columns)
+    counts = write_counts(log.selectExpr("tsuid", "ts", f"{finite_or_null('val')} AS val"), also=_SPREAD)
+    series = "sort_array(collect_list(struct(pos, tsuid, centre, reach, fourth_powers))) AS entries"
+    profiles = join_totals(list_entries(lists.where("size(entries) >= 2")), counts, ["tsuid"])
+    profiles = profiles.groupBy("list_id", "width").agg(*exprs(series, "sum(variance) AS total", "min(load) AS most"))
+    guess = _rows_needed(error, min_rows, mean="entries.centre", variance="total", n_rows="most")
+    rates = profiles.where("size(entries) = width").selectExpr("*", f"{guess} AS guess")
+    rate = "if(2 * guess < most, 1.5 * guess / most, 1D) AS rate"
+    plans = measure(rates.selectExpr("list_id", "entries", rate), n_sampled="count_if(rate < 1)")
+
+    estimates = _shares(log, plans.frame, counts)
+    if not plans.figures["n_sampled"]:
+        return estimates.select("list_id", "n_rows", "shares")
+    needed = _rows_needed(error, min_rows, mean="mean", variance="variance", n_rows="n_rows / rate")
+    judged = plans.frame.join(estimates, "list_id", "left").selectExpr(
+        "list_id", "entries", "n_rows", "shares", f"rate < 1 AND (n_rows >= {needed}) IS NOT TRUE AS short"
+    )
+    first_try = measure(judged, n_short="count_if(short)")
+    accepted = first_try.frame.where("n_rows IS NOT NULL AND NOT short").select("list_id", "n_rows", "shares")
     if not first_try.figures["n_short"]:
         return accepted
-    again = lists.join(first_try.frame.where(short).select("list_id", "n_cells"), "list_id")
-    return accepted.union(_shares(log, again, "true"))
+    again = first_try.frame.where("short").selectExpr("list_id", "entries", "1D AS rate")
+    return accepted.union(_shares(log, again, counts).select(*accepted.columns))
 
 
-def _shares(log: DataFrame, lists: DataFrame, only: str) -> DataFrame:
-    blocks = list_blocks(log, lists, only=only)
-    fitted = blocks.fit([Moments()], lambda group: leading_shares(group.moments), LEADING_SHARES)
-    return fitted.select("list_id", "n_rows", "shares")
+def _shares(log: DataFrame, plans: DataFrame, counts: DataFrame) -> DataFrame:
+    """The leading shares, the means and the total variance of the rows drawn at each list's ``rate``."""
 
+    def describe(group: Record) -> Record | None:
+        shares = leading_shares(group.moments)
+        return shares and extend(shares, mean=group.moments.mean, variance=(deviations(group.moments) ** 2).sum())
 
-def _sample_plans(log: DataFrame, lists: DataFrame, error: float, min_rows: int) -> DataFrame:
-    """How many rows each list needs, and the sampling rate that should give them with some to spare.
+    drawn = "rate = 1 OR shiftrightunsigned(xxhash64(list_id, ts), 11) < rate * pow(2, 53)"
+    blocks = list_blocks(log, plans, only=drawn, counts=counts, share="least(1, 1.5 * rate)")
+    return blocks.fit([Moments()], describe, f"{LEADING_SHARES}, mean array<double>, variance double")
+
+
+def _rows_needed(error: float, min_rows: int, mean: str, variance: str, n_rows: str) -> str:
+    """SQL for the sample size that a list of ``n_rows`` rows with these means and this total variance needs.
 
     A share estimated from s rows has a variance of about kurtosis / 8s, the series weighted by their variance,
     and five deviations must stay within the error. Nor may one row make up more than that part of the sample's
     variance. Spiky lists thus get large samples or none, where a fixed size would miss or overrate their spikes.
+    Extremes and fourth powers are bounded by those of all writes, moved to the given means.
     """
-    series = log.selectExpr("tsuid", "ts", f"{finite_or_null('val')} AS val").groupBy("tsuid").agg(
-        *exprs(
-            "count(*) AS n_writes",
-            "double(min(ts)) AS first_ts",
-            "double(max(ts)) AS last_ts",
-            "var_pop(val) AS variance",
-            "pow(greatest(max(val) - avg(val), avg(val) - min(val)), 2) AS peak",
-            # The fourth powers of smaller values would underflow, and Spark would then divide by zero.
-            "kurtosis(if(abs(val) < 1e-50, 0, val)) + 3 AS kurtosis",
-        )
-    )
-    kurtosis = "pow(try_divide(sum(variance * sqrt(kurtosis)), sum(variance)), 2)"
-    peak = "try_divide(sum(peak), sum(variance))"
-    sized = join_totals(list_entries(lists), series, ["tsuid"]).groupBy("list_id").agg(
-        *exprs(
-            f"greatest({min_rows}, 25 * {kurtosis} / (8 * pow({error}, 2)), {peak} / {error}) AS needed",
-            "sum(n_writes) AS n_cells",
-            "min(n_writes) AS shortest",
-            # Figures of whole series say little about the rows unless the series cover the same time.
-            "min(last_ts) - max(first_ts) >= 0.9 * (max(last_ts) - min(first_ts)) AS coextensive",
-        )
-    )
-    rate = "if(coextensive AND 2 * needed < shortest, 1.4 * needed / shortest, 1) AS rate"
-    return sized.selectExpr("list_id", "n_cells", "needed", rate)
+
+    def relative(deviation: str) -> str:
+        squares = f"zip_with(entries, {mean}, (entry, own) -> pow({deviation} + abs(entry.centre - own), 2))"
+        return f"coalesce(try_divide(aggregate({squares}, 0D, (sum, term) -> sum + term), {variance}), double('NaN'))"
+
+    root_kurtosis = relative(f"pow(coalesce(entry.fourth_powers, 0) / ({n_rows}), 0.25)")
+    return f"greatest({min_rows}, pow(5 * {root_kurtosis} / {error}, 2) / 8, {relative('entry.reach')} / {error})"

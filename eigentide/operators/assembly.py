@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs
 from eigentide.functions.records import Record, extend
-from eigentide.operators.blocks import CELL_COLUMNS, Blocks, as_matrices
+from eigentide.operators.blocks import CELL_COLUMNS, BlockFunction, Blocks, as_matrices
 from eigentide.operators.joins import Measured, attach, join_totals, measure
 from eigentide.operators.lists import list_entries
 from eigentide.operators.points import current_writes
@@ -20,6 +20,10 @@ from eigentide.sources.scratch import checkpoint
 # Given which cells of a matrix have a finite value, tells which rows to keep.
 RowChoice = Callable[[np.ndarray], np.ndarray]
 
+# Conditions on ``counted_entries``: the list can have complete rows, and a point can be in one.
+HAS_SHARED_TIME = "n_written = width AND shared_from <= shared_to"
+IN_SHARED_TIME = "ts BETWEEN shared_from AND shared_to"
+
 
 def complete_rows(present: np.ndarray) -> np.ndarray:
     return present.all(axis=1)
@@ -33,31 +37,36 @@ class Layout:
     block_cells: int
 
     @classmethod
-    def of(cls, groups: DataFrame, block_cells: int | None = None) -> "Layout":
-        """From rows with ``n_cells``, an upper bound on the cells of their group."""
+    def of(cls, groups: DataFrame, block_cells: int | None = None, share: str = "1") -> "Layout":
+        """From rows with ``n_cells``, an upper bound on the cells of their group, of which ``share`` will be used."""
         block_cells = block_cells or BLOCK_CELLS.get(groups.sparkSession)
-        slices = f"if(n_cells <= {block_cells}, 1, ceil(4 * n_cells / {block_cells})) AS slices"
-        return cls(measure(groups.selectExpr("* EXCEPT (n_cells)", slices), most="max(slices)"), block_cells)
+        slices = f"if(n_cells * {share} <= {block_cells}, 1, ceil(4 * n_cells * {share} / {block_cells})) AS slices"
+        sized = measure(groups.selectExpr("*", slices), most="max(slices)", largest="max(n_cells)")
+        return cls(sized.select(*sized.frame.drop("n_cells").columns), block_cells)
 
     @property
     def most_slices(self) -> int:
         return self.groups.figures["most"] or 1
 
-    def gather(
-        self, keys: Sequence[str], small: DataFrame, large: Callable[[], DataFrame], choose_rows: RowChoice
-    ) -> Blocks:
-        """Blocks from the cells of the groups with one slice, and from those of the others if there are any.
+    @property
+    def all_small(self) -> bool:
+        return (self.groups.figures["largest"] or 0) <= self.block_cells
+
+    def gather(self, keys: Sequence[str], cells: DataFrame, pivot: BlockFunction) -> Blocks:
+        """Blocks from cells that carry their group's ``slices``. The cells are read once.
 
         Short stretches of time, each a fraction of a block at most, are dealt to the slices by hash: blocks are
         even however the points cluster, and neighbouring points travel together.
         """
-        pivot, split = partial(_pivot, choose_rows), None
-        if self.most_slices > 1:
-            stretch = f"ts div greatest(1, {self.block_cells} div (16 * width))"
-            sliced = large().selectExpr("* EXCEPT (slices)", f"pmod(xxhash64({stretch}), slices) AS slice")
-            split = checkpoint(as_matrices(_collect(sliced, [*keys, "slice"]), pivot))
-        whole = _collect(small.drop("slices"), keys).withColumn("slice", F.expr("0L"))
-        return Blocks(tuple(keys), whole, pivot, split, self.most_slices)
+        if self.most_slices == 1:
+            whole = _collect(cells.drop("slices"), keys).withColumn("slice", F.expr("0L"))
+            return Blocks(tuple(keys), whole, pivot, None, 1)
+        stretch = f"ts div greatest(1, {self.block_cells} div (16 * width))"
+        sliced = cells.selectExpr("*", f"pmod(xxhash64({stretch}), slices) AS slice")
+        matrices = checkpoint(as_matrices(_collect(sliced, [*keys, "slice"]), pivot))
+        whole, split = (matrices.where(size).drop("slices") for size in ("slices = 1", "slices > 1"))
+        # Every pass of a fit rereads the split groups, so these get a copy without the others.
+        return Blocks(tuple(keys), whole, None, checkpoint(split), self.most_slices)
 
 
 def _collect(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,8 +104,7 @@ def cell_blocks(cells: DataFrame, keys: Sequence[str], layout: Layout | None = N
     layout = layout or Layout.of(cells.groupBy(*keys).agg(F.expr("count(*) AS n_cells")))
     if "slices" not in cells.columns and layout.most_slices > 1:
         cells = attach(cells, layout.groups.frame.where("slices > 1"), keys, "left").fillna(1, "slices")
-    small = cells.where("slices = 1") if layout.most_slices > 1 else cells
-    return layout.gather(keys, small, lambda: cells.where("slices > 1"), complete_rows)
+    return layout.gather(keys, cells, partial(_pivot, complete_rows))
 
 
 def list_blocks(
@@ -108,47 +116,51 @@ def list_blocks(
     split_by: dict[str, str] | None = None,
     choose_rows: RowChoice = complete_rows,
     block_cells: int | None = None,
+    counts: DataFrame | None = None,
+    share: str = "1",
 ) -> Blocks:
-    """The matrix of each list, one column per entry, straight from the write log.
+    """The matrix of each list, one column per entry, from two reads of the write log: to count and to gather.
 
-    ``only`` is a condition on ts and the lists' columns that selects the points. The list columns named in
-    ``carry`` stay on the blocks. ``split_by`` maps further key names to expressions of ts, to get several
-    matrices per list. Matrices are sized by counting their writes; undivided lists may bring ``n_cells`` instead.
+    ``only`` is a condition on ts and the lists' columns that selects the points, and ``share`` may tell the most
+    that it lets through. The list columns named in ``carry`` stay on the blocks. ``split_by`` maps further key names
+    to expressions of ts, to get several matrices per list. Known ``write_counts`` spare the first read.
     """
     parts = list(split_by or {})
     log = log.drop("written_at").selectExpr("*", *(f"{split_by[part]} AS {part}" for part in parts))
-    entries = list_entries(lists) if "n_cells" in lists.columns else counted_entries(log, lists, parts)
-    if "shared_from" in entries.columns and choose_rows is complete_rows:
+    counts = write_counts(log, parts) if counts is None else counts
+    entries = counted_entries(counts, lists, parts)
+    if choose_rows is complete_rows:
         # A long series in a list of short ones contributes only the stretch in which all of them have writes.
-        entries = entries.where("n_written = width AND shared_from <= shared_to")
-        only = f"({only}) AND ts BETWEEN shared_from AND shared_to"
-    layout = Layout.of(entries, block_cells)
-    cell = ["list_id", *parts, *carry, "width", "slices", "ts", "pos"]
+        entries = entries.where(HAS_SHARED_TIME)
+        only = f"({only}) AND {IN_SHARED_TIME}"
+    layout = Layout.of(entries, block_cells, share)
 
-    def writes_of(listed: DataFrame | Measured) -> DataFrame:
-        return attach(log, listed, ["tsuid", *parts]).where(only).select(*cell, "write_id", "val")
+    cell = ["list_id", *parts, *carry, "width", "slices", "ts", "pos"]
+    writes = attach(log, layout.groups, ["tsuid", *parts], weight=counts).where(only).select(*cell, "write_id", "val")
+    # If all writes of every list are known to fit a block, they take one shuffle and the winners are picked there.
+    # Otherwise a point could have been rewritten any number of times.
+    cells = writes if layout.all_small else current_writes(writes, cell).drop("write_id")
+    return layout.gather(["list_id", *parts], cells, partial(_pivot, choose_rows))
 
-    def winners_of_large_lists() -> DataFrame:
-        return current_writes(writes_of(layout.groups.frame.where("slices > 1")), cell).drop("write_id")
 
-    # All writes of a small list, outdated ones included, are known to fit one block, so they take one shuffle
-    # and the winners are picked in the block. In a large list a point could be rewritten any number of times.
-    small = writes_of(layout.groups.where("slices = 1"))
-    return layout.gather(["list_id", *parts], small, winners_of_large_lists, choose_rows)
+def write_counts(log: DataFrame, parts: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """Per series and value of the columns ``parts``: its writes as ``load``, their times, and further aggregates."""
+    spans = exprs("count(*) AS load", "min(ts) AS first_ts", "max(ts) AS last_ts", *also)
+    return checkpoint(log.groupBy("tsuid", *parts).agg(*spans))
 
 
-def counted_entries(log: DataFrame, lists: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
-    """The entries that have writes, once for each value of the log's columns ``parts``.
+def counted_entries(counts: DataFrame, lists: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    """The entries that have writes, once for each value of the columns ``parts``.
 
     Figures for their list come with them: the number of such entries ``n_written``, their number of writes
     ``n_cells``, and the times ``shared_from`` and ``shared_to`` that all of them span.
     """
-    spans = exprs("count(*) AS n_writes", "min(ts) AS first_ts", "max(ts) AS last_ts")
+    spans = counts.select("tsuid", *parts, "load", "first_ts", "last_ts")
     of_list = f"OVER (PARTITION BY {', '.join(['list_id', *parts])})"
-    return join_totals(list_entries(lists), log.groupBy("tsuid", *parts).agg(*spans), ["tsuid"]).selectExpr(
-        "* EXCEPT (n_writes, first_ts, last_ts)",
+    return join_totals(list_entries(lists), spans, ["tsuid"]).selectExpr(
+        "* EXCEPT (load, first_ts, last_ts)",
         f"count(*) {of_list} AS n_written",
-        f"sum(n_writes) {of_list} AS n_cells",
+        f"sum(load) {of_list} AS n_cells",
         f"max(first_ts) {of_list} AS shared_from",
         f"min(last_ts) {of_list} AS shared_to",
     )

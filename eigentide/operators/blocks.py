@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from eigentide.functions.records import Record, combine_records, extend, fold_records, map_records, schema_of
 from eigentide.operators.joins import Measured, attach, measure, stack
 from eigentide.settings import MERGE_FAN_IN
-from eigentide.sources.scratch import checkpoint, scratch_table
+from eigentide.sources.scratch import scratch_table
 
-CELL_COLUMNS = ("ts", "pos", "val", "write_id")
+CELL_COLUMNS = ("ts", "pos", "val", "write_id", "first_view")
 _MATRIX_COLUMNS = ("times", "rows")
 
 BlockFunction = Callable[[Record], Record | None]
@@ -71,10 +71,6 @@ class Blocks:
         """One row per block: its columns, and those of ``schema`` that ``apply`` draws from data and models."""
         return self._run(estimators, apply, schema, per_block=True)
 
-    def pinned(self) -> "Blocks":
-        """The same blocks, all of them checkpointed, to be read more than once."""
-        return replace(self, whole=checkpoint(as_matrices(self.whole, self.pivot)), pivot=None) if self.pivot else self
-
     def joined(self, lookup: DataFrame) -> "Blocks":
         """The blocks of the groups in ``lookup``, with its columns; for instance a saved model."""
         measured = measure(lookup)

@@ -6,24 +6,34 @@ from math import ceil, floor
 
 import numpy as np
 
-from eigentide.functions.linalg import COMPONENTS, MOMENTS, decompose, merge_moments, moments_of
+from eigentide.errors import FitFailed
+from eigentide.functions.linalg import COMPONENTS, MOMENTS, decompose, merge_moments, moments_of, unit_for
 from eigentide.functions.records import Record, extend
 from eigentide.operators.blocks import Estimator
 
+# The most series in an exact fit, for which a task may hold a few N x N matrices of 200 MB each.
+MAX_EXACT_WIDTH = 5000
 
-def training_rows(block: Record) -> np.ndarray:
-    """All rows of a block, or those up to the cut if a ``TimeSplit`` was learned before."""
-    return block.rows[block.times <= block.split.last_ts] if hasattr(block, "split") else block.rows
+
+def require_exact_width(block: Record) -> None:
+    if block.width > MAX_EXACT_WIDTH:
+        subject = f"list {block.list_id}" if hasattr(block, "list_id") else "the input"
+        raise FitFailed(f"{subject} has {block.width} series, but an exact fit takes {MAX_EXACT_WIDTH} at most")
 
 
 class Moments(Estimator):
-    """Row count, column means and covariance factor of the training rows."""
+    """Row count, column means and covariance factor of the training rows. Too wide a group raises ``FitFailed``."""
 
     name = "moments"
     partial_schema = model_schema = MOMENTS
 
     def measure(self, block: Record, model: Record | None) -> Record:
-        return moments_of(training_rows(block))
+        require_exact_width(block)
+        return moments_of(self.rows_to_fit(block, model))
+
+    def rows_to_fit(self, block: Record, model: Record | None) -> np.ndarray:
+        """All rows of a block, or those up to the cut if a ``TimeSplit`` was learned before."""
+        return block.rows[block.times <= block.split.last_ts] if hasattr(block, "split") else block.rows
 
     def merge(self, left: Record, right: Record) -> Record:
         return merge_moments(left, right)
@@ -51,28 +61,34 @@ class Components(Moments):
 
 
 class ColumnScales(Estimator):
-    """Count, mean and summed squared deviation of each column's present values; no cross terms."""
+    """Count, mean and summed squared deviation of each column's present values; no cross terms.
+
+    Deviations are taken in multiples of the column's ``unit``, so that their squares cannot overflow.
+    """
 
     name = "scales"
-    partial_schema = model_schema = "n_rows bigint, counts array<bigint>, mean array<double>, squares array<double>"
+    partial_schema = model_schema = """n_rows bigint, counts array<bigint>, mean array<double>,
+        squares array<double>, unit array<double>"""
 
     def measure(self, block: Record, model: Record | None) -> Record:
-        present = ~np.isnan(block.rows)
-        counts = present.sum(axis=0)
-        anchor = np.nan_to_num(np.fmax.reduce(block.rows, axis=0))
-        shifted = np.where(present, block.rows - anchor, 0.0)
+        present, unit = ~np.isnan(block.rows), unit_for(block.rows, axis=0)
+        counts, rows = present.sum(axis=0), block.rows / unit
+        anchor = np.nan_to_num(np.fmax.reduce(rows, axis=0))
+        shifted = np.where(present, rows - anchor, 0.0)
         drift = shifted.sum(axis=0) / np.maximum(counts, 1)
         squares = ((shifted - drift) ** 2).sum(axis=0, where=present)
-        return Record(n_rows=len(present), counts=counts, mean=anchor + drift, squares=squares)
+        return Record(n_rows=len(present), counts=counts, mean=(anchor + drift) * unit, squares=squares, unit=unit)
 
     def merge(self, left: Record, right: Record) -> Record:
-        counts = left.counts + right.counts
-        gap, pull = right.mean - left.mean, right.counts / np.maximum(counts, 1)
+        counts, unit = left.counts + right.counts, np.maximum(left.unit, right.unit)
+        gap, pull = right.mean / unit - left.mean / unit, right.counts / np.maximum(counts, 1)
+        within = left.squares * (left.unit / unit) ** 2 + right.squares * (right.unit / unit) ** 2
         return Record(
             n_rows=left.n_rows + right.n_rows,
             counts=counts,
-            mean=left.mean + gap * pull,
-            squares=left.squares + right.squares + gap**2 * pull * left.counts,
+            mean=(left.mean / unit + gap * pull) * unit,
+            squares=within + gap**2 * pull * left.counts,
+            unit=unit,
         )
 
     def update(self, group: Record, model: Record | None, total: Record) -> Record | None:

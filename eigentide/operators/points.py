@@ -1,10 +1,12 @@
 """The write log: which value of each point is current, and adding new writes to it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from eigentide.functions.expressions import NOW_UTC, exprs, first_match, is_finite
+from eigentide.operators.joins import measure
 from eigentide.sources.store import Store, Transaction
 from eigentide.sources.tables import POINTS, Table
 
@@ -50,7 +52,17 @@ def compact(store: Store) -> DataFrame:
 
 
 def append_writes(draft: Transaction, points: DataFrame) -> DataFrame:
-    """Log points (tsuid, ts, val) under unique write ids above all earlier ones; return them as stored."""
-    last_id = draft.read(POINTS).selectExpr("coalesce(max(write_id), 0)").first()[0]
+    """Log points (tsuid, ts, val) under unique write ids above all earlier ones; return them as stored.
+
+    The highest id is committed with them, so the log is searched for it again only if its source has changed.
+    """
+    source_bytes = draft.source_bytes(POINTS)
+    if draft.marks.get("log_source_bytes") == source_bytes:
+        last_id = draft.marks["last_write_id"]
+    else:
+        last_id = draft.read(POINTS).selectExpr("coalesce(max(write_id), 0)").first()[0]
     write_id = f"{last_id + 1}L + monotonically_increasing_id()"
-    return draft.append(POINTS, points.selectExpr("*", f"{write_id} AS write_id", f"{NOW_UTC} AS written_at"))
+    writes = points.selectExpr("tsuid", "ts", "val", f"{write_id} AS write_id", f"{NOW_UTC} AS written_at")
+    stored = measure(writes, partial(draft.append, POINTS), last_id=f"coalesce(max(write_id), {last_id}L)")
+    draft.marks.update(log_source_bytes=source_bytes, last_write_id=stored.figures["last_id"])
+    return stored.frame

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs
-from eigentide.functions.linalg import normalise
-from eigentide.functions.records import Record
+from eigentide.functions.linalg import COMPONENTS, decompose, normalise
+from eigentide.functions.records import Record, extend
 from eigentide.operators.alignment import aligned_lists
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.blocks import Blocks
-from eigentide.operators.estimators import Components
+from eigentide.operators.estimators import Components, Moments
 from eigentide.operators.joins import join_totals
 from eigentide.operators.lists import IN_DECLARED_RANGE, list_entries
 from eigentide.operators.loading import DEFAULT_CHUNK_INDEX
@@ -17,17 +17,22 @@ from eigentide.operators.metadata import declared_metrics
 from eigentide.operators.models import components_needed
 from eigentide.sources.scratch import checkpoint
 
+SCORES = "times array<bigint>, scores array<array<double>>"
+
+
+def project(block: Record, model: Record, centre: bool) -> Record:
+    """A block's ``times`` and one array of ``scores`` per axis of the model."""
+    rows = normalise(block.rows, model) if centre else block.rows
+    return Record(times=block.times, scores=model.axes @ rows.T)
+
 
 def score_blocks(blocks: Blocks, components: Components, centre: bool) -> DataFrame:
     """Per block: ``times``, one array of ``scores`` per component, and these components' ``shares``."""
 
-    def project(block: Record) -> Record:
-        model = block.model
-        rows = normalise(block.rows, model) if centre else block.rows
-        return Record(times=block.times, scores=model.axes @ rows.T, shares=model.shares[: len(model.axes)])
+    def score(block: Record) -> Record:
+        return extend(project(block, block.model, centre), shares=block.model.shares[: len(block.model.axes)])
 
-    schema = "times array<bigint>, scores array<array<double>>, shares array<double>"
-    return blocks.transform([components], project, schema)
+    return blocks.transform([components], score, f"{SCORES}, shares array<double>")
 
 
 def long_scores(scored: DataFrame, *keep: str) -> DataFrame:
@@ -70,18 +75,30 @@ def pooled_scores(log: DataFrame, lists: DataFrame, metadata: DataFrame, n_compo
     return rows.selectExpr("list_id", "ts", "* EXCEPT (list_id, ts)")
 
 
+class _LeadingComponents(Moments):
+    """The fewest z-normalised components that hold ``percent`` of the variance, but never all of them."""
+
+    name = "model"
+    model_schema = COMPONENTS
+
+    def __init__(self, percent: int):
+        self.percent = percent
+
+    def update(self, group: Record, model: Record | None, total: Record) -> Record | None:
+        fitted = decompose(total, min(group.width - 1, len(total.factor)), standardise=True)
+        return fitted and extend(fitted, axes=fitted.axes[: components_needed(fitted.shares, self.percent)], done=True)
+
+
 def denoise(log: DataFrame, lists: DataFrame, percent: int = 90) -> DataFrame:
     """Each entry rebuilt, in its own unit, from the z-normalised components that hold ``percent`` of the variance."""
 
     def rebuild(block: Record) -> Record:
         model = block.model
-        kept = model.axes[: components_needed(model.shares, percent)]
-        rows = normalise(block.rows, model) @ kept.T @ kept * model.scale + model.mean
-        return Record(n_kept=len(kept), times=block.times, columns=rows.T)
+        rows = normalise(block.rows, model) @ model.axes.T @ model.axes * model.scale + model.mean
+        return Record(n_kept=len(model.axes), times=block.times, columns=rows.T)
 
-    reducible = lists.where("size(entries) >= 2").selectExpr("*", "size(entries) - 1 AS n_components")
-    rebuilt = list_blocks(log, reducible, carry=["n_components"]).transform(
-        [Components(standardise=True)], rebuild, "n_kept int, times array<bigint>, columns array<array<double>>"
+    rebuilt = list_blocks(log, lists.where("size(entries) >= 2")).transform(
+        [_LeadingComponents(percent)], rebuild, "n_kept int, times array<bigint>, columns array<array<double>>"
     )
     series = rebuilt.selectExpr("list_id", "n_kept", "times", "posexplode(columns) AS (index, vals)")
     points = series.selectExpr("list_id", "index", "n_kept", "inline(arrays_zip(times, vals)) AS (ts, denoised)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import bucket_start, exact_mean, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
-from eigentide.operators.assembly import Layout, cell_blocks, counted_entries
+from eigentide.operators.assembly import Layout, cell_blocks, counted_entries, write_counts
 from eigentide.operators.blocks import Blocks
 from eigentide.operators.joins import attach
 from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells, list_entries
@@ -45,7 +45,7 @@ def resample(log: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> Dat
 
 def resampled_blocks(log: DataFrame, lists: DataFrame, metadata: DataFrame) -> Blocks:
     """The matrix of each list on its common grid: one row per bucket in which every entry has points."""
-    sizes = counted_entries(log, lists).where("pos = 1").select("list_id", "n_cells")
+    sizes = counted_entries(write_counts(log), lists).where("pos = 1").select("list_id", "n_cells")
     layout = Layout.of(common_grids(lists, metadata).join(sizes, "list_id"))
     return cell_blocks(resample(log, layout.groups.frame, carry=["slices"]).drop("nb_points"), ["list_id"], layout)
 

@@ -11,8 +11,6 @@ from eigentide.functions.names import TABLE_NAME_SYNTAX, is_table_name, output_n
 from eigentide.operators.alignment import TIMING, declared_alignment
 from eigentide.operators.joins import join_totals
 from eigentide.operators.lists import registered_ids
-from eigentide.sources.store import Snapshot
-from eigentide.sources.tables import CATALOG, STORED_TABLES
 
 COUNT_FITS = "n_components >= 1 AND n_components < width"
 
@@ -90,16 +88,16 @@ def name_conflicts(requests: DataFrame, lists: DataFrame, catalog: DataFrame) ->
 
 
 def look_up_arguments(
-    store: Snapshot, requests: DataFrame, lists: DataFrame, checks: Sequence[Check] = ALL_CHECKS
+    requests: DataFrame, lists: DataFrame, catalog: DataFrame, tables: DataFrame, checks: Sequence[Check] = ALL_CHECKS
 ) -> DataFrame:
     """Add the list's size and, if the checks need them, ``table_taken`` and the array ``taken_names``."""
     statuses = {check.status for check in checks}
     known = sized = with_list_sizes(requests, lists)
     if "table_exists" in statuses:
-        tables = store.read(STORED_TABLES).selectExpr("table_name", "true AS table_taken")
-        known = known.join(tables, "table_name", "left")
+        taken = tables.selectExpr("table_name", "true AS table_taken").distinct()
+        known = join_totals(known, taken, ["table_name"], "left")
     if "name_taken" in statuses:
-        taken = with_output_names(sized).join(store.read(CATALOG), "func_id")
+        taken = with_output_names(sized).join(catalog, "func_id", "left_semi")
         names = taken.groupBy("request_id").agg(F.expr("sort_array(collect_set(func_id)) AS taken_names"))
         known = known.join(names, "request_id", "left")
     return known

@@ -7,7 +7,7 @@ its current state, so that no pass has to rewrite the data.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from eigentide.functions.linalg import decompose, moments_of, squared_residuals
+from eigentide.functions.linalg import decompose, squared_residuals
 from eigentide.functions.records import Record
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.estimators import ColumnScales, Moments
@@ -34,8 +34,8 @@ class Imputation(Moments):
     def __init__(self, n_components: int, passes: int):
         self.n_components, self.passes = n_components, passes
 
-    def measure(self, block: Record, model: Record | None) -> Record:
-        return moments_of(_fill(block, model.steps if model else []).rows)
+    def rows_to_fit(self, block: Record, model: Record | None) -> np.ndarray:
+        return _fill(block, model.steps if model else []).rows
 
     def update(self, group: Record, model: Record | None, total: Record) -> Record | None:
         steps, plane = model.steps if model else [], decompose(total, self.n_components)
@@ -48,7 +48,7 @@ def _fill(block: Record, steps: list[Record]) -> Record:
     """The block's normalised rows after ``steps``. The state stays on the block for as long as that is in memory."""
     if not hasattr(block, "filling"):
         scales, holes = block.scales, np.isnan(block.rows)
-        scale = np.where(scales.squares > 0, np.sqrt(scales.squares / scales.counts), 1.0)
+        scale = np.where(scales.squares > 0, np.sqrt(scales.squares / scales.counts) * scales.unit, 1.0)
         rows = np.where(holes, 0.0, (block.rows - scales.mean) / scale)
         block.filling = Record(rows=rows, scale=scale, holes=holes, n_steps=0)
     state = block.filling
@@ -88,11 +88,11 @@ class Trimming(Moments):
     def __init__(self, n_components: int, factor: float, max_cuts: int):
         self.n_components, self.factor, self.max_cuts = n_components, factor, max_cuts
 
-    def measure(self, block: Record, model: Record | None) -> Record:
+    def rows_to_fit(self, block: Record, model: Record | None) -> np.ndarray:
         rows = block.rows
         for cut in model.cuts if model else []:
             rows = rows[squared_residuals(rows - cut.mean, cut.axes) <= cut.limit]
-        return moments_of(rows)
+        return rows
 
     def update(self, group: Record, model: Record | None, total: Record) -> Record | None:
         plane = decompose(total, self.n_components)

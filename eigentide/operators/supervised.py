@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eigentide.errors import FitFailed
 from eigentide.functions.linalg import decompose
 from eigentide.functions.records import Record, extend
 from eigentide.operators.assembly import list_blocks
@@ -33,7 +34,7 @@ class ComponentRegression(Moments):
         plane = decompose(extend(total, mean=total.mean[1:], factor=others), self.n_components, standardise=True)
         if plane is None or plane.eigenvalues[self.n_components - 1] < self.MIN_EIGENVALUE:
             return None
-        to_scores = plane.axes / plane.scale
+        to_scores = plane.axes / (plane.scale / total.unit)
         scores = to_scores @ others.T
         slopes = scores @ target / (scores**2).sum(axis=1)
         return Record(mean=total.mean, weights=slopes @ to_scores, done=True)
@@ -75,17 +76,20 @@ def run_features(log: DataFrame, lists: DataFrame) -> DataFrame:
     return runs.select("list_id", "unexplained", "features")
 
 
-def score_wear(runs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_wear(runs: DataFrame, labels: DataFrame, max_passes: int = 500) -> DataFrame:
     """``p_worn`` for every run, from a logistic regression on the runs of fold train.
 
-    Without examples of both classes there is nothing to learn, and every run gets the smoothed base rate.
+    Without examples of both classes there is nothing to learn, and every run gets the smoothed base rate. A
+    regression that has not converged within ``max_passes`` raises ``FitFailed``.
     """
     known = labels.selectExpr("list_id", "fold", "if(fold = 'train', double(worn = 1), NULL) AS label")
     labelled = measure(runs.join(known, "list_id", "left"), worn="count_if(label = 1)", sound="count_if(label = 0)")
     worn, sound = labelled.figures["worn"], labelled.figures["sound"]
     if worn and sound:
         examples = labelled.frame.where("label IS NOT NULL").withColumn("features", array_to_vector("features"))
-        model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-3).fit(examples)
+        model = LogisticRegression(regParam=0.05, maxIter=max_passes, tol=1e-3).fit(examples)
+        if model.summary.totalIterations >= max_passes:
+            raise FitFailed(f"the wear model has not converged in {max_passes} passes")
         terms = (f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients))
         p_worn = F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
     else:

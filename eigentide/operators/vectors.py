@@ -1,6 +1,7 @@
 """Components of one table of ready-made feature vectors. With a single model to fit, Spark ML does the work."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import PCA, PCAModel
@@ -9,9 +10,19 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eigentide.errors import BadArgumentValue
 from eigentide.functions.expressions import exprs, is_finite
 from eigentide.functions.linalg import orient
 
+# The longest vectors whose covariance matrix Spark ML can form.
+MAX_VECTOR_LENGTH = 65_535
+
+
+class UsableVectors(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+    length: int
+
 
 @dataclass(frozen=True)
 class VectorModel:
@@ -57,18 +68,35 @@ def fit_vectors(vectors: DataFrame, column: str, n_components: int, centre: bool
     return VectorModel(pca, np.zeros(pca.pc.numRows))
 
 
-def reduce_vectors(vectors: DataFrame, column: str, n_components: int) -> DataFrame:
-    """Fit on and project the finite vectors of the most frequent length, the longer one in a tie.
+def usable_vectors(vectors: DataFrame, column: str) -> UsableVectors:
+    """The finite vectors of the most frequent length, the longer one in a tie.
 
-    The result is empty if that length does not exceed ``n_components`` or all those vectors are equal.
+    Raises ``BadArgumentValue`` if they are too long for an exact fit, or if fewer than two of them differ.
     """
     finite = vectors.where(f"forall({column}, x -> {is_finite('x')})")
     lengths = finite.groupBy(F.expr(f"size({column}) AS length")).agg(
         *exprs("count(*) AS uses", f"min({column}) != max({column}) AS varies")
     )
     usual = lengths.orderBy("uses", "length", ascending=False).first()
-    if usual is None or usual.length <= n_components or not usual.varies:
-        columns = "int(NULL) AS pc_id", "double(NULL) AS score", "double(NULL) AS explained_variance"
-        return vectors.drop(column).where("false").selectExpr("*", *columns)
-    rows = finite.where(f"size({column}) = {usual.length}")
-    return fit_vectors(rows, column, n_components).project(rows, column)
+    if usual and usual.length > MAX_VECTOR_LENGTH:
+        cause = f"the vectors have {usual.length} elements, but an exact fit takes {MAX_VECTOR_LENGTH} at most"
+        raise BadArgumentValue("too_wide", cause)
+    if usual is None or not usual.varies:
+        raise BadArgumentValue("no_variance", "there are fewer than two distinct usable vectors")
+    return UsableVectors(finite.where(f"size({column}) = {usual.length}"), usual.uses, usual.length)
+
+
+def reduce_vectors(vectors: DataFrame, column: str, n_components: int) -> DataFrame:
+    """Fit on and project the ``usable_vectors``.
+
+    The result is empty if their length does not exceed ``n_components`` or all of them are equal.
+    """
+    try:
+        usable = usable_vectors(vectors, column)
+        if usable.length > n_components:
+            return fit_vectors(usable.rows, column, n_components).project(usable.rows, column)
+    except BadArgumentValue as refusal:
+        if refusal.status != "no_variance":
+            raise
+    columns = "int(NULL) AS pc_id", "double(NULL) AS score", "double(NULL) AS explained_variance"
+    return vectors.drop(column).where("false").selectExpr("*", *columns)

@@ -1,4 +1,4 @@
-"""Jobs that study lists through their components. They use all complete rows, whatever the metadata declares."""
+"""Jobs that study lists through their components. Most use all complete rows, whatever the metadata declares."""
 
 from fractions import Fraction
 
@@ -13,6 +13,7 @@ from eigentide.operators import (
     redundancy,
     robust,
     saved_models,
+    staleness,
     supervised,
 )
 from eigentide.operators.assembly import list_blocks
@@ -128,10 +129,10 @@ def project_with_saved_model(spark: SparkSession, data_dir: str, store_dir: str
     """
     store = Store(spark, data_dir, store_dir)
     lists = store.read(LISTS).where("size(entries) >= 3")
-    blocks = list_blocks(store.read(POINTS), lists).pinned()
+    fitted = saved_models.fit_on_early_rows(list_blocks(store.read(POINTS), lists), lists, Fraction(1, 2), 2)
     with store.transaction() as draft:
-        draft.replace(saved_models.SAVED_MODELS, saved_models.fit_on_early_rows(blocks, lists, Fraction(1, 2), 2))
-    return saved_models.project_later_rows(blocks, store.read(saved_models.SAVED_MODELS), 2)
+        draft.replace(saved_models.SAVED_MODELS, fitted)
+    return saved_models.project_later_rows(store.read(POINTS), store.read(saved_models.SAVED_MODELS), 2)
 
 
 def pooled_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +200,13 @@ def predict_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store(spark, data_dir)
     return supervised.score_wear(supervised.run_features(store.read(POINTS), store.read(LISTS)), store.read(LABELS))
+
+
+def find_stale_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reductions need redoing, because writes after their submission changed the rows in their dates.
+
+    One row per request with a fitting count on an aligned list: the rows added, removed, changed and left the same,
+    and variance_lost, the share of today's variance that its components miss and fresh ones would hold.
+    """
+    store = Store(spark, data_dir)
+    return staleness.stale_requests(*map(store.read, (POINTS, REQUESTS, LISTS, METADATA)))

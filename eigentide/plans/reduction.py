@@ -1,31 +1,61 @@
-"""Jobs that reduce series to components and store the results."""
+"""Jobs that reduce series to components and store the results.
+
+Several of them may share a ``store_dir``. Each resumes from and reports only its own work, and finds the names that
+the others published taken.
+"""
 
 import contextlib
 import itertools
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigentide.api import reduce_series
+from eigentide.api import reduce_series, store_vector_variance
 from eigentide.errors import Refusal
 from eigentide.functions.expressions import exprs
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
-from eigentide.operators import projection, regridding
+from eigentide.operators import housekeeping, projection, regridding
 from eigentide.operators.estimators import Components
 from eigentide.operators.events import daily_event_blocks
-from eigentide.operators.outputs import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points
-from eigentide.operators.reduction import Options, compute_pending, run_queue, run_requests
+from eigentide.operators.extension import extend_series
+from eigentide.operators.joins import stack
+from eigentide.operators.metadata import apply_changes
+from eigentide.operators.outputs import (
+    OUTCOMES,
+    OUTPUT_SERIES,
+    PUBLISHED_MODELS,
+    VARIANCE_TABLES,
+    component_points,
+    of_runs,
+    stored_points,
+)
+from eigentide.operators.reduction import QUEUE, Options, compute_all, run_queue, run_requests
 from eigentide.operators.requests import COUNT_CHECKS, SERIES_CHECKS, TABLE_CHECKS
-from eigentide.operators.variance import variance_documents
+from eigentide.operators.variance import document_rows, variance_documents
 from eigentide.operators.vectors import reduce_vectors
 from eigentide.sources.documents import read_documents, write_documents
 from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.store import Store
-from eigentide.sources.tables import EMBEDDINGS, EVENTS, LISTS, METADATA, POINTS, REQUESTS, Table
+from eigentide.sources.tables import (
+    DELETIONS,
+    EMBEDDINGS,
+    EVENTS,
+    LISTS,
+    METADATA,
+    METADATA_CHANGES,
+    POINTS,
+    REQUESTS,
+    STORED_TABLES,
+    TABLE_DELETIONS,
+    Table,
+)
 
 LOG = logging.getLogger(__name__)
 
+_KEPT_VARIANCE = "least(1D, aggregate(shares, 0D, (sum, share) -> sum + share)) AS explained_variance"
+
 
 def reduce_series_list(
     spark: SparkSession,
@@ -51,7 +81,7 @@ def reduce_series_list(
     except Refusal as refusal:
         LOG.warning("List %s was not reduced: %s", list_name, refusal)
         of_this_call = "false"
-    return component_points(store).where(of_this_call).drop("request_id")
+    return stored_points(store, store.read(OUTPUT_SERIES).where(of_this_call)).drop("request_id", "appended")
 
 
 def reduce_all_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -60,9 +90,7 @@ def reduce_all_requests(spark: SparkSession, data_dir: str, store_dir: str | Non
     A refused request stops no other; its cause is kept in request_outcomes. One row per served request, component
     and time: request_id, pc_id, func_id, ts, val.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_requests(store)
-    return component_points(store)
+    return _published_points(Store(spark, data_dir, store_dir), Options())
 
 
 def reduce_centred(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -70,20 +98,35 @@ def reduce_centred(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     Checks, writes and columns are those of ``reduce_all_requests``.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_requests(store, Options(centre=True))
-    return component_points(store)
+    return _published_points(Store(spark, data_dir, store_dir), Options(centre=True))
 
 
 def reduce_znormalised(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Reduce z-normalised series, so that none dominates through its unit. Taken names refuse no request.
+    """Reduce z-normalised series, so that none dominates through its unit. Outputs are stored by request, unnamed.
 
     Only the component count and the alignment are checked. Columns are scaled over the complete rows, and a
     constant one becomes 0. One row per request, component and time: request_id, pc_id, ts, val.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_requests(store, Options(COUNT_CHECKS, standardise=True))
-    return component_points(store).drop("func_id")
+    options = Options(COUNT_CHECKS, standardise=True)
+    return _published_points(Store(spark, data_dir, store_dir), options).drop("func_id")
+
+
+def _published_points(store: Store, options: Options) -> DataFrame:
+    run_requests(store, options)
+    return component_points(store, options.run)
+
+
+def extend_published_series(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish as ``reduce_all_requests`` does, then continue every series with the rows after its declared end.
+
+    The later rows are projected with the stored model and never affect it. One row per request, component and time
+    as finally stored; appended marks the later ones.
+    """
+    options, published = Options(), Store(spark, data_dir, store_dir)
+    run_requests(published, options)
+    store = Store(spark, data_dir, published.target)
+    extend_series(store, store.read(PUBLISHED_MODELS).where(F.col("run") == options.run))
+    return stored_points(store, of_runs(store, OUTPUT_SERIES, options.run))
 
 
 def publish_variance_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -92,9 +135,9 @@ def publish_variance_tables(spark: SparkSession, data_dir: str, store_dir: str |
     Output names and chunk size are not checked. A share is a fraction of the variance of all series, so the shares
     of the kept components add up to 1 at most. One row per request and component.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_requests(store, Options(TABLE_CHECKS, store_series=False))
-    return store.read(VARIANCE_TABLES)
+    store, options = Store(spark, data_dir, store_dir), Options(TABLE_CHECKS, store_series=False)
+    run_requests(store, options)
+    return of_runs(store, VARIANCE_TABLES, options.run)
 
 
 def publish_variance_documents(spark: SparkSession, data_dir: str, *, json_dir: str | None = None) -> DataFrame:
@@ -103,7 +146,8 @@ def publish_variance_documents(spark: SparkSession, data_dir: str, *, json_dir:
     One row per request: the document's title, table_name and description, its col_headers and row_headers, and
     cells with one pair of share and running total per component.
     """
-    reduction = compute_pending(Store(spark, data_dir), Options(TABLE_CHECKS, store_series=False))
+    store = Store(spark, data_dir)
+    reduction = compute_all(store, store.read(REQUESTS), Options(TABLE_CHECKS, store_series=False))
     json_dir = json_dir or scratch_folder(spark, "documents")
     write_documents(variance_documents(reduction.served), json_dir)
     return read_documents(spark, json_dir).selectExpr(
@@ -124,11 +168,12 @@ def publish_output_series(spark: SparkSession, data_dir: str, store_dir: str | N
     its list, and the number of points found stored. It inherits nothing else from its inputs. Old and new items
     end up in one folder, which later jobs can use in place of the original table.
     """
-    store = Store(spark, data_dir, store_dir)
-    run_requests(store, Options(SERIES_CHECKS, store_variance=False))
-    with store.transaction() as draft:
-        one_copy = draft.replace(METADATA, draft.read(METADATA))
-    items = store.read(OUTPUT_SERIES).join(one_copy, "tsuid")
+    store, options = Store(spark, data_dir, store_dir), Options(SERIES_CHECKS, store_variance=False)
+    run_requests(store, options)
+    if len(store.folders(METADATA)) > 1:
+        with store.transaction() as draft:
+            draft.replace(METADATA, draft.read(METADATA))
+    items = of_runs(store, OUTPUT_SERIES, options.run).join(store.read(METADATA), "tsuid")
     return items.select("request_id", "func_id", *METADATA.columns)
 
 
@@ -165,7 +210,7 @@ def reduce_with_restart(spark: SparkSession, data_dir: str, store_dir: str | Non
         "min(val) AS min_val",
         "max(val) AS max_val",
     )
-    return component_points(resumed).groupBy("request_id", "pc_id").agg(*summary)
+    return component_points(resumed, options.run).groupBy("request_id", "pc_id").agg(*summary)
 
 
 def run_request_queue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -175,12 +220,63 @@ def run_request_queue(spark: SparkSession, data_dir: str, store_dir: str | None
     earlier request that took a name; n_series and explained_variance describe what a served request made.
     """
     store = Store(spark, data_dir, store_dir)
-    run_queue(store)
-    results = store.read(VARIANCE_TABLES).groupBy("request_id").agg(
-        *exprs("max(pc_id) AS n_series", "max(cumulative_explained_variance) AS explained_variance")
-    )
+    run_queue(store, store.read(REQUESTS))
+    models = of_runs(store, PUBLISHED_MODELS, QUEUE.run)
+    results = models.selectExpr("request_id", "size(shares) AS n_series", _KEPT_VARIANCE)
     requests = store.read(REQUESTS).select("request_id", "submitted_at", "list_id", "table_name")
-    return requests.join(store.read(OUTCOMES), "request_id").join(results, "request_id", "left").fillna(0, "n_series")
+    outcomes = requests.join(of_runs(store, OUTCOMES, QUEUE.run), "request_id")
+    return outcomes.join(results, "request_id", "left").fillna(0, "n_series")
+
+
+def retry_refused_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the queue, apply the pending metadata changes, deletions and table drops, and retry what it refused.
+
+    One row per request. first_status and status are those of its first and last attempt, as in
+    ``run_request_queue``. nb_points counts its points that are finally stored, and has_table tells whether the table
+    that it wrote still is.
+    """
+    store, retry = Store(spark, data_dir, store_dir), replace(QUEUE, label="retry")
+    run_queue(store, store.read(REQUESTS))
+    # Once the retry has taken freed names, dropping these again would remove its tables.
+    if of_runs(store, OUTCOMES, retry.run).isEmpty():
+        apply_changes(store, store.read(METADATA_CHANGES))
+        housekeeping.delete(store, store.read(DELETIONS))
+        housekeeping.drop_tables(store, store.read(TABLE_DELETIONS))
+    first = of_runs(store, OUTCOMES, QUEUE.run)
+    run_queue(store, store.read(REQUESTS).join(first.where("status != 'ok'"), "request_id", "left_semi"), retry)
+
+    runs = QUEUE.run, retry.run
+    facts = stack(
+        first.selectExpr("request_id", "status AS first_status"),
+        of_runs(store, OUTCOMES, retry.run).select("request_id", "status"),
+        of_runs(store, PUBLISHED_MODELS, *runs).selectExpr("request_id", _KEPT_VARIANCE),
+        of_runs(store, STORED_TABLES, *runs).select("request_id", "table_name"),
+        stored_points(store, of_runs(store, OUTPUT_SERIES, *runs)).groupBy("request_id").count(),
+    )
+    return facts.groupBy("request_id").agg(
+        *exprs(
+            "max(first_status) AS first_status",
+            "coalesce(max(status), max(first_status)) AS status",
+            "max(explained_variance) AS explained_variance",
+            "coalesce(sum(count), 0) AS nb_points",
+            "count(table_name) > 0 AS has_table",
+        )
+    )
+
+
+def publish_vector_variance(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, table_name: str = "variance_vectors"
+) -> DataFrame:
+    """Store the variance table of ready-made feature vectors and return it; nothing, with a warning, if refused.
+
+    The work is done by ``store_vector_variance``. One row per component, all of them being kept.
+    """
+    store = Store(spark, data_dir, store_dir)
+    try:
+        return store_vector_variance(store, store.read(EMBEDDINGS), "embedding", table_name)
+    except Refusal as refusal:
+        LOG.warning("Table %s was not stored: %s", table_name, refusal)
+        return document_rows(store.read(STORED_TABLES).where("false"))
 
 
 def reduce_prepared_vectors(spark: SparkSession, data_dir: str, *, n_components: int = 8) -> DataFrame:

@@ -3,14 +3,14 @@
 To keep such a table current from newly arriving files, pass the same job to ``streaming.runner.follow``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eigentide.sources.scratch import scratch_folder
 from eigentide.sources.store import Store
-from eigentide.sources.tables import POINTS
+from eigentide.streaming.adaptive import AdaptiveScores
 from eigentide.streaming.alignment import AlignmentStatus
-from eigentide.streaming.models import AdaptiveScores, ExplainedVariance, FixedScores
+from eigentide.streaming.models import ExplainedVariance, FixedScores
 from eigentide.streaming.points import PointStore, SeriesExtents
 from eigentide.streaming.rows import FeatureRows, HourlyCompleteness
 from eigentide.streaming.runner import replay
@@ -59,7 +59,7 @@ def stream_component_scores(spark: SparkSession, data_dir: str, store_dir: str |
 def stream_adaptive_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Scores on components that keep adapting to recent data while their order and signs stay put.
 
-    One row per list and complete time, with the centred scores and the model_version that gave them.
+    One row per list and complete time, with its centred scores on its own day's model and that model_version.
     """
     return replay(AdaptiveScores(), Store(spark, data_dir, store_dir))
 
@@ -80,19 +80,16 @@ def stream_alignment_status(spark: SparkSession, data_dir: str, store_dir: str |
     return replay(AlignmentStatus(), Store(spark, data_dir, store_dir))
 
 
-def refit_after_new_writes(spark: SparkSession, data_dir: str, *, delivered_at: str = "2024-07-01") -> DataFrame:
+def refit_after_new_writes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, delivered_at: str = "2024-07-01"
+) -> DataFrame:
     """Variance shares from the writes before a UTC time, and again after the later ones are added to that state.
 
-    The second run reads the saved state and the new writes, and recomputes only the days that these touch. Up to
-    three rows per list for each stage, first and updated.
+    Each stage reads the saved state and the writes that it lacks, and recomputes only the days and lists that these
+    touch. For the next delivery, give the same store_dir and that delivery's time. Up to three rows per list for each
+    stage, first and updated.
     """
-    store_dir = scratch_folder(spark, "store")
-    earlier = F.col("written_at") < F.lit(delivered_at).cast("timestamp_ntz")
-    stages = []
-    for stage, delivered in (("first", earlier), ("updated", ~earlier)):
-        store, job = Store(spark, data_dir, store_dir), ExplainedVariance()
-        job.prepare(store)
-        with store.transaction() as draft:
-            job.apply(draft, store.read(POINTS).where(delivered))
-        stages.append(job.result(store).selectExpr(f"'{stage}' AS stage", "* EXCEPT (cumulative_explained_variance)"))
-    return stages[0].union(stages[1])
+    store, job = Store(spark, data_dir, store_dir and f"{store_dir}/refit"), ExplainedVariance()
+    states = {"first": job.catch_up(store, datetime.fromisoformat(delivered_at)), "updated": job.catch_up(store)}
+    first, updated = (job.result(state).selectExpr(f"'{stage}' AS stage", "*") for stage, state in states.items())
+    return first.union(updated).drop("cumulative_explained_variance")

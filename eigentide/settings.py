@@ -29,3 +29,11 @@ BUCKET_MILLIS = Setting("spark.eigentide.bucketMillis", 1 << 20)
 
 # Number of competing requests that one task may settle one after another in a pass.
 SEQUENTIAL_REQUESTS = Setting("spark.eigentide.sequentialRequests", 50_000)
+
+# Most input that one micro-batch of a stream takes; a single file may exceed it.
+BATCH_BYTES = Setting("spark.eigentide.batchBytes", 16 << 30)
+
+# The partitions of a new store's stream state: hash buckets of series or lists, where 0 means one per four cores,
+# and the length of the time periods.
+STATE_BUCKETS = Setting("spark.eigentide.stateBuckets", 0)
+STATE_PERIOD_DAYS = Setting("spark.eigentide.statePeriodDays", 32)

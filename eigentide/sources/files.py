@@ -15,6 +15,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or under a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    system, path = _locate(spark, location)
+    return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Move a file or folder to a place that must be free."""
+    (system, path), (_, new_path) = _locate(spark, location), _locate(spark, new_location)
+    system.mkdirs(new_path.getParent())
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise FileExistsError(new_location)
+
+
 def create_folder(spark: SparkSession, location: str) -> str:
     """Make a folder that must not exist yet, and return its full URI."""
     system, path = _locate(spark, location)

@@ -2,7 +2,8 @@
 
 A store reads ``<source>/<table>.parquet`` and never writes there. Changes go to new folders under
 ``<target>/<table>/``, and a numbered commit file then lists the folders that make up each changed table.
-Nothing is overwritten or deleted, so whatever a stopped job leaves behind is simply never listed.
+Nothing is overwritten or deleted, so whatever a stopped job leaves behind is simply never listed. Appended folders
+are merged eight at a time, and merged ones likewise, so a table's list grows with the logarithm of its appends.
 """
 
 import json
@@ -10,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from eigentide.sources.tables import Table
 # Stands for a table's folder in the source, in the lists of folders that commit files hold.
 _ORIGINAL = "<source>"
 
+_FOLDERS_PER_MERGE = 8
+
 
 class Snapshot:
     """The tables as of one version. ``marks`` holds small notes that are committed with them."""
@@ -29,7 +33,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, source: str | None, target: str):
         self.spark, self.source, self.target = spark, source, target
         self.version = 0
-        self.marks: dict[str, int] = {}
+        self.marks: dict[str, int | str] = {}
         self._folders: dict[str, list[str]] = {}
 
     def folders(self, table: Table) -> list[str]:
@@ -50,10 +54,17 @@ class Snapshot:
         """The part of the table that transactions wrote, without what is still read from the source."""
         return self.scan(table, [folder for folder in self.folders(table) if folder != _ORIGINAL])
 
+    def source_bytes(self, table: Table) -> int:
+        """The size of the part of the table that is still read from the source."""
+        return files.size(self.spark, self._path(table, _ORIGINAL)) if _ORIGINAL in self.folders(table) else 0
+
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Some of the table's folders under its declared schema."""
-        if folders:
-            return self.spark.read.schema(table.schema).parquet(*(self._path(table, folder) for folder in folders))
+        reader, paths = self.spark.read.schema(table.schema), [self._path(table, folder) for folder in folders]
+        if paths and table.partitioned_by:
+            return reader.option("basePath", f"{self.target}/{table.name}").parquet(*paths).select(*table.columns)
+        if paths:
+            return reader.parquet(*paths)
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
@@ -71,16 +82,19 @@ class Transaction(Snapshot):
         self._folders = dict(store._folders)
         self._after_write = store.after_write
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table and return them as stored."""
-        return self.replace(table, rows, keep=self.folders(table))
+    def append(self, table: Table, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add rows to the table and return them as stored. ``tidy`` is applied to the rows of folders being merged."""
+        stored = self._write(table, rows, self.folders(table), f"{self._new_folder(table)}.0")
+        for level in count():
+            older, latest = self.folders(table)[:-_FOLDERS_PER_MERGE], self.folders(table)[-_FOLDERS_PER_MERGE:]
+            if sum(folder.endswith(f".{level}") for folder in latest) < _FOLDERS_PER_MERGE:
+                return stored
+            merged = self.scan(table, latest)
+            self._write(table, tidy(merged) if tidy else merged, older, f"{self._new_folder(table)}.{level + 1}")
 
-    def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Let the table consist of the folders in ``keep`` and ``rows``; return ``rows`` as stored."""
-        folder = self._new_folder(table)
-        _conform(rows, table.columns).write.parquet(self._path(table, folder))
-        self._record(table, [*keep, folder])
-        return self.scan(table, [folder])
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Let the table consist of ``rows``, and return them as stored."""
+        return self._write(table, rows, [], self._new_folder(table))
 
     def split(self, rows: DataFrame, condition: str, passed: Table, failed: Table) -> None:
         """Replace two tables in one pass over ``rows``: by those that meet ``condition``, and by the rest."""
@@ -97,13 +111,6 @@ class Transaction(Snapshot):
         untouched = self.read(table).join(rows, list(table.key), "left_anti")
         return self.replace(table, untouched.unionByName(rows.select(*table.columns)))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Like ``merge``, for rows that are likely to be new: unless one replaces another, nothing is copied."""
-        if self.read(table).join(rows, list(table.key), "left_semi").count():
-            self.merge(table, rows)
-        else:
-            self.append(table, rows)
-
     def concurrently(self, *writes: Callable[[], object]) -> list:
         """Run writes to different tables side by side, so that small ones don't leave the cluster idle."""
         with ThreadPoolExecutor(len(writes)) as pool:
@@ -111,7 +118,13 @@ class Transaction(Snapshot):
             return [write.result() for write in running]
 
     def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
+        # Spark reads several partitioned folders together only if these look like partitions themselves.
+        return f"{table.name}/{'write=' if table.partitioned_by else ''}{self.version:08d}-{uuid.uuid4().hex}"
+
+    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str], folder: str) -> DataFrame:
+        _conform(rows, table.columns).write.parquet(self._path(table, folder), partitionBy=list(table.partitioned_by))
+        self._record(table, [*keep, folder])
+        return self.scan(table, [folder])
 
     def _record(self, table: Table, folders: list[str]) -> None:
         self._folders[table.name] = folders
@@ -153,8 +166,14 @@ class Store(Snapshot):
             else:
                 stride //= 2
         if latest > self.version:
-            commit = json.loads(files.read_bytes(self.spark, self._commit_file(latest)))
-            self.version, self.marks, self._folders = latest, commit["marks"], commit["tables"]
+            vars(self).update(vars(self.at(latest)))
+
+    def at(self, version: int) -> Snapshot:
+        """The tables as an earlier commit left them."""
+        commit = json.loads(files.read_bytes(self.spark, self._commit_file(version)))
+        snapshot = Snapshot(self.spark, self.source, self.target)
+        snapshot.version, snapshot.marks, snapshot._folders = version, commit["marks"], commit["tables"]
+        return snapshot
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

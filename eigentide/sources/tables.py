@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and the columns that identify a row."""
+    """A table's name, its columns with their SQL types, those that identify a row and those that name subfolders."""
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    partitioned_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -52,8 +53,15 @@ REQUESTS = Table(
     ("request_id",),
 )
 
+# run and request_id tell which reduction wrote a table, and are null for all other tables.
 STORED_TABLES = Table(
-    "stored_tables", dict(table_name="string", doc_json="string", created_at="timestamp_ntz"), ("table_name",)
+    "stored_tables",
+    dict(table_name="string", doc_json="string", created_at="timestamp_ntz", run="string", request_id="bigint"),
+    ("table_name",),
+)
+
+TABLE_DELETIONS = Table(
+    "table_deletions", dict(deletion_id="bigint", table_name="string", asked_at="timestamp_ntz"), ("deletion_id",)
 )
 
 UPLOADS = Table(

@@ -9,13 +9,14 @@ from eigentide.sources.scratch import checkpoint
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import LISTS, METADATA, METADATA_CHANGES, Table
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import LiveTable, Touched
+from eigentide.streaming.state import BY_KEY, LiveTable, Touched
 
 DECISIVE_CHANGES = LiveTable(
     "decisive_changes",
     dict(tsuid="string", md_name="string", precedence="struct<forced: boolean, turn: bigint>", md_value="string"),
     METADATA.key,
     precedence="precedence",
+    partitioned=BY_KEY,
 )
 WATCHED_LISTS = Table("watched_lists", dict(LISTS.columns, was_aligned="boolean"), LISTS.key)
 ALIGNMENT_STATUS = LiveTable(
@@ -45,7 +46,7 @@ class AlignmentStatus(StreamJob):
         concerned = list_entries(watched).join(changed, "tsuid", "left_semi")
         lists = checkpoint(watched.join(concerned, "list_id", "left_semi"))
 
-        series = Touched(list_entries(lists), "tsuid")
+        series = Touched(draft, list_entries(lists), "tsuid")
         stored = series.pick(draft.read(METADATA).where(IS_TIMING_ITEM))
         stored = stored.selectExpr(*METADATA.key, "md_value AS stored_value", "true AS existed")
         items = stored.join(DECISIVE_CHANGES.read(draft, series), list(METADATA.key), "full").selectExpr(

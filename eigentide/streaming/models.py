@@ -4,58 +4,54 @@ Moments are kept per list and day. A batch recomputes the days that it touches f
 withdrawn values leave no trace, and a list's model comes from merging its days, not from its rows.
 """
 
-import numpy as np
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from eigentide.functions.expressions import DAY_MS
-from eigentide.functions.linalg import MOMENTS, decompose, merge_moments
+from eigentide.functions.linalg import MOMENTS, merge_moments
 from eigentide.functions.records import Record, extend, fold_records
 from eigentide.operators.assembly import cell_blocks, list_blocks
 from eigentide.operators.estimators import Components, Moments
 from eigentide.operators.joins import attach, measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares
 from eigentide.operators.variance import variance_rows
+from eigentide.settings import MERGE_FAN_IN
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import LISTS, POINTS, Table
 from eigentide.streaming.rows import LIVE_CELLS, ROW_KEY, ListJob, current_rows
-from eigentide.streaming.state import LiveTable, Touched
+from eigentide.streaming.state import BY_KEY, LiveTable, Touched
 
 _MATRIX = "array<array<double>>"
-_SCORES = dict(list_id="bigint", ts="bigint", pc_1="double", pc_2="double")
-_DAY = ("list_id", "day_ts")
+SCORE_COLUMNS = dict(list_id="bigint", ts="bigint", pc_1="double", pc_2="double")
+DAY_KEY = ("list_id", "day_ts")
 
 FIXED_MODELS = Table("fixed_models", dict(list_id="bigint", n_rows="bigint", axes=_MATRIX), ("list_id",))
-FIXED_SCORES = LiveTable("fixed_scores", _SCORES, ("list_id", "ts"))
+FIXED_SCORES = LiveTable("fixed_scores", SCORE_COLUMNS, ("list_id", "ts"))
 
 DAILY_MOMENTS = LiveTable(
     "daily_moments",
-    dict(list_id="bigint", day_ts="bigint", n_rows="bigint", mean="array<double>", factor=_MATRIX),
-    _DAY,
+    dict(list_id="bigint", day_ts="bigint", n_rows="bigint", mean="array<double>", factor=_MATRIX, unit="double"),
+    DAY_KEY,
+    partitioned=BY_KEY,
 )
 LIVE_VARIANCE = LiveTable(
     "live_variance", dict(list_id="bigint", n_rows="bigint", shares="array<double>"), ("list_id",)
 )
 
-ADAPTIVE_MODELS = LiveTable(
-    "adaptive_models",
-    dict(list_id="bigint", model_version="int", n_rows="double", mean="array<double>", axes=_MATRIX),
-    ("list_id",),
-)
-ADAPTIVE_SCORES = LiveTable("adaptive_scores", dict(_SCORES, model_version="int"), ("list_id", "ts"))
-
 
-def _scores(row: str) -> list[str]:
+def dot_products(row: str) -> list[str]:
+    """SQL for pc_1 and pc_2: the products of the array ``row`` with the first two ``axes``."""
     dot = "aggregate(zip_with({}, axes[{}], (x, y) -> x * y), 0D, (sum, term) -> sum + term) AS pc_{}"
     return [dot.format(row, index, index + 1) for index in range(2)]
 
 
-def _refresh_days(draft: Transaction, changed: DataFrame) -> Touched:
-    """Recompute the moments of the days in ``changed``, and return the lists that these belong to."""
-    days = Touched(changed, *_DAY)
-    cells = LIVE_CELLS.scan(draft, days).select(*_DAY, "width", "ts", "pos", "val", "write_id")
-    moments = cell_blocks(cells, _DAY).fit([Moments()], lambda group: group.moments, MOMENTS)
-    stored = DAILY_MOMENTS.upsert(draft, days.frame.join(moments, list(_DAY), "left"), remove_if="n_rows IS NULL")
-    return Touched(stored, "list_id")
+def refresh_days(draft: Transaction, changed: DataFrame) -> DataFrame:
+    """Recompute the moments of the days in ``changed``, and return these days as stored."""
+    days = Touched(draft, changed, *DAY_KEY)
+    cells = LIVE_CELLS.scan(draft, days).select(*DAY_KEY, "width", "ts", "pos", "val", "write_id")
+    moments = cell_blocks(cells, DAY_KEY).fit([Moments()], lambda group: group.moments, MOMENTS)
+    return DAILY_MOMENTS.upsert(draft, days.frame.join(moments, list(DAY_KEY), "left"), remove_if="n_rows IS NULL")
 
 
 class FixedScores(ListJob):
@@ -74,8 +70,9 @@ class FixedScores(ListJob):
         return store.read(LISTS).join(store.read(FIXED_MODELS), "list_id", "left_semi")
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        rows = attach(current_rows(draft, self.upsert_cells(draft, batch)), self._models, ["list_id"], weight="n_rows")
-        FIXED_SCORES.upsert(draft, rows.selectExpr("*", *_scores("features")), remove_if="n_missing > 0")
+        rows = current_rows(draft, Touched(draft, self.upsert_cells(draft, batch), *ROW_KEY))
+        scored = attach(rows, self._models, ["list_id"], weight="n_rows").selectExpr("*", *dot_products("features"))
+        FIXED_SCORES.upsert(draft, scored, remove_if="n_missing > 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return FIXED_SCORES.read(store)
@@ -86,82 +83,46 @@ class ExplainedVariance(ListJob):
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
         def combine(left: Record, right: Record) -> Record:
-            return extend(merge_moments(left, right), list_id=left.list_id)
+            return extend(left, **vars(merge_moments(left, right)))
 
         def conclude(moments: Record) -> Record | None:
             shares = leading_shares(moments)
             return shares and extend(shares, list_id=moments.list_id)
 
-        lists = _refresh_days(draft, self.upsert_cells(draft, batch))
-        days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"])
-        shares = fold_records(days, ["list_id"], combine, conclude, f"list_id bigint, {LEADING_SHARES}", ["day_ts"])
+        lists = Touched(draft, refresh_days(draft, self.upsert_cells(draft, batch)), "list_id")
+        season = f"day_ts div {MERGE_FAN_IN.get(draft.spark) * DAY_MS}L AS season"
+        days = DAILY_MOMENTS.read(draft, lists).selectExpr("*", season)
+        schema = f"list_id bigint, season bigint, {MOMENTS}"
+        seasons = fold_records(days, ["list_id", "season"], combine, lambda merged: merged, schema, ["day_ts"])
+        shares = fold_records(seasons, ["list_id"], combine, conclude, f"list_id bigint, {LEADING_SHARES}", ["season"])
         LIVE_VARIANCE.upsert(draft, lists.frame.join(shares, "list_id", "left"), remove_if="shares IS NULL")
 
     def result(self, store: Snapshot) -> DataFrame:
         rows = variance_rows(LIVE_VARIANCE.read(store))
         return rows.select("list_id", "pc_id", "n_rows", "explained_variance", "cumulative_explained_variance")
 
-
-class AdaptiveScores(ListJob):
-    """Centred scores on two components that are refitted after each batch, with older days counting for less.
-
-    A day's weight halves every ``half_life_days``, counted back from the list's latest day. Each new axis takes
-    the number and sign of the earlier axis that it resembles most, so scores neither flip nor swap. A row is
-    scored when it is completed or corrected, by the model of that moment, whose number is ``model_version``.
-    Rows that arrive before a list has any variance are scored along with its first model.
-    """
-
-    def __init__(self, half_life_days: float = 7.0):
-        self.half_life_days = half_life_days
-
-    def lists(self, store: Snapshot) -> DataFrame:
-        return store.read(LISTS).where("size(entries) >= 3")
-
-    def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        changed = self.upsert_cells(draft, batch)
-        lists = _refresh_days(draft, changed)
-        refitted = ADAPTIVE_MODELS.upsert(draft, self._refit(draft, lists))
-
-        newcomers = Touched(refitted.where("model_version = 1"), "list_id")
-        backlog = LIVE_CELLS.scan(draft, Touched(DAILY_MOMENTS.scan(draft, newcomers), *_DAY))
-        rows = current_rows(draft, changed.select(*ROW_KEY).union(backlog.select(*ROW_KEY)))
-        scored = attach(rows, ADAPTIVE_MODELS.read(draft, lists), ["list_id"], weight="n_rows").selectExpr(
-            "*", *_scores("zip_with(features, mean, (value, centre) -> value - centre)")
-        )
-        ADAPTIVE_SCORES.upsert(draft, scored, remove_if="n_missing > 0")
-
-    def result(self, store: Snapshot) -> DataFrame:
-        return ADAPTIVE_SCORES.read(store)
-
-    def _refit(self, draft: Transaction, lists: Touched) -> DataFrame:
-        half_life_ms = self.half_life_days * DAY_MS
-
-        def combine(earlier: Record, later: Record) -> Record:
-            weight = 0.5 ** ((later.day_ts - earlier.day_ts) / half_life_ms)
-            faded = extend(earlier, n_rows=earlier.n_rows * weight, factor=earlier.factor * np.sqrt(weight))
-            return extend(later, **vars(merge_moments(faded, later)))
-
-        def conclude(recent: Record) -> Record | None:
-            model, previous = decompose(recent, 2) if recent.n_rows > 1 else None, recent.previous
-            if model is None:
-                return None
-            if previous is None:
-                return extend(model, list_id=recent.list_id, model_version=1)
-            axes = match_axes(model.axes, previous.axes)
-            return extend(model, list_id=recent.list_id, model_version=previous.model_version + 1, axes=axes)
-
-        previous = ADAPTIVE_MODELS.read(draft, lists).selectExpr("list_id", "struct(model_version, axes) AS previous")
-        days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"]).join(previous, "list_id", "left")
-        schema = f"list_id bigint, model_version int, n_rows double, mean array<double>, axes {_MATRIX}"
-        return fold_records(days, ["list_id"], combine, conclude, schema, ["day_ts"])
-
-
-def match_axes(axes: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """Reorder and flip ``axes`` so that each continues the previous axis closest to it, closest pairs first."""
-    cosines = previous @ axes.T
-    closeness, matched = np.abs(cosines), np.empty_like(axes)
-    for _ in axes:
-        old, new = np.unravel_index(closeness.argmax(), closeness.shape)
-        matched[old] = -axes[new] if cosines[old, new] < 0 else axes[new]
-        closeness[old, :] = closeness[:, new] = -1
-    return matched
+    def catch_up(self, store: Store, before: datetime | None = None) -> Snapshot:
+        """Take in the source's writes that are newer than all taken so far, and return the resulting state.
+
+        With ``before``, a UTC time, only earlier writes are taken, and asking again gives that same state however
+        far the store has moved on. A time that the store passed without stopping at it raises ValueError.
+        """
+        stop = f"state_before/{before}"
+        if stop in store.marks:
+            return store.at(store.marks[stop])
+        writes = store.read(POINTS).where(f"written_at < TIMESTAMP_NTZ '{before}'" if before else "true")
+        if taken_until := store.marks.get("taken_until"):
+            if before and before <= datetime.fromisoformat(taken_until):
+                raise ValueError(f"the store already holds writes up to {taken_until}")
+            writes = writes.where(f"written_at > TIMESTAMP_NTZ '{taken_until}'")
+        latest = writes.selectExpr("string(max(written_at))").first()[0]
+        if not latest and not before:
+            return store
+        with store.transaction() as draft:
+            if latest:
+                self.prepare(store)
+                self.apply(draft, writes)
+                draft.marks["taken_until"] = latest
+            if before:
+                draft.marks[stop] = draft.version
+        return store.at(store.version)

@@ -4,13 +4,15 @@ A write may correct a point of any age, so there is no watermark after which sta
 state therefore lives in tables rather than in Spark's state store, and a batch rereads only what it touches.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from eigentide.functions.expressions import exprs, finite_or_null
 from eigentide.operators.points import current_writes
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import DAY_OF_TS, LiveTable, Touched
+from eigentide.streaming.state import BY_KEY, BY_KEY_AND_DAY, DAY_OF_TS, LiveTable, Touched
 
 # A withdrawn point stays, with a null value, so that an older write that arrives late cannot bring it back.
 LIVE_POINTS = LiveTable(
@@ -19,9 +21,12 @@ LIVE_POINTS = LiveTable(
     ("tsuid", "day_ts", "ts"),
     precedence="write_id",
 )
+POINTS_BY_DAY = replace(LIVE_POINTS, name="points_by_day", partitioned=BY_KEY_AND_DAY)
 
 _EXTENT = dict(nb_points="bigint", start_ts="bigint", end_ts="bigint", last_write_id="bigint")
-DAILY_EXTENTS = LiveTable("daily_extents", dict(tsuid="string", day_ts="bigint", **_EXTENT), ("tsuid", "day_ts"))
+DAILY_EXTENTS = LiveTable(
+    "daily_extents", dict(tsuid="string", day_ts="bigint", **_EXTENT), ("tsuid", "day_ts"), partitioned=BY_KEY
+)
 SERIES_EXTENTS = LiveTable("series_extents", dict(tsuid="string", **_EXTENT), ("tsuid",))
 
 
@@ -29,7 +34,7 @@ class PointStore(StreamJob):
     """The current write of every point ever written; its value is null unless finite."""
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        _upsert_points(draft, batch)
+        LIVE_POINTS.upsert(draft, _winners(batch))
 
     def result(self, store: Snapshot) -> DataFrame:
         return LIVE_POINTS.read(store).drop("day_ts")
@@ -43,8 +48,8 @@ class SeriesExtents(StreamJob):
     """
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        changed = _upsert_points(draft, batch)
-        points = LIVE_POINTS.read(draft, Touched(changed, "tsuid", "day_ts"))
+        changed = POINTS_BY_DAY.upsert(draft, _winners(batch))
+        points = POINTS_BY_DAY.read(draft, Touched(draft, changed, "tsuid", "day_ts"))
         days = points.groupBy("tsuid", "day_ts").agg(
             *exprs(
                 "count(val) AS nb_points",
@@ -54,7 +59,7 @@ class SeriesExtents(StreamJob):
             )
         )
         changed = DAILY_EXTENTS.upsert(draft, days)
-        days = DAILY_EXTENTS.read(draft, Touched(changed, "tsuid"), grouped_by=["tsuid"])
+        days = DAILY_EXTENTS.read(draft, Touched(draft, changed, "tsuid"), grouped_by=["tsuid"])
         series = days.groupBy("tsuid").agg(
             *exprs(
                 "sum(nb_points) AS nb_points",
@@ -69,6 +74,5 @@ class SeriesExtents(StreamJob):
         return SERIES_EXTENTS.read(store)
 
 
-def _upsert_points(draft: Transaction, batch: DataFrame) -> DataFrame:
-    winners = current_writes(batch).selectExpr("tsuid", DAY_OF_TS, "ts", "write_id", f"{finite_or_null('val')} AS val")
-    return LIVE_POINTS.upsert(draft, winners)
+def _winners(batch: DataFrame) -> DataFrame:
+    return current_writes(batch).selectExpr("tsuid", DAY_OF_TS, "ts", "write_id", f"{finite_or_null('val')} AS val")

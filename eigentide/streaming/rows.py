@@ -10,7 +10,7 @@ from eigentide.operators.points import current_writes
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import LISTS
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import DAY_OF_TS, LiveTable, Touched
+from eigentide.streaming.state import BY_KEY_AND_DAY, DAY_OF_TS, LiveTable, Touched
 
 # The current write of every entry of every list. A value that is not finite is kept as null.
 LIVE_CELLS = LiveTable(
@@ -27,6 +27,7 @@ LIVE_CELLS = LiveTable(
     ),
     ("list_id", "width", "day_ts", "hour_ts", "ts", "pos"),
     precedence="write_id",
+    partitioned=BY_KEY_AND_DAY,
 )
 
 FEATURE_ROWS = LiveTable(
@@ -59,9 +60,9 @@ class ListJob(StreamJob):
         return LIVE_CELLS.upsert(draft, cells)
 
 
-def current_rows(draft: Snapshot, changed: DataFrame) -> DataFrame:
-    """The rows named in ``changed`` as they are now: ``features``, null where missing, and ``n_missing``."""
-    cells = LIVE_CELLS.read(draft, Touched(changed, *ROW_KEY), grouped_by=["list_id", "ts"])
+def current_rows(draft: Snapshot, touched: Touched) -> DataFrame:
+    """The touched rows, or those of the touched days, as they are: ``features``, null where missing, and n_missing."""
+    cells = LIVE_CELLS.read(draft, touched, grouped_by=["list_id", "ts"])
     rows = cells.groupBy(*ROW_KEY, "width").agg(
         *exprs("sort_array(collect_list(struct(pos, val))) AS cells", "int(width - count(val)) AS n_missing")
     )
@@ -75,7 +76,7 @@ class FeatureRows(ListJob):
     """One feature vector per list and time at which any entry has a value."""
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        rows = current_rows(draft, self.upsert_cells(draft, batch))
+        rows = current_rows(draft, Touched(draft, self.upsert_cells(draft, batch), *ROW_KEY))
         FEATURE_ROWS.upsert(draft, rows, remove_if="n_missing = width")
 
     def result(self, store: Snapshot) -> DataFrame:
@@ -86,7 +87,7 @@ class HourlyCompleteness(ListJob):
     """Per list and UTC hour: its timestamps, those at which all entries have a point, and the silent entries."""
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        touched = Touched(self.upsert_cells(draft, batch), "list_id", "day_ts", "hour_ts")
+        touched = Touched(draft, self.upsert_cells(draft, batch), "list_id", "day_ts", "hour_ts")
         cells = LIVE_CELLS.read(draft, touched, grouped_by=["list_id", "ts"])
         same_time = "OVER (PARTITION BY list_id, ts)"
         present = cells.withColumn("pos", F.expr("if(val IS NULL, NULL, pos)")).selectExpr(

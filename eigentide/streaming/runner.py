@@ -1,23 +1,32 @@
 """Runs a streaming job: follows a folder of Parquet files, or replays a stored table through one."""
 
-import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eigentide.settings import BATCH_BYTES
+from eigentide.sources import files
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import POINTS, Table
 
+_DELIVERY = "until_"
+
 
 class StreamJob(ABC):
-    """Keeps tables in a store current from a stream of rows of ``source``. One store serves one job."""
+    """Keeps tables in a store current from a stream of rows of ``source``."""
 
     source: Table = POINTS
     arrival_order: str = "write_id"
 
+    @property
+    def name(self) -> str:
+        """Keeps apart the progress of the jobs that share a store."""
+        return type(self).__name__
+
     def prepare(self, store: Store) -> None:
         """Called before the stream starts or resumes, to load or store what all batches need."""
 
@@ -45,45 +54,48 @@ def follow(
 def _start(
     job: StreamJob, store: Store, folder: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
+    last_batch = f"{job.name}/batch_id"
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get("batch_id", -1):
+        if batch_id > store.marks.get(last_batch, -1):
             with store.transaction() as draft:
                 job.apply(draft, batch)
-                draft.marks["batch_id"] = batch_id
+                draft.marks[last_batch] = batch_id
 
     reader = store.spark.readStream.schema(job.source.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.get(store.spark))
     writer = reader.parquet(folder).writeStream.foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.target}/stream").start()
+    return writer.option("checkpointLocation", f"{store.target}/streams/{job.name}/checkpoint").start()
 
 
 def replay(job: StreamJob, store: Store, deliveries: int = 3) -> DataFrame:
-    """Backfill a new store: pass the whole of the job's source table through the stream, and return the result.
+    """Backfill a store: pass the job's source table through the stream, and return the result.
 
-    A table that is one folder of many files is streamed where it lies, in about ``deliveries`` batches. Any other
-    is first copied to a landing folder in that many parts, in arrival order; the stream stops after each part and
-    resumes from its checkpoint for the next.
+    However the table is laid out in files, it is copied to a landing folder in equal ranges of its arrival order,
+    and the stream stops and resumes after each. A delivery appears whole, under the name of its last id. Running
+    again therefore finishes what has landed and adds only rows with higher ids.
     """
-    rows, paths = store.read(job.source), store.paths(job.source)
-    n_files = len(rows.inputFiles())
-    job.prepare(store)
-    if len(paths) == 1 and n_files >= max(2, deliveries):
-        _start(job, store, paths[0], files_per_batch=math.ceil(n_files / deliveries)).awaitTermination()
-    else:
-        landing = f"{store.target}/landing"
-        for _ in _deliver(rows, job.arrival_order, landing, deliveries):
-            _start(job, store, landing).awaitTermination()
-    return job.result(store)
+    spark, order = store.spark, F.col(job.arrival_order)
+    home, rows = f"{store.target}/streams/{job.name}", store.read(job.source)
+    landed = [int(name.removeprefix(_DELIVERY)) for name in files.names_in(spark, f"{home}/landing")]
 
+    def catch_up() -> None:
+        _start(job, store, f"{home}/landing/*").awaitTermination()
 
-def _deliver(rows: DataFrame, order: str, folder: str, deliveries: int) -> Iterator[None]:
-    """Append equal ranges of the column ``order`` to the folder, yielding after each."""
-    first, last, n_rows = rows.selectExpr(f"min({order})", f"max({order})", "count(*)").first()
-    borders = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)] if n_rows else []
-    rows_per_file = max(50_000, n_rows // (deliveries * rows.sparkSession.sparkContext.defaultParallelism))
-    for low, high in pairwise(borders):
-        delivery = rows.where(f"{order} BETWEEN {low} AND {high - 1}")
-        delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-        yield
+    job.prepare(store)
+    if landed:
+        catch_up()
+        rows = rows.where(order > max(landed))
+    first, last, n_rows = rows.select(F.min(order), F.max(order), F.count("*")).first()
+    parts = range(deliveries + 1 if n_rows else 0)
+    rows_per_file = min(max(50_000, n_rows // (deliveries * spark.sparkContext.defaultParallelism)), 10_000_000)
+    for low, high in pairwise(sorted({first + (last + 1 - first) * part // deliveries for part in parts})):
+        draft = f"{home}/drafts/{uuid.uuid4().hex}"
+        rows.where(order.between(low, high - 1)).write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        files.rename(spark, draft, f"{home}/landing/{_DELIVERY}{high - 1}")
+        catch_up()
+    return job.result(store)

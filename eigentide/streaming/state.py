@@ -1,37 +1,57 @@
-"""Keyed tables that take an upsert per micro-batch at a cost that does not grow with the table."""
+"""Keyed tables that take an upsert per micro-batch, and of which a batch reads only the partitions that it touches."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import DAY_MS, bucket_start, exprs
 from eigentide.operators.joins import attach, measure
+from eigentide.settings import STATE_BUCKETS, STATE_PERIOD_DAYS
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import Table
 
 DAY_OF_TS = f"{bucket_start('ts', DAY_MS)} AS day_ts"
 
-_FOLDERS_PER_MERGE = 8
+# The partition columns of tables that are read back by key, or by key and day.
+BY_KEY, BY_KEY_AND_DAY = ("bucket",), ("bucket", "period")
+
+# Periods are numbered round a ring, so that even corrupt times give a bounded number of partitions.
+_PERIODS = 256
+
+
+def _grid(draft: Transaction, key: str, by_day: bool) -> dict[str, str]:
+    """SQL for the partition columns. The grid is fixed when a store first uses it, whatever is set later."""
+    default_buckets = STATE_BUCKETS.get(draft.spark) or -(-draft.spark.sparkContext.defaultParallelism // 4)
+    n_buckets = draft.marks.setdefault("state_buckets", default_buckets)
+    period_ms = draft.marks.setdefault("state_period_days", STATE_PERIOD_DAYS.get(draft.spark)) * DAY_MS
+    bucket = {"bucket": f"int(pmod(xxhash64({key}), {n_buckets}))"}
+    return {**bucket, "period": f"int(pmod(day_ts div {period_ms}L, {_PERIODS}))"} if by_day else bucket
 
 
 class Touched:
-    """The distinct values that some key columns have in a set of changes."""
+    """The distinct values that some key columns have in a set of changes. The first is the one that is bucketed."""
 
-    def __init__(self, changes: DataFrame, *keys: str):
+    def __init__(self, draft: Transaction, changes: DataFrame, *keys: str):
         self.keys = keys
-        days = {"days": "collect_set(day_ts)"} if "day_ts" in keys else {}
-        self._values = measure(changes.select(*keys).distinct(), **days)
+        grid = _grid(draft, keys[0], "day_ts" in keys)
+        partitions = f"collect_set({_PERIODS} * {grid['bucket']} + {grid.get('period', 0)})"
+        self._values = measure(changes.select(*keys).distinct(), partitions=partitions)
 
     @property
     def frame(self) -> DataFrame:
         return self._values.frame
 
+    @property
+    def in_partitions(self) -> str:
+        """A condition on the partition columns that holds wherever one of the values can lie."""
+        numbers = ", ".join(map(str, self._values.figures["partitions"])) or "NULL"
+        return f"{_PERIODS} * bucket + {'period' if 'day_ts' in self.keys else 0} IN ({numbers})"
+
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with these values. Days also become a Parquet filter, which skips the rest of the history."""
-        if "day_ts" in self.keys:
-            rows = rows.where(f"day_ts IN ({', '.join(map(str, self._values.figures['days'])) or 'NULL'})")
+        """The rows with these values."""
         # Keys that include the time are all light, so there is no need to look for hot ones.
         return attach(rows, self._values, self.keys, "left_semi", weight="1" if "ts" in self.keys else None)
 
@@ -40,30 +60,27 @@ class Touched:
 class LiveTable:
     """A table in a store whose upserts are appended, and resolved by key when it is read.
 
-    Of the rows with one key, that with the highest ``precedence`` counts; by default the one upserted last.
-    Every eight folders of like age are merged into one, so a key is in a logarithmic number of folders.
+    Of the rows with one key, that with the highest ``precedence`` counts; by default the one upserted last. A table
+    that batches read back is ``partitioned``: by a hash bucket of its first key, and by the period of ``day_ts`` if
+    it is read by day.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     precedence: str = "version"
+    partitioned: tuple[str, ...] = ()
 
     @property
-    def _stored(self) -> Table:
-        return Table(self.name, dict(self.columns, version="bigint", removed="boolean"), self.key)
+    def stored(self) -> Table:
+        columns = dict(self.columns, version="bigint", removed="boolean", **dict.fromkeys(self.partitioned, "int"))
+        return Table(self.name, columns, self.key, self.partitioned)
 
     def upsert(self, draft: Transaction, rows: DataFrame, remove_if: str = "false") -> DataFrame:
         """Upsert rows with distinct keys; those that meet ``remove_if`` delete theirs. Returns them as stored."""
         stamped = rows.withColumns({"version": F.lit(draft.version), "removed": F.expr(remove_if)})
-        stored = draft.append(self._stored, self._clustered(stamped))
-        upserts = draft.marks[self.name] = draft.marks.get(self.name, 0) + 1
-        while upserts % _FOLDERS_PER_MERGE == 0:
-            folders = draft.folders(self._stored)
-            merged = self._resolve(draft.scan(self._stored, folders[-_FOLDERS_PER_MERGE:]))
-            draft.replace(self._stored, self._clustered(merged), keep=folders[:-_FOLDERS_PER_MERGE])
-            upserts //= _FOLDERS_PER_MERGE
-        return stored
+        place = partial(self._placed, draft)
+        return draft.append(self.stored, place(stamped), tidy=lambda merged: place(self._resolve(merged)))
 
     def read(self, snapshot: Snapshot, touched: Touched | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
         """The current rows: all of them, or only the ``touched`` ones.
@@ -71,18 +88,24 @@ class LiveTable:
         ``grouped_by`` names part of the key by which the caller will group, so that one shuffle serves both.
         """
         rows = self.scan(snapshot, touched)
-        if len(snapshot.folders(self._stored)) > 1:
+        if len(snapshot.folders(self.stored)) > 1:
             rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else rows)
         return rows.where("NOT removed").select(*self.columns)
 
     def scan(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
         """Like ``read``, but without a shuffle: outdated and removed rows are still among the result."""
-        rows = snapshot.read(self._stored)
-        return touched.pick(rows) if touched else rows
+        rows = snapshot.read(self.stored)
+        if touched is None:
+            return rows
+        return touched.pick(rows.where(touched.in_partitions) if self.partitioned else rows)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        values = [column for column in self._stored.columns if column not in self.key]
+        values = [column for column in (*self.columns, "version", "removed") if column not in self.key]
         return rows.groupBy(*self.key).agg(*exprs(*(f"max_by({name}, {self.precedence}) AS {name}" for name in values)))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("day_ts") if "day_ts" in self.columns else rows
+    def _placed(self, draft: Transaction, rows: DataFrame) -> DataFrame:
+        """Adds the partition columns, and deals the rows so that each partition gets few files of even size."""
+        if not self.partitioned:
+            return rows
+        grid = _grid(draft, self.key[0], "period" in self.partitioned)
+        return rows.withColumns({name: F.expr(place) for name, place in grid.items()}).hint("rebalance", *grid)

@@ -12,6 +12,7 @@ NAN, INF = float("nan"), float("inf")
 START = 1_719_700_000_000
 HOUR = 3_600_000
 LARGEST = 2**63 - 1
+ARRIVAL = datetime(2024, 6, 30)
 
 
 class _Builder:
@@ -51,6 +52,8 @@ def _series():
     made.writes += [("long1", times[row], bad) for row, bad in ((7, None), (8, NAN), (9, INF), (329, None))]
     made.writes += [("long2", times[row], -INF) for row in range(40, 50)]
     made.writes += [("long3", times[60], None), ("long3", times[60], 2.5)]
+    made.writes += [(f"long{at}", 500 * HOUR + step, 1.0 + step * at) for at in range(4) for step in range(3)]
+    made.writes.append(("long2", 500 * HOUR, None))
 
     made.run("twin", made.signals(45, 4), start=START + 9 * HOUR)
     made.run("offset", made.signals(35, 4) + [1e9, 0, -1e6, 0])
@@ -119,7 +122,11 @@ def _requests(list_ids):
         (plant, 2, "f", "", None),
         (plant, 2, "g", "{PC_ID}", None),
     ]
-    return [(100 + i, *wish, NOON + timedelta(seconds=i // 2)) for i, wish in enumerate(wishes)]
+    # The first third is submitted before any write, the second between the two waves of writes.
+    days = [ARRIVAL + timedelta(days=2 * (3 * i // len(wishes)) - 1) for i in range(len(wishes))]
+    requests = [(100 + i, *wish, days[i] + timedelta(seconds=i // 2)) for i, wish in enumerate(wishes)]
+    in_between = [(list_ids[name], 2, "same", "same", None, ARRIVAL) for name in ("plant", "long", "flatcol")]
+    return requests + [(request_id, *wish) for request_id, wish in enumerate(in_between)]
 
 
 def _add_extremes(made):
@@ -140,11 +147,10 @@ def build(folder, extremes=False):
     random = made.random
 
     def arrival(write_id):
-        return datetime(2024, 6, 30) + timedelta(days=2 * int(write_id > len(made.writes) - 900 or write_id % 11 == 0))
+        return ARRIVAL + timedelta(days=2 * int(write_id > len(made.writes) - 900 or write_id % 11 == 0))
 
     log = [(write_id, *write, arrival(write_id)) for write_id, write in enumerate(made.writes)]
     log += log[::17]
-    # Shuffled over several files, so that a stream sees corrections before the writes that they correct.
     write_table(folder, tables.POINTS, [log[i] for i in random.permutation(len(log))], n_files=3)
 
     registered = sorted({tsuid for tsuid, *_ in made.writes} - {"unregistered"}) + ["reserved"]
@@ -202,6 +208,9 @@ def build(folder, extremes=False):
     doomed = ["long0", "long0", "PLANT0", None, "nobody", "reserved"]
     write_table(folder, tables.DELETIONS, [(number, tsuid, NOON) for number, tsuid in enumerate(doomed)])
 
+    unwanted = ["limits", "limits", "BROKEN", "broken ", "t_*", None, "same", "t_twin_1"]
+    write_table(folder, tables.TABLE_DELETIONS, [(number, name, NOON) for number, name in enumerate(unwanted)])
+
     kinds, values = ["view", "View", "é", "buy", None], [None, NAN, INF, *random.normal(size=40).tolist()]
     moments = [datetime(1969, 12, 20) + timedelta(minutes=int(minute)) for minute in random.integers(0, 40_000, 500)]
     events = [(moment, kinds[random.integers(5)], values[random.integers(43)]) for moment in [*moments, None]]

@@ -17,6 +17,16 @@ from tests.support import ANY
 DAY = 86_400_000
 
 
+class _Refused:
+    """Equal to the status of any refusal."""
+
+    def __eq__(self, status):
+        return status not in ("ok", None)
+
+
+REFUSED = _Refused()
+
+
 class Fit(NamedTuple):
     """``clear`` tells for each axis whether its eigenvalue stands apart enough for the axis to be defined."""
 
@@ -275,12 +285,25 @@ def read_stored_tables(data):
                 yield dict(place, row_label=rows[row], col_label=columns[column], val=number)
 
 
-@keyed_by("vec_id", "pc_id")
-def reduce_prepared_vectors(data):
+def _usable_vectors(data):
     vectors = {row["vec_id"]: row["embedding"] for row in data.read("embeddings") if row["embedding"] is not None}
     vectors = {key: vector for key, vector in vectors.items() if np.isfinite(np.array(vector, float)).all()}
     length = max((uses, length) for length, uses in Counter(map(len, vectors.values())).items())[1]
-    vectors = {key: vector for key, vector in vectors.items() if len(vector) == length}
+    return {key: vector for key, vector in vectors.items() if len(vector) == length}
+
+
+@keyed_by("pc_id")
+def publish_vector_variance(data):
+    rows = np.array(list(_usable_vectors(data).values()))
+    shares = fit(rows).shares
+    for pc in range(min(rows.shape)):
+        line = dict(table_name="variance_vectors", pc_id=pc + 1, pc=f"PC_{pc + 1}", explained_variance=shares[pc])
+        yield dict(line, cumulative_explained_variance=shares[: pc + 1].sum())
+
+
+@keyed_by("vec_id", "pc_id")
+def reduce_prepared_vectors(data):
+    vectors = _usable_vectors(data)
     rows = np.array(list(vectors.values()))
     model = fit(rows)
     for pc in range(8):
@@ -545,7 +568,94 @@ def stream_component_scores(data):
 
 
 @keyed_by("list_id", "ts")
-def stream_adaptive_scores(data):
-    """Only which rows get a score. The scores themselves depend on the batches, and have their own test."""
-    for list_id, times, _ in data.matrices(3):
-        yield from (dict(list_id=list_id, ts=ts, pc_1=ANY, pc_2=ANY, model_version=ANY) for ts in times)
+def stream_adaptive_scores(data, points=None):
+    for list_id, times, rows in data.matrices(3, points=points):
+        days, model, version, weights, waiting = np.array(times) // DAY, None, 0, np.empty(0), 0
+        for day in np.unique(days):
+            seen = rows[days <= day]
+            fading = 0.5 ** ((day - days[len(weights) - 1]) / 7) if model else 1
+            weights = np.append(weights * fading, np.ones(len(seen) - len(weights)))
+            if n_distinct(seen[weights > 0]) >= 2 and (not model or weights.sum() >= 3):
+                model, version = _faded_model(seen, weights, model), version + 1
+            for row in range(waiting, len(seen) if model else 0):
+                first, second = model[1] @ (rows[row] - rows[0] - model[0])
+                yield dict(list_id=list_id, ts=times[row], pc_1=first, pc_2=second, model_version=version)
+                waiting = row + 1
+
+
+def _faded_model(rows, weights, previous):
+    """The weighted mean, measured from the first row, and two axes that continue the previous ones."""
+    mean = np.average(rows - rows[0], axis=0, weights=weights)
+    weighted = (rows - rows[0] - mean) * np.sqrt(weights)[:, None]
+    fitted = fit(np.vstack([weighted, -weighted]))
+    axes = fitted.axes[:2] * (fitted.shares[:2, None] > 1e-12)
+    if previous:
+        closeness = np.abs(previous[1] @ axes.T)
+        axes = axes if closeness.argmax() in (0, 3) else axes[::-1]
+        axes = axes * np.where((previous[1] * axes).sum(axis=1, keepdims=True) < 0, -1, 1)
+    return mean, axes
+
+
+@keyed_by("request_id", "pc_id", "ts")
+def extend_published_series(data):
+    for request, _, fitted_rows in data.served(table=True, names=True, chunk=True):
+        start, end, _ = data.shared_timing(request["list_id"])
+        times, rows = data.matrix(request["list_id"], start)
+        for pc, name in enumerate(output_names(request)):
+            series = dict(request_id=request["request_id"], pc_id=pc + 1, func_id=name)
+            for ts, val in zip(times, scores(fit(fitted_rows), rows, pc)):
+                yield dict(series, ts=ts, val=val, appended=ts > end)
+
+
+@keyed_by("request_id")
+def find_stale_reductions(data):
+    for request in (request for request in data.fitting() if data.shared_timing(request["list_id"])):
+        list_id, count = request["list_id"], request["n_components"]
+        seen = data.current(write for write in data.log if write["written_at"] <= request["submitted_at"])
+        (old_times, old_rows), (new_times, new_rows) = (
+            matrix_of([points[tsuid] for tsuid in data.lists[list_id]], *data.shared_timing(list_id)[:2])
+            for points in (seen, data.points)
+        )
+        old, new = dict(zip(old_times, old_rows.tolist())), dict(zip(new_times, new_rows.tolist()))
+        n_same, lost = sum(new.get(ts) == row for ts, row in old.items()), None
+        if min(n_distinct(old_rows), n_distinct(new_rows)) >= 2 and -np.diff(fit(old_rows).shares)[count - 1] > 1e-9:
+            held = ((centred(new_rows) @ fit(old_rows).axes[:count].T) ** 2).sum() / (centred(new_rows) ** 2).sum()
+            lost = fit(new_rows).shares[:count].sum() - held
+        yield dict(
+            request_id=request["request_id"],
+            n_added=len(new.keys() - old.keys()),
+            n_removed=len(old.keys() - new.keys()),
+            n_changed=len(old.keys() & new.keys()) - n_same,
+            n_same=n_same,
+            variance_lost=lost,
+        )
+
+
+def _attempt(data, request, tables):
+    """Serve one request if possible, taking its names. Returns its share of variance and its number of points."""
+    data.requests, data.table_names = [request], set(tables)
+    for _, times, rows in data.served(table=True, names=True, chunk=True):
+        tables[request["table_name"]] = request["request_id"]
+        data.series_names.update(output_names(request))
+        return fit(rows).shares[: request["n_components"]].sum(), len(times) * request["n_components"]
+
+
+@keyed_by("request_id")
+def retry_refused_requests(original):
+    data = Tables(original.folder)
+    tables = dict.fromkeys(data.table_names)
+    first = {request["request_id"]: _attempt(data, request, tables) for request in original.requests}
+    for change in sorted(data.read("metadata_changes"), key=itemgetter("change_id")):
+        if change["force_update"] or (change["tsuid"], change["md_name"]) not in data.items:
+            data.items[change["tsuid"], change["md_name"]] = change["md_value"]
+    doomed = {deletion["tsuid"] for deletion in data.read("ts_deletions")}
+    data.items = {item: value for item, value in data.items.items() if item[0] not in doomed}
+    data.series_names -= {data.names.get(tsuid) for tsuid in doomed}
+    for deletion in data.read("table_deletions"):
+        tables.pop(deletion["table_name"], None)
+    for request in original.requests:
+        request_id = request["request_id"]
+        share, nb_points = first[request_id] or _attempt(data, request, tables) or (None, 0)
+        statuses = dict(first_status="ok" if first[request_id] else REFUSED, status="ok" if nb_points else REFUSED)
+        outcome = dict(request_id=request_id, **statuses, explained_variance=share, nb_points=nb_points)
+        yield dict(outcome, has_table=request_id in tables.values())

@@ -25,6 +25,7 @@ LOW_LIMITS = {
     settings.MERGE_FAN_IN.key: 8,
     settings.BUCKET_MILLIS.key: 7_000,
     settings.SEQUENTIAL_REQUESTS.key: 3,
+    settings.STATE_PERIOD_DAYS.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -80,6 +81,22 @@ def configured(spark, options):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the physical plan of every query that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList(max(0, history.executionsCount() - 100), 100)
+        return [listed.apply(index) for index in range(listed.size())]
+
+    last_before = max((execution.executionId() for execution in executions()), default=-1)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last_before]
+
+
 def matches(actual, expected):
     if expected is ANY:
         return True

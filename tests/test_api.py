@@ -1,17 +1,20 @@
 """One reduction call: its results, what it stores, and each way in which it is refused."""
 
 import json
+import re
 
 import numpy as np
 import pytest
 
-from eigentide import Refusal, Store, reduce_series
+from eigentide import Refusal, Store, extend_series, reduce_series, store_vector_variance
 from eigentide.__main__ import main
+from eigentide.operators.estimators import MAX_EXACT_WIDTH
 from eigentide.operators.outputs import VARIANCE_TABLES, component_points
+from eigentide.operators.points import append_writes
 from eigentide.operators.vectors import fit_vectors
 from eigentide.plans import maintenance, reduction
 from eigentide.sources.tables import CATALOG, EMBEDDINGS, METADATA, POINTS, STORED_TABLES
-from tests.support import NOON, frame_of, rows_of, write_table
+from tests.support import NOON, executed_plans, frame_of, rows_of, write_table
 
 START = 14_879_030_000
 RAW = np.array([[1, 2, 3, 4, 4], [4, 5, 6, 7, 7], [7, 8, 9, 10, 10], [4, 3, 2, 1, 1]], float)
@@ -105,6 +108,50 @@ def test_small_chunks_change_nothing_and_outputs_feed_the_next_call(store):
         reduce_series(store, NOISE, 2, "third", "noise")
 
 
+def test_a_later_call_reads_only_its_own_series_and_dates(spark, store):
+    reduce_series(store, SMALL, 1, "first", "first")
+    with executed_plans(spark) as plans:
+        reduce_series(store, SMALL, 1, "second", "second")
+    scans = [scan for plan in plans for scan in re.findall(r"Location: [^\n]*ts_points\.parquet.*\n.*", plan)]
+    assert scans and all("In(tsuid" in scan and f"GreaterThanOrEqual(ts,{START})" in scan for scan in scans)
+    assert store.read(POINTS).select("write_id").distinct().count() == store.read(POINTS).count()
+
+
+def test_the_kept_model_continues_the_series_once_per_row(spark, store):
+    series, _ = reduce_series(store, SMALL, 2, "kept", centre=True)
+    inputs = store.read(POINTS).where("tsuid LIKE 'small%'")
+    for row, shift in ((1, 9000), (0, 7000)):
+        with store.transaction() as draft:
+            repeated = inputs.where(f"ts = {START + 1000 * row}")
+            append_writes(draft, repeated.selectExpr("tsuid", f"{START + shift}L AS ts", "val"))
+        assert extend_series(store) == 2
+    version = store.version
+    assert (extend_series(store), store.version) == (0, version)
+
+    is_first = f"tsuid = '{series[0]['tsuid']}'"
+    values = [row["val"] for row in rows_of(store.read(POINTS).where(is_first).orderBy("ts"))]
+    assert values == pytest.approx([*SMALL_SCORES[0], *SMALL_SCORES[0, :2]], abs=1e-7)
+    items = {row["md_name"]: int(row["md_value"]) for row in rows_of(store.read(METADATA).where(is_first))}
+    assert items == dict(start_date=START, end_date=START + 9000, qual_ref_period=1000, qual_nb_points=7)
+
+
+@pytest.mark.parametrize(
+    "vector, arguments, message",
+    [
+        ("array(id, 1)", {"table_name": "a b"}, "table_malformed"),
+        ("array(id, 1)", {"table_name": "used"}, "table_exists"),
+        ("array(id, 1)", {"n_components": 3}, "count_high"),
+        ("array(1, 1)", {}, "no_variance"),
+        ("array_repeat(id, 65536)", {}, "too_wide: the vectors have 65536"),
+    ],
+)
+def test_a_variance_table_of_vectors_is_refused_before_any_write(spark, store, vector, arguments, message):
+    vectors = spark.range(5).selectExpr(f"CAST({vector} AS array<double>) AS features")
+    with pytest.raises(ValueError, match=message):
+        store_vector_variance(store, vectors, "features", **{"table_name": "free", **arguments})
+    assert store.version == 0
+
+
 def _with(tsuid):
     return {"ts_list": [*SMALL, {"tsuid": tsuid}]}
 
@@ -130,6 +177,7 @@ def _with(tsuid):
         (_with("later"), ValueError, f"start_differs: .* {START + 1000}, .* {START}"),
         (_with("longer"), ValueError, "end_differs"),
         (_with("coarser"), ValueError, "period_differs: .* 2000, .* 1000"),
+        ({"ts_list": SMALL[:1] * (MAX_EXACT_WIDTH + 1)}, ValueError, "too_wide: the list has 5001 series"),
         ({"ts_list": [{"tsuid": "flat"}] * 3}, ValueError, "no_variance"),
     ],
 )

@@ -4,10 +4,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
-from eigentide.operators import approximate, supervised
+from eigentide import Store
+from eigentide.errors import FitFailed
+from eigentide.operators import approximate, models, modes, supervised
+from eigentide.operators.estimators import MAX_EXACT_WIDTH
 from eigentide.plans import analysis, preparation
-from eigentide.sources.tables import LABELS, LISTS, POINTS
+from eigentide.sources.tables import LABELS, LISTS, POINTS, REQUESTS
 from tests.brute_force import centred, fit, tables_in, znormalised
 from tests.support import NOON, frame_of, rows_of
 
@@ -70,6 +74,41 @@ def test_sample_size_follows_spikes_and_holes(spark):
         assert estimate["shares"] == pytest.approx(fit(rows).shares[:1], abs=0.02)
 
 
+def test_outdated_writes_cannot_hide_a_spike_from_the_sample(spark):
+    rows = np.random.default_rng(1).normal(size=(40_000, 2)) * [2, 1]
+    rows[777, 1] = 1300
+    log, lists = _runs(spark, [rows])
+    wrong_unit = log.where("tsuid = '0/0'").selectExpr("-1 - write_id", "tsuid", "ts", "1000 * val", "written_at")
+    (estimate,) = rows_of(approximate.sampled_shares(log.union(wrong_unit), lists))
+    assert estimate["shares"] == pytest.approx(fit(rows).shares[:1], abs=0.05)
+
+
+def test_no_unconverged_model_is_returned(spark, awkward_dir):
+    store = Store(spark, awkward_dir)
+    log, lists = store.read(POINTS), store.read(LISTS).where("list_name = 'broad'")
+    with pytest.raises(PythonException, match=r"components of list \d+ have not converged in 1 passes"):
+        approximate.approximate_models(log, store.read(REQUESTS), lists, max_passes=1).collect()
+    with pytest.raises(PythonException, match=r"modes of list \d+ have not settled in 1 passes"):
+        modes.operating_modes(log, lists, max_passes=1).collect()
+    with pytest.raises(FitFailed, match="wear model"):
+        supervised.score_wear(supervised.run_features(log, store.read(LISTS)), store.read(LABELS), max_passes=1)
+
+
+def test_a_list_too_wide_for_an_exact_fit_is_named(spark):
+    log, lists = _runs(spark, [np.eye(2, MAX_EXACT_WIDTH + 1)])
+    with pytest.raises(PythonException, match="list 0 has 5001 series"):
+        models.component_counts(log, lists).collect()
+
+
+def test_values_at_the_end_of_the_double_range_are_fitted_like_any_others(spark):
+    rows = np.random.default_rng(3).uniform(-1, 1, size=(40, 3))
+    log, lists = _runs(spark, [rows * 1.7e308])
+    requests = frame_of(spark, REQUESTS, [(1, 0, 2)])
+    for fit_models in (models.request_models, approximate.approximate_models):
+        (model,) = rows_of(fit_models(log, requests, lists))
+        assert model["axes"] == pytest.approx(fit(rows).axes[:2])
+
+
 def test_quartiles_are_values_of_the_series_near_their_rank(spark, data_dir):
     series = {tsuid: sorted(points.values()) for tsuid, points in tables_in(data_dir).points.items() if points}
     found = rows_of(preparation.approximate_series_quartiles(spark, data_dir))
@@ -90,14 +129,14 @@ def test_operating_modes_are_settled_and_beat_a_plain_split(spark, data_dir):
     assert set(found) == {list_id for list_id, *_ in wanted}
     for list_id, times, rows in wanted:
         assert [line["ts"] for line in found[list_id]] == times
-        modes = np.array([line["mode_id"] for line in found[list_id]])
-        assert list(dict.fromkeys(modes)) == [1, 2, 3]
+        mode_ids = np.array([line["mode_id"] for line in found[list_id]])
+        assert list(dict.fromkeys(mode_ids)) == [1, 2, 3]
         points = znormalised(rows) @ fit(znormalised(rows)).axes[:2].T
-        means = np.array([points[modes == mode].mean(axis=0) for mode in (1, 2, 3)])
+        means = np.array([points[mode_ids == mode].mean(axis=0) for mode in (1, 2, 3)])
         nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) + 1
-        assert (nearest == modes).mean() >= 0.99
+        assert (nearest == mode_ids).mean() >= 0.99
         plain = np.digitize(points[:, 0], np.array([-0.5, 0.5]) * points[:, 0].std())
-        assert spread(points, modes) <= spread(points, plain) + 1e-9
+        assert spread(points, mode_ids) <= spread(points, plain) + 1e-9
 
 
 def test_wear_is_scored_for_every_run_with_enough_rows(spark, data_dir):

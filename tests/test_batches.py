@@ -8,6 +8,7 @@ import pytest
 
 from eigentide import Store
 from eigentide.operators.admission import settle
+from eigentide.operators.housekeeping import delete, drop_tables
 from eigentide.operators.outputs import OUTCOMES, OUTPUT_SERIES, VARIANCE_TABLES, component_points
 from eigentide.operators.reduction import run_requests
 from eigentide.plans import equivalent_sql, reduction, validation
@@ -45,14 +46,43 @@ def test_a_stopped_batch_shows_only_finished_requests_and_resumes(spark, awkward
     outcomes = rows_of(store.read(OUTCOMES))
     assert sorted(row["request_id"] for row in outcomes) == sorted(row["request_id"] for row in data.requests)
     assert all((row["status"] == "ok") == (row["cause"] is None) for row in outcomes)
-    for table, name in ((CATALOG, "func_id"), (STORED_TABLES, "table_name")):
-        assert max(Counter(_values(store.read(table), name)).values()) == 1
+
+    served = [request for request, *_ in data.served(table=True, names=True, chunk=True)]
+    names = Counter(name for request in served for name in brute_force.output_names(request))
+    assert max(names.values()) > 1
+    assert Counter(_values(store.read_changes(CATALOG), "func_id")) == names
+    assert len(set(_values(store.read_changes(CATALOG), "tsuid"))) == names.total()
+    owners = {row["request_id"]: row["table_name"] for row in rows_of(store.read_changes(STORED_TABLES))}
+    assert owners == {request["request_id"]: request["table_name"] for request in served}
 
     version = store.version
     run_requests(store)
     assert Store(spark, awkward_dir, str(tmp_path)).version == version
 
 
+def test_jobs_that_share_a_store_each_give_their_own_answer(spark, awkward_dir, tmp_path):
+    data = brute_force.Tables(awkward_dir)
+    for job in ("reduce_znormalised", "publish_variance_tables", "publish_output_series", "reduce_znormalised"):
+        work_out, key = brute_force.EXPECTED[job]
+        assert_same_rows(rows_of(getattr(reduction, job)(spark, awkward_dir, str(tmp_path))), list(work_out(data)), key)
+    stored = _values(Store(spark, awkward_dir, str(tmp_path)).read_changes(STORED_TABLES), "table_name")
+    assert sorted(stored) == sorted(request["table_name"] for request, *_ in data.served(table=True))
+
+
+def test_a_second_job_finds_published_names_taken_until_they_are_freed(spark, awkward_dir, tmp_path):
+    reduction.reduce_all_requests(spark, awkward_dir, str(tmp_path))
+    store = Store(spark, awkward_dir, str(tmp_path))
+    delete(store, store.read(OUTPUT_SERIES).where("request_id = 100"))
+    for _ in range(2):
+        drop_tables(store, spark.sql("SELECT 't_plant_1' AS table_name"))
+    assert store.version == 3 and store.read(VARIANCE_TABLES).where("request_id = 100").isEmpty()
+
+    centred = rows_of(reduction.reduce_centred(spark, awkward_dir, str(tmp_path)))
+    expected = brute_force.reduce_centred(brute_force.tables_in(awkward_dir))
+    assert_same_rows(centred, [row for row in expected if row["request_id"] == 100], ["pc_id", "ts"])
+    assert centred
+
+
 def test_the_queue_equals_running_the_requests_one_after_another(spark, data_dir, tmp_path):
     data = brute_force.tables_in(data_dir)
     viable = {request["request_id"] for request, *_ in data.served(chunk=True)}

@@ -27,6 +27,7 @@ def test_dates_are_plain_integers_that_fit(spark):
 
 def test_periods_are_decimals_cut_toward_zero(spark):
     cases = {"1000.7": 1000, " 10e2 ": 1000, "-1.9": -1, ".7": 0, "5.": 5, "+1E-999999999": 0, f"{LARGEST}.9": LARGEST}
+    cases |= {f"0.{'9' * 20}": 0, f"-1.{'9' * 40}": -1, f"{'9' * 30}e-29": 9, "0.00123e+5": 123, f"{'0' * 50}7.5": 7}
     cases |= dict.fromkeys([None, ".", "NaN", "Infinity", "1d", "0x10", "1,5", "1e19", "1e999999999", f"{2**63}"])
     assert _evaluate(spark, expressions.parse_truncated("text"), cases) == list(cases.values())
 
@@ -54,11 +55,12 @@ def test_merged_moments_equal_those_of_all_rows(rows, cuts, offset):
     assert ((linalg.deviations(merged) == 0) == (rows == rows[0]).all(axis=0)).all()
 
 
-@pytest.mark.parametrize("scale", [1e-200, 1.0, 1e150])
+@pytest.mark.parametrize("scale", [1e-200, 1.0, 1e150, 5e307])
 def test_shares_do_not_depend_on_the_unit(scale):
     rows = np.array([[3.0, 0], [-3, 0], [0, 1], [0, -1]]) * scale
-    assert linalg.decompose(linalg.moments_of(rows)).shares == pytest.approx([0.9, 0.1])
-    assert linalg.decompose(linalg.moments_of(rows), standardise=True).shares == pytest.approx([0.5, 0.5])
+    for moments in (linalg.moments_of(rows), reduce(linalg.merge_moments, map(linalg.moments_of, rows[:, None]))):
+        assert linalg.decompose(moments).shares == pytest.approx([0.9, 0.1])
+        assert linalg.decompose(moments, standardise=True).shares == pytest.approx([0.5, 0.5])
 
 
 def test_near_ties_go_to_the_first():

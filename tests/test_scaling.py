@@ -12,11 +12,11 @@ from eigentide.operators.assembly import list_blocks
 from eigentide.operators.graphs import connected_components
 from eigentide.operators.joins import attach, join_totals, measure
 from eigentide.operators.ordering import number_by_time
-from eigentide.plans import preparation
+from eigentide.plans import analysis, preparation
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, POINTS
 from tests import brute_force
-from tests.support import assert_same_rows, configured, frame_of, rows_of
+from tests.support import assert_same_rows, configured, executed_plans, frame_of, rows_of
 
 
 @pytest.fixture
@@ -54,6 +54,19 @@ def test_a_hot_key_is_spread_over_partitions(spark, as_if_huge, skewed):
         assert _largest_share(number_by_time(skewed.withColumn("ts", F.expr("ts * 100")), ["key"])) < 0.2
 
 
+def test_a_light_key_with_very_many_matches_is_spread_too(spark, as_if_huge):
+    facts = spark.range(20_000).selectExpr("id % 100 AS key", "id AS ts")
+    lookup = spark.range(2100).selectExpr("if(id < 100, id, 0) AS key", "id AS list_id")
+    with configured(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}):
+        assert _largest_share(attach(facts, lookup, ["key"])) < 0.2
+
+
+def test_the_log_is_read_twice_even_with_split_lists_and_no_broadcast(spark, awkward_dir, as_if_huge):
+    with executed_plans(spark) as plans:
+        analysis.denoise_series(spark, awkward_dir).write.format("noop").mode("append").save()
+    assert sum(plan.count("ts_points.parquet") for plan in plans) == 2
+
+
 @pytest.mark.parametrize("limit, shuffled_by", [(160_000, []), (80_000, ["ShuffledHash"]), (8_000, ["SortMerge"])])
 def test_a_lookup_is_held_in_memory_only_below_the_limit(spark, skewed, capsys, limit, shuffled_by):
     lookup = measure(spark.range(100).selectExpr("id AS key", "array_repeat(array_repeat(1D, 10), 10) AS matrix"))
@@ -105,6 +118,6 @@ def test_a_saved_model_brings_its_own_order_of_series(spark, awkward_dir):
     with store.transaction() as draft:
         fitted = saved_models.fit_on_early_rows(list_blocks(log, lists), lists, Fraction(1, 2), 2)
         models = draft.replace(saved_models.SAVED_MODELS, fitted)
-    projected = saved_models.project_later_rows(saved_models.blocks_after_training(log, models), models, 2)
+    projected = saved_models.project_later_rows(log, models, 2)
     expected = brute_force.project_with_saved_model(brute_force.tables_in(awkward_dir))
     assert_same_rows(rows_of(projected), list(expected), ["list_id", "ts"])

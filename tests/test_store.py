@@ -9,7 +9,7 @@ import pytest
 
 from eigentide import Store
 from eigentide.errors import ConcurrentWrite
-from eigentide.operators.housekeeping import REJECTED_UPLOADS, drop_table
+from eigentide.operators.housekeeping import REJECTED_UPLOADS
 from eigentide.operators.metadata import REFUSED_CHANGES
 from eigentide.operators.points import QUARANTINED_POINTS, current_points
 from eigentide.plans import maintenance
@@ -37,7 +37,7 @@ def test_writes_become_visible_together_or_not_at_all(spark, tmp_path):
         raise KeyError
     for list_id, worn in ((2, 0), (3, 0), (2, 1)):
         with store.transaction() as draft:
-            draft.upsert(LABELS, frame_of(spark, LABELS, [(list_id, worn, "test")]))
+            draft.merge(LABELS, frame_of(spark, LABELS, [(list_id, worn, "test")]))
 
     reopened = Store(spark, target=str(shutil.copytree(tmp_path, tmp_path.with_suffix(".copy"))))
     assert reopened.version == 3 and all(".copy" in file for file in reopened.read(LABELS).inputFiles())
@@ -88,11 +88,14 @@ def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert _contents(Store(spark, awkward_dir, str(tmp_path))) == once
 
 
-def test_dropping_a_table_frees_exactly_its_name(spark, awkward_dir):
-    store = Store(spark, awkward_dir)
-    for name in ("limits", "BROKEN"):
-        drop_table(store, name)
-    assert [row["table_name"] for row in rows_of(store.read(STORED_TABLES))] == ["broken"]
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    store = Store(spark, target=str(tmp_path))
+    for list_id in range(9):
+        with store.transaction() as draft:
+            draft.append(LABELS, frame_of(spark, LABELS, [(list_id, 0, "train")]))
+    assert len(store.folders(LABELS)) == 2
+    assert sorted(row["list_id"] for row in rows_of(store.read(LABELS))) == list(range(9))
+    assert store.at(3).read(LABELS).count() == 3
 
 
 def test_an_import_changes_only_the_series_that_it_names(spark, awkward_dir, tmp_path):
@@ -117,7 +120,7 @@ def test_what_is_set_aside_is_on_record(spark, awkward_dir, tmp_path):
     maintenance.upsert_metadata(spark, awkward_dir, str(tmp_path))
     store = Store(spark, awkward_dir, str(tmp_path))
     reasons = Counter(row["reason"] for row in rows_of(store.read(QUARANTINED_POINTS)))
-    assert reasons == {"null": 4, "nan": 2, "infinite": 11}
+    assert reasons == {"null": 5, "nan": 2, "infinite": 11}
     assert sorted(row["change_id"] for row in rows_of(store.read(REFUSED_CHANGES))) == [-2, 1, 5]
 
 

@@ -1,6 +1,11 @@
 """Streams beyond their final results: batch by batch, after a crash, and over many batches."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,12 +13,91 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eigentide import Store
-from eigentide.sources.tables import LISTS, POINTS
-from eigentide.streaming.models import ADAPTIVE_MODELS, AdaptiveScores, match_axes
+from eigentide.plans import equivalent_sql
+from eigentide.plans.streams import refit_after_new_writes
+from eigentide.settings import STATE_BUCKETS
+from eigentide.sources.tables import LISTS, METADATA, POINTS
+from eigentide.streaming.adaptive import ADAPTIVE_MODELS, AdaptiveScores, match_axes
+from eigentide.streaming.alignment import AlignmentStatus
+from eigentide.streaming.models import LIVE_VARIANCE, ExplainedVariance, FixedScores
 from eigentide.streaming.points import PointStore, SeriesExtents
+from eigentide.streaming.rows import FeatureRows, HourlyCompleteness
 from eigentide.streaming.runner import follow, replay
 from eigentide.streaming.state import LiveTable
-from tests.support import NOON, arrow_table, frame_of, rows_of, write_table
+from tests import brute_force
+from tests.brute_force import DAY
+from tests.support import NOON, arrow_table, assert_same_rows, configured, frame_of, rows_of, run_sql, write_table
+
+ROW = ("list_id", "ts")
+
+
+def _by_sql(job):
+    return lambda so_far, whole: run_sql(so_far, equivalent_sql(job)).to_pylist()
+
+
+def _by_brute_force(work_out):
+    def expected(so_far, whole):
+        log = pq.read_table(so_far / "ts_points.parquet").sort_by("write_id").to_pylist()
+        return list(work_out(whole, whole.current(log)))
+
+    return expected
+
+
+def _fixed_scores(whole, points):
+    for list_id, _, all_rows in whole.matrices(3):
+        times, rows = whole.matrix(list_id, points=points)
+        scores = (brute_force.scores(brute_force.fit(all_rows), rows, pc) for pc in range(2 if times else 0))
+        yield from (dict(list_id=list_id, ts=ts, pc_1=first, pc_2=second) for ts, first, second in zip(times, *scores))
+
+
+STREAMS = {
+    PointStore: (_by_sql("stream_point_store"), ("tsuid", "ts")),
+    SeriesExtents: (_by_sql("stream_series_metadata"), ("tsuid",)),
+    FeatureRows: (_by_sql("stream_feature_rows"), ROW),
+    HourlyCompleteness: (_by_sql("stream_hourly_completeness"), ("list_id", "hour_ts")),
+    AlignmentStatus: (_by_sql("stream_alignment_status"), ("list_id",)),
+    FixedScores: (_by_brute_force(_fixed_scores), ROW),
+    ExplainedVariance: (_by_brute_force(brute_force.stream_explained_variance), ("list_id", "pc_id")),
+    AdaptiveScores: (_by_brute_force(brute_force.stream_adaptive_scores), ROW),
+}
+
+
+@pytest.fixture(scope="module")
+def stream_runs(spark, awkward_dir, tmp_path_factory):
+    """For every stream, its result after each of three batches in no order, and the tables delivered by then."""
+
+    def run(job, home):
+        store, states = Store(spark.newSession(), awkward_dir, str(home / "store")), []
+        rows = pq.read_table(f"{awkward_dir}/{job.source.name}.parquet")
+        inbox = home / "tables" / f"{job.source.name}.parquet"
+        inbox.mkdir(parents=True)
+        for table in (LISTS, METADATA):
+            shutil.copytree(f"{awkward_dir}/{table.name}.parquet", inbox.with_stem(table.name))
+        for low, high in pairwise(len(rows) * tenths // 10 for tenths in (0, 7, 9, 10)):
+            pq.write_table(rows[low:high], inbox / f"{low}.parquet")
+            follow(job, store, str(inbox)).awaitTermination()
+            states.append((rows_of(job.result(store)), shutil.copytree(inbox.parent, home / f"until_{high}")))
+        return states
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job(), tmp_path_factory.mktemp("stream")) for job in reversed(STREAMS)}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_is_current_after_each_batch(stream_runs, awkward_dir, job):
+    expected, key = STREAMS[job]
+    for result, so_far in stream_runs[job].result():
+        assert result
+        assert_same_rows(result, expected(so_far, brute_force.tables_in(awkward_dir)), key)
+
+
+def _apply(job, store, writes):
+    with store.transaction() as draft:
+        job.apply(draft, frame_of(store.spark, POINTS, writes))
+
+
+def _writes(rows, tsuids="xyz", written_at=NOON):
+    return [(3 * ts + at, tsuids[at], ts, row[at], written_at) for ts, row in rows.items() for at in range(3)]
 
 
 def _deliver(folder, name, writes):
@@ -56,12 +140,55 @@ def test_a_stream_that_fails_inside_a_batch_resumes_with_that_batch(spark, tmp_p
     assert store.version == 3
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
-    for number in range(6):
-        _deliver(tmp_path / "ts_points.parquet", number, [(10 - number, "a", number // 3, float(number))])
-    store = Store(spark, str(tmp_path), str(tmp_path / "store"))
-    assert sorted(map(tuple, replay(PointStore(), store).collect())) == [("a", 0, 10, 0.0), ("a", 1, 7, 3.0)]
-    assert store.version == 3 and not (tmp_path / "store" / "landing").exists()
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_has_the_same_batches_for_any_files_and_doubles_nothing_when_run_again(spark, tmp_path, n_files):
+    write_table(tmp_path, POINTS, [(10 - at, "a", at // 3, float(at), NOON) for at in range(6)], n_files)
+    for _ in range(2):
+        store = Store(spark, str(tmp_path), str(tmp_path / "store"))
+        assert sorted(map(tuple, replay(PointStore(), store).collect())) == [("a", 0, 10, 0.0), ("a", 1, 7, 3.0)]
+        landed = {part.name: len(pq.read_table(part)) for part in tmp_path.glob("store/streams/*/landing/*")}
+        assert (store.version, landed) == (3, {"until_6": 2, "until_8": 2, "until_10": 2})
+
+    _deliver(tmp_path / "ts_points.parquet", "later", [(11, "a", 1, 9.0)])
+    assert replay(PointStore(), store).where("ts = 1").first().val == 9.0
+    assert store.version == 4
+
+
+def test_a_batch_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    write_table(tmp_path, LISTS, [(number, str(number), [{"tsuid": str(number)}]) for number in range(20)])
+    store, job = Store(spark, str(tmp_path), str(tmp_path / "store")), FeatureRows()
+    job.prepare(store)
+    with configured(spark, {STATE_BUCKETS.key: 4}):
+        _apply(job, store, [(1, str(number), days * DAY, 1.0, NOON) for number in range(20) for days in (0, 100, 200)])
+
+    # Files of other partitions are made unreadable on purpose.
+    cell_files = list(Path(store.target).glob("live_cells/*/bucket=*/period=*/*.parquet"))
+    the_cell = [("list_id", "=", 7), ("ts", "=", 0)]
+    others = [file for file in cell_files if not len(pq.read_table(file, filters=the_cell))]
+    assert (len(cell_files), len(others)) == (12, 11)
+    for file in others:
+        file.write_bytes(b"unreadable")
+    _apply(job, store, [(2, "7", 0, 5.0, NOON)])
+    assert job.result(store).where("list_id = 7 AND ts = 0").first().features == [5.0]
+
+
+def test_a_later_delivery_refits_only_the_lists_that_it_touches(spark, tmp_path):
+    random, store_dir = np.random.default_rng(6), str(tmp_path / "store")
+    lists = [(number, names, [{"tsuid": name} for name in names]) for number, names in enumerate(("abc", "xyz"))]
+    write_table(tmp_path, LISTS, lists)
+    early = dict(enumerate(random.normal(size=(20, 3))))
+    write_table(tmp_path, POINTS, _writes(early, "abc") + _writes(early))
+    refit_after_new_writes(spark, str(tmp_path), store_dir)
+
+    later = _writes({100: [9.0, -9.0, 0.0]}, written_at=datetime(2024, 8, 2))
+    pq.write_table(arrow_table(POINTS, later), tmp_path / "ts_points.parquet" / "later.parquet")
+    result = rows_of(refit_after_new_writes(spark, str(tmp_path), store_dir, delivered_at="2024-08-01"))
+    sizes = {(row["stage"], row["list_id"]): row["n_rows"] for row in result}
+    assert sizes == {("first", 0): 20, ("first", 1): 20, ("updated", 0): 20, ("updated", 1): 21}
+    written = LIVE_VARIANCE.scan(Store(spark, str(tmp_path), f"{store_dir}/refit"))
+    assert sorted(row["list_id"] for row in rows_of(written)) == [0, 1, 1]
+    with pytest.raises(ValueError, match="already holds"):
+        refit_after_new_writes(spark, str(tmp_path), store_dir, delivered_at="2024-07-15")
 
 
 def test_a_batch_that_spark_repeats_is_applied_once(spark, tmp_path):
@@ -103,15 +230,13 @@ def test_adaptive_scores_follow_a_turning_signal_without_flipping(spark, tmp_pat
     for batch, (degrees, height) in enumerate([(0, 1), (-30, 60), (-65, 60), (-100, 60)]):
         cos, sin = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
         values = random.normal(size=(height, 3)) * [5, 1, 0.01] @ [[cos, sin, 0], [-sin, cos, 0], [0, 0, 1]]
-        fresh = {batch * 20 * 86_400_000 + i: row for i, row in enumerate(values)}
-        writes = [(3 * ts + i, "xyz"[i], ts, row[i], NOON) for ts, row in fresh.items() for i in range(3)]
-        with store.transaction() as draft:
-            job.apply(draft, frame_of(spark, POINTS, writes))
+        fresh = {batch * 20 * DAY + i: row for i, row in enumerate(values)}
+        _apply(job, store, _writes(fresh))
         rows |= fresh
         if batch == 0:
             assert job.result(store).isEmpty()
             continue
-        (model,) = rows_of(ADAPTIVE_MODELS.read(store))
+        (model,) = rows_of(ADAPTIVE_MODELS.read(store).where(f"day_ts = {min(fresh)}").select("model.*"))
         assert np.dot(model["axes"][0], [cos, sin, 0]) > 0.98
         scores = {row["ts"]: row for row in rows_of(job.result(store))}
         assert scores.keys() == rows.keys()
@@ -121,6 +246,15 @@ def test_adaptive_scores_follow_a_turning_signal_without_flipping(spark, tmp_pat
             assert [scores[ts]["pc_1"], scores[ts]["pc_2"]] == pytest.approx(model["axes"] @ (row - model["mean"]))
 
 
+def test_a_stray_row_years_later_is_scored_by_the_last_model(spark, tmp_path):
+    write_table(tmp_path, LISTS, [(1, "stray", [{"tsuid": name} for name in "xyz"])])
+    store, job, values = Store(spark, str(tmp_path)), AdaptiveScores(), np.random.default_rng(5).normal(size=(51, 3))
+    job.prepare(store)
+    _apply(job, store, _writes(dict(zip([*range(50), 730 * DAY], values))))
+    scores = [[row["pc_1"], row["pc_2"]] for row in rows_of(job.result(store).orderBy("ts"))]
+    assert scores == pytest.approx((values - values[:50].mean(axis=0)) @ brute_force.fit(values[:50]).axes[:2].T)
+
+
 def test_axes_keep_their_number_and_sign_when_their_variances_cross():
     previous = np.eye(3)[:2]
     swapped = np.array([[0.1, -0.99, 0], [-0.99, -0.1, 0]])
