@@ -31,9 +31,9 @@ def annotate(frame: DataFrame, function: Callable[[pa.Array], Columns], schema:
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = (_as_batch(function(values[span]), layout) for span in _spans(values))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (_as_batch(function(values[span]), layout).to_struct_array() for span in _spans(values))
 
     # Were the function declared deterministic, a later filter on its result would evaluate it a second time.
     result = F.arrow_udf(run, fields).asNondeterministic()(column)

@@ -76,9 +76,8 @@ def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: st
     One row per document, with its ids, their number n_pieces, and round_trip if they decode to its text.
     """
     model = tokenizer_file(SENTENCE_PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(Store(spark, data_dir).read(DOCUMENTS), model)
-    decoded = sentence_pieces.decode_pieces(encoded, model)
-    return decoded.selectExpr("doc_id", "ids", "array_size(ids) AS n_pieces", "decoded <=> text AS round_trip")
+    encoded = sentence_pieces.encode_pieces(Store(spark, data_dir).read(DOCUMENTS), model, verify=True)
+    return encoded.selectExpr("doc_id", "ids", "array_size(ids) AS n_pieces", "round_trip")
 
 
 def export_token_files(

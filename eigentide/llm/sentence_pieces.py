@@ -34,20 +34,23 @@ _BETWEEN_WORDS, _AFTER_ANY_TEXT = b"\xfe", b"\xff"
 _INDEXED_AT_ONCE = 1 << 18
 
 
-def encode_pieces(documents: DataFrame, model_path: str, follow_merges: bool = True) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, follow_merges: bool = True, verify: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of each ``text`` under a local SentencePiece model file that has byte fallback.
 
     Leave ``follow_merges`` on for a byte-pair model and turn it off for a unigram model, where of two equally good
     paths the one with the longer last piece wins. A null text gives null, an empty one no ids. Each row is encoded
     on its own, whatever its length; other columns pass through, and an existing ``ids`` is replaced.
+
+    With ``verify``, each task also decodes its ids and adds ``round_trip``: whether that gives the text back.
     """
     model = _share(documents.sparkSession, model_path, follow_merges)
 
     def encode(texts: pa.Array) -> Columns:
         ids, offsets = model().encode(texts)
-        return {"ids": pc.if_else(texts.is_valid(), nest(ids.view(np.int32), offsets), None)}
+        lists = pc.if_else(texts.is_valid(), nest(ids.view(np.int32), offsets), None)
+        return {"ids": lists, "round_trip": verify and pc.equal(model().decode(lists), texts).fill_null(True)}
 
-    return annotate(documents, encode, "ids array<int>")
+    return annotate(documents, encode, "ids array<int>" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

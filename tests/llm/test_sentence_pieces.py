@@ -60,6 +60,12 @@ def test_rows_round_trip_on_spark(spark):
     assert decode_pieces(encode_pieces(documents_of(spark, []), model), model).isEmpty()
 
 
+def test_verifying_marks_the_texts_that_do_not_come_back(spark):
+    documents = documents_of(spark, ["plain words", None, "", f"a{SPACE_MARK}b"])
+    verified = encode_pieces(documents, tokenizer_file(SENTENCE_PIECE_MODEL), verify=True)
+    assert [row["round_trip"] for row in rows_of(verified)] == [True, True, True, False]
+
+
 def test_odd_ids_decode_to_defined_text():
     word, half_a_letter = library().encode("word"), library().piece_to_id("<0xC3>")
     lists = pa.array([[1, *word, 2], [*word, None, -5, 10**6], [*word, half_a_letter], None], pa.list_(pa.int32()))
