@@ -20,7 +20,9 @@ Built = TypeVar("Built")
 Columns = Mapping[str, Sequence]
 
 # The text that is worked on at once. Temporary arrays take some tens of times this.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def annotate(frame: DataFrame, function: Callable[[pa.Array], Columns], schema: str, column: str = "text") -> DataFrame:
@@ -28,6 +30,7 @@ def annotate(frame: DataFrame, function: Callable[[pa.Array], Columns], schema:
 
     Columns of the same names are replaced. All others stay as they are and never leave the JVM.
     """
+    _bound_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -134,6 +137,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send one slice at a time, unless the session says otherwise. It holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def _spans(values: pa.Array) -> list[slice]:
     """Slices that exceed ``SLICE_BYTES`` by one value at most. No value is ever cut."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -145,6 +154,7 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _stream(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
+    _bound_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from eigentide.llm.batches import offsets_of, pack, per_worker, unpack
+from eigentide.llm.words import hash_words
 
 # Token ids travel between operators as binary values in this layout.
 ID_TYPE = np.dtype("<u4")
@@ -23,6 +25,7 @@ _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _BLANKS, _STOPS = b" \n", b".,;:!?#*$%&"
 _WORDS_PER_CALL = 256
+_CACHE_SLOTS = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,14 +59,15 @@ class CachingEncoder:
     """Cuts texts into words, has ``encode_words`` encode those not seen before, and strings the ids together.
 
     With ``by_word`` off, for vocabularies whose tokens may span words, each text counts as one word.
+
+    The cache is two Arrow arrays and a table from hashes to their places. It is emptied when it exceeds ``max_bytes``.
     """
 
-    MAX_WORDS = 1_000_000
-    MAX_WORD_BYTES = 40
+    max_bytes = 48 << 20
 
     def __init__(self, encode_words: Callable[[np.ndarray], Encoded], by_word: bool):
         self._encode_words, self._by_word = encode_words, by_word
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """The ids of the texts, each followed by ``end_id`` if one is given. Null counts as empty."""
@@ -81,20 +85,22 @@ class CachingEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(found, None))
+        if self._words.nbytes + self._ids.nbytes > self.max_bytes:
+            self._forget()
+        slots = hash_words(vocabulary) % _CACHE_SLOTS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), vocabulary))
         if len(new):
-            found[new] = pack(*self._encode_words(words[new])).to_numpy(zero_copy_only=False)
-            self._remember(words[new], found[new])
-        return pa.array(found, pa.large_binary())
-
-    def _remember(self, words: np.ndarray, encoded: np.ndarray) -> None:
-        # Frequent words turn up early, so the latest arrivals are the ones to go.
-        if len(self._known) > self.MAX_WORDS:
-            while len(self._known) > self.MAX_WORDS * 3 // 4:
-                self._known.popitem()
-        self._known.update(pair for pair in zip(words, encoded) if len(pair[0]) <= self.MAX_WORD_BYTES)
+            words = vocabulary.take(new)
+            ids = pack(*self._encode_words(words.to_numpy(zero_copy_only=False)))
+            self._places[slots[new]] = places[new] = len(self._words) + np.arange(len(new))
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        """Free slots lead to the first place, which holds the empty word."""
+        self._places = np.zeros(_CACHE_SLOTS, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> tuple[Callable[[], CachingEncoder], int]:

@@ -44,7 +44,8 @@ def mixed_corpus():
     at_the_limit = [" ".join(numbers), " ".join(numbers[:89]), " ".join(numbers[16:])]
     passage_sharers = [f"{prose(3, 80)} {prose(seed, 12)}" for seed in range(100, 130)]
     long_text = prose(4, 30_000)
-    variants = ["One  TWO\nthree\tfour", "one two three", "É b c d e", "é b c d e", long_text, edited(long_text, 0, 50)]
+    variants = ["One  TWO\nthree\tfour", "one two three", "É b c d e", "é b c d e"]
+    variants += [long_text, edited(long_text, 0, 50)]
     return [*chain[::2], *crowd, *ODD_TEXTS, *ODD_TEXTS, *at_the_limit, *passage_sharers, *variants, *chain[1::2]]
 
 

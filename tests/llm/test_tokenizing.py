@@ -39,7 +39,7 @@ def test_ids_equal_those_of_whole_texts(name, texts):
 
 def test_a_full_cache_changes_nothing():
     encoder = library_encoder(Path(tokenizer_file(BYTE_LEVEL_TOKENIZER)).read_text())
-    encoder.MAX_WORDS = 20
+    encoder.max_bytes = 1000
     for seed in range(4):
         assert_same_ids(encoder, both_ways(BYTE_LEVEL_TOKENIZER)[1], [prose(seed, 200)])
 
