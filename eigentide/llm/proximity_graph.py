@@ -10,33 +10,55 @@ NONE = -1
 # Searches start from the first few points, so that a tight cluster around one of them cannot trap them.
 N_ENTRIES = 16
 
-_NUMBERS_AT_ONCE = 1 << 20
+# The vectors of one step should stay in a core's cache. Searches also hold a mark per target and point.
+_BYTES_AT_ONCE = 2 << 20
+_MARKS_AT_ONCE = 32 << 20
+
+# A free place in a beam: it sorts last, and counts as expanded.
+_VACANT = np.iinfo(np.int64).max
 
 
 def build_graph(points: np.ndarray, degree: int, beam_width: int, alpha: float) -> np.ndarray:
     """Insert distinct points in the given order, in batches that never outnumber the points already in.
 
     A greedy search for each new point proposes its neighbours, and pruning keeps up to ``degree``. Those get an
-    edge back and are pruned in turn. One more edge leads from every point to the next, so all can be reached.
+    edge back, and are pruned in turn whenever they have half as many again, and at the end. One more edge leads from
+    every point to the next, so all can be reached.
     """
-    graph = np.full((len(points), degree), NONE)
-    n_inserted = 1
+    points, room = _narrowed(points), degree + degree // 2
+    graph = np.full((len(points), room), NONE)
+
+    def offer(nodes: np.ndarray, edges: np.ndarray, most: int) -> None:
+        edges = _compacted(np.hstack([graph[nodes], edges]))
+        overfull = (edges != NONE).sum(axis=1) > most
+        edges[overfull, :degree] = robust_prune(points, nodes[overfull], edges[overfull], degree, alpha)
+        edges[overfull, degree:] = NONE
+        graph[nodes] = edges[:, :room]
+
+    n_inserted, every_node = 1, np.arange(len(points))
     while n_inserted < len(points):
-        new = np.arange(n_inserted, min(len(points), n_inserted + min(n_inserted, len(points) // 16 + 1)))
-        proposed, _ = beam_search(points[:n_inserted], graph, points[new], beam_width)
-        graph[new] = robust_prune(points, new, proposed, degree, alpha)
-        targets, incoming = _incoming_edges(new, graph[new])
-        graph[targets] = robust_prune(points, targets, np.hstack([graph[targets], incoming]), degree, alpha)
+        new = every_node[n_inserted : n_inserted + min(n_inserted, len(points) // 16 + 1)]
+        offer(new, beam_search(points[:n_inserted], graph, points[new], beam_width), most=0)
+        offer(*_incoming_edges(new, graph[new, :degree]), most=room)
         n_inserted += len(new)
-    following = np.roll(np.arange(len(points)), -1)[:, None]
-    return np.hstack([graph, np.where((graph == following).any(axis=1, keepdims=True), NONE, following)])
+    offer(every_node, graph[:, :0], most=degree)
+    kept, following = graph[:, :degree], np.roll(every_node, -1)[:, None]
+    return np.hstack([kept, np.where((kept == following).any(axis=1, keepdims=True), NONE, following)])
+
 
+def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
+    """For each target, the ``width`` nearest points found. Their order holds to about nine digits of the distance."""
+    step = max(1, min(_BYTES_AT_ONCE // (graph.shape[1] * points[0].nbytes), _MARKS_AT_ONCE // len(points)))
+    return np.vstack([_search(points, graph, targets[low : low + step], width) for low in range(0, len(targets), step)])
 
-def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """For each target, the ``width`` nearest points found, nearest first, and their distances."""
-    step = max(1, min(_NUMBERS_AT_ONCE // (graph.shape[1] * points.shape[1]), 32 * _NUMBERS_AT_ONCE // len(points)))
-    found = [_search(points, graph, targets[low : low + step], width) for low in range(0, len(targets), step)]
-    return tuple(np.vstack(parts) for parts in zip(*found))
+
+def distances_to(points: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The distance from each target to every point in its row of ``chosen``; infinite for ``NONE``."""
+    distances = np.empty(chosen.shape, points.dtype)
+    step = max(1, _BYTES_AT_ONCE // (chosen.shape[1] * points[0].nbytes))
+    for low in range(0, len(chosen), step):
+        distances[low : low + step] = _squares(_spokes(points, chosen[low : low + step], targets[low : low + step]))
+    return np.where(chosen == NONE, np.inf, distances)
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
@@ -45,66 +67,95 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, deg
     Going outwards, a candidate is skipped if a nearer, kept one is closer to it than the node is. Places left are
     then filled under a relaxed rule, which skips it only if the kept one is ``alpha`` times closer.
     """
-    step = max(1, _NUMBERS_AT_ONCE // (offered.shape[1] * max(offered.shape[1], points.shape[1])))
-    pruned = np.full((len(nodes), degree), NONE)
+    offered, n_offered = _compacted(offered), np.maximum((offered != NONE).sum(axis=1), 1)
+    most = n_offered.max(initial=1)
+    step = max(1, _BYTES_AT_ONCE // (most * max(most, points.shape[1]) * points.itemsize))
+    pruned, by_count = np.full((len(nodes), degree), NONE), np.argsort(n_offered, kind="stable")
     for low in range(0, len(nodes), step):
-        kept = _prune(points, nodes[low : low + step], offered[low : low + step], degree, alpha)
-        pruned[low : low + step, : kept.shape[1]] = kept
+        rows = by_count[low : low + step]
+        kept = _prune(points, points[nodes[rows]], offered[rows, : n_offered[rows[-1]]], degree, alpha)
+        pruned[rows, : kept.shape[1]] = kept
     return pruned
 
 
-def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each beam's nearest unexpanded point until it has none."""
-    beams, distances = np.full((len(targets), width), NONE), np.full((len(targets), width), np.inf)
-    # The extra last column stands for NONE.
-    seen, waiting = np.zeros((2, len(targets), len(points) + 1), bool)
-    seen[:, NONE] = True
-    active = np.arange(len(targets))
+def _narrowed(points: np.ndarray) -> np.ndarray:
+    """The points in single precision, if that changes none of them and has the range for their distances."""
+    sizes = np.abs(points).max(axis=1)
+    if 1e-9 < sizes.min() and sizes.max() < 1e9 and (points.astype(np.float32) == points).all():
+        return points.astype(np.float32)
+    return points
+
+
+def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
+    """Expand each beam's nearest unexpanded point until it has none.
+
+    A place in a beam is one integer, so that a plain sort keeps the beam in order. From the highest bit down it holds
+    the leading bits of the distance, the point, and whether that has been expanded.
+    """
+    low_bits = (2 << len(points).bit_length()) - 1
+    # Each target has a mark for NONE, and then one per point.
+    n_marks = 1 + len(points)
+    unseen = np.ones(len(targets) * n_marks, bool)
+    unseen[::n_marks] = False
+    active, (beams, finished) = np.arange(len(targets)), np.full((2, len(targets), width), _VACANT)
     offered = np.tile(np.arange(min(N_ENTRIES, len(points))), (len(targets), 1))
     while len(active):
-        is_new = ~seen[active[:, None], offered]
-        searches, nodes = np.repeat(active, is_new.sum(axis=1)), offered[is_new]
-        seen[searches, nodes] = waiting[searches, nodes] = True
+        marks = offered + (active[:, None] * n_marks + 1)
+        fresh = np.flatnonzero(unseen.take(marks))
+        unseen[marks.take(fresh)] = False
+        nodes = offered.take(fresh)
         gaps = points.take(nodes, axis=0)
-        gaps -= targets.take(searches, axis=0)
-        measured = np.full(offered.shape, np.inf)
-        measured[is_new] = np.einsum("ij,ij->i", gaps, gaps)
-
-        pooled = np.hstack([distances[active], measured])
-        nearest = np.argsort(pooled, axis=1)[:, :width] + np.arange(len(active))[:, None] * pooled.shape[1]
-        distances[active] = pooled.take(nearest)
-        beams[active] = np.hstack([beams[active], np.where(is_new, offered, NONE)]).take(nearest)
-
-        is_waiting = waiting[active[:, None], beams[active]]
-        goes_on = is_waiting.any(axis=1)
-        active = active[goes_on]
-        expanded = beams[active, is_waiting[goes_on].argmax(axis=1)]
-        waiting[active, expanded] = False
-        offered = graph[expanded]
-    return beams, distances
-
-
-def _prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    rows = np.arange(len(nodes))[:, None]
+        gaps -= targets.take(active.take(fresh // offered.shape[1]), axis=0)
+        entrants = np.full(offered.size, _VACANT)
+        entrants[fresh] = _squares(gaps).astype(np.float64).view(np.int64) & ~low_bits | nodes << 1
+        beams = np.sort(np.hstack([beams, entrants.reshape(offered.shape)]))[:, :width]
+
+        nearest = np.arange(len(active)), (beams & 1).argmin(axis=1)
+        expanded = beams[nearest]
+        beams[nearest] = expanded | 1
+        goes_on = expanded & 1 == 0
+        if not goes_on.all():
+            finished[active] = beams
+            active, beams, expanded = active[goes_on], beams[goes_on], expanded[goes_on]
+        offered = graph.take((expanded & low_bits) >> 1, axis=0)
+    return np.where(finished == _VACANT, NONE, (finished & low_bits) >> 1)
+
+
+def _prune(points: np.ndarray, centres: np.ndarray, offered: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+    offered = np.take_along_axis(offered, np.argsort(distances_to(points, offered, centres), axis=1), axis=1)
     # Measured from the node, products stay accurate even in a cluster that is tiny and far from the origin.
-    spokes = points[offered] - points[nodes, None]
-    reach = np.einsum("ijk,ijk->ij", spokes, spokes)
-    outwards = np.argsort(np.where(offered == NONE, np.inf, reach), axis=1)
-    offered, spokes, reach = offered[rows, outwards], spokes[rows, outwards], reach[rows, outwards]
-    products = spokes @ spokes.transpose(0, 2, 1)
-
-    is_free, n_kept = offered != NONE, np.zeros(len(nodes), int)
-    nearest_kept = np.full(offered.shape, np.inf)
+    spokes = _spokes(points, offered, centres)
+    reach = _squares(spokes)
+    # How much further each candidate (last axis) is from another one than from the node.
+    detours = (-2 * spokes) @ spokes.transpose(0, 2, 1)
+    detours += reach[:, :, None]
+
+    # From here on the nodes are the last axis, so that every step outwards works on adjacent bytes.
+    is_kept, n_kept = np.zeros(offered.shape[::-1], bool), np.zeros(len(offered), int)
     for relaxation in (1.0, alpha**2):
-        for place in range(offered.shape[1]):
-            is_diverse = relaxation * nearest_kept[:, place] > reach[:, place]
-            takers = np.flatnonzero(is_diverse & is_free[:, place] & (n_kept < degree))
-            is_free[takers, place] = False
-            n_kept[takers] += 1
-            between = reach[takers, place, None] + reach[takers, place:] - 2 * products[takers, place, place:]
-            nearest_kept[takers, place:] = np.minimum(nearest_kept[takers, place:], between)
-    kept = np.where(is_free, NONE, offered)
-    return kept[rows, np.argsort(kept == NONE, axis=1, kind="stable")[:, :degree]]
+        covers = (detours <= (1 / relaxation - 1) * reach[:, None, :]).transpose(1, 2, 0).copy()
+        is_open = np.ascontiguousarray(offered.T != NONE) & ~is_kept
+        for place, kept_here in enumerate(is_kept):
+            takers = is_open[place] & (n_kept < degree)
+            kept_here |= takers
+            n_kept += takers
+            is_open[place:] &= ~(covers[place, place:] & kept_here)
+    return _compacted(np.where(is_kept.T, offered, NONE))[:, :degree]
+
+
+def _spokes(points: np.ndarray, chosen: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    spokes = points.take(chosen, axis=0)
+    spokes -= centres[:, None]
+    return spokes
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.vecdot(vectors, vectors)
+
+
+def _compacted(edges: np.ndarray) -> np.ndarray:
+    """Each row with its ``NONE`` moved to the end."""
+    return np.take_along_axis(edges, np.argsort(edges == NONE, axis=1, kind="stable"), axis=1)
 
 
 def _incoming_edges(sources: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

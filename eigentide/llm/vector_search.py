@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.llm.batches import Columns, as_lists, as_matrix, map_groups, nest, offsets_of
-from eigentide.llm.proximity_graph import NONE, beam_search, build_graph
+from eigentide.llm.proximity_graph import NONE, beam_search, build_graph, distances_to
 from eigentide.operators.joins import measure
 from eigentide.sources.scratch import scratch_table
 
@@ -101,12 +101,12 @@ def _search_shard(asked: pa.Table, nodes: pa.Table, k: int, beam_width: int) ->
     if not len(asked) or not len(nodes):
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     nodes = nodes.sort_by("node")
-    graph = as_matrix(nodes["neighbours"]).astype(np.int64)
-    beams, squares = beam_search(as_matrix(nodes["vector"]), graph, as_matrix(asked["vector"]), beam_width)
+    points, targets = as_matrix(nodes["vector"]), as_matrix(asked["vector"])
+    beams = beam_search(points, as_matrix(nodes["neighbours"]).astype(np.int64), targets, beam_width)
 
     # The query's own id can take the place of one node, or of one of a node's ids.
     first_ids = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
-    distances = np.sqrt(squares)
+    distances = np.sqrt(distances_to(points, beams, targets))
     best = np.lexsort((pc.list_element(first_ids, 0).to_numpy()[beams], distances))[:, : k + 1]
     beams, distances = np.take_along_axis(beams, best, 1), np.take_along_axis(distances, best, 1)
     asker, place = np.nonzero(beams != NONE)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from eigentide.llm.proximity_graph import NONE, build_graph, robust_prune
+from eigentide.llm.proximity_graph import NONE, beam_search, build_graph, robust_prune
 from eigentide.llm.vector_search import build_index
 from eigentide.sources.tables import EMBEDDINGS
 from tests.llm.corpus import with_clashes
@@ -49,6 +49,38 @@ def test_pruning_prefers_new_directions_and_relaxes_for_long_edges():
     assert robust_prune(points, np.array([0]), offered, 4, alpha=1.2).tolist() == [[1, 3, 4, NONE]]
 
 
+def pruned_one_by_one(points, node, offered, degree, alpha):
+    def distance(one, other):
+        return np.linalg.norm(points[one] - points[other])
+
+    outwards, kept = sorted(set(offered) - {NONE}, key=lambda other: distance(node, other)), set()
+    for factor in (1, alpha):
+        for place, candidate in enumerate(outwards):
+            nearer = kept.intersection(outwards[:place])
+            is_diverse = all(factor * distance(other, candidate) > distance(node, candidate) for other in nearer)
+            if is_diverse and len(kept) < degree:
+                kept.add(candidate)
+    return [other for other in outwards if other in kept] + [NONE] * (degree - len(kept))
+
+
+def test_pruning_many_nodes_at_once_equals_pruning_each_alone():
+    rng = np.random.default_rng(2)
+    points, nodes = rng.standard_normal((200, 6)), np.arange(60)
+    offered = np.array([rng.choice(np.arange(60, 200), 30, replace=False) for _ in nodes])
+    offered[rng.random(offered.shape) < nodes[:, None] / 59] = NONE
+    expected = [pruned_one_by_one(points, node, row, 8, 1.2) for node, row in zip(nodes, offered.tolist())]
+    assert robust_prune(points, nodes, offered, 8, 1.2).tolist() == expected
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_single_precision_vectors_are_found_at_any_scale(scale):
+    drawn = (scale * np.random.default_rng(3).standard_normal((550, 12))).astype(np.float32).astype(np.float64)
+    points, targets = drawn[:500], drawn[500:]
+    beams = beam_search(points, build_graph(points, degree=16, beam_width=24, alpha=1.2), targets, 32)
+    nearest = np.linalg.norm(targets[:, None] - points, axis=2).argsort(axis=1)
+    assert np.mean(beams[:, :5] == nearest[:, :5]) >= 0.97
+
+
 def test_every_point_can_be_reached_over_few_distinct_edges():
     graph = build_graph(np.random.default_rng(1).standard_normal((300, 8)), degree=4, beam_width=8, alpha=1.2)
     edges = [[other for other in row if other != NONE] for row in graph.tolist()]
