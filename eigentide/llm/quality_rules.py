@@ -75,7 +75,8 @@ def keep_clean(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
         result = _judge(rules, texts)
         return {"text": pc.if_else(result["kept"], result["clean_text"], None)}
 
-    return annotate(documents, cleaned, "text string").where(F.col("text").isNotNull()).to(documents.schema)
+    kept = annotate(documents, cleaned, "text string").where(F.col("text").isNotNull())
+    return kept.to(documents.schema.toNullable())
 
 
 def _judge(rules: Rules, texts: pa.Array) -> Columns:

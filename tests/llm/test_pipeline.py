@@ -1,5 +1,7 @@
 """Each stage's decisions take effect in the next. All documents are made up."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from eigentide.llm.jobs import DOCUMENTS
 from eigentide.sources.scratch import scratch_table
@@ -41,6 +43,14 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark):
     assert max(row["offset"] + row["length"] for row in pieces) == 2048
 
 
+def test_filters_take_columns_that_cannot_be_null_or_compared(spark):
+    constants = dict(text=CLEAN[0], lang="north", source="here", n_chars=len(CLEAN[0]))
+    columns = (F.lit(value).alias(name) for name, value in constants.items())
+    docs = spark.range(1, numPartitions=1).select(F.col("id").alias("doc_id"), *columns, F.expr("map(1, 2) AS kept"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, "").collect() == docs.collect()
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     write_table(tmp_path, DOCUMENTS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
