@@ -9,7 +9,7 @@ model, an edge may only follow a piece from which the model's merges would keep
 that property at every step, and it is the one that merging the whole text would give.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -113,11 +113,24 @@ class PieceModel:
         return pa.array(texts, pa.large_string(), mask=np.asarray(lists.is_null()))
 
     def _encode_words(self, words: np.ndarray) -> Encoded:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        spans = equal_runs(np.cumsum(sizes) // _INDEXED_AT_ONCE)
-        ids = np.concatenate([self._segment(_BETWEEN_WORDS.join(words[span]) + _BETWEEN_WORDS) for span in spans])
+        parts = self._matched_parts(_BETWEEN_WORDS.join(words) + _BETWEEN_WORDS)
+        ids = np.concatenate([self._segment(*part) for part in parts])
         ends = np.flatnonzero(ids == self._byte_ids[ord(_BETWEEN_WORDS)])
-        return np.delete(ids, ends).astype(ID_TYPE), np.append(0, ends - np.arange(len(ends)))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _matched_parts(self, text: bytes) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+        """The text in short parts, each with its occurrences, so that even a script without spaces takes little memory.
+
+        A part ends where no piece spans, which changes no path. It grows only while it has no such place.
+        """
+        low, size = 0, _INDEXED_AT_ONCE
+        while low < len(text):
+            ahead = text[low : low + size + self._first.itemsize]
+            starts, pieces = self._occurrences(ahead)
+            cut = np.flatnonzero(_borders(starts, starts + self._lengths[pieces], len(ahead))[: size + 1])[-1]
+            if cut:
+                yield ahead[:cut], starts[starts < cut], pieces[starts < cut]
+            low, size = low + cut, _INDEXED_AT_ONCE if cut else 2 * size
 
     def _occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The start and the piece of every match. Suffixes are compared only as far as the longest piece goes."""
@@ -128,15 +141,12 @@ class PieceModel:
         low, high = np.searchsorted(in_order, self._first), np.searchsorted(in_order, self._after_last)
         return suffix_array[ranges(low, high - low)], np.repeat(self._ordinary, high - low)
 
-    def _segment(self, text: bytes) -> np.ndarray:
+    def _segment(self, text: bytes, starts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The pieces on the best path through a text. Bytes that no piece covers stand for themselves."""
-        starts, pieces = self._occurrences(text)
         ends = starts + self._lengths[pieces]
 
         # Every path passes the positions that no edge spans, so the stretches between them advance side by side.
-        positions = np.arange(len(text) + 1)
-        opened, closed = np.bincount(starts + 1, minlength=len(positions)), np.bincount(ends, minlength=len(positions))
-        is_border = np.cumsum(opened - closed) == 0
+        positions, is_border = np.arange(len(text) + 1), _borders(starts, ends, len(text))
         depths = (positions - np.maximum.accumulate(positions * is_border))[starts]
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
 
@@ -158,7 +168,7 @@ class PieceModel:
             on_path[cursors] = True
             cursors = cursors - self._lengths[last[cursors]]
             cursors = cursors[~is_border[cursors]]
-        return last[on_path]
+        return last[on_path].astype(ID_TYPE)
 
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best merge first, ends in just these two."""
@@ -171,3 +181,9 @@ class PieceModel:
                 break
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == wanted
+
+
+def _borders(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of the positions from 0 to ``length`` lie inside none of these edges."""
+    opened, closed = np.bincount(starts + 1, minlength=length + 1), np.bincount(ends, minlength=length + 1)
+    return np.cumsum(opened - closed) == 0

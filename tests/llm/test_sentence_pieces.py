@@ -1,5 +1,7 @@
 """Suffix-array matching gives the ids of the SentencePiece library, and decoding gives the text back."""
 
+import random
+import tracemalloc
 from functools import cache
 from math import inf
 from pathlib import Path
@@ -9,6 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from eigentide.llm import sentence_pieces
 from eigentide.llm.batches import nest
 from eigentide.llm.jobs import SENTENCE_PIECE_MODEL
 from eigentide.llm.sentence_pieces import SPACE_MARK, PieceModel, decode_pieces, encode_pieces
@@ -50,6 +53,23 @@ def test_without_merges_the_best_scoring_path_wins(word):
     assert (library().decode(ids), sum(library().get_score(ids))) == (word, best[-1])
 
 
+def test_indexing_in_short_parts_changes_no_id(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_INDEXED_AT_ONCE", 50)
+    unspaced = "".join(random.Random(0).choices(["漢", "字", "\U0001f9ea", "the", "ing", "é", "==", "7"], k=1000))
+    texts = [unspaced, "b" * 700 + unspaced[:50]]
+    assert nest(*own_model(True).encode(pa.array(texts))).to_pylist() == library().encode(texts)
+
+
+def test_a_long_text_without_spaces_takes_little_memory():
+    model, text = own_model(True), "".join(random.Random(1).choices("漢字のテキスト。", k=1_000_000))
+    tracemalloc.start()
+    ids, _ = model.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert library().decode(ids.tolist()) == text
+    assert peak < 25 * len(text.encode())
+
+
 def test_rows_round_trip_on_spark(spark):
     texts, model = [*ODD_TEXTS, prose(0, 30_000), "twice", "twice"], tokenizer_file(SENTENCE_PIECE_MODEL)
     documents = with_clashes(documents_of(spark, texts, [None] * len(texts)), "ids", "decoded")
