@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs, first_match
 from eigentide.functions.names import is_table_name, output_name
-from eigentide.operators.joins import attach, join_totals, measure, stack
+from eigentide.operators.joins import attach, join_in_lots, measure, stack
 from eigentide.operators.requests import COUNT_FITS, with_list_sizes
 from eigentide.settings import SEQUENTIAL_REQUESTS
 from eigentide.sources.scratch import checkpoint, scratch_table
@@ -55,7 +55,7 @@ def _first_in_line(pending: DataFrame) -> DataFrame:
     """The requests that no earlier undecided one competes with."""
     claims = _single_claims(pending)
     fronts = claims.groupBy("claim").agg(*exprs("min(turn) AS front", "count(*) AS n_claims")).where("n_claims > 1")
-    waiting = join_totals(claims, fronts, ["claim"]).where("front < turn")
+    waiting = join_in_lots(claims, fronts, "claim", "turn").where("front < turn")
     return pending.join(waiting, "turn", "left_anti")
 
 
@@ -80,7 +80,7 @@ def obstacles(claims: DataFrame, holders: DataFrame) -> DataFrame:
     """For each request that finds names taken at its turn: ``table_taken``, the series names ``taken_names``,
     and ``blocked_by``, the holder of the first of them. A null holder held its name from the start.
     """
-    blocked = claims.join(holders, "claim").where("holder IS NULL OR holder < turn")
+    blocked = join_in_lots(claims, holders, "claim", "turn").where("holder IS NULL OR holder < turn")
     series_name = f"if(slot > 0, substring(claim, {len(_SERIES) + 1}), NULL)"
     return blocked.groupBy("turn.request_id").agg(
         *exprs(
@@ -101,7 +101,7 @@ def admit_in_order(requests: DataFrame, lists: DataFrame, catalog: DataFrame, st
     """The ``status`` of each request with a fitting count and a valid table name, and who stood in its way."""
     claims = checkpoint(claims_of(with_list_sizes(requests, lists)))
     original = original_claims(catalog, stored_tables)
-    hopeful = claims.join(claims.join(original, "claim", "left_semi"), "turn", "left_anti")
+    hopeful = claims.join(join_in_lots(claims, original, "claim", "turn", "left_semi"), "turn", "left_anti")
     holders = stack(settle(hopeful), original)
     status = first_match({"table_taken": "table_taken", "name_taken": "taken_names IS NOT NULL"}, "admitted")
     candidates = claims.where("slot = 0").select("turn.request_id")

@@ -129,6 +129,17 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_hash")
 
 
+def join_in_lots(rows: DataFrame, lookup: DataFrame, key: str, dealt_by: str, how: str = "inner") -> DataFrame:
+    """A lazy salted join, for a lookup too large to be worth measuring and a key that is bound to be hot.
+
+    A hash of the column ``dealt_by`` deals the rows to as many lots as there are partitions. Each key is looked up
+    once per lot that has it, and the rows are joined with their own lot's answers. They are read twice.
+    """
+    dealt = rows.withColumn("_lot", F.pmod(F.xxhash64(dealt_by), F.lit(_partitions(rows))))
+    answers = dealt.select(key, "_lot").distinct().join(lookup, key)
+    return dealt.join(answers, [key, "_lot"], how).drop("_lot")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, with null in the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eigentide.functions.expressions import first_match
 from eigentide.functions.names import TABLE_NAME_SYNTAX, is_table_name, output_name
 from eigentide.operators.alignment import TIMING, declared_alignment
-from eigentide.operators.joins import join_totals
+from eigentide.operators.joins import join_in_lots, join_totals
 from eigentide.operators.lists import registered_ids
 
 COUNT_FITS = "n_components >= 1 AND n_components < width"
@@ -84,7 +84,8 @@ def name_conflicts(requests: DataFrame, lists: DataFrame, catalog: DataFrame) ->
     names = with_output_names(with_list_sizes(requests, lists)).select("request_id", "pc_id", "func_id")
     demand = names.groupBy("func_id").agg(F.expr("count(*) AS n_requests"))
     known = demand.join(registered_ids(catalog, "taken_by"), "func_id", "left")
-    return join_totals(names, known, ["func_id"]).select("request_id", "pc_id", "func_id", "taken_by", "n_requests")
+    answered = join_in_lots(names, known, "func_id", "request_id")
+    return answered.select("request_id", "pc_id", "func_id", "taken_by", "n_requests")
 
 
 def look_up_arguments(
@@ -97,7 +98,7 @@ def look_up_arguments(
         taken = tables.selectExpr("table_name", "true AS table_taken").distinct()
         known = join_totals(known, taken, ["table_name"], "left")
     if "name_taken" in statuses:
-        taken = with_output_names(sized).join(catalog, "func_id", "left_semi")
+        taken = join_in_lots(with_output_names(sized), catalog.select("func_id"), "func_id", "request_id", "left_semi")
         names = taken.groupBy("request_id").agg(F.expr("sort_array(collect_set(func_id)) AS taken_names"))
         known = known.join(names, "request_id", "left")
     return known

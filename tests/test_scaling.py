@@ -10,7 +10,7 @@ from eigentide import Store
 from eigentide.operators import saved_models
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.graphs import connected_components
-from eigentide.operators.joins import attach, join_totals, measure
+from eigentide.operators.joins import attach, join_in_lots, join_totals, measure
 from eigentide.operators.ordering import number_by_time
 from eigentide.plans import analysis, preparation
 from eigentide.settings import BROADCAST_BYTES
@@ -46,11 +46,20 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how, limit):
     assert sorted(map(repr, rows_of(salted))) == sorted(map(repr, rows_of(plain)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_lots_equals_a_plain_one(spark, skewed, how):
+    rows = skewed.union(spark.sql("SELECT NULL, -1"))
+    lookup = spark.range(0, 1200).selectExpr("id div 2 AS key", "id AS label")
+    in_lots, plain = join_in_lots(rows, lookup, "key", "ts", how), rows.join(lookup, "key", how)
+    assert sorted(map(repr, rows_of(in_lots))) == sorted(map(repr, rows_of(plain)))
+
+
 def test_a_hot_key_is_spread_over_partitions(spark, as_if_huge, skewed):
     with configured(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}):
         lookup = spark.range(1001).selectExpr("id AS key")
         assert _largest_share(skewed.join(lookup, "key")) > 0.5
         assert _largest_share(attach(skewed, lookup, ["key"])) < 0.2
+        assert _largest_share(join_in_lots(skewed, lookup, "key", "ts")) < 0.2
         assert _largest_share(number_by_time(skewed.withColumn("ts", F.expr("ts * 100")), ["key"])) < 0.2
 
 
