@@ -3,12 +3,16 @@
 Members are compared in blocks of bounded size, and a block reports only the links that join something new. A group
 too large for one block is first dealt to overlapping blocks, which connects a crowd of copies at linear cost.
 Whatever is then still apart from the group's largest component is compared with all of the group, block by block.
-No link is lost, and only members that really differ from the crowd cost more than linear time.
+
+Where many such strays are left, two cheaper steps come first. Members that are proven to have no partner leave, as
+pages of one template do. The strays then meet the largest component alone, which gathers copies that resemble their
+original but not each other. No step loses a link.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +22,28 @@ from pyspark.sql import functions as F
 from eigentide.functions.expressions import exprs
 from eigentide.llm.batches import Columns, map_groups
 from eigentide.operators.graphs import connected_components
-from eigentide.operators.joins import Measured, attach, measure
+from eigentide.operators.joins import Measured, attach, measure, stack
 from eigentide.sources.scratch import scratch_table
 
 # Tells which of some members of a block are similar to one member; all are given by their places in the block.
 Similarity = Callable[[int, np.ndarray], np.ndarray]
 
+# Groups with so many blocks of strays that pairing all of them would cost more than further passes.
+_IS_SCATTERED = "n_stray > 8"
+
 
 @dataclass(frozen=True)
 class Linker:
     """How to compare nodes. ``fetch`` adds to rows with a ``node`` what ``similarity`` needs to see in a block.
 
-    ``capacity`` is the total weight of members that a block should hold.
+    ``capacity`` is the total weight of members that a block should hold. ``sift`` takes all members of some groups,
+    and may leave out those that it proves to be similar to no other.
     """
 
     fetch: Callable[[DataFrame], DataFrame]
     similarity: Callable[[pa.RecordBatch], Similarity]
     capacity: int
+    sift: Callable[[DataFrame], DataFrame] | None = None
 
     def components(self, members: DataFrame, loads: DataFrame) -> DataFrame:
         """(node, root) for each of the ``members`` (group, node, weight) that is similar to another of a group.
@@ -48,13 +57,31 @@ class Linker:
         if not crowded.n_rows:
             return roots
 
-        in_crowds = attach(members, crowded.select("group"), ["group"], "left_semi").join(roots, "node", "left")
-        labelled = scratch_table(in_crowds.selectExpr("group", "node", "weight", "coalesce(root, node) AS label"))
-        divided = measure(_divided_groups(labelled, self.capacity))
-        if not divided.n_rows:
-            return roots
-        missed = measure(self._links(_block_pairs(labelled, divided)), scratch_table)
-        return connected_components(roots.toDF("a", "b").union(missed.frame)) if missed.n_rows else roots
+        labelled, divided = self._divide(attach(members, crowded.select("group"), ["group"], "left_semi"), roots)
+        if self.sift and divided.figures["scatter"]:
+            scattered = divided.where(_IS_SCATTERED).select("group")
+            inside, outside = (attach(labelled, scattered, ["group"], how) for how in ("left_semi", "left_anti"))
+            labelled, divided = self._divide(stack(self.sift(inside), outside), roots)
+
+        # A core that has met all strays is done with. Such passes go on for as long as each halves the strays.
+        earlier_scatter = inf
+        while 0 < 2 * divided.figures["scatter"] <= earlier_scatter:
+            earlier_scatter, scattered = divided.figures["scatter"], divided.where(_IS_SCATTERED)
+            roots = self._extended(roots, _block_pairs(labelled, scattered, among_strays=False))
+            with_cores = attach(labelled, scattered.select("group", "core"), ["group"], "left")
+            labelled, divided = self._divide(with_cores.where("label IS DISTINCT FROM core"), roots)
+        return self._extended(roots, _block_pairs(labelled, divided)) if divided.n_rows else roots
+
+    def _divide(self, members: DataFrame, roots: DataFrame) -> tuple[DataFrame, Measured]:
+        """The members with their component as ``label``, and the groups that have several components."""
+        rooted = members.join(roots, "node", "left")
+        labelled = scratch_table(rooted.selectExpr("group", "node", "weight", "coalesce(root, node) AS label"))
+        scatter = f"coalesce(sum(if({_IS_SCATTERED}, n_stray, 0)), 0)"
+        return labelled, measure(_divided_groups(labelled, self.capacity), scatter=scatter)
+
+    def _extended(self, roots: DataFrame, blocks: DataFrame) -> DataFrame:
+        found = measure(self._links(blocks), scratch_table)
+        return connected_components(roots.toDF("a", "b").union(found.frame)) if found.n_rows else roots
 
     def _links(self, blocks: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, self.similarity)
@@ -85,11 +112,12 @@ def _divided_groups(labelled: DataFrame, capacity: int) -> DataFrame:
     return sized.where("n_stray > 0")
 
 
-def _block_pairs(labelled: DataFrame, divided: Measured) -> DataFrame:
-    """Each block of strays together with each later block of its group; those of the core come last."""
+def _block_pairs(labelled: DataFrame, divided: Measured, among_strays: bool = True) -> DataFrame:
+    """Each block of strays together with each block of its group's core, and by default with each other one too."""
     own = "if(label = core, n_stray + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_stray))"
     seated = attach(labelled, divided, ["group"]).selectExpr("*", "label = core AS in_core", f"{own} AS own")
-    paired = seated.selectExpr("*", "explode(sequence(0L, n_stray + if(in_core, 0, n_core) - 1)) AS other")
+    first = "0L" if among_strays else "if(in_core, 0L, n_stray)"
+    paired = seated.selectExpr("*", f"explode(sequence({first}, n_stray + if(in_core, 0, n_core) - 1)) AS other")
     block = "xxhash64(group, least(own, other), greatest(own, other)) AS block"
     return paired.where("own != other").selectExpr(block, "node", "label", "in_core")
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs
-from eigentide.llm.batches import Columns, annotate, as_lists, as_matrix, offsets_of
+from eigentide.llm.batches import Columns, annotate, as_lists, as_matrix, nest, offsets_of
 from eigentide.llm.linking import Linker, Similarity
 from eigentide.llm.words import hash_words, mix, split_words, window_hashes
 from eigentide.operators.joins import attach, join_totals, measure
@@ -118,6 +118,26 @@ def hamming_families(signatures: DataFrame, matching: Matching) -> DataFrame:
     return linker.components(buckets(signatures), loads)
 
 
+def possible_partners(texts: DataFrame, matching: Matching, members: DataFrame) -> DataFrame:
+    """The ``members`` (group, node, weight) without those that have too much text of their own to be linked.
+
+    ``texts`` has each node's text, and a weight is its number of shingles. A shingle that only one member of a group
+    has lies in every union with that member and in no intersection, which bounds all of its similarities.
+    """
+
+    def listed(values: pa.Array) -> Columns:
+        sets = shingle_sets(values, matching.shingle_words)
+        return {"shingles": nest(np.concatenate(sets).view(np.int64), offsets_of([len(own) for own in sets]))}
+
+    shingled = annotate(attach(texts, members.select("group", "node"), ["node"]), listed, "shingles array<bigint>")
+    uses = shingled.selectExpr("group", "node", "explode(shingles) AS shingle").groupBy("group", "shingle")
+    unshared = uses.agg(*exprs("min(node) AS node", "count(*) AS n_users")).where("n_users = 1")
+    own = unshared.groupBy("node").agg(F.expr("count(*) AS n_own"))
+    counted = scratch_table(members.join(own, "node", "left").fillna(0, "n_own"))
+    bounded = attach(counted, counted.groupBy("group").agg(F.expr("min(n_own) AS least_own")), ["group"])
+    return bounded.where(f"100 * (weight - n_own) >= {matching.percent} * (weight + least_own)").select(members.columns)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes."""
     words = split_words(pc.ascii_lower(texts))
@@ -141,7 +161,8 @@ def _groups(documents: DataFrame, matching: Matching) -> DataFrame:
     firsts = scratch_table(firsts.agg(F.min("node").alias("node")))
     families = hamming_families(firsts, matching).join(firsts, "node")
     members = scratch_table(families.selectExpr("root AS group", "node", "n_shingles AS weight"))
-    linker = Linker(partial(attach, texts, keys=["node"]), partial(_overlap, matching), matching.block_shingles)
+    fetch, sift = partial(attach, texts, keys=["node"]), partial(possible_partners, texts, matching)
+    linker = Linker(fetch, partial(_overlap, matching), matching.block_shingles, sift)
     roots = linker.components(members, members.groupBy("group").agg(*exprs("sum(weight) AS load")))
 
     classes = firsts.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS root")
