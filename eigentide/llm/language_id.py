@@ -77,9 +77,7 @@ def fit_language_model(documents: DataFrame, min_share: float = 2e-6, max_bytes:
     at most ``1 / min_share`` of each, however large the corpus. What it lacks counts as a tenth of that share. A
     model that would exceed ``max_bytes`` raises ValueError before it is collected.
     """
-    labelled = documents.select("lang", "text").dropna()
-    partial_counts = map_slices(labelled, _count_features, "lang string, level int, feature bigint, uses bigint")
-    counts = scratch_table(partial_counts.groupBy("lang", "level", "feature").agg(F.sum("uses").alias("uses")))
+    counts = scratch_table(_feature_counts(documents.select("lang", "text").dropna()))
     totals = counts.groupBy("lang", "level").agg(F.sum("uses").alias("total"))
     totals = measure(totals, n_languages=f"count_if(level = {_WORD_LEVEL})")
     shares = attach(counts, totals, ["lang", "level"]).selectExpr("lang", "feature", "uses / total AS share")
@@ -115,18 +113,34 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], owners[inside]
 
 
+def _feature_counts(labelled: DataFrame) -> DataFrame:
+    """(lang, level, feature, uses). Words are totalled first, so each is cut into n-grams once per language."""
+    total = F.sum("uses").alias("uses")
+    words = map_slices(labelled, _count_words, "lang string, word string, uses bigint")
+    vocabulary = words.groupBy("lang", "word").agg(total).sortWithinPartitions("lang", "word")
+    features = map_slices(vocabulary, _count_features, "lang string, level int, feature bigint, uses bigint", "word")
+    return features.groupBy("lang", "level", "feature").agg(total)
+
+
+def _by_language(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    return ((lang, rows.filter(pc.equal(rows["lang"], lang))) for rows in slices for lang in rows["lang"].unique())
+
+
+def _count_words(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for lang, rows in _by_language(slices):
+        tokens = split_words(rows["text"])
+        words = _letter_runs(tokens)
+        uses = np.bincount(words.ids, np.bincount(tokens.ids)[words.owners]).astype(np.int64)
+        yield dict(lang=pa.repeat(lang, len(uses)), word=words.vocabulary, uses=uses)
+
+
 def _count_features(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in slices:
-        for lang in rows["lang"].unique():
-            tokens = split_words(rows["text"].filter(pc.equal(rows["lang"], lang)))
-            words = _letter_runs(tokens)
-            word_uses = np.bincount(words.ids, np.bincount(tokens.ids)[words.owners])
-            for level in (_WORD_LEVEL, *GRAM_LENGTHS):
-                hashes, owners = _features(words.vocabulary, level)
-                codes, distinct = pd.factorize(hashes.view(np.int64))
-                uses = np.bincount(codes, word_uses[owners]).astype(np.int64)
-                levels = np.full(len(uses), level)
-                yield dict(lang=pa.repeat(lang, len(uses)), level=levels, feature=distinct, uses=uses)
+    for lang, rows in _by_language(slices):
+        for level in (_WORD_LEVEL, *GRAM_LENGTHS):
+            hashes, owners = _features(rows["word"], level)
+            codes, distinct = pd.factorize(hashes.view(np.int64))
+            uses = np.bincount(codes, rows["uses"].to_numpy()[owners]).astype(np.int64)
+            yield dict(lang=pa.repeat(lang, len(uses)), level=np.full(len(uses), level), feature=distinct, uses=uses)
 
 
 def _word_scores(words: pa.Array, features: pd.Index, log_shares: np.ndarray) -> np.ndarray:
