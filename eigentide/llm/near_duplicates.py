@@ -85,7 +85,10 @@ def near_duplicate_groups(documents: DataFrame, matching: Matching = Matching())
 
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row, unchanged, of each document that ``near_duplicate_groups`` keeps. Rows without an id all stay."""
+    """One row, unchanged, of each document that ``near_duplicate_groups`` keeps. Rows without an id all stay.
+
+    Of rows with the same id and text, the one stays that sorts last when all its columns are written as a string.
+    """
     single = _one_row_per_id(documents)
     copies = _groups(single, matching).where("NOT kept").select("doc_id")
     return attach(_keyed(single), copies, ["doc_id"], "left_anti").select("row.*")
@@ -182,7 +185,7 @@ def _one_row_per_id(documents: DataFrame) -> DataFrame:
     if not repeated.n_rows:
         return documents
     single, rivals = (attach(_keyed(documents), repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.desc(F.expr("string(row)"))))
     return single.union(rivals.withColumn("place", place).where("place = 1").drop("place")).select("row.*")
 
 

@@ -88,6 +88,12 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert sorted(((row["doc_id"], row["text"]) for row in rows_of(kept)), key=str) == sorted(rows[2:], key=str)
 
 
+@pytest.mark.parametrize("sources", [["crawl", "wiki"], ["wiki", "crawl"]])
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(spark, sources):
+    documents = documents_of(spark, [prose(1, 60)] * 2, [1, 1], source=sources).selectExpr("*", "map(1, 2) AS extra")
+    assert [row["source"] for row in rows_of(drop_near_duplicates(documents))] == ["wiki"]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).isEmpty()
 
