@@ -1,5 +1,6 @@
 """Work stays spread out when one key holds much of the data, and filters reach the files."""
 
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -8,16 +9,26 @@ from pyspark.sql import functions as F
 
 from eigentide import Store
 from eigentide.operators import saved_models
+from eigentide.operators.alignment import declared_alignment
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.graphs import connected_components
 from eigentide.operators.joins import attach, join_in_lots, join_totals, measure
 from eigentide.operators.ordering import number_by_time
+from eigentide.operators.requests import TABLE_CHECKS, look_up_alignment, look_up_arguments
 from eigentide.plans import analysis, preparation
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, POINTS
 from tests import brute_force
 from tests.support import assert_same_rows, configured, executed_plans, frame_of, rows_of
 
+# Limits so low that Spark takes a few thousand rows of one key for skew.
+LOW_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    "spark.sql.shuffle.partitions": 16,
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -87,17 +98,27 @@ def test_a_lookup_is_held_in_memory_only_below_the_limit(spark, skewed, capsys,
 
 def test_spark_can_split_a_hot_key_in_a_join_with_totals(spark, as_if_huge, skewed, capsys):
     totals = skewed.groupBy("key").count()
-    limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-        "spark.sql.shuffle.partitions": 16,
-    }
-    with configured(spark, limits):
+    with configured(spark, LOW_SKEW_LIMITS):
         assert "skew=true" not in _plan(skewed.join(totals, "key"), capsys)
         assert "skew=true" in _plan(join_totals(skewed, totals, ["key"]), capsys)
 
 
+def test_checks_split_a_hot_list_a_hot_table_name_and_a_hot_series(spark, as_if_huge, skewed, capsys):
+    def split_keys(frame):
+        frame.collect()
+        frame.explain()
+        return set(re.findall(r"Join\(skew=true\) \[(\w+)#", capsys.readouterr().out))
+
+    requests = skewed.selectExpr("ts AS request_id", "key AS list_id", "string(key) AS table_name")
+    lists = skewed.selectExpr("ts AS list_id", "array(struct(string(key) AS tsuid)) AS entries")
+    tables = spark.range(1001).selectExpr("string(id) AS table_name")
+    metadata = spark.range(1001).selectExpr("string(id) AS tsuid", "'start_date' AS md_name", "'0' AS md_value")
+    with configured(spark, {**LOW_SKEW_LIMITS, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
+        assert split_keys(look_up_arguments(requests, lists, None, tables, TABLE_CHECKS)) == {"list_id", "table_name"}
+        assert split_keys(declared_alignment(lists, metadata)) == {"tsuid"}
+        assert split_keys(look_up_alignment(requests, lists, metadata)) == {"list_id", "tsuid"}
+
+
 def test_blocks_stay_small_despite_bursts_and_endless_rewrites(spark, as_if_huge):
     burst = spark.range(30_000).selectExpr("id AS write_id", "string(id % 3) AS tsuid", "id div 3 AS ts", "1D AS val")
     rewrites = spark.range(30_000, 45_000).selectExpr("id", "'0'", "5L", "2D")
