@@ -13,8 +13,8 @@ from eigentide.functions.records import Record, extend, scan_records
 from eigentide.operators.joins import attach
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import LISTS
-from eigentide.streaming.models import DAILY_MOMENTS, DAY_KEY, SCORE_COLUMNS, dot_products, refresh_days
-from eigentide.streaming.rows import ListJob, current_rows
+from eigentide.streaming.models import DAILY_MOMENTS, SCORE_COLUMNS, refresh_days, scored_rows
+from eigentide.streaming.rows import DAY_KEY, ListJob, current_rows
 from eigentide.streaming.state import BY_KEY, LiveTable, Touched
 
 _MODEL = "struct<model_version: int, mean: array<double>, axes: array<array<double>>>"
@@ -55,11 +55,10 @@ class AdaptiveScores(ListJob):
         refitted = self._refit(draft, days).join(days, list(DAY_KEY), "full")
         models = ADAPTIVE_MODELS.upsert(draft, refitted, remove_if="model IS NULL")
 
-        rows = current_rows(draft, Touched(draft, models, *DAY_KEY))
+        blocks = current_rows(draft, Touched(draft, models, *DAY_KEY), changed_only=False)
         lookup = models.selectExpr(*DAY_KEY, "coalesce(n_rows, 0) AS n_rows", "model.*")
-        centred = "zip_with(features, mean, (value, centre) -> value - centre)"
-        scored = attach(rows, lookup, DAY_KEY, weight="n_rows").selectExpr("*", *dot_products(centred))
-        ADAPTIVE_SCORES.upsert(draft, scored, remove_if="n_missing > 0 OR model_version IS NULL")
+        scored = scored_rows(attach(blocks, lookup, DAY_KEY, weight="n_rows"), "model_version")
+        ADAPTIVE_SCORES.upsert(draft, scored, remove_if="scored = 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return ADAPTIVE_SCORES.read(store)

@@ -6,12 +6,13 @@ withdrawn values leave no trace, and a list's model comes from merging its days,
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import MOMENTS, merge_moments
-from eigentide.functions.records import Record, extend, fold_records
-from eigentide.operators.assembly import cell_blocks, list_blocks
+from eigentide.functions.records import Record, extend, fold_records, map_records
+from eigentide.operators.assembly import list_blocks
 from eigentide.operators.estimators import Components, Moments
 from eigentide.operators.joins import attach, measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares
@@ -19,12 +20,11 @@ from eigentide.operators.variance import variance_rows
 from eigentide.settings import MERGE_FAN_IN
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import LISTS, POINTS, Table
-from eigentide.streaming.rows import LIVE_CELLS, ROW_KEY, ListJob, current_rows
+from eigentide.streaming.rows import DAY_KEY, ListJob, current_rows, day_blocks
 from eigentide.streaming.state import BY_KEY, LiveTable, Touched
 
 _MATRIX = "array<array<double>>"
 SCORE_COLUMNS = dict(list_id="bigint", ts="bigint", pc_1="double", pc_2="double")
-DAY_KEY = ("list_id", "day_ts")
 
 FIXED_MODELS = Table("fixed_models", dict(list_id="bigint", n_rows="bigint", axes=_MATRIX), ("list_id",))
 FIXED_SCORES = LiveTable("fixed_scores", SCORE_COLUMNS, ("list_id", "ts"))
@@ -40,17 +40,31 @@ LIVE_VARIANCE = LiveTable(
 )
 
 
-def dot_products(row: str) -> list[str]:
-    """SQL for pc_1 and pc_2: the products of the array ``row`` with the first two ``axes``."""
-    dot = "aggregate(zip_with({}, axes[{}], (x, y) -> x * y), 0D, (sum, term) -> sum + term) AS pc_{}"
-    return [dot.format(row, index, index + 1) for index in range(2)]
+def scored_rows(blocks: DataFrame, *keep: str) -> DataFrame:
+    """One row per time of blocks with ``axes``: pc_1, pc_2, and whether it is ``scored``, being complete.
 
+    If the blocks have a ``mean``, the rows are centred on it. ``keep`` names int columns to pass on.
+    """
 
-def refresh_days(draft: Transaction, changed: DataFrame) -> DataFrame:
-    """Recompute the moments of the days in ``changed``, and return these days as stored."""
-    days = Touched(draft, changed, *DAY_KEY)
-    cells = LIVE_CELLS.scan(draft, days).select(*DAY_KEY, "width", "ts", "pos", "val", "write_id")
-    moments = cell_blocks(cells, DAY_KEY).fit([Moments()], lambda group: group.moments, MOMENTS)
+    def score(block: Record) -> Record:
+        scored, scores = np.zeros(len(block.times), np.int32), np.zeros((2, len(block.times)))
+        if len(block.axes):
+            scored[:] = ~np.isnan(block.rows).any(axis=1)
+            with np.errstate(over="ignore", invalid="ignore"):
+                # A running sum adds the terms in entry order, so a score does not depend on the rows beside it.
+                terms = block.axes[:2, None] * (block.rows - getattr(block, "mean", 0.0))
+                scores += terms.cumsum(axis=2)[:, :, -1]
+        return extend(block, ts=block.times, pc_1=scores[0], pc_2=scores[1], scored=scored)
+
+    labels = ", ".join(["list_id bigint", *(f"{name} int" for name in keep)])
+    arrays = "ts array<bigint>, pc_1 array<double>, pc_2 array<double>, scored array<int>"
+    scores = map_records(blocks, score, f"{labels}, {arrays}")
+    return scores.selectExpr("list_id", *keep, "inline(arrays_zip(ts, pc_1, pc_2, scored))")
+
+
+def refresh_days(draft: Transaction, days: Touched) -> DataFrame:
+    """Recompute the moments of these days, and return them as stored."""
+    moments = day_blocks(draft, days).fit([Moments()], lambda group: group.moments, MOMENTS)
     return DAILY_MOMENTS.upsert(draft, days.frame.join(moments, list(DAY_KEY), "left"), remove_if="n_rows IS NULL")
 
 
@@ -70,9 +84,9 @@ class FixedScores(ListJob):
         return store.read(LISTS).join(store.read(FIXED_MODELS), "list_id", "left_semi")
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        rows = current_rows(draft, Touched(draft, self.upsert_cells(draft, batch), *ROW_KEY))
-        scored = attach(rows, self._models, ["list_id"], weight="n_rows").selectExpr("*", *dot_products("features"))
-        FIXED_SCORES.upsert(draft, scored, remove_if="n_missing > 0")
+        blocks = current_rows(draft, self.upsert_cells(draft, batch))
+        scored = scored_rows(attach(blocks, self._models, ["list_id"], weight="n_rows"))
+        FIXED_SCORES.upsert(draft, scored, remove_if="scored = 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return FIXED_SCORES.read(store)

@@ -1,34 +1,24 @@
 """Rows of lists, assembled from series that arrive separately, late and with corrections."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import HOUR_MS, bucket_start, exprs, finite_or_null
-from eigentide.operators.joins import attach, measure
+from eigentide.functions.expressions import HOUR_MS, bucket_start, exprs
+from eigentide.functions.records import Record, extend, map_records
+from eigentide.operators.assembly import Layout, complete_rows, lay_out
+from eigentide.operators.blocks import Blocks, as_matrices
+from eigentide.operators.joins import attach, key_loads, measure
 from eigentide.operators.lists import list_entries
-from eigentide.operators.points import current_writes
 from eigentide.sources.store import Snapshot, Store, Transaction
 from eigentide.sources.tables import LISTS
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import BY_KEY_AND_DAY, DAY_OF_TS, LiveTable, Touched
-
-# The current write of every entry of every list. A value that is not finite is kept as null.
-LIVE_CELLS = LiveTable(
-    "live_cells",
-    dict(
-        list_id="bigint",
-        width="int",
-        day_ts="bigint",
-        hour_ts="bigint",
-        ts="bigint",
-        pos="int",
-        write_id="bigint",
-        val="double",
-    ),
-    ("list_id", "width", "day_ts", "hour_ts", "ts", "pos"),
-    precedence="write_id",
-    partitioned=BY_KEY_AND_DAY,
-)
+from eigentide.streaming.state import LiveTable, PackedWrites, Touched, daily_packs
+
+# The writes of every entry of every list.
+LIVE_CELLS = PackedWrites("live_cells", dict(list_id="bigint", width="int", pos="int"))
 
 FEATURE_ROWS = LiveTable(
     "feature_rows", dict(list_id="bigint", ts="bigint", features="array<double>", n_missing="int"), ("list_id", "ts")
@@ -40,7 +30,7 @@ HOURS = LiveTable(
     ("list_id", "hour_ts"),
 )
 
-ROW_KEY = ("list_id", "day_ts", "ts")
+DAY_KEY = ("list_id", "day_ts")
 
 
 class ListJob(StreamJob):
@@ -52,31 +42,57 @@ class ListJob(StreamJob):
     def lists(self, store: Snapshot) -> DataFrame:
         return store.read(LISTS)
 
-    def upsert_cells(self, draft: Transaction, writes: DataFrame) -> DataFrame:
-        listed = attach(writes.drop("written_at"), self._entries, ["tsuid"])
-        cells = current_writes(listed, ["list_id", "width", "ts", "pos"]).selectExpr(
-            "* EXCEPT (val)", f"{finite_or_null('val')} AS val", DAY_OF_TS, f"{bucket_start('ts', HOUR_MS)} AS hour_ts"
-        )
-        return LIVE_CELLS.upsert(draft, cells)
+    def upsert_cells(self, draft: Transaction, writes: DataFrame) -> Touched:
+        """Store the writes under every entry that they belong to, and tell which days of which lists they touch."""
+        listed = attach(daily_packs(writes), self._entries, ["tsuid"], weight=key_loads(writes, ["tsuid"]))
+        return Touched(draft, LIVE_CELLS.append(draft, listed), *DAY_KEY)
+
+
+def _current_cells(draft: Snapshot, days: Touched) -> tuple[Layout, DataFrame]:
+    packs = LIVE_CELLS.scan(draft, days)
+    layout = Layout.of(packs.groupBy(*DAY_KEY).agg(F.expr("sum(n_cells) AS n_cells")))
+    return layout, layout.current_cells(DAY_KEY, packs).drop("write_id")
+
+
+def _all_rows(cells: Record) -> Record:
+    return lay_out(lambda present: np.ones(len(present), bool), cells)
+
+
+def _fresh_rows(cells: Record) -> Record | None:
+    block = _all_rows(cells)
+    fresh = np.zeros(len(block.times), bool)
+    fresh[np.searchsorted(block.times, cells.ts[cells.fresh > 0])] = True
+    return extend(block, times=block.times[fresh], rows=block.rows[fresh]) if fresh.any() else None
+
+
+def day_blocks(draft: Snapshot, days: Touched) -> Blocks:
+    """The matrix of complete rows of each of these days."""
+    layout, cells = _current_cells(draft, days)
+    return layout.blocks(DAY_KEY, cells.drop("fresh"), partial(lay_out, complete_rows))
+
+
+def current_rows(draft: Snapshot, days: Touched, changed_only: bool = True) -> DataFrame:
+    """The rows of these days that the batch changed, or all, as blocks of ``times`` and ``rows``; NaN is missing."""
+    return as_matrices(_current_cells(draft, days)[1], _fresh_rows if changed_only else _all_rows)
 
 
-def current_rows(draft: Snapshot, touched: Touched) -> DataFrame:
-    """The touched rows, or those of the touched days, as they are: ``features``, null where missing, and n_missing."""
-    cells = LIVE_CELLS.read(draft, touched, grouped_by=["list_id", "ts"])
-    rows = cells.groupBy(*ROW_KEY, "width").agg(
-        *exprs("sort_array(collect_list(struct(pos, val))) AS cells", "int(width - count(val)) AS n_missing")
-    )
-    gap = "array_repeat(double(NULL), cell.pos - 1 - if(i = 0, 0, cells[i - 1].pos))"
-    tail = "array_repeat(double(NULL), width - element_at(cells, -1).pos)"
-    padded = f"flatten(transform(cells, (cell, i) -> array_append({gap}, cell.val))) || {tail}"
-    return rows.selectExpr(*ROW_KEY, "width", f"if(size(cells) = width, cells.val, {padded}) AS features", "n_missing")
+def _count_hours(cells: Record) -> Record:
+    """For each hour in a block: a time in it, its numbers of rows and of complete rows, and the entries heard."""
+    block = _all_rows(cells)
+    present, starts = ~np.isnan(block.rows), np.unique(block.times // HOUR_MS, return_index=True)[1]
+    heard = np.logical_or.reduceat(present, starts) * np.arange(1, block.width + 1)
+    some, complete = (np.add.reduceat(rows, starts, dtype=np.int64) for rows in (present.any(1), present.all(1)))
+    return extend(block, times=block.times[starts], n_timestamps=some, n_complete=complete, heard=heard)
 
 
 class FeatureRows(ListJob):
     """One feature vector per list and time at which any entry has a value."""
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        rows = current_rows(draft, Touched(draft, self.upsert_cells(draft, batch), *ROW_KEY))
+        blocks = current_rows(draft, self.upsert_cells(draft, batch))
+        rows = blocks.selectExpr("list_id", "width", "inline(arrays_zip(times, rows)) AS (ts, vals)")
+        rows = rows.selectExpr("*", "width - size(array_remove(vals, double('NaN'))) AS n_missing")
+        rows = rows.selectExpr("*", "if(n_missing = 0, vals, transform(vals, val -> nanvl(val, NULL))) AS features")
         FEATURE_ROWS.upsert(draft, rows, remove_if="n_missing = width")
 
     def result(self, store: Snapshot) -> DataFrame:
@@ -87,17 +103,16 @@ class HourlyCompleteness(ListJob):
     """Per list and UTC hour: its timestamps, those at which all entries have a point, and the silent entries."""
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        touched = Touched(draft, self.upsert_cells(draft, batch), "list_id", "day_ts", "hour_ts")
-        cells = LIVE_CELLS.read(draft, touched, grouped_by=["list_id", "ts"])
-        same_time = "OVER (PARTITION BY list_id, ts)"
-        present = cells.withColumn("pos", F.expr("if(val IS NULL, NULL, pos)")).selectExpr(
-            "*", f"pos = min(pos) {same_time} AS opens", f"count(pos) {same_time} = width AS complete"
+        _, cells = _current_cells(draft, self.upsert_cells(draft, batch))
+        counts = "times array<bigint>, n_timestamps array<bigint>, n_complete array<bigint>, heard array<array<bigint>>"
+        parts = map_records(cells.drop("fresh"), _count_hours, f"list_id bigint, width int, {counts}").selectExpr(
+            "list_id", "width", "inline(arrays_zip(times, n_timestamps, n_complete, heard))"
         )
-        hours = present.groupBy("list_id", "hour_ts", "width").agg(
+        hours = parts.groupBy("list_id", F.expr(f"{bucket_start('times', HOUR_MS)} AS hour_ts"), "width").agg(
             *exprs(
-                "count_if(opens) AS n_timestamps",
-                "count_if(opens AND complete) AS n_complete",
-                "width - size(collect_set(pos)) AS n_silent",
+                "sum(n_timestamps) AS n_timestamps",
+                "sum(n_complete) AS n_complete",
+                "width - size(array_distinct(flatten(collect_set(array_remove(heard, 0L))))) AS n_silent",
             )
         )
         HOURS.upsert(draft, hours, remove_if="n_timestamps = 0")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eigentide.settings import BATCH_BYTES
 from eigentide.sources import files
-from eigentide.sources.store import Snapshot, Store, Transaction
+from eigentide.sources.store import PARQUET_OPTIONS, Snapshot, Store, Transaction
 from eigentide.sources.tables import POINTS, Table
 
 _DELIVERY = "until_"
@@ -95,7 +95,8 @@ def replay(job: StreamJob, store: Store, deliveries: int = 3) -> DataFrame:
     rows_per_file = min(max(50_000, n_rows // (deliveries * spark.sparkContext.defaultParallelism)), 10_000_000)
     for low, high in pairwise(sorted({first + (last + 1 - first) * part // deliveries for part in parts})):
         draft = f"{home}/drafts/{uuid.uuid4().hex}"
-        rows.where(order.between(low, high - 1)).write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        writer = rows.where(order.between(low, high - 1)).write.options(**PARQUET_OPTIONS)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(draft)
         files.rename(spark, draft, f"{home}/landing/{_DELIVERY}{high - 1}")
         catch_up()
     return job.result(store)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import DAY_MS, bucket_start, exprs
+from eigentide.functions.packs import latest, pack, unpack
 from eigentide.operators.joins import attach, measure
-from eigentide.settings import STATE_BUCKETS, STATE_PERIOD_DAYS
+from eigentide.settings import BUCKET_MILLIS, STATE_BUCKETS, STATE_PERIOD_DAYS
+from eigentide.sources import files
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import Table
 
@@ -21,6 +23,12 @@ BY_KEY, BY_KEY_AND_DAY = ("bucket",), ("bucket", "period")
 # Periods are numbered round a ring, so that even corrupt times give a bounded number of partitions.
 _PERIODS = 256
 
+# The stored bytes of a table with a row per time that one task resolves.
+_BYTES_PER_TASK = 8 << 20
+
+_WRITE_COLUMNS = ("ts", "write_id", "val")
+WRITE_SCHEMA = "ts bigint, write_id bigint, val double"
+
 
 def _grid(draft: Transaction, key: str, by_day: bool) -> dict[str, str]:
     """SQL for the partition columns. The grid is fixed when a store first uses it, whatever is set later."""
@@ -31,6 +39,14 @@ def _grid(draft: Transaction, key: str, by_day: bool) -> dict[str, str]:
     return {**bucket, "period": f"int(pmod(day_ts div {period_ms}L, {_PERIODS}))"} if by_day else bucket
 
 
+def _placed(draft: Transaction, key: str, partitioned: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Adds the partition columns, and deals the rows so that each partition gets few files of even size."""
+    if not partitioned:
+        return rows
+    grid = _grid(draft, key, "period" in partitioned)
+    return rows.withColumns({name: F.expr(place) for name, place in grid.items()}).hint("rebalance", *grid)
+
+
 class Touched:
     """The distinct values that some key columns have in a set of changes. The first is the one that is bucketed."""
 
@@ -52,8 +68,7 @@ class Touched:
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows with these values."""
-        # Keys that include the time are all light, so there is no need to look for hot ones.
-        return attach(rows, self._values, self.keys, "left_semi", weight="1" if "ts" in self.keys else None)
+        return attach(rows, self._values, self.keys, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -79,7 +94,7 @@ class LiveTable:
     def upsert(self, draft: Transaction, rows: DataFrame, remove_if: str = "false") -> DataFrame:
         """Upsert rows with distinct keys; those that meet ``remove_if`` delete theirs. Returns them as stored."""
         stamped = rows.withColumns({"version": F.lit(draft.version), "removed": F.expr(remove_if)})
-        place = partial(self._placed, draft)
+        place = partial(_placed, draft, self.key[0], self.partitioned)
         return draft.append(self.stored, place(stamped), tidy=lambda merged: place(self._resolve(merged)))
 
     def read(self, snapshot: Snapshot, touched: Touched | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +104,7 @@ class LiveTable:
         """
         rows = self.scan(snapshot, touched)
         if len(snapshot.folders(self.stored)) > 1:
-            rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else rows)
+            rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else self._dealt(snapshot, rows))
         return rows.where("NOT removed").select(*self.columns)
 
     def scan(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
@@ -99,13 +114,58 @@ class LiveTable:
             return rows
         return touched.pick(rows.where(touched.in_partitions) if self.partitioned else rows)
 
+    def _dealt(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+        """Rows by time are seldom replaced, so they are not aggregated before the shuffle, but dealt out by size."""
+        if "ts" not in self.key:
+            return rows
+        spark = snapshot.spark
+        n_tasks = sum(files.size(spark, path) for path in snapshot.paths(self.stored)) // _BYTES_PER_TASK
+        timed = rows.withColumn("stretch", F.expr(f"ts div {BUCKET_MILLIS.get(spark)}"))
+        return timed.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), self.key[0], "stretch")
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         values = [column for column in (*self.columns, "version", "removed") if column not in self.key]
-        return rows.groupBy(*self.key).agg(*exprs(*(f"max_by({name}, {self.precedence}) AS {name}" for name in values)))
+        key = [*self.key, "stretch"] if "stretch" in rows.columns else self.key
+        return rows.groupBy(*key).agg(*exprs(*(f"max_by({name}, {self.precedence}) AS {name}" for name in values)))
 
-    def _placed(self, draft: Transaction, rows: DataFrame) -> DataFrame:
-        """Adds the partition columns, and deals the rows so that each partition gets few files of even size."""
-        if not self.partitioned:
-            return rows
-        grid = _grid(draft, self.key[0], "period" in self.partitioned)
-        return rows.withColumns({name: F.expr(place) for name, place in grid.items()}).hint("rebalance", *grid)
+
+def daily_packs(writes: DataFrame, keys: Sequence[str] = ("tsuid",)) -> DataFrame:
+    """Writes in packs by ``keys`` and ``day_ts``, without a shuffle. ``ts`` is a pack's first time."""
+    dated = writes.where("ts IS NOT NULL").selectExpr(*keys, DAY_OF_TS, "ts AS first_ts", *_WRITE_COLUMNS)
+    return pack(dated, [*keys, "day_ts"], _WRITE_COLUMNS, latest).withColumnRenamed("first_ts", "ts")
+
+
+@dataclass(frozen=True)
+class PackedWrites:
+    """A table of ``daily_packs`` with further ``labels``, partitioned by the first of these and by day.
+
+    Packs may overlap, so a reader takes the highest write id of each point. Unusable values are kept, so that an older
+    write that arrives late cannot take their place.
+    """
+
+    name: str
+    labels: Mapping[str, str]
+
+    @property
+    def stored(self) -> Table:
+        columns = dict(self.labels, day_ts="bigint", ts="bigint", version="bigint", n_cells="bigint")
+        columns |= {f"{name}_pack": "binary" for name in _WRITE_COLUMNS} | dict.fromkeys(BY_KEY_AND_DAY, "int")
+        return Table(self.name, columns, partitioned_by=BY_KEY_AND_DAY)
+
+    def append(self, draft: Transaction, packs: DataFrame) -> DataFrame:
+        """Add packs and return them as stored. Where folders are merged, small packs are and outdated writes go."""
+        place = partial(_placed, draft, next(iter(self.labels)), BY_KEY_AND_DAY)
+
+        def tidy(merged: DataFrame) -> DataFrame:
+            days = merged.repartition(*self.labels, "day_ts").sortWithinPartitions(*self.labels, "ts")
+            aged = days.withColumn("version", F.expr(f"if(version = {draft.version}, version, 0)"))
+            return place(daily_packs(unpack(aged, WRITE_SCHEMA), [*self.labels, "version"]))
+
+        return draft.append(self.stored, place(packs.withColumn("version", F.lit(draft.version))), tidy)
+
+    def scan(self, draft: Snapshot, touched: Touched) -> DataFrame:
+        """The packs of the ``touched`` days; ``fresh`` marks those that this version of the store added."""
+        packs = touched.pick(draft.read(self.stored).where(touched.in_partitions))
+        unpacked = f"raise_error('{self.name} holds writes that are not packed; replay the stream into a new store')"
+        checked = packs.withColumn("n_cells", F.expr(f"coalesce(n_cells, {unpacked})"))
+        return checked.withColumn("fresh", F.expr(f"version = {draft.version}")).drop("ts", "version", *BY_KEY_AND_DAY)
