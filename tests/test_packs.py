@@ -29,6 +29,7 @@ STREAMS = {
 # The number of rows that each job gives for the made-up tables below.
 RESULT_ROWS = {
     "stream_component_scores": 2500,
+    "stream_feature_rows": 2500,
 }
 
 
