@@ -30,6 +30,7 @@ STREAMS = {
 RESULT_ROWS = {
     "stream_component_scores": 2500,
     "stream_feature_rows": 2500,
+    "stream_adaptive_scores": 2500,
 }
 
 
