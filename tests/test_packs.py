@@ -31,6 +31,7 @@ RESULT_ROWS = {
     "stream_component_scores": 2500,
     "stream_feature_rows": 2500,
     "stream_adaptive_scores": 2500,
+    "stream_hourly_completeness": 1,
 }
 
 
