@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exprs
 from eigentide.operators.assembly import list_blocks
-from eigentide.operators.joins import attach, measure
+from eigentide.operators.joins import attach_to_points, measure
 from eigentide.operators.metadata import as_items
 from eigentide.operators.outputs import OUTPUT_SERIES, PUBLISHED_MODELS, series_points
 from eigentide.operators.points import append_writes, current_points
@@ -36,12 +36,16 @@ def extend_series(store: Store, models: DataFrame | None = None) -> int:
     with_models = blocks.joined(fits.selectExpr("list_id", "struct(centred, mean, scale, axes) AS saved"))
     scores = measure(with_models.transform([], lambda block: project(block, block.saved, block.saved.centred), SCORES))
 
-    present = attach(store.read_changes(POINTS).select("tsuid", "ts"), outputs, ["tsuid"]).where("ts > end_ts")
+    # Only series that were extended before can hold any of the new points already.
+    stored = store.read_changes(POINTS).select("tsuid", "ts")
+    ends = stored.groupBy("tsuid").agg(F.expr("max(ts) AS last_ts"))
+    continued = outputs.frame.join(ends, "tsuid").where("last_ts > end_ts").select("tsuid", "end_ts")
+    present = attach_to_points(stored, continued, ["tsuid"]).where("ts > end_ts")
     missing = measure(series_points(outputs.frame, scores).join(present, ["tsuid", "ts"], "left_anti"))
     if missing.n_rows:
         with store.transaction() as draft:
             extended = append_writes(draft, missing.frame).select("tsuid").distinct()
-            writes = attach(draft.read_changes(POINTS).drop("written_at"), extended, ["tsuid"], "left_semi")
+            writes = attach_to_points(draft.read_changes(POINTS).drop("written_at"), extended, ["tsuid"], "left_semi")
             spans = current_points(writes).groupBy("tsuid").agg(*exprs("max(ts) AS end_ts", "count(*) AS nb_points"))
             draft.merge(METADATA, checkpoint(as_items(spans)))
     return missing.n_rows

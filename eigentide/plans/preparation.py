@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eigentide.operators import loading, regridding, series
-from eigentide.operators.points import current_points
+from eigentide.operators.points import current_points, current_points_in_sql
 from eigentide.sources.store import Store
 from eigentide.sources.tables import CATALOG, LISTS, METADATA, POINTS, REQUESTS
 
@@ -49,7 +49,7 @@ def find_series_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per gap of more than one and a half periods, with the points on either side and n_missing between them.
     """
     store = Store(spark, data_dir)
-    return series.holes(current_points(store.read(POINTS)), store.read(METADATA))
+    return series.holes(current_points_in_sql(store.read(POINTS)), store.read(METADATA))
 
 
 def fill_short_holes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ RESULT_ROWS = {
     "stream_feature_rows": 2500,
     "stream_adaptive_scores": 2500,
     "stream_hourly_completeness": 1,
+    "extend_published_series": 5000,
 }
 
 
