@@ -33,6 +33,7 @@ RESULT_ROWS = {
     "stream_adaptive_scores": 2500,
     "stream_hourly_completeness": 1,
     "extend_published_series": 5000,
+    "refit_after_new_writes": 6,
 }
 
 
