@@ -34,6 +34,7 @@ RESULT_ROWS = {
     "stream_hourly_completeness": 1,
     "extend_published_series": 5000,
     "refit_after_new_writes": 6,
+    "reduce_with_restart": 2,
 }
 
 
