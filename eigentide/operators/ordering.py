@@ -2,15 +2,17 @@
 
 A window over a whole series would put it in one task. Each operator here sorts only inside time buckets. What
 crosses their borders is worked out on one summary row per bucket, and handed to each bucket as a header: an
-extra row that has no time and so sorts first.
+extra row that sorts first.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import bucket_start, exprs
+from eigentide.functions.packs import Cells, merge, pack, pick, stretch_millis
 from eigentide.settings import BUCKET_MILLIS
 from eigentide.sources.scratch import checkpoint
 
@@ -90,16 +92,21 @@ def as_of(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``point_ts`` is the time of that value. Questions that precede all values of their key give no row.
     """
-    group = ", ".join(keys)
-    bucketed = _in_time_buckets(timeline.select(*keys, "ts", "val"), keys)
-    bucketed = bucketed.withColumn("point_ts", F.expr("if(val IS NULL, NULL, ts)"))
-    closing = bucketed.groupBy(*keys, "bucket").agg(*exprs("max(point_ts) AS point_ts", "max_by(val, point_ts) AS val"))
-    before = f"OVER (PARTITION BY {group} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    headers = closing.selectExpr(
-        *keys, "bucket", f"max(point_ts) {before} AS point_ts", f"last(val, true) {before} AS val"
-    )
-    so_far = f"OVER (PARTITION BY {group}, bucket ORDER BY ts NULLS FIRST, val NULLS LAST ROWS UNBOUNDED PRECEDING)"
-    answered = _with_headers(bucketed, headers, keys).selectExpr(
-        *keys, "ts", "val IS NULL AS asks", f"max(point_ts) {so_far} AS point_ts", f"last(val, true) {so_far} AS val"
+    group, columns = [*keys, "stretch"], ["ts", "asks", "val"]
+    stretch = f"ts div {stretch_millis(timeline)} AS stretch"
+    timed = timeline.where("ts IS NOT NULL").selectExpr(*keys, stretch, "ts", "val IS NULL AS asks", "val")
+    closing = timed.groupBy(*group).agg(
+        *exprs("max(if(asks, NULL, ts)) AS ts", "max_by(val, if(asks, NULL, ts)) AS val", "bool_or(asks) AS needed")
     )
-    return answered.where("asks AND point_ts IS NOT NULL").drop("asks")
+    before = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = closing.selectExpr(*group, "needed", f"max(ts) {before} AS ts", f"last(val, true) {before} AS val")
+    headers = earlier.where("needed AND ts IS NOT NULL").selectExpr(*group, "ts", "false AS asks", "val")
+    packs = pack(timed.unionByName(headers), group, columns)
+    return merge(packs, group, columns, _answers, "ts bigint, point_ts bigint, val double").drop("stretch")
+
+
+def _answers(cells: Cells) -> Cells:
+    asks, group = cells["asks"] > 0, cells["group"]
+    source = np.maximum.accumulate(np.where(asks, -1, np.arange(len(asks))))
+    answered = asks & (source >= 0) & (group[source] == group)
+    return pick({**cells, "point_ts": cells["ts"][source], "val": cells["val"][source]}, answered)

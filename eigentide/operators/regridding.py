@@ -10,7 +10,7 @@ from eigentide.functions.names import END_DATE, PERIOD, START_DATE
 from eigentide.operators.assembly import Layout, cell_blocks, counted_entries, write_counts
 from eigentide.operators.blocks import Blocks
 from eigentide.operators.joins import attach
-from eigentide.operators.lists import IN_DECLARED_RANGE, feature_rows, list_cells, list_entries
+from eigentide.operators.lists import IN_DECLARED_RANGE, aged_feature_rows, feature_rows, list_cells, list_entries
 from eigentide.operators.metadata import read_numbers
 from eigentide.operators.ordering import as_of, number_by_time
 from eigentide.sources.scratch import checkpoint
@@ -57,8 +57,7 @@ def carry_forward(log: DataFrame, lists: DataFrame) -> DataFrame:
     timeline = copies.selectExpr(
         "list_id", "width", "ts", "if(asked = 0, pos, asked) AS pos", "if(asked = 0, val, NULL) AS val"
     )
-    latest = as_of(timeline, ["list_id", "width", "pos"])
-    return feature_rows(latest, ["list_id", "ts"], "try_subtract(ts, min(point_ts)) AS max_age_ms").drop("width")
+    return aged_feature_rows(as_of(timeline, ["list_id", "width", "pos"]))
 
 
 def stack_by_number(log: DataFrame, lists: DataFrame) -> DataFrame:

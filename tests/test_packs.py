@@ -35,6 +35,7 @@ RESULT_ROWS = {
     "extend_published_series": 5000,
     "refit_after_new_writes": 6,
     "reduce_with_restart": 2,
+    "align_to_first_series": 2500,
 }
 
 
