@@ -36,6 +36,7 @@ RESULT_ROWS = {
     "refit_after_new_writes": 6,
     "reduce_with_restart": 2,
     "align_to_first_series": 2500,
+    "stream_explained_variance": 3,
 }
 
 
