@@ -37,6 +37,7 @@ RESULT_ROWS = {
     "reduce_with_restart": 2,
     "align_to_first_series": 2500,
     "stream_explained_variance": 3,
+    "project_with_saved_model": 1250,
 }
 
 
