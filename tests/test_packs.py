@@ -38,6 +38,7 @@ RESULT_ROWS = {
     "align_to_first_series": 2500,
     "stream_explained_variance": 3,
     "project_with_saved_model": 1250,
+    "delete_series": 8,
 }
 
 
