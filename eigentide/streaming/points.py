@@ -4,15 +4,14 @@ A write may correct a point of any age, so there is no watermark after which sta
 state therefore lives in tables rather than in Spark's state store, and a batch rereads only what it touches.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from eigentide.functions.expressions import exprs, finite_or_null
+from eigentide.functions.packs import unpack
 from eigentide.operators.points import current_writes
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.streaming.runner import StreamJob
-from eigentide.streaming.state import BY_KEY, BY_KEY_AND_DAY, DAY_OF_TS, LiveTable, Touched
+from eigentide.streaming.state import BY_KEY, DAY_OF_TS, WRITE_SCHEMA, LiveTable, PackedWrites, Touched, daily_packs
 
 # A withdrawn point stays, with a null value, so that an older write that arrives late cannot bring it back.
 LIVE_POINTS = LiveTable(
@@ -21,7 +20,7 @@ LIVE_POINTS = LiveTable(
     ("tsuid", "day_ts", "ts"),
     precedence="write_id",
 )
-POINTS_BY_DAY = replace(LIVE_POINTS, name="points_by_day", partitioned=BY_KEY_AND_DAY)
+POINTS_BY_DAY = PackedWrites("points_by_day", dict(tsuid="string"))
 
 _EXTENT = dict(nb_points="bigint", start_ts="bigint", end_ts="bigint", last_write_id="bigint")
 DAILY_EXTENTS = LiveTable(
@@ -48,8 +47,8 @@ class SeriesExtents(StreamJob):
     """
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        changed = POINTS_BY_DAY.upsert(draft, _winners(batch))
-        points = POINTS_BY_DAY.read(draft, Touched(draft, changed, "tsuid", "day_ts"))
+        touched = Touched(draft, POINTS_BY_DAY.append(draft, daily_packs(batch)), "tsuid", "day_ts")
+        points = _winners(unpack(POINTS_BY_DAY.scan(draft, touched), WRITE_SCHEMA))
         days = points.groupBy("tsuid", "day_ts").agg(
             *exprs(
                 "count(val) AS nb_points",

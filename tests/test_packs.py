@@ -39,6 +39,7 @@ RESULT_ROWS = {
     "stream_explained_variance": 3,
     "project_with_saved_model": 1250,
     "delete_series": 8,
+    "stream_series_metadata": 8,
 }
 
 
