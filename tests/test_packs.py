@@ -40,6 +40,7 @@ RESULT_ROWS = {
     "project_with_saved_model": 1250,
     "delete_series": 8,
     "stream_series_metadata": 8,
+    "retry_refused_requests": 1,
 }
 
 
