@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import exact_mean, exprs, finite_or_null, first_match
 from eigentide.functions.names import DEFAULT_CHUNK_POINTS
+from eigentide.functions.packs import merge_to_arrays, pack, stretch_millis
 from eigentide.operators.joins import attach
 from eigentide.operators.metadata import declared_periods
-from eigentide.operators.ordering import number_by_time, with_previous_point
+from eigentide.operators.ordering import with_previous_point
 from eigentide.operators.points import current_writes
 from eigentide.sources.scratch import checkpoint
 from eigentide.sources.tables import Table
@@ -108,12 +109,34 @@ def fill_holes(points: DataFrame, metadata: DataFrame, longest_periods: int = 6)
 
 def pieces(points: DataFrame, catalog: DataFrame, piece_points: int = DEFAULT_CHUNK_POINTS) -> DataFrame:
     """Each series as time-ordered arrays ``times`` and ``vals``, cut into pieces of ``piece_points`` points."""
-    numbered = number_by_time(points, ["tsuid"])
-    packed = numbered.groupBy("tsuid", F.expr(f"int((row_no - 1) div {piece_points}) AS piece_no")).agg(
-        F.expr("sort_array(collect_list(struct(ts, val))) AS piece")
+    group = ["tsuid", "stretch"]
+    stretch = f"ts div {stretch_millis(points)} AS stretch"
+    timed = points.where("ts IS NOT NULL").selectExpr("tsuid", stretch, "ts", "val")
+    stretches = checkpoint(merge_to_arrays(pack(timed, group, ["ts", "val"]), group, "ts bigint, val double"))
+
+    # Only the sizes of a series' stretches meet in one task. They tell where to cut one that exceeds a piece.
+    sizes = stretches.selectExpr(*group, "size(ts) AS size")
+    places = sizes.selectExpr(
+        "struct(tsuid, stretch) AS place",
+        "sum(size) OVER (PARTITION BY tsuid ORDER BY stretch ROWS UNBOUNDED PRECEDING) - size AS n_earlier",
+        "sum(size) OVER (PARTITION BY tsuid) AS n_points",
     )
-    return packed.join(catalog, "tsuid", "left").selectExpr(
-        "tsuid", "func_id", "piece_no", "size(piece) AS nb_points", "piece.ts AS times", "piece.val AS vals"
+    sized = stretches.selectExpr("*", "struct(tsuid, stretch) AS place", "size(ts) AS size")
+    placed = attach(sized, places.where(f"n_points > {piece_points}"), ["place"], "left", "1").fillna(0, "n_earlier")
+    numbers = f"explode(sequence(n_earlier div {piece_points}, (n_earlier + size - 1) div {piece_points})) AS piece_no"
+    low, high = (f"int(least(size, greatest(0, (piece_no + {end}) * {piece_points} - n_earlier)))" for end in (0, 1))
+    cuts = ", ".join(f"slice({name}, {low} + 1, {high} - {low}) AS {name}" for name in ("ts", "val"))
+    parts = placed.selectExpr("*", numbers).selectExpr("tsuid", "piece_no", f"struct(stretch, {cuts}) AS part")
+
+    # Names are looked up per piece, so that the join needs no further shuffle of the points.
+    piece = ["tsuid", "piece_no"]
+    whole = parts.repartition(*piece).groupBy(*piece).agg(F.expr("sort_array(collect_list(part)) AS parts"))
+    totals = sizes.groupBy("tsuid").agg(F.expr("sum(size) AS n_points")).join(catalog, "tsuid")
+    every_piece = f"explode(sequence(0L, (n_points - 1) div {piece_points})) AS piece_no"
+    named = whole.join(totals.selectExpr("tsuid", "func_id", every_piece).hint("shuffle_hash"), piece, "left")
+    arrays = named.selectExpr("*", "flatten(parts.ts) AS times", "flatten(parts.val) AS vals")
+    return arrays.selectExpr(
+        "tsuid", "func_id", "int(piece_no) AS piece_no", "size(times) AS nb_points", "times", "vals"
     )
 
 

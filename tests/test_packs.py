@@ -41,6 +41,7 @@ RESULT_ROWS = {
     "delete_series": 8,
     "stream_series_metadata": 8,
     "retry_refused_requests": 1,
+    "export_series_chunks": 8,
 }
 
 
