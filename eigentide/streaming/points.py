@@ -36,7 +36,7 @@ class PointStore(StreamJob):
         LIVE_POINTS.upsert(draft, _winners(batch))
 
     def result(self, store: Snapshot) -> DataFrame:
-        return LIVE_POINTS.read(store).drop("day_ts")
+        return current_writes(LIVE_POINTS.scan(store))
 
 
 class SeriesExtents(StreamJob):

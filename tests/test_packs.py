@@ -42,6 +42,7 @@ RESULT_ROWS = {
     "stream_series_metadata": 8,
     "retry_refused_requests": 1,
     "export_series_chunks": 8,
+    "stream_point_store": 20_000,
 }
 
 
