@@ -43,6 +43,7 @@ RESULT_ROWS = {
     "retry_refused_requests": 1,
     "export_series_chunks": 8,
     "stream_point_store": 20_000,
+    "reduce_znormalised": 4800,
 }
 
 
