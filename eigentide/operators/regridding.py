@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigentide.functions.expressions import bucket_start, exact_mean, exprs
+from eigentide.functions.expressions import bucket_start, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
+from eigentide.functions.packs import Cells, pick, reduce_by_time, runs
 from eigentide.operators.assembly import Layout, cell_blocks, counted_entries, write_counts
 from eigentide.operators.blocks import Blocks
 from eigentide.operators.joins import attach
@@ -39,8 +41,18 @@ def resample(log: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> Dat
     """The mean ``val`` and ``nb_points`` of each entry per bucket of its list's grid; ``ts`` is the left edge."""
     cells = list_cells(log, grids, only=IN_DECLARED_RANGE, carry=["start_ts", "period_ms", *carry])
     bucketed = cells.withColumn("ts", F.expr(bucket_start("ts", "period_ms", "start_ts")))
-    means = exprs(f"{exact_mean('val')} AS val", "count(*) AS nb_points")
-    return bucketed.groupBy("list_id", *carry, "width", "pos", "ts").agg(*means)
+    keys = ["list_id", *carry, "width", "pos"]
+    return reduce_by_time(bucketed.selectExpr(*keys, "ts", "val", "1L AS nb_points"), keys, _means)
+
+
+def _means(cells: Cells) -> Cells:
+    """Pool the means of each time. Equal values stay exact: a sum could move a last digit and so fake a variance."""
+    starts, values = runs(cells, "ts")[:-1], cells["val"]
+    counts, least = np.add.reduceat(cells["nb_points"], starts), np.minimum.reduceat(values, starts)
+    with np.errstate(over="ignore", invalid="ignore"):
+        means = np.add.reduceat(values * cells["nb_points"], starts) / counts
+    exact = np.where(least == np.maximum.reduceat(values, starts), least, means)
+    return {**pick(cells, starts), "val": exact, "nb_points": counts}
 
 
 def resampled_blocks(log: DataFrame, lists: DataFrame, metadata: DataFrame) -> Blocks:

@@ -44,6 +44,7 @@ RESULT_ROWS = {
     "export_series_chunks": 8,
     "stream_point_store": 20_000,
     "reduce_znormalised": 4800,
+    "reduce_resampled": 4800,
 }
 
 
