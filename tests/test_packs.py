@@ -45,6 +45,7 @@ RESULT_ROWS = {
     "stream_point_store": 20_000,
     "reduce_znormalised": 4800,
     "reduce_resampled": 4800,
+    "compact_points": 20_000,
 }
 
 
