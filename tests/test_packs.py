@@ -46,6 +46,7 @@ RESULT_ROWS = {
     "reduce_znormalised": 4800,
     "reduce_resampled": 4800,
     "compact_points": 20_000,
+    "reduce_centred": 4800,
 }
 
 
