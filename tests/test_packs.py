@@ -47,6 +47,7 @@ RESULT_ROWS = {
     "reduce_resampled": 4800,
     "compact_points": 20_000,
     "reduce_centred": 4800,
+    "resample_to_common_grid": 19_200,
 }
 
 
