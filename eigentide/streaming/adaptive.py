@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.linalg import decompose, merge_moments
 from eigentide.functions.records import Record, extend, scan_records
-from eigentide.operators.joins import attach
+from eigentide.operators.joins import measure
 from eigentide.sources.store import Snapshot, Transaction
 from eigentide.sources.tables import LISTS
 from eigentide.streaming.models import DAILY_MOMENTS, SCORE_COLUMNS, refresh_days, scored_rows
@@ -21,14 +21,20 @@ _MODEL = "struct<model_version: int, mean: array<double>, axes: array<array<doub
 _HISTORY = "struct<n_rows: double, mean: array<double>, factor: array<array<double>>, unit: double>"
 
 # The model in force on each day with complete rows. ``history``, the faded moments up to that day, lets a later
-# batch carry on from there; days before a list's first model have none.
+# batch carry on from there; only some days keep it, and none before a list's first model.
 ADAPTIVE_MODELS = LiveTable(
     "adaptive_models",
     dict(list_id="bigint", day_ts="bigint", n_rows="bigint", model=_MODEL, history=_HISTORY),
     DAY_KEY,
     partitioned=BY_KEY,
 )
-ADAPTIVE_SCORES = LiveTable("adaptive_scores", dict(SCORE_COLUMNS, model_version="int"), ("list_id", "ts"))
+ADAPTIVE_SCORES = LiveTable(
+    "adaptive_scores", dict(SCORE_COLUMNS, model_version="int"), ("list_id", "ts"), whole_days=True
+)
+
+# A history grows with the square of a list's width however few rows a day has. It is kept only where it stands for
+# daily moments of this many times its size, which also bounds what a later batch has to merge again.
+_MOMENTS_PER_HISTORY = 4
 
 # A refit needs rows of this much weight, and an axis with less than this share of the variance has no direction.
 MIN_WEIGHT = 3.0
@@ -55,23 +61,22 @@ class AdaptiveScores(ListJob):
         refitted = self._refit(draft, days).join(days, list(DAY_KEY), "full")
         models = ADAPTIVE_MODELS.upsert(draft, refitted, remove_if="model IS NULL")
 
-        blocks = current_rows(draft, Touched(draft, models, *DAY_KEY), changed_only=False)
-        lookup = models.selectExpr(*DAY_KEY, "coalesce(n_rows, 0) AS n_rows", "model.*")
-        scored = scored_rows(attach(blocks, lookup, DAY_KEY, weight="n_rows"), "model_version")
-        ADAPTIVE_SCORES.upsert(draft, scored, remove_if="scored = 0")
+        lookup = measure(models.select(*DAY_KEY, "model.*"))
+        blocks = current_rows(draft, Touched(draft, models, *DAY_KEY), changed_only=False, lookup=lookup)
+        ADAPTIVE_SCORES.upsert(draft, scored_rows(blocks, "model_version"), remove_if="scored = 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return ADAPTIVE_SCORES.read(store)
 
     def _refit(self, draft: Transaction, changed_days: DataFrame) -> DataFrame:
-        """The models of each list from its earliest changed day on, continued from the last stored one before it."""
+        """The models of each list from its earliest changed day on, continued from the last history before it."""
         lists = Touched(draft, changed_days, "list_id")
         earliest = changed_days.groupBy("list_id").agg(F.min("day_ts").alias("changed_from"))
         unchanged = ADAPTIVE_MODELS.read(draft, lists, grouped_by=["list_id"]).join(earliest, "list_id")
         last = unchanged.where("day_ts < changed_from AND history IS NOT NULL").groupBy("list_id")
         seeds = last.agg(F.expr("max_by(struct(day_ts, model, history), day_ts) AS seed"))
-        days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"]).join(seeds, "list_id", "left")
-        later = days.where("seed IS NULL OR day_ts > seed.day_ts")
+        days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id"]).join(earliest, "list_id")
+        later = days.join(seeds, "list_id", "left").where("seed IS NULL OR day_ts > seed.day_ts")
         adapt = partial(_adapt, self.half_life_days * DAY_MS)
         schema = f"list_id bigint, day_ts bigint, n_rows bigint, model array<{_MODEL}>, history array<{_HISTORY}>"
         fitted = scan_records(later, ["list_id"], adapt, schema, ["day_ts"])
@@ -80,7 +85,7 @@ class AdaptiveScores(ListJob):
 
 def _adapt(half_life_ms: float, days: Iterator[Record]) -> Iterator[Record]:
     """Walk through one list's daily moments. ``model`` and ``history`` come out as lists of one or none."""
-    state, waiting = None, []
+    state, waiting, unsaved = None, [], 0
     for day in days:
         state = state or day.seed
         model, history = state and state.model, day
@@ -91,12 +96,15 @@ def _adapt(half_life_ms: float, days: Iterator[Record]) -> Iterator[Record]:
             history = merge_moments(faded, day)
         state = Record(day_ts=day.day_ts, model=_next_model(model, history), history=history)
         place = Record(list_id=day.list_id, day_ts=day.day_ts, n_rows=day.n_rows, model=[], history=[])
-        if state.model:
-            yield from (extend(early, model=[state.model]) for early in waiting)
-            yield extend(place, model=[state.model], history=[history])
-            waiting = []
-        else:
+        unsaved += day.factor.size
+        if not state.model:
             waiting.append(place)
+            continue
+        if day.day_ts >= day.changed_from:
+            if unsaved >= _MOMENTS_PER_HISTORY * history.factor.size:
+                place, unsaved = extend(place, history=[history]), 0
+            yield from (extend(due, model=[state.model]) for due in (*waiting, place))
+        waiting = []
     yield from waiting
 
 

@@ -14,7 +14,7 @@ from eigentide.functions.linalg import MOMENTS, merge_moments
 from eigentide.functions.records import Record, extend, fold_records, map_records
 from eigentide.operators.assembly import list_blocks
 from eigentide.operators.estimators import Components, Moments
-from eigentide.operators.joins import attach, measure
+from eigentide.operators.joins import measure
 from eigentide.operators.models import LEADING_SHARES, leading_shares
 from eigentide.operators.variance import variance_rows
 from eigentide.settings import MERGE_FAN_IN
@@ -84,9 +84,8 @@ class FixedScores(ListJob):
         return store.read(LISTS).join(store.read(FIXED_MODELS), "list_id", "left_semi")
 
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
-        blocks = current_rows(draft, self.upsert_cells(draft, batch))
-        scored = scored_rows(attach(blocks, self._models, ["list_id"], weight="n_rows"))
-        FIXED_SCORES.upsert(draft, scored, remove_if="scored = 0")
+        blocks = current_rows(draft, self.upsert_cells(draft, batch), lookup=self._models)
+        FIXED_SCORES.upsert(draft, scored_rows(blocks), remove_if="scored = 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return FIXED_SCORES.read(store)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import HOUR_MS, bucket_start, exprs
 from eigentide.functions.records import Record, extend, map_records
-from eigentide.operators.assembly import Layout, complete_rows, lay_out
+from eigentide.operators.assembly import Layout, Lookup, complete_rows, lay_out
 from eigentide.operators.blocks import Blocks, as_matrices
 from eigentide.operators.joins import attach, key_loads, measure
 from eigentide.operators.lists import list_entries
@@ -48,10 +48,10 @@ class ListJob(StreamJob):
         return Touched(draft, LIVE_CELLS.append(draft, listed), *DAY_KEY)
 
 
-def _current_cells(draft: Snapshot, days: Touched) -> tuple[Layout, DataFrame]:
+def _current_cells(draft: Snapshot, days: Touched, lookup: Lookup = None) -> tuple[Layout, DataFrame]:
     packs = LIVE_CELLS.scan(draft, days)
-    layout = Layout.of(packs.groupBy(*DAY_KEY).agg(F.expr("sum(n_cells) AS n_cells")))
-    return layout, layout.current_cells(DAY_KEY, packs).drop("write_id")
+    layout = Layout.of(packs.groupBy(*DAY_KEY).agg(*exprs("max(width) AS width", "sum(n_cells) AS n_cells")))
+    return layout, layout.current_cells(DAY_KEY, packs, lookup).drop("write_id")
 
 
 def _all_rows(cells: Record) -> Record:
@@ -71,9 +71,9 @@ def day_blocks(draft: Snapshot, days: Touched) -> Blocks:
     return layout.blocks(DAY_KEY, cells.drop("fresh"), partial(lay_out, complete_rows))
 
 
-def current_rows(draft: Snapshot, days: Touched, changed_only: bool = True) -> DataFrame:
+def current_rows(draft: Snapshot, days: Touched, changed_only: bool = True, lookup: Lookup = None) -> DataFrame:
     """The rows of these days that the batch changed, or all, as blocks of ``times`` and ``rows``; NaN is missing."""
-    return as_matrices(_current_cells(draft, days)[1], _fresh_rows if changed_only else _all_rows)
+    return as_matrices(_current_cells(draft, days, lookup)[1], _fresh_rows if changed_only else _all_rows)
 
 
 def _count_hours(cells: Record) -> Record:

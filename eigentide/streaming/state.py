@@ -77,7 +77,7 @@ class LiveTable:
 
     Of the rows with one key, that with the highest ``precedence`` counts; by default the one upserted last. A table
     that batches read back is ``partitioned``: by a hash bucket of its first key, and by the period of ``day_ts`` if
-    it is read by day.
+    it is read by day. With ``whole_days``, an upsert holds every ``ts`` so far of each day and first key in it.
     """
 
     name: str
@@ -85,6 +85,7 @@ class LiveTable:
     key: tuple[str, ...]
     precedence: str = "version"
     partitioned: tuple[str, ...] = ()
+    whole_days: bool = False
 
     @property
     def stored(self) -> Table:
@@ -103,7 +104,10 @@ class LiveTable:
         ``grouped_by`` names part of the key by which the caller will group, so that one shuffle serves both.
         """
         rows = self.scan(snapshot, touched)
-        if len(snapshot.folders(self.stored)) > 1:
+        revised = len(snapshot.folders(self.stored)) > 1
+        if revised and self.whole_days:
+            rows = self._latest_days(rows)
+        elif revised:
             rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else self._dealt(snapshot, rows))
         return rows.where("NOT removed").select(*self.columns)
 
@@ -114,6 +118,13 @@ class LiveTable:
             return rows
         return touched.pick(rows.where(touched.in_partitions) if self.partitioned else rows)
 
+    def _latest_days(self, rows: DataFrame) -> DataFrame:
+        """Leaves out the outdated versions of each day. No row is shuffled while these can be broadcast."""
+        dated, day = rows.selectExpr("*", DAY_OF_TS), [self.key[0], "day_ts"]
+        days = dated.select(*day, "version").distinct().groupBy(*day).agg(F.expr("collect_list(version) AS versions"))
+        outdated = days.selectExpr(*day, "explode(array_remove(versions, array_max(versions))) AS version")
+        return attach(dated, outdated, [*day, "version"], "left_anti")
+
     def _dealt(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """Rows by time are seldom replaced, so they are not aggregated before the shuffle, but dealt out by size."""
         if "ts" not in self.key:

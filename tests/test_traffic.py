@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from eigentide import Store
+from eigentide.functions.expressions import DAY_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
-from eigentide.streaming import rows
-from tests.support import NOON, configured, rows_of, write_table
+from eigentide.streaming import adaptive, rows
+from tests.support import NOON, assert_same_rows, configured, frame_of, rows_of, write_table
 
 SERIES, N_TIMES = "abcdefgh", 5000
 READINGS = np.random.default_rng(11).normal(20, 5, size=(N_TIMES, len(SERIES))).round(3)
@@ -83,3 +84,28 @@ def test_feature_rows_are_assembled_from_narrow_packs(spark, readings_dir):
     assert [row["features"] for row in rows_of(job.result(store).orderBy("ts"))] == READINGS.tolist()
     # Packs are joined, placed, picked and gathered, each time at little more than two bytes a write.
     assert 0 < sum(sizes) < 4 * 2.2
+
+
+def _daily_writes(spark, values, first_day=0, first_id=0):
+    """One row of ``values`` a day."""
+    cells = [(SERIES[pos], (first_day + day) * DAY_MS, val, NOON) for (day, pos), val in np.ndenumerate(values)]
+    return frame_of(spark, POINTS, [(first_id + at, *cell) for at, cell in enumerate(cells)])
+
+
+def test_adaptive_models_keep_few_histories_and_resume_between_them(spark, readings_dir):
+    job, stepwise, at_once = adaptive.AdaptiveScores(), Store(spark, readings_dir), Store(spark, readings_dir)
+    first, late = _daily_writes(spark, READINGS[:80]), _daily_writes(spark, READINGS[99:100], 50, 1000)
+    _apply(job, stepwise, first, late)
+    _apply(job, at_once, first.union(late))
+    assert_same_rows(rows_of(job.result(stepwise)), rows_of(job.result(at_once)), ["list_id", "ts"])
+    assert 0 < adaptive.ADAPTIVE_MODELS.read(stepwise).where("history IS NOT NULL").count() <= 4
+    assert adaptive.ADAPTIVE_SCORES.scan(stepwise).where("version = 2").count() == 30
+
+
+def test_adaptive_scores_shuffle_no_matrices(spark, readings_dir):
+    job, store = adaptive.AdaptiveScores(), Store(spark, readings_dir)
+    with shuffles(spark) as sizes:
+        _apply(job, store, store.read(POINTS))
+    assert job.result(store).count() == N_TIMES
+    # Packs are joined and placed once, then picked and gathered for the moments and again for the scores.
+    assert 0 < sum(sizes) < 6 * 2.2
