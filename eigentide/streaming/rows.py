@@ -77,12 +77,14 @@ def current_rows(draft: Snapshot, days: Touched, changed_only: bool = True, look
 
 
 def _count_hours(cells: Record) -> Record:
-    """For each hour in a block: a time in it, its numbers of rows and of complete rows, and the entries heard."""
+    """For each hour in a block: a time in it, its rows and complete rows, the entries heard, and if it changed."""
     block = _all_rows(cells)
     present, starts = ~np.isnan(block.rows), np.unique(block.times // HOUR_MS, return_index=True)[1]
     heard = np.logical_or.reduceat(present, starts) * np.arange(1, block.width + 1)
     some, complete = (np.add.reduceat(rows, starts, dtype=np.int64) for rows in (present.any(1), present.all(1)))
-    return extend(block, times=block.times[starts], n_timestamps=some, n_complete=complete, heard=heard)
+    times = block.times[starts]
+    changed = np.isin(times // HOUR_MS, cells.ts[cells.fresh > 0] // HOUR_MS).astype(np.int32)
+    return extend(block, times=times, n_timestamps=some, n_complete=complete, heard=heard, changed=changed)
 
 
 class FeatureRows(ListJob):
@@ -105,17 +107,18 @@ class HourlyCompleteness(ListJob):
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
         _, cells = _current_cells(draft, self.upsert_cells(draft, batch))
         counts = "times array<bigint>, n_timestamps array<bigint>, n_complete array<bigint>, heard array<array<bigint>>"
-        parts = map_records(cells.drop("fresh"), _count_hours, f"list_id bigint, width int, {counts}").selectExpr(
-            "list_id", "width", "inline(arrays_zip(times, n_timestamps, n_complete, heard))"
+        parts = map_records(cells, _count_hours, f"list_id bigint, width int, {counts}, changed array<int>").selectExpr(
+            "list_id", "width", "inline(arrays_zip(times, n_timestamps, n_complete, heard, changed))"
         )
         hours = parts.groupBy("list_id", F.expr(f"{bucket_start('times', HOUR_MS)} AS hour_ts"), "width").agg(
             *exprs(
                 "sum(n_timestamps) AS n_timestamps",
                 "sum(n_complete) AS n_complete",
                 "width - size(array_distinct(flatten(collect_set(array_remove(heard, 0L))))) AS n_silent",
+                "max(changed) > 0 AS changed",
             )
         )
-        HOURS.upsert(draft, hours, remove_if="n_timestamps = 0")
+        HOURS.upsert(draft, hours.where("changed"), remove_if="n_timestamps = 0")
 
     def result(self, store: Snapshot) -> DataFrame:
         return HOURS.read(store)

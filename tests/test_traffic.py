@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from eigentide import Store
-from eigentide.functions.expressions import DAY_MS
+from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
@@ -109,3 +109,12 @@ def test_adaptive_scores_shuffle_no_matrices(spark, readings_dir):
     assert job.result(store).count() == N_TIMES
     # Packs are joined and placed once, then picked and gathered for the moments and again for the scores.
     assert 0 < sum(sizes) < 6 * 2.2
+
+
+def test_a_late_write_revises_only_its_own_hour(spark, readings_dir):
+    job, store = rows.HourlyCompleteness(), Store(spark, readings_dir)
+    first = frame_of(spark, POINTS, [(hour, "a", hour * HOUR_MS, 1.0, NOON) for hour in range(24)])
+    _apply(job, store, first, frame_of(spark, POINTS, [(99, "b", 5 * HOUR_MS + 1, 2.0, NOON)]))
+    hours = [(row["n_timestamps"], row["n_silent"]) for row in rows_of(job.result(store).orderBy("hour_ts"))]
+    assert hours == [(2, 6) if hour == 5 else (1, 7) for hour in range(24)]
+    assert rows.HOURS.scan(store).count() == 25
