@@ -94,6 +94,10 @@ class FixedScores(ListJob):
 class ExplainedVariance(ListJob):
     """The shares of each list's leading components, equal to those of a fresh fit on all writes so far."""
 
+    def lists(self, store: Snapshot) -> DataFrame:
+        """A single series has no share to report, and a list with a blank entry never has a complete row."""
+        return store.read(LISTS).where("size(entries) >= 2 AND forall(entries.tsuid, tsuid -> tsuid IS NOT NULL)")
+
     def apply(self, draft: Transaction, batch: DataFrame) -> None:
         def combine(left: Record, right: Record) -> Record:
             return extend(left, **vars(merge_moments(left, right)))

@@ -12,7 +12,7 @@ from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
-from eigentide.streaming import adaptive, rows
+from eigentide.streaming import adaptive, models, rows
 from tests.support import NOON, assert_same_rows, configured, frame_of, rows_of, write_table
 
 SERIES, N_TIMES = "abcdefgh", 5000
@@ -118,3 +118,13 @@ def test_a_late_write_revises_only_its_own_hour(spark, readings_dir):
     hours = [(row["n_timestamps"], row["n_silent"]) for row in rows_of(job.result(store).orderBy("hour_ts"))]
     assert hours == [(2, 6) if hour == 5 else (1, 7) for hour in range(24)]
     assert rows.HOURS.scan(store).count() == 25
+
+
+def test_a_refit_keeps_no_writes_for_lists_that_can_have_no_shares(spark, tmp_path):
+    entries = {1: ["a", "b"], 2: ["a"], 3: ["a", "b", None]}
+    write_table(tmp_path, LISTS, [(key, "few", [{"tsuid": name} for name in names]) for key, names in entries.items()])
+    write_table(tmp_path, POINTS, [(at, "ab"[at % 2], at // 2, val, NOON) for at, val in enumerate(READINGS[0])])
+    job = models.ExplainedVariance()
+    state = job.catch_up(Store(spark, str(tmp_path)))
+    assert [(row["list_id"], row["n_rows"]) for row in rows_of(job.result(state))] == [(1, 4)]
+    assert {row["list_id"] for row in rows_of(state.read(rows.LIVE_CELLS.stored))} == {1}
