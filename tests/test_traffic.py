@@ -10,6 +10,7 @@ import pytest
 from eigentide import Store
 from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
+from eigentide.operators.joins import attach_to_points
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
 from eigentide.streaming import adaptive, models, rows
@@ -128,3 +129,18 @@ def test_a_refit_keeps_no_writes_for_lists_that_can_have_no_shares(spark, tmp_pa
     state = job.catch_up(Store(spark, str(tmp_path)))
     assert [(row["list_id"], row["n_rows"]) for row in rows_of(job.result(state))] == [(1, 4)]
     assert {row["list_id"] for row in rows_of(state.read(rows.LIVE_CELLS.stored))} == {1}
+
+
+def test_series_that_are_not_wanted_stay_out_of_the_shuffle(spark, readings_dir):
+    log, wanted = Store(spark, readings_dir).read(POINTS), spark.sql("SELECT 'c' AS tsuid")
+    with shuffles(spark) as sizes:
+        found = rows_of(attach_to_points(log, wanted, ["tsuid"]))
+    assert sorted(row["val"] for row in found) == sorted(READINGS[:, 2])
+    assert 0 < sum(sizes) < 1
+
+
+def test_no_match_is_lost_among_many_wanted_series(spark):
+    log = spark.range(30_000).selectExpr("string(id) AS tsuid", "id AS ts", "id / 4 AS val")
+    with configured(spark, {BROADCAST_BYTES.key: -1}):
+        found = rows_of(attach_to_points(log, log.where("ts % 3 = 0").select("tsuid"), ["tsuid"]))
+    assert sorted(row["ts"] for row in found) == list(range(0, 30_000, 3))
