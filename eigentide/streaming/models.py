@@ -107,8 +107,8 @@ class ExplainedVariance(ListJob):
             return shares and extend(shares, list_id=moments.list_id)
 
         lists = Touched(draft, refresh_days(draft, self.upsert_cells(draft, batch)), "list_id")
-        season = f"day_ts div {MERGE_FAN_IN.get(draft.spark) * DAY_MS}L AS season"
-        days = DAILY_MOMENTS.read(draft, lists).selectExpr("*", season)
+        season = f"day_ts div {MERGE_FAN_IN.get(draft.spark) * DAY_MS}L"
+        days = DAILY_MOMENTS.read(draft, lists, grouped_by=["list_id", "season"], season=season)
         schema = f"list_id bigint, season bigint, {MOMENTS}"
         seasons = fold_records(days, ["list_id", "season"], combine, lambda merged: merged, schema, ["day_ts"])
         shares = fold_records(seasons, ["list_id"], combine, conclude, f"list_id bigint, {LEADING_SHARES}", ["season"])

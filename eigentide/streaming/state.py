@@ -98,18 +98,21 @@ class LiveTable:
         place = partial(_placed, draft, self.key[0], self.partitioned)
         return draft.append(self.stored, place(stamped), tidy=lambda merged: place(self._resolve(merged)))
 
-    def read(self, snapshot: Snapshot, touched: Touched | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
+    def read(
+        self, snapshot: Snapshot, touched: Touched | None = None, grouped_by: Sequence[str] = (), **derived: str
+    ) -> DataFrame:
         """The current rows: all of them, or only the ``touched`` ones.
 
-        ``grouped_by`` names part of the key by which the caller will group, so that one shuffle serves both.
+        ``grouped_by`` names part of the key by which the caller will group, so that one shuffle serves both. It may
+        also name ``derived`` columns, which are given as SQL of the key and come with the rows.
         """
-        rows = self.scan(snapshot, touched)
+        rows = self.scan(snapshot, touched).selectExpr("*", *(f"{text} AS {name}" for name, text in derived.items()))
         revised = len(snapshot.folders(self.stored)) > 1
         if revised and self.whole_days:
             rows = self._latest_days(rows)
         elif revised:
-            rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else self._dealt(snapshot, rows))
-        return rows.where("NOT removed").select(*self.columns)
+            rows = self._resolve(rows.repartition(*grouped_by) if grouped_by else self._dealt(snapshot, rows), *derived)
+        return rows.where("NOT removed").select(*self.columns, *derived)
 
     def scan(self, snapshot: Snapshot, touched: Touched | None = None) -> DataFrame:
         """Like ``read``, but without a shuffle: outdated and removed rows are still among the result."""
@@ -134,9 +137,9 @@ class LiveTable:
         timed = rows.withColumn("stretch", F.expr(f"ts div {BUCKET_MILLIS.get(spark)}"))
         return timed.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), self.key[0], "stretch")
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame, *derived: str) -> DataFrame:
         values = [column for column in (*self.columns, "version", "removed") if column not in self.key]
-        key = [*self.key, "stretch"] if "stretch" in rows.columns else self.key
+        key = [*self.key, *derived, *(["stretch"] if "stretch" in rows.columns else [])]
         return rows.groupBy(*key).agg(*exprs(*(f"max_by({name}, {self.precedence}) AS {name}" for name in values)))
 
 

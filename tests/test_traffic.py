@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eigentide import Store
 from eigentide.functions.expressions import DAY_MS, HOUR_MS
@@ -144,3 +145,13 @@ def test_no_match_is_lost_among_many_wanted_series(spark):
     with configured(spark, {BROADCAST_BYTES.key: -1}):
         found = rows_of(attach_to_points(log, log.where("ts % 3 = 0").select("tsuid"), ["tsuid"]))
     assert sorted(row["ts"] for row in found) == list(range(0, 30_000, 3))
+
+
+def test_daily_moments_are_resolved_and_merged_in_one_shuffle(spark, readings_dir):
+    job, store = models.ExplainedVariance(), Store(spark, readings_dir)
+    _apply(job, store, store.read(POINTS).withColumn("ts", F.expr(f"ts * {DAY_MS // 1000}L")))
+    with shuffles(spark) as sizes:
+        _apply(job, store, _daily_writes(spark, READINGS[:2], N_TIMES, READINGS.size))
+    assert {row["n_rows"] for row in rows_of(job.result(store))} == {N_TIMES + 2}
+    # The other one picks the touched lists, which may not be broadcast here.
+    assert sum(size > 1 for size in sizes) == 2
