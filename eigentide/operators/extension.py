@@ -32,8 +32,8 @@ def extend_series(store: Store, models: DataFrame | None = None) -> int:
     model = "max_by(struct(tsuids, start_ts, end_ts, centred, mean, scale, axes), size(axes)) AS saved"
     fits = checkpoint(models.groupBy(F.col("fit_id").alias("list_id")).agg(F.expr(model)).select("list_id", "saved.*"))
     lists = fits.selectExpr("list_id", "start_ts", "end_ts", SAVED_ENTRIES)
-    blocks = list_blocks(store.read(POINTS), lists, only="ts > end_ts AND ts >= start_ts")
-    with_models = blocks.joined(fits.selectExpr("list_id", "struct(centred, mean, scale, axes) AS saved"))
+    saved = measure(fits.selectExpr("list_id", "struct(centred, mean, scale, axes) AS saved"))
+    with_models = list_blocks(store.read(POINTS), lists, only="ts > end_ts AND ts >= start_ts", lookup=saved)
     scores = measure(with_models.transform([], lambda block: project(block, block.saved, block.saved.centred), SCORES))
 
     # Only series that were extended before can hold any of the new points already.

@@ -12,6 +12,7 @@ from eigentide import Store
 from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.operators.joins import attach_to_points
+from eigentide.plans import analysis
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
 from eigentide.streaming import adaptive, models, rows
@@ -155,3 +156,9 @@ def test_daily_moments_are_resolved_and_merged_in_one_shuffle(spark, readings_di
     assert {row["n_rows"] for row in rows_of(job.result(store))} == {N_TIMES + 2}
     # The other one picks the touched lists, which may not be broadcast here.
     assert sum(size > 1 for size in sizes) == 2
+
+
+def test_saved_models_reach_their_rows_without_a_shuffle_of_blocks(spark, readings_dir):
+    with shuffles(spark) as sizes:
+        assert len(rows_of(analysis.project_with_saved_model(spark, readings_dir))) == N_TIMES // 2
+    assert 0 < sum(sizes) < 8.5
