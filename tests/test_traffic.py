@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eigentide import Store
 from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
+from eigentide.operators import housekeeping
 from eigentide.operators.joins import attach_to_points
 from eigentide.plans import analysis
 from eigentide.settings import BROADCAST_BYTES
@@ -162,3 +163,12 @@ def test_saved_models_reach_their_rows_without_a_shuffle_of_blocks(spark, readin
     with shuffles(spark) as sizes:
         assert len(rows_of(analysis.project_with_saved_model(spark, readings_dir))) == N_TIMES // 2
     assert 0 < sum(sizes) < 8.5
+
+
+def test_a_deletion_leaves_the_other_series_out_of_the_shuffle(spark, readings_dir):
+    store = Store(spark, readings_dir)
+    kept = rows_of(store.read(POINTS).where("tsuid != 'c'").orderBy("write_id"))
+    with shuffles(spark) as sizes:
+        housekeeping.delete(store, spark.sql("SELECT 'c' AS tsuid"))
+    assert rows_of(store.read(POINTS).orderBy("write_id")) == kept
+    assert 0 < sum(sizes) < 1
