@@ -13,7 +13,7 @@ from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.operators import housekeeping
 from eigentide.operators.joins import attach_to_points
-from eigentide.plans import analysis
+from eigentide.plans import analysis, reduction
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
 from eigentide.streaming import adaptive, models, rows
@@ -172,3 +172,10 @@ def test_a_deletion_leaves_the_other_series_out_of_the_shuffle(spark, readings_d
         housekeeping.delete(store, spark.sql("SELECT 'c' AS tsuid"))
     assert rows_of(store.read(POINTS).orderBy("write_id")) == kept
     assert 0 < sum(sizes) < 1
+
+
+def test_a_znormalised_reduction_shuffles_few_bytes_per_write(spark, readings_dir):
+    with shuffles(spark) as sizes:
+        points = rows_of(reduction.reduce_znormalised(spark, readings_dir))
+    assert len(points) == 2 * N_TIMES
+    assert 0 < sum(sizes) < 12
