@@ -179,3 +179,11 @@ def test_a_znormalised_reduction_shuffles_few_bytes_per_write(spark, readings_di
         points = rows_of(reduction.reduce_znormalised(spark, readings_dir))
     assert len(points) == 2 * N_TIMES
     assert 0 < sum(sizes) < 12
+
+
+def test_a_centred_reduction_shuffles_few_bytes_per_write(spark, readings_dir):
+    with shuffles(spark) as sizes:
+        points = rows_of(reduction.reduce_centred(spark, readings_dir))
+    leading = [row["val"] for row in points if row["pc_id"] == 1]
+    assert np.var(leading, ddof=1) == pytest.approx(np.linalg.eigvalsh(np.cov(READINGS.T))[-1])
+    assert 0 < sum(sizes) < 12
