@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 
 from eigentide.functions.expressions import bucket_start, exprs
 from eigentide.functions.names import END_DATE, PERIOD, START_DATE
-from eigentide.functions.packs import Cells, pick, reduce_by_time, runs
+from eigentide.functions.packs import Cells, pick, reduce_by_time, runs, stretch_millis
 from eigentide.operators.assembly import Layout, cell_blocks, counted_entries, write_counts
 from eigentide.operators.blocks import Blocks
-from eigentide.operators.joins import attach
-from eigentide.operators.lists import IN_DECLARED_RANGE, aged_feature_rows, feature_rows, list_cells, list_entries
+from eigentide.operators.joins import attach, measure
+from eigentide.operators.lists import (
+    IN_DECLARED_RANGE,
+    aged_feature_rows,
+    feature_rows,
+    list_cells,
+    list_entries,
+    list_writes,
+)
 from eigentide.operators.metadata import read_numbers
 from eigentide.operators.ordering import as_of, number_by_time
 from eigentide.sources.scratch import checkpoint
 
+_LEFT_EDGE = bucket_start("ts", "period_ms", "start_ts")
+
 
 def common_grids(lists: DataFrame, metadata: DataFrame) -> DataFrame:
     """Lists whose entries all declare a usable timing, with the range they share and their coarsest period."""
@@ -39,12 +48,40 @@ def common_grids(lists: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def resample(log: DataFrame, grids: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The mean ``val`` and ``nb_points`` of each entry per bucket of its list's grid; ``ts`` is the left edge."""
+    short = f"period_ms <= {stretch_millis(log)}"
+    measured = measure(grids.drop("list_name"), n_long=f"count_if(NOT {short})")
+    means = _resample_short(log, measured.frame.where(short), carry)
+    if not measured.figures["n_long"]:
+        return means
+    return means.unionByName(_resample_long(log, measured.frame.where(f"NOT {short}"), carry))
+
+
+def _resample_short(log: DataFrame, grids: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """For buckets whose writes one merge can hold: the same shuffle picks the current ones and averages them."""
+    keys = ["list_id", *carry, "width", "pos"]
+    writes = list_writes(log, grids).where(IN_DECLARED_RANGE).withColumn("edge", F.expr(_LEFT_EDGE))
+    bucketed = writes.selectExpr(*keys, "edge AS ts", "ts - edge AS offset_ms", "write_id", "val")
+    return reduce_by_time(bucketed, keys, _current, _current_means, "ts bigint, val double, nb_points bigint")
+
+
+def _resample_long(log: DataFrame, grids: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """For buckets of any size: the current points are picked first, and their partial means pooled afterwards."""
     cells = list_cells(log, grids, only=IN_DECLARED_RANGE, carry=["start_ts", "period_ms", *carry])
-    bucketed = cells.withColumn("ts", F.expr(bucket_start("ts", "period_ms", "start_ts")))
+    bucketed = cells.withColumn("ts", F.expr(_LEFT_EDGE))
     keys = ["list_id", *carry, "width", "pos"]
     return reduce_by_time(bucketed.selectExpr(*keys, "ts", "val", "1L AS nb_points"), keys, _means)
 
 
+def _current(cells: Cells) -> Cells:
+    return pick(cells, runs(cells, "ts", "offset_ms")[1:] - 1)
+
+
+def _current_means(cells: Cells) -> Cells:
+    writes = _current(cells)
+    points = pick(writes, np.isfinite(writes["val"]))
+    return _means({**points, "nb_points": np.ones(len(points["val"]), np.int64)})
+
+
 def _means(cells: Cells) -> Cells:
     """Pool the means of each time. Equal values stay exact: a sum could move a last digit and so fake a variance."""
     starts, values = runs(cells, "ts")[:-1], cells["val"]

@@ -13,7 +13,7 @@ from eigentide.functions.expressions import DAY_MS, HOUR_MS
 from eigentide.functions.pack_bytes import decode, encode
 from eigentide.operators import housekeeping
 from eigentide.operators.joins import attach_to_points
-from eigentide.plans import analysis, reduction
+from eigentide.plans import analysis, preparation, reduction
 from eigentide.settings import BROADCAST_BYTES
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
 from eigentide.streaming import adaptive, models, rows
@@ -187,3 +187,10 @@ def test_a_centred_reduction_shuffles_few_bytes_per_write(spark, readings_dir):
     leading = [row["val"] for row in points if row["pc_id"] == 1]
     assert np.var(leading, ddof=1) == pytest.approx(np.linalg.eigvalsh(np.cov(READINGS.T))[-1])
     assert 0 < sum(sizes) < 12
+
+
+def test_resampling_picks_and_averages_points_in_one_shuffle(spark, readings_dir):
+    with shuffles(spark) as sizes:
+        means = rows_of(preparation.resample_to_common_grid(spark, readings_dir))
+    assert {(row["ts"] // 100, row["pos"] - 1): row["val"] for row in means} == dict(np.ndenumerate(READINGS))
+    assert sum(size > 1 for size in sizes) == 2
