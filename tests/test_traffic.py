@@ -135,9 +135,9 @@ def test_a_refit_keeps_no_writes_for_lists_that_can_have_no_shares(spark, tmp_pa
 
 
 def test_series_that_are_not_wanted_stay_out_of_the_shuffle(spark, readings_dir):
-    log, wanted = Store(spark, readings_dir).read(POINTS), spark.sql("SELECT 'c' AS tsuid")
+    log, wanted = Store(spark, readings_dir).read(POINTS), spark.createDataFrame([("c", N_TIMES)], ["tsuid", "load"])
     with shuffles(spark) as sizes:
-        found = rows_of(attach_to_points(log, wanted, ["tsuid"]))
+        found = rows_of(attach_to_points(log, wanted, ["tsuid"], weight="load"))
     assert sorted(row["val"] for row in found) == sorted(READINGS[:, 2])
     assert 0 < sum(sizes) < 1
 
