@@ -9,7 +9,8 @@ from eigentide.operators.points import append_writes
 from eigentide.operators.reduction import run_requests
 from eigentide.plans import reduction
 from eigentide.sources.tables import LISTS, METADATA, POINTS, REQUESTS
-from tests.support import NOON, rows_of, write_table
+from tests import brute_force
+from tests.support import NOON, assert_same_rows, rows_of, write_table
 from tests.test_traffic import N_TIMES, READINGS, SERIES, shuffles
 
 
@@ -61,3 +62,25 @@ def test_labelled_points_are_reported_as_a_write_to_the_log(spark, tmp_path):
     written = []
     run_requests(Store(spark, *_tables(tmp_path, [(1, 2, 1)], n_times=20), written.append))
     assert sum(table is POINTS for table in written) == 1
+
+
+def test_centred_scores_reach_their_series_without_a_shuffle(spark, tmp_path):
+    folders = _tables(tmp_path, [(1, 1, 7), (2, 1, 3)])
+    with shuffles(spark) as sizes:
+        points = reduction.reduce_centred(spark, *folders)
+    assert points.count() == 10 * N_TIMES
+    # The writes are joined and gathered at about two bytes each. Seven scores a row would take seven more.
+    assert 0 < sum(sizes) < 7
+
+
+def test_much_requested_lists_are_served_beside_others(spark, as_if_huge, tmp_path):
+    requests = [(0, 2, 2), *((number, 1, 1 + number % 3) for number in range(1, 41))]
+    points = rows_of(reduction.reduce_centred(spark, *_tables(tmp_path, requests, n_times=200)))
+    expected = []
+    for request_id, list_id, n_components in requests:
+        rows = READINGS[:200, : 8 if list_id == 1 else 3]
+        for pc in range(n_components):
+            series = dict(request_id=request_id, pc_id=pc + 1, func_id=f"r{request_id}_PC{pc + 1}")
+            scores = brute_force.scores(brute_force.fit(rows), brute_force.centred(rows), pc)
+            expected += [dict(series, ts=100 * at, val=val) for at, val in enumerate(scores)]
+    assert_same_rows(points, expected, ["request_id", "pc_id", "ts"])
