@@ -2,7 +2,10 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from eigentide.llm.batches import offsets_of, pack, per_worker, unpack
-from eigentide.llm.words import hash_words
+from eigentide.llm.words import hash_words, mix
 
 # Token ids travel between operators as binary values in this layout.
 ID_TYPE = np.dtype("<u4")
@@ -23,9 +27,13 @@ Encoded = tuple[np.ndarray, np.ndarray]
 # The split pattern of tokenizers with word ends. Like the byte-level one, it splits wherever ``word_starts`` does.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Latin, Greek and Cyrillic letters, which neither pattern splits. U+0130 is left out: in lower case it gains a mark.
+_LETTER = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u027f\u038e-\u03a1\u03a3-\u03ce\u0400-\u047f]"
+
 _BLANKS, _STOPS = b" \n", b".,;:!?#*$%&"
 _WORDS_PER_CALL = 256
 _CACHE_SLOTS = 1 << 22
+_FIRST_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,12 +63,36 @@ def spans_words(tokens: Sequence[str]) -> bool:
     return len(word_starts(np.frombuffer(text, np.uint8))) > 0
 
 
+class _Binaries:
+    """A list of binary values that starts with an empty one. Unlike an Arrow array, it is not copied to grow."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + 8 * len(self)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = unpack(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
 class CachingEncoder:
     """Cuts texts into words, has ``encode_words`` encode those not seen before, and strings the ids together.
 
     With ``by_word`` off, for vocabularies whose tokens may span words, each text counts as one word.
 
-    The cache is two Arrow arrays and a table from hashes to their places. It is emptied when it exceeds ``max_bytes``.
+    The cache is the words, their ids and a table from hashes to their places. When it exceeds ``max_bytes``, only
+    words that were found in it since it was last full stay, in half of that room at most.
     """
 
     max_bytes = 48 << 20
@@ -77,30 +109,43 @@ class CachingEncoder:
         if self._by_word:
             is_border[word_starts(data)] = True
         borders = np.flatnonzero(is_border)
-        words = pack(data, borders).dictionary_encode()
-        ids, word_offsets = unpack(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
+        ids, word_offsets = unpack(self._look_up(pack(data, borders)), ID_TYPE)
         offsets = word_offsets[np.searchsorted(borders, text_offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > self.max_bytes:
-            self._forget()
-        slots = hash_words(vocabulary) % _CACHE_SLOTS
-        places = self._places[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(places), vocabulary))
-        if len(new):
-            words = vocabulary.take(new)
-            ids = pack(*self._encode_words(words.to_numpy(zero_copy_only=False)))
-            self._places[slots[new]] = places[new] = len(self._words) + np.arange(len(new))
-            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+            self._make_room()
+        places = self._places.take(_slots(words))
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[unknown] = 0
+        self._reused[places] = True
+        if len(unknown):
+            new = words.take(unknown).dictionary_encode()
+            places[unknown] = len(self._words) + new.indices.to_numpy()
+            self._remember(new.dictionary, pack(*self._encode_words(new.dictionary.to_numpy(zero_copy_only=False))))
         return self._ids.take(places)
 
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        self._places[_slots(words)] = len(self._words) + np.arange(len(words))
+        self._words.extend(words)
+        self._ids.extend(ids)
+        self._reused = np.append(self._reused, np.zeros(len(words), bool))
+
+    def _make_room(self) -> None:
+        reused = np.flatnonzero(self._reused[1:]) + 1
+        words, ids = self._words.take(reused), self._ids.take(reused)
+        sizes = pc.add(pc.binary_length(words), pc.binary_length(ids)).to_numpy() + 16
+        n_kept = np.searchsorted(np.cumsum(sizes), self.max_bytes // 2, "right")
+        self._forget()
+        self._remember(words[:n_kept], ids[:n_kept])
+
     def _forget(self) -> None:
         """Free slots lead to the first place, which holds the empty word."""
-        self._places = np.zeros(_CACHE_SLOTS, np.int32)
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._places, self._reused = np.zeros(_CACHE_SLOTS, np.int32), np.zeros(1, bool)
+        self._words, self._ids = _Binaries(), _Binaries()
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> tuple[Callable[[], CachingEncoder], int]:
@@ -119,17 +164,90 @@ def library_encoder(definition: str) -> CachingEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: np.ndarray) -> Encoded:
-        ids, lengths = [], []
-        for low in range(0, len(words), _WORDS_PER_CALL):
-            part = [word.decode(errors="replace") for word in words[low : low + _WORDS_PER_CALL]]
-            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
-
-    return CachingEncoder(encode_words, _encodes_words_apart(json.loads(definition)))
+    by_word = _encodes_words_apart(json.loads(definition))
+    space = _leading_space(tokenizer) if by_word else None
+    if space is None:
+        return CachingEncoder(partial(_encode_in_full, tokenizer), by_word)
+    return CachingEncoder(partial(_encode_by_kind, tokenizer, space), by_word)
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """The cache slot of each word. Up to 16 bytes are hashed as two numbers, without making a Python object."""
+    data, offsets = unpack(words)
+    lengths = np.diff(offsets)
+    number_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    hashes = mix(number_at[offsets[:-1]] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+    hashes[longer] = mix(hashes[longer] ^ number_at[offsets[longer + 1] - 8])
+    hashes[longest] = hash_words(words.take(longest))
+    return hashes.view(np.int64) & (_CACHE_SLOTS - 1)
+
+
+def _encode_by_kind(tokenizer: Tokenizer, space: str, words: np.ndarray) -> Encoded:
+    """Plain words, which are letters after one blank at most, need no pattern to split them. Others take every step."""
+    texts = pa.array(words, pa.large_binary()).view(pa.large_string())
+    is_plain = np.asarray(pc.match_substring_regex(texts, f"^[ \n]?{_LETTER}+$"))
+    plain, others = _encode_plain(tokenizer, space, words[is_plain]), _encode_in_full(tokenizer, words[~is_plain])
+    places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+    return unpack(pa.concat_arrays([pack(*plain), pack(*others)]).take(places), ID_TYPE)
+
+
+def _encode_plain(tokenizer: Tokenizer, space: str, words: np.ndarray) -> Encoded:
+    """Normalise many plain words in one call and hand each to the tokenizer's model, which tracks no alignments."""
+    tokenize = tokenizer.model.tokenize
+    line_break = tokenize(_spell("\n")) if space else []
+    ids, lengths = [], []
+    for low in range(0, len(words), _WORDS_PER_CALL):
+        part = words[low : low + _WORDS_PER_CALL]
+        text = b",".join(part).decode().replace("\n", "").replace(" ", space)
+        encoded = list(map(tokenize, _spell(_normalise(tokenizer, text)).split(",")))
+        for place in np.flatnonzero(part.astype("S1") == b"\n"):
+            encoded[place] = line_break + encoded[place]
+        ids += [token.id for tokens in encoded for token in tokens]
+        lengths += map(len, encoded)
+    return np.fromiter(ids, ID_TYPE, len(ids)), offsets_of(lengths)
+
+
+def _encode_in_full(tokenizer: Tokenizer, words: np.ndarray) -> Encoded:
+    ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+    for low in range(0, len(words), _WORDS_PER_CALL):
+        part = [word.decode(errors="replace") for word in words[low : low + _WORDS_PER_CALL]]
+        encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
+    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+
+def _normalise(tokenizer: Tokenizer, text: str) -> str:
+    return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+
+def _spell(text: str) -> str:
+    """A text as byte-level models take it, with one character per byte."""
+    return _byte_characters().take(np.frombuffer(text.encode(), np.uint8)).tobytes().decode("utf-16-le")
+
+
+@cache
+def _byte_characters() -> np.ndarray:
+    """Visible bytes stand for themselves. The others take the rest of the byte-level alphabet in order."""
+    alphabet = np.sort([ord(character) for character in ByteLevel.alphabet()])
+    characters = np.arange(256, dtype="<u2")
+    characters[~np.isin(characters, alphabet)] = alphabet[alphabet > 0xFF]
+    return characters
+
+
+def _leading_space(tokenizer: Tokenizer) -> str | None:
+    """What a tokenizer that encodes words apart leaves of the space before a plain word.
+
+    It must either keep that space with the word and a line break apart, or drop both. None if it does neither, or if
+    an added token fits into a plain word.
+    """
+    if any(re.fullmatch(f"[ \n]?{_LETTER}*", added.content) for added in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    found = [part for word in ("été", " été", "\nété") for part, _ in split(_normalise(tokenizer, word))]
+    known = {" ": ["été", " été", "\n", "été"], "": ["été"] * 3}
+    return next((space for space, parts in known.items() if found == list(map(_spell, parts))), None)
 
 
 def _encodes_words_apart(settings: dict) -> bool:

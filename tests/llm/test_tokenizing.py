@@ -2,17 +2,21 @@
 
 import json
 from functools import cache
+from itertools import permutations
 from pathlib import Path
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from eigentide.llm import tokenizing
 from eigentide.llm.batches import nest
 from eigentide.llm.jobs import BYTE_LEVEL_TOKENIZER, WORD_END_TOKENIZER
-from eigentide.llm.tokenizing import library_encoder, tokenizer_file
+from eigentide.llm.tokenizing import CachingEncoder, library_encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
 FRAGMENTS = st.sampled_from([*" \n\t.,'!#$%sStaé×÷1Я\u00a0\u0085\u2003\u0301<|", "  ", "'ll", "<|endoftext|>"])
@@ -49,3 +53,61 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(change):
     definition = json.loads(Path(tokenizer_file(BYTE_LEVEL_TOKENIZER)).read_text())
     definition["pre_tokenizer"].update(change)
     assert_same_ids(library_encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition)), ODD_TEXTS)
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL_TOKENIZER, WORD_END_TOKENIZER])
+def test_only_words_that_need_splitting_take_every_step_of_the_tokenizer(name, monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    watched = Mock(wraps=tokenizer, normalizer=tokenizer.normalizer)
+    monkeypatch.setattr(tokenizing, "Tokenizer", Mock(from_str=lambda _: watched))
+    encoder = library_encoder(Path(tokenizer_file(name)).read_text())
+    assert_same_ids(encoder, tokenizer, ["Plain words aren't split\nÉté Привет 42nd time"])
+    assert [word for call in watched.encode.call_args_list for word in call.args[0]] == [" aren't", " 42nd"]
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL_TOKENIZER, WORD_END_TOKENIZER])
+def test_every_character_of_up_to_two_bytes_gets_its_ids_anywhere_in_a_word(name):
+    assert_same_ids(*both_ways(name), ["{0}a a{0}b\n{0}{0}a {0}".format(chr(code)) for code in range(0x800)])
+
+
+@pytest.mark.parametrize("added", ["ell", " wor", " ", "\n"])
+def test_an_added_token_is_found_inside_a_word(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER))
+    tokenizer.add_special_tokens([added])
+    assert_same_ids(library_encoder(tokenizer.to_str()), tokenizer, ["Hello world\nfarewell"])
+
+
+@pytest.mark.parametrize("names", list(permutations([BYTE_LEVEL_TOKENIZER, WORD_END_TOKENIZER])))
+def test_a_tokenizer_with_the_normalizer_of_another_keeps_its_ids(names):
+    tokenizer, other = (Tokenizer.from_file(tokenizer_file(name)) for name in names)
+    tokenizer.normalizer = other.normalizer
+    assert_same_ids(library_encoder(tokenizer.to_str()), tokenizer, [*ODD_TEXTS, "One line\nAnother line"])
+
+
+def test_words_that_share_a_cache_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 4)
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER))
+    encoder = library_encoder(tokenizer.to_str())
+    for seed in range(3):
+        assert_same_ids(encoder, tokenizer, [*ODD_TEXTS, prose(seed, 200)])
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    watched = Mock(wraps=tokenizing.hash_words)
+    monkeypatch.setattr(tokenizing, "hash_words", watched)
+    assert_same_ids(*both_ways(BYTE_LEVEL_TOKENIZER), ["Short or middling or incomprehensibilities"])
+    assert {word.as_py() for call in watched.call_args_list for word in call.args[0]} == {b" incomprehensibilities"}
+
+
+def test_a_full_cache_keeps_the_words_in_use_and_drops_the_others():
+    asked = []
+
+    def encode_words(words):
+        asked.extend(words)
+        return np.zeros(len(words), tokenizing.ID_TYPE), np.arange(len(words) + 1)
+
+    encoder = CachingEncoder(encode_words, by_word=True)
+    encoder.max_bytes = 1000
+    for turn in [*range(200), 0]:
+        encoder.encode(pa.array([f"common rare{turn}"]))
+    assert (asked.count(b"common"), asked.count(b" rare0")) == (1, 2)
